@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -18,6 +19,11 @@ _NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)
 _SCALAR_MARK = "="
 
 
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """A constant array as a single expression; ``lit`` would build one for every element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def strict_json(text: Column | str, schema: str) -> Column:
     """The value of a text that is one valid JSON document of type ``schema``, else null.
 

@@ -1,18 +1,20 @@
-"""Strict reading of numbers from text, and guarded budget arithmetic.
+"""Strict reading of numbers from text columns, and guarded budget arithmetic.
 
-Spark's own casts accept ``NaN``, ``Infinity`` and ``1.5d``. None of these is an amount of money,
-so text is matched against a pattern before it is cast.
+Spark's own casts accept ``NaN``, ``Infinity``, ``0x1p3`` and ``1.5d``. None of these is an amount
+of money, so text is matched against a pattern before it is cast. Only bare numerals, about which
+the casts cannot be wrong, skip the pattern; they are nearly all values.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"[+-]?[0-9]++"
-_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+from erario.functions.text import quoted
+
+INTEGER = r"[+-]?[0-9]++"
+NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+"
+_AMOUNT = NUMBER.replace(r"\.", "[.,]")
 _WITH_THOUSANDS_DOTS = r"-?[0-9]{1,3}(?:\.[0-9]{3})++(?:,[0-9]++)?"
 _PADDING = r"\p{IsWhite_Space}*+"
 
@@ -21,45 +23,60 @@ KILOBYTE = 1024
 MEGABYTE = 1024 * 1024
 
 
-def _padded(pattern: str) -> Column:
-    return F.lit(rf"\A{_PADDING}({pattern}){_PADDING}\z")
+def _padded(pattern: str) -> str:
+    """A SQL literal of a pattern that must match all of a text but its padding."""
+    return rf"r'\A{_PADDING}({pattern}){_PADDING}\z'"
 
 
-def as_integer(text: Column | str) -> Column:
+def as_integer(column: str) -> Column:
     """A possibly padded integer of at most 64 bits; null for anything else, ``7.0`` included."""
-    return F.get(F.regexp_extract_all(text, _padded(_INTEGER)), 0).try_cast("bigint")
+    text = quoted(column)
+    is_bare = f"{text} <> '' AND trim(LEADING '0123456789' FROM {text}) = ''"
+    matched = f"get(regexp_extract_all({text}, {_padded(INTEGER)}), 0)"
+    return F.expr(f"try_cast(IF({is_bare}, {text}, {matched}) AS bigint)")
 
 
-def as_number(text: Column | str) -> Column:
-    """A possibly padded finite number with a decimal dot; null for anything else."""
-    # Held in an array of at most one, the value is matched and parsed only once.
-    found = F.regexp_extract_all(text, _padded(_NUMBER)).cast("array<double>")
-    return F.get(F.array_remove(F.array_remove(found, math.inf), -math.inf), 0)
+def _numeral(column: str, pattern: str) -> str:
+    """SQL for a text without its padding, or for null if the casts would misread it."""
+    text = quoted(column)
+    last = f"substr({text}, -1)"
+    is_bare = f"{text} >= '1' AND {text} < ':' AND {last} >= '0' AND {last} <= '9'"
+    return f"IF({is_bare}, {text}, get(regexp_extract_all({text}, {_padded(pattern)}), 0))"
 
 
-def commas_to_dots(text: Column | str) -> Column:
-    """Respell a decimal comma as a decimal dot."""
-    return F.replace(text, F.lit(","), F.lit("."))
+def _finite(numeral: str) -> Column:
+    # The remainder leaves every finite number as it is, and turns an overflow into NaN.
+    return F.expr(f"nanvl(try_cast({numeral} AS double) % double('inf'), NULL)")
+
+
+def as_number(column: str) -> Column:
+    """A possibly padded finite number with a decimal dot; null for anything else."""
+    return _finite(_numeral(column, NUMBER))
 
 
-def as_amount(text: Column | str) -> Column:
+def as_amount(column: str) -> Column:
     """Like :func:`as_number`, but the decimal mark may be a comma. ``1.234,56`` is null."""
-    return as_number(commas_to_dots(text))
+    return _finite(f"replace({_numeral(column, _AMOUNT)}, ',', '.')")
 
 
-def has_thousands_dots(text: Column | str) -> Column:
+def has_thousands_dots(column: str) -> Column:
     """Whether a possibly padded amount is written like ``1.234.567,89``."""
-    return F.regexp_like(text, _padded(_WITH_THOUSANDS_DOTS))
+    return F.expr(f"{quoted(column)} RLIKE {_padded(_WITH_THOUSANDS_DOTS)}")
+
+
+def commas_to_dots(text: Column | str) -> Column:
+    """Respell a decimal comma as a decimal dot."""
+    return F.replace(text, F.lit(","), F.lit("."))
 
 
 def is_integer(text: Column) -> Column:
     """Whether a text, without any padding, is an integer of at most 64 bits."""
-    return text.rlike(rf"\A{_INTEGER}\z") & text.try_cast("bigint").isNotNull()
+    return text.rlike(rf"\A{INTEGER}\z") & text.try_cast("bigint").isNotNull()
 
 
 def is_number(text: Column) -> Column:
     """Whether a text, without any padding, is a finite number with a decimal dot."""
-    return text.rlike(rf"\A{_NUMBER}\z") & (F.abs(text.try_cast("double")) < math.inf)
+    return text.rlike(rf"\A{NUMBER}\z") & (F.abs(text.try_cast("double")) < float("inf"))
 
 
 def percent_of(part: Column, whole: Column, undefined: float | None = None) -> Column:

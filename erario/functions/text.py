@@ -1,4 +1,4 @@
-"""Cleaning, keying and labelling of text."""
+"""Cleaning, keying and labelling of text columns."""
 
 from __future__ import annotations
 
@@ -6,24 +6,39 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every character with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
+_WHITE_SPACE_CODES = (
+    *range(0x09, 0x0E),
+    *(0x20, 0x85, 0xA0, 0x1680),
+    *range(0x2000, 0x200B),
+    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
+WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 # How surrogate keys are spelled. Changing either value changes every published key.
 KEY_SEPARATOR = "-"
 KEY_NULL_MARKER = "_dbt_utils_surrogate_key_null_"
 
 
-def trimmed(text: Column | str) -> Column:
-    """Strip all Unicode white space from both ends; Spark's plain ``trim`` strips only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def quoted(column: str) -> str:
+    """A column's literal name as a SQL identifier; the name may hold dots and back quotes."""
+    return "`" + column.replace("`", "``") + "`"
 
 
-def is_blank(text: Column | str) -> Column:
+def trimmed(column: str) -> Column:
+    """Strip all Unicode white space from both ends; Spark's plain ``trim`` strips only spaces.
+
+    Searching for that many characters costs more than the scan itself, so a text that starts and
+    ends in visible ASCII is passed through.
+    """
+    text = quoted(column)
+    last_byte = f"substr(binary({text}), -1)"
+    is_clean = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return F.expr(f"IF({is_clean}, {text}, btrim({text}, '{WHITE_SPACE}'))")
+
+
+def is_blank(column: str) -> Column:
     """Whether a text is empty or all white space; null for null."""
-    return trimmed(text) == ""
+    return trimmed(column) == ""
 
 
 def file_name(path: Column | str) -> Column:
@@ -37,8 +52,8 @@ def surrogate_key(*columns: str) -> Column:
     Parts are joined without escaping, so ``('a-b', 'c')`` and ``('a', 'b-c')`` share a key; the
     warehouse's uniqueness check reports such clashes.
     """
-    parts = [F.coalesce(F.col(name).cast("string"), F.lit(KEY_NULL_MARKER)) for name in columns]
-    return F.md5(F.concat_ws(KEY_SEPARATOR, *parts))
+    parts = [f"coalesce(string({quoted(column)}), '{KEY_NULL_MARKER}')" for column in columns]
+    return F.expr(f"md5(concat_ws('{KEY_SEPARATOR}', {', '.join(parts)}))")
 
 
 def chart_label(code: str, name: str, width: int, separator: str = " - ") -> Column:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.session import union_all
+from erario.session import checkpointed, in_parallel, union_all
 
 
 @dataclass(frozen=True)
@@ -45,39 +46,51 @@ Check = NotNull | Unique | Relationship
 
 
 def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """Evaluate all checks in one plan, so that none can stop another.
+    """Evaluate the checks, those of different models side by side; a failure stops no other.
 
     Gives one row per check: ``model_name``, ``column_name``, ``check_name``, ``failures``,
-    ``status`` (``PASS`` or ``FAIL``) and ``rows_checked``. A model's not-null checks share one
-    scan. The others count each value first, so a frequent value is shuffled once per task.
+    ``status`` (``PASS`` or ``FAIL``) and ``rows_checked``.
     """
-    results = []
-    for name, rows in models.items():
-        own = [check for check in checks if check.model == name and isinstance(check, NotNull)]
-        if own:
-            nulls = {check: F.count_if(F.col(check.column).isNull()) for check in own}
-            results.append(_outcomes(rows, nulls, F.count("*")))
-    results += [_check_values(models, check) for check in checks if not isinstance(check, NotNull)]
-
-    unknown = {check.model for check in checks} - set(models)
-    if unknown:
+    checked = dict.fromkeys(check.model for check in checks)
+    if unknown := checked.keys() - models.keys():
         raise KeyError(f"Checks name models that were not given: {sorted(unknown)}")
+
+    def evaluate(name: str) -> DataFrame:
+        return checkpointed(_check_model(models, [c for c in checks if c.model == name]))
+
+    spark = models[checks[0].model].sparkSession
+    results = in_parallel(spark, {name: partial(evaluate, name) for name in checked})
     status = F.when(F.col("failures") == 0, "PASS").otherwise("FAIL").alias("status")
-    return union_all(results).select(
+    return union_all(results.values()).select(
         "model_name", "column_name", "check_name", "failures", status, "rows_checked"
     )
 
 
-def _check_values(models: Mapping[str, DataFrame], check: Unique | Relationship) -> DataFrame:
+def _check_model(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """One model's checks. Columns that need only be non-null share one scan without a shuffle."""
+    counted = dict.fromkeys(check.column for check in checks if not isinstance(check, NotNull))
+    results = [_check_values(models, [c for c in checks if c.column == name]) for name in counted]
+    if nulls := {c: F.count_if(F.isnull(c.column)) for c in checks if c.column not in counted}:
+        results.append(_outcomes(models[checks[0].model], nulls, F.count("*")))
+    return union_all(results)
+
+
+def _check_values(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """One column's checks. Values are counted first, so a frequent one leaves each task once."""
     value, occurrences = F.col("value"), F.col("count")
-    counts = models[check.model].groupBy(F.col(check.column).alias("value")).count()
-    if isinstance(check, Unique):
-        failures = F.count_if(value.isNotNull() & (occurrences > 1))
-    else:
-        parents = models[check.parent_model].select(F.col(check.parent_column).alias("parent"))
-        counts = counts.join(parents.distinct(), value == F.col("parent"), "left")
-        failures = F.sum(F.when(value.isNotNull() & F.col("parent").isNull(), occurrences))
-    return _outcomes(counts, {check: failures}, F.sum(occurrences))
+    counts = models[checks[0].model].groupBy(F.col(checks[0].column).alias("value")).count()
+    failures = {}
+    for number, check in enumerate(checks):
+        if isinstance(check, NotNull):
+            failures[check] = F.sum(F.when(value.isNull(), occurrences))
+        elif isinstance(check, Unique):
+            failures[check] = F.count_if(value.isNotNull() & (occurrences > 1))
+        else:
+            parent = f"parent_{number}"
+            parents = models[check.parent_model].select(F.col(check.parent_column).alias(parent))
+            counts = counts.join(parents.distinct(), value == F.col(parent), "left")
+            failures[check] = F.sum(F.when(value.isNotNull() & F.isnull(parent), occurrences))
+    return _outcomes(counts, failures, F.sum(occurrences))
 
 
 def _outcomes(rows: DataFrame, failures: Mapping[Check, Column], row_count: Column) -> DataFrame:

@@ -7,25 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.functions.text import quoted
 from erario.session import checkpointed, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 100_000
+# A broadcast set of this many 64-bit ids takes about 100 MB.
+MAX_BROADCAST_IDS = 2_000_000
 MAX_SALTED_KEYS = 10_000
 # Salts are hashed to tasks, so it takes several per task to load them evenly.
 SALTS_PER_TASK = 8
 
 
-def attach(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
-    """Left-join the columns of ``lookup`` to ``rows``; a null key matches a null key.
+def attach(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """Join the columns of ``lookup`` to ``rows``; a null key matches a null key.
 
     Adaptive execution splits a hot key only if both sides of the join come straight from a
     shuffle, which a lookup that was just grouped by the key does not. Null-safe equality gives
     both sides a shuffle of their own, so that Spark can split the hot key, or broadcast the
     lookup once it has measured it.
     """
-    renamed = lookup.withColumnsRenamed({key: f"_lookup_{key}" for key in keys})
-    same_keys = [F.col(key).eqNullSafe(F.col(f"_lookup_{key}")) for key in keys]
-    return rows.join(renamed, same_keys, "left").drop(*[f"_lookup_{key}" for key in keys])
+    names = {key: f"_lookup_{key}" for key in keys}
+    same_keys = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(new)}" for key, new in names.items()))
+    return rows.join(lookup.withColumnsRenamed(names), same_keys, how).drop(*names.values())
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -34,14 +37,23 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
+def _only_wanted(payloads: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Keep the payloads that no row wants out of the shuffle, if the keys are few enough to share."""
+    if rows.count() > MAX_BROADCAST_IDS:
+        return payloads
+    return payloads.join(F.broadcast(rows.select(key)), key, "left_semi")
+
+
 def pick_rows(payloads: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Inner-join large rows to the narrow rows that want them; ``key`` is unique on both sides.
+    """Inner-join large rows to the narrow rows that want them, by an integer unique on both sides.
 
     The narrow side is hashed, so the payloads are neither sorted nor broadcast. Their shuffle has
-    a fixed width, because the work that follows is heavy for its bytes.
+    a fixed width, because the work that follows is heavy for its bytes. ``wanted`` is read several
+    times and should be checkpointed.
     """
     tasks = shuffle_partitions(payloads.sparkSession)
-    return wanted.hint("shuffle_hash").join(payloads.repartition(tasks, key), key)
+    payloads = _only_wanted(payloads, wanted, key).repartition(tasks, key)
+    return wanted.hint("shuffle_hash").join(payloads, key)
 
 
 def salted_join(
@@ -56,7 +68,7 @@ def salted_join(
     Adaptive execution measures skew in bytes and so overlooks a million small rows that all want
     the same file. Here the payloads of the most wanted keys are copied to several tasks, and
     their rows are dealt out by ``spread_by``. Payloads are shuffled once and are neither sorted
-    nor broadcast. ``rows`` is read twice.
+    nor broadcast. ``key`` is an integer; ``rows`` is read several times and should be checkpointed.
     """
     tasks = shuffle_partitions(rows.sparkSession)
     most_wanted = (
@@ -77,7 +89,7 @@ def salted_join(
         )
 
     dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
-    copied = salted(payloads, F.explode(F.sequence(F.lit(0), salts - 1)))
+    copied = salted(_only_wanted(payloads, rows, key), F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.hint("shuffle_hash").join(copied, [key, "_salt"]).drop("_salt")
 
 

@@ -7,6 +7,7 @@ Spark aggregate, and only the ``k`` centres ever leave the executors.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.operators.ranking import with_row_number
-from erario.session import local_frame
+from erario.session import cached, local_frame
 from erario.sources.tables import read_table, write_table
 
 Centres = list[list[float]]
@@ -72,9 +73,10 @@ class ClusterModel:
         distances = _squared_distances(measure_to or self.centres)
         return (
             self.scaling.apply(rows)
-            .withColumn("centroid_id", _nearest(self.centres))
+            .withColumn("_distances", _squared_distances(self.centres))
+            .withColumn("centroid_id", _nearest("_distances"))
             .withColumn("distance", F.sqrt(F.get(distances, F.col("centroid_id").cast("int") - 1)))
-            .drop(*self.scaling.axes)
+            .drop("_distances", *self.scaling.axes)
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -112,16 +114,13 @@ class KMeans:
         ``start_order`` must be unique. ``rows`` is read often and should be stored or checkpointed.
         """
         scaling = Scaling.fit(rows, features)
-        points = scaling.apply(rows).select(*start_order, *scaling.axes).persist()
-        try:
+        with cached(scaling.apply(rows).select(*start_order, *scaling.axes)) as points:
             count = points.count()
             if count == 0:
                 return ClusterModel(scaling, []), []
             start = self._evenly_spaced(points, scaling.axes, start_order, count)
             centres, means = self._iterate(points.select(*scaling.axes), start, count)
-            return ClusterModel(scaling, centres), means
-        finally:
-            points.unpersist()
+        return ClusterModel(scaling, centres), means
 
     def _evenly_spaced(
         self, points: DataFrame, axes: Sequence[str], order: Sequence[str], count: int
@@ -154,34 +153,31 @@ def _axis(number: int) -> str:
 
 
 def _squared_distances(centres: Centres) -> Column:
-    """An array of a point's squared distances to the centres, written as one SQL expression."""
+    """An array of a point's squared distances to the centres.
 
-    def to_centre(centre: Sequence[float]) -> str:
-        gaps = [f"({_axis(number)} - {value!r}D)" for number, value in enumerate(centre)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    return F.expr(f"array({', '.join(map(to_centre, centres))})").cast("array<double>")
+    The centres are one constant and not part of the generated code, so that all iterations share
+    the code that Spark compiled for the first.
+    """
+    dimensions = range(len(centres[0]) if centres else 0)
+    squares = [f"pow({_axis(number)} - centre[{number}], 2)" for number in dimensions]
+    constant = f"from_json('{json.dumps(centres)}', 'array<array<double>>')"
+    return F.expr(f"transform({constant}, centre -> {' + '.join(['0D', *squares])})")
 
 
-def _nearest(centres: Centres) -> Column:
-    distances = _squared_distances(centres)
-    return F.array_position(distances, F.array_min(distances))
+def _nearest(distances: str) -> Column:
+    """The number of the centre with the least of the ``distances``, ties to the lowest."""
+    return F.expr(f"array_position({distances}, array_min({distances}))")
 
 
 def _cluster_means(
     points: DataFrame, centres: Centres, earlier: Centres
 ) -> tuple[dict[int, list[float]], int]:
     """The mean of every cluster that has points, and how many points ``earlier`` put elsewhere."""
-    assigned = points.withColumns({"cluster": _nearest(centres), "before": _nearest(earlier)})
-    clusters = (
-        assigned.groupBy("cluster")
-        .agg(
-            F.array(*[F.avg(axis) for axis in points.columns]).alias("mean"),
-            F.count_if(~F.col("cluster").eqNullSafe(F.col("before"))).alias("moved"),
-        )
-        .collect()
-    )
-    return {row["cluster"]: row["mean"] for row in clusters}, sum(row["moved"] for row in clusters)
+    distances = {"now": _squared_distances(centres), "before": _squared_distances(earlier)}
+    mean = F.expr(f"array({', '.join(f'avg({axis})' for axis in points.columns)})")
+    moved = F.count_if(~_nearest("now").eqNullSafe(_nearest("before")))
+    clusters = points.withColumns(distances).groupBy(_nearest("now")).agg(mean, moved).collect()
+    return {number: mean for number, mean, _ in clusters}, sum(moved for *_, moved in clusters)
 
 
 def _worst_served(points: DataFrame, centres: Centres, count: int) -> Centres:

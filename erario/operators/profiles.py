@@ -8,18 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from erario.functions.text import is_blank
+from erario.functions.text import is_blank, quoted
 from erario.operators.joins import attach
-from erario.operators.quantiles import QUARTILES, values_at_places
+from erario.operators.quantiles import QUARTILES, Distribution
 from erario.operators.ranking import top_k
 from erario.session import union_all
 
 
-def _column(name: str) -> Column:
-    """A column by its literal name, which may hold dots and back quotes."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _per_column(
     tables: Mapping[str, DataFrame], measures: Callable[[int, StructField], list[Column]]
 ) -> DataFrame:
@@ -51,12 +46,11 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every column's number of nulls and of texts that hold nothing but white space."""
 
     def measures(_: int, field: StructField) -> list[Column]:
-        column = _column(field.name)
-        blank = is_blank(column) if isinstance(field.dataType, StringType) else F.lit(False)
+        blank = is_blank(field.name) if isinstance(field.dataType, StringType) else F.lit(False)
         return [
             F.lit(field.name).alias("column_name"),
             F.count("*").alias("row_count"),
-            F.count_if(column.isNull()).alias("null_count"),
+            F.count_if(F.isnull(quoted(field.name))).alias("null_count"),
             F.count_if(blank).alias("blank_count"),
         ]
 
@@ -66,21 +60,14 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def numeric_profile(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Count, nulls, mean, sample deviation, extremes and exact quartiles of each numeric column."""
     numeric = [
-        _column(field.name).cast("double").alias(field.name)
+        F.col(quoted(field.name)).cast("double").alias(field.name)
         for field in rows.schema
         if isinstance(field.dataType, NumericType) and field.name not in keys
     ]
     group = [*keys, "column_name"]
     values = rows.select(*keys, *numeric).unpivot(list(keys), None, "column_name", "value")
-    moments = values.groupBy(*group).agg(
-        F.count("value").alias("value_count"),
-        F.count_if(F.col("value").isNull()).alias("null_count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    return attach(moments, values_at_places(values, group, "value", QUARTILES), *group).select(
+    distribution = Distribution(values, group, "value")
+    return attach(distribution.moments(), distribution.values_at(QUARTILES), *group).select(
         *group, "value_count", "null_count", "mean", "std", "min_value", *QUARTILES, "max_value"
     )
 
@@ -89,7 +76,7 @@ def sample_rows(tables: Mapping[str, DataFrame], k: int) -> DataFrame:
     """``k`` rows of each table, cell by cell. Those with the least hash are shown, in every run."""
 
     def sample(name: str, rows: DataFrame) -> DataFrame:
-        columns = [_column(column) for column in rows.columns]
+        columns = [F.col(quoted(column)) for column in rows.columns]
         cells = [
             F.struct(F.lit(title).alias("column_name"), column.cast("string").alias("cell_text"))
             for title, column in zip(rows.columns, columns)

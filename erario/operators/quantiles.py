@@ -1,8 +1,8 @@
-"""Exact order statistics of groups of any size.
+"""Exact statistics of groups of any size, from two passes over the data.
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here a first pass
 builds a fine logarithmic histogram, which tells in which bin each wanted place lies. A second pass
-ranks only the values in those bins, and does so across all tasks.
+counts only the values in those bins. A bin that is still crowded is split until it is not.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.operators.joins import broadcast_if_small
-from erario.operators.ranking import with_running_total
 from erario.session import checkpointed
 
 # Turns the number of values into a zero-based place in their ascending order.
@@ -21,6 +20,9 @@ Place = Callable[[Column], Column]
 
 # Bins are 0.4% wide, and there are fewer than 400,000 over the whole range of doubles.
 BINS_PER_LOG_UNIT = 256
+# One task ranks at most this many values. A fuller bin is first split into equal parts.
+MAX_RANKED_VALUES = 200_000
+PARTS_PER_SPLIT = 4096
 
 
 def nearest_place(quantile: float) -> Place:
@@ -35,54 +37,121 @@ MIDDLE_PAIR = {
 }
 
 
+class Distribution:
+    """The values of a double column in every group; creating it makes the first pass.
+
+    ``rows`` must give the very same values in both passes, so checkpoint it if they are
+    floating-point sums.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], value: str) -> None:
+        number = F.col(value)
+        self._keys = [F.col("group")[key].alias(key) for key in keys]
+        self._values = rows.select(
+            (F.struct(*keys) if keys else F.lit(0)).alias("group"),
+            F.floor(F.signum(number) * F.log1p(F.abs(number)) * BINS_PER_LOG_UNIT).alias("bin"),
+            number.alias("value"),
+        )
+        self._histogram = checkpointed(
+            self._values.groupBy("group", "bin").agg(
+                F.count("*").alias("rows"),
+                F.count("value").alias("size"),
+                F.avg("value").alias("mean"),
+                F.var_pop("value").alias("variance"),
+                *_bounds(),
+            )
+        )
+
+    def moments(self) -> DataFrame:
+        """Per group: ``value_count``, ``null_count``, ``mean``, sample ``std`` and the extremes."""
+        size, mean, group = F.col("size"), F.col("mean"), Window.partitionBy("group")
+        centre = F.try_divide(F.sum(size * mean).over(group), F.sum(size).over(group))
+        squares = F.sum(size * (F.col("variance") + F.pow(mean - F.col("centre"), 2)))
+        spread = F.when(F.min("low") < F.max("high"), F.sqrt(squares / (F.sum(size) - 1)))
+        return (
+            self._histogram.withColumn("centre", centre)
+            .groupBy("group")
+            .agg(
+                *self._keys,
+                F.sum(size).alias("value_count"),
+                F.sum(F.col("rows") - size).alias("null_count"),
+                F.max("centre").alias("mean"),
+                F.when(F.sum(size) > 1, spread.otherwise(0.0)).alias("std"),
+                F.min("low").alias("min_value"),
+                F.max("high").alias("max_value"),
+            )
+            .drop("group")
+        )
+
+    def values_at(
+        self, places: Mapping[str, Place], max_ranked: int = MAX_RANKED_VALUES
+    ) -> DataFrame:
+        """One row per group with a non-null value, and one column for each of ``places``.
+
+        Without keys there is always exactly one row.
+        """
+        targets, is_crowded = _measured(self._bins_holding(places), max_ranked)
+        in_wanted_bins = self._values.join(targets, ["group", "bin"], "left_semi")
+        candidates = in_wanted_bins.groupBy("group", "bin", "value").count()
+        if is_crowded:
+            candidates = checkpointed(candidates)
+
+        value, low, high = F.col("value"), F.col("low"), F.col("high")
+        equal_part = F.floor((value - low) / (high - low) * PARTS_PER_SPLIT)
+        while is_crowded:
+            targets, is_crowded = _measured(_narrowed(targets, candidates, equal_part), max_ranked)
+
+        found = [F.max(F.when(F.col("name") == name, low)).alias(name) for name in places]
+        return _narrowed(targets, candidates, value).groupBy(*self._keys).agg(*found)
+
+    def _bins_holding(self, places: Mapping[str, Place]) -> DataFrame:
+        """A target for each group and place: the bin that holds it, and its place in the bin."""
+        size, group = F.col("size"), Window.partitionBy("group")
+        wanted = [
+            F.struct(F.lit(name).alias("name"), place(F.col("total")).alias("place"))
+            for name, place in places.items()
+        ]
+        bins = self._histogram.withColumns(
+            {"total": F.sum(size).over(group), "end": F.sum(size).over(group.orderBy("bin"))}
+        )
+        return _holding_their_place(bins.select("*", F.inline(F.array(*wanted))))
+
+
 def values_at_places(
     rows: DataFrame, keys: Sequence[str], value: str, places: Mapping[str, Place]
 ) -> DataFrame:
-    """One row per group with a non-null value, and one column for each of ``places``.
+    """The values at ``places`` in each group; see :class:`Distribution`."""
+    return Distribution(rows, keys, value).values_at(places)
 
-    Without ``keys`` there is always exactly one row. ``rows`` is read twice and must give the
-    very same values both times; checkpoint it if they are floating-point sums.
-    """
-    number = F.col(value)
-    binned = rows.where(number.isNotNull()).select(
-        (F.struct(*keys) if keys else F.lit(0)).alias("group"),
-        F.floor(F.signum(number) * F.log1p(F.abs(number)) * BINS_PER_LOG_UNIT).alias("bin"),
-        number.alias("value"),
-    )
-    wanted = broadcast_if_small(_bins_holding(binned, places))
-    candidates = checkpointed(
-        binned.join(wanted, ["group", "bin"], "left_semi").groupBy("group", "bin", "value").count()
-    )
-    ranked = with_running_total(candidates, ["group", "bin", "value"], F.col("count"), "end")
-    ranked = ranked.withColumn("start", F.col("end") - F.col("count"))
-    origins = ranked.groupBy("group", "bin").agg(F.min("start").alias("origin"))
-    targets = origins.join(wanted, ["group", "bin"]).select(
-        "group", "bin", "origin", F.inline("places")
-    )
 
-    place = F.col("origin") + F.col("place_in_bin")
-    # The rebalance gives this side a shuffle of its own, so that a crowded bin can be split.
-    found = ranked.join(targets.hint("rebalance"), ["group", "bin"]).where(
-        (F.col("start") <= place) & (place < F.col("end"))
-    )
-    return found.groupBy(*[F.col("group")[key].alias(key) for key in keys]).agg(
-        *[F.max(F.when(F.col("name") == name, F.col("value"))).alias(name) for name in places]
+def _bounds() -> list[Column]:
+    return [F.min("value").alias("low"), F.max("value").alias("high")]
+
+
+def _holding_their_place(parts: DataFrame) -> DataFrame:
+    """Keep the parts whose ``size`` values before ``end`` include ``place``, counted from there."""
+    size = F.col("size")
+    place = F.col("place") - (F.col("end") - size)
+    return parts.where(place.between(0, size - 1)).select(
+        "group", "bin", "name", place.alias("place"), "size", "low", "high"
     )
 
 
-def _bins_holding(binned: DataFrame, places: Mapping[str, Place]) -> DataFrame:
-    """The bins that hold a wanted place, each with those places counted from the bin's start."""
-    size = F.col("count")
-    group = Window.partitionBy("group")
-    histogram = binned.groupBy("group", "bin").count().withColumns(
-        {"total": F.sum(size).over(group), "below": F.sum(size).over(group.orderBy("bin")) - size}
+def _narrowed(targets: DataFrame, candidates: DataFrame, part: Column) -> DataFrame:
+    """Split the values between each target's bounds by ``part``, and keep the part with its place."""
+    target = ["group", "bin", "name", "place"]
+    parts = (
+        candidates.join(targets, ["group", "bin"])
+        .where(F.col("value").between(F.col("low"), F.col("high")))
+        .groupBy(*target, part.alias("part"))
+        .agg(F.sum("count").alias("size"), *_bounds())
     )
-    relative = [
-        F.struct(
-            F.lit(name).alias("name"),
-            (place(F.col("total")) - F.col("below")).alias("place_in_bin"),
-        )
-        for name, place in places.items()
-    ]
-    inside = F.filter(F.array(*relative), lambda p: p["place_in_bin"].between(0, size - 1))
-    return histogram.select("group", "bin", inside.alias("places")).where(F.size("places") > 0)
+    end = F.sum("size").over(Window.partitionBy(*target).orderBy("part"))
+    return _holding_their_place(parts.withColumn("end", end))
+
+
+def _measured(targets: DataFrame, max_ranked: int) -> tuple[DataFrame, bool]:
+    """Compute the targets, for broadcast if they are few, and say if any has too much to rank."""
+    targets = broadcast_if_small(targets)
+    is_crowded = (F.col("size") > max_ranked) & (F.col("low") < F.col("high")) & ~F.isnan("high")
+    return targets, not targets.where(is_crowded).isEmpty()

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from erario.functions.json_text import array_literal
 from erario.session import checkpointed
 
+# Spark counts a partition's rows in the lower 33 bits of ``monotonically_increasing_id``.
+IDS_PER_PARTITION = 2**33
+
 
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows, numbered in a leading ``rank_no``. Each task passes on at most ``k``."""
@@ -42,41 +45,32 @@ def leading_labels(
 
 
 def last_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Every key's greatest row by ``order``: an aggregate, so hot keys shrink before the shuffle."""
-    row = F.struct(*[column for column in rows.columns if column != key])
-    last = rows.groupBy(key).agg(F.max_by(row, F.struct(*order)).alias("_row"))
-    return last.select(key, "_row.*")
+    """Every key's greatest row by ``order``. As an aggregate, it shrinks hot keys in each task."""
+    return _one_per_key(rows, key, order, F.max_by)
 
 
 def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Every key's least row by ``order``; see :func:`last_per_key`."""
-    row = F.struct(*[column for column in rows.columns if column != key])
-    first = rows.groupBy(key).agg(F.min_by(row, F.struct(*order)).alias("_row"))
-    return first.select(key, "_row.*")
+    return _one_per_key(rows, key, order, F.min_by)
 
 
-def with_running_total(
-    rows: DataFrame, order: Sequence[str], weight: Column, name: str
+def _one_per_key(
+    rows: DataFrame, key: str, order: Sequence[str], choose: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    """Add the sum of an integer ``weight`` over all rows up to and including each row.
-
-    ``order`` must be unique. Rows are split into ranges, which are checkpointed so that they
-    cannot shift. Each range is summed on its own and offset by the totals of those before it.
-    Only one number per range is collected.
-    """
-    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    ranges = checkpointed(ranges)
-    totals = dict(ranges.groupBy("_range").agg(F.sum(weight)).collect())
-    offsets = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
-    offset = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[F.col("_range")]
-    so_far = (
-        Window.partitionBy("_range")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return ranges.withColumn(name, offset + F.sum(weight).over(so_far)).drop("_range")
+    row = F.struct(*[column for column in rows.columns if column != key])
+    return rows.groupBy(key).agg(choose(row, F.struct(*order)).alias("_row")).select(key, "_row.*")
 
 
 def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1, without gaps, in a unique ``order``."""
-    return with_running_total(rows, order, F.lit(1), name)
+    """Number all rows from 1, without gaps, in a unique ``order``.
+
+    Rows are sorted in ranges, which are checkpointed so that they cannot shift. A row's number is
+    its place in its range plus the sizes of the ranges before it. Only those sizes are collected.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id() % IDS_PER_PARTITION
+    ranges = checkpointed(ranges.withColumns({"_range": F.spark_partition_id(), name: place}))
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    first = array_literal(list(firsts), "bigint")[F.col("_range")]
+    return ranges.withColumn(name, first + F.col(name)).drop("_range")

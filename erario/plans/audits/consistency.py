@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from erario.functions.numbers import as_amount, has_thousands_dots
-from erario.functions.text import is_blank
+from erario.functions.text import KEY_NULL_MARKER, is_blank
 from erario.operators.joins import attach
 from erario.plans.warehouse import marts
 from erario.plans.warehouse.staging import CREDIT_AMOUNTS, CREDIT_LAYOUTS, CreditLayout
+from erario.plans.warehouse.unified import LINE_COLUMNS, budget_id
 from erario.session import checkpointed, union_all
 
 # The column in which the overlap report shows each source's credit.
@@ -33,16 +34,16 @@ def _layout_losses(raw: DataFrame, layout: CreditLayout) -> DataFrame:
     year = F.col(layout.columns["fiscal_year"])
     is_staged = year.isNotNull() & F.col(layout.columns["org_id"]).isNotNull()
     amounts = sorted({layout.columns[amount] for amount in CREDIT_AMOUNTS})
-    texts = [F.col(name) for name in amounts if isinstance(raw.schema[name].dataType, StringType)]
+    texts = [name for name in amounts if isinstance(raw.schema[name].dataType, StringType)]
 
-    def count_fields(holds: Callable[[Column], Column]) -> Column:
+    def count_fields(holds: Callable[[str], Column]) -> Column:
         return sum((F.count_if(is_staged & holds(text)) for text in texts), F.lit(0).cast("bigint"))
 
-    def is_unreadable(text: Column) -> Column:
+    def is_unreadable(text: str) -> Column:
         return as_amount(text).isNull() & ~is_blank(text)
 
-    def is_lost_to_thousands_dots(text: Column) -> Column:
-        return has_thousands_dots(text) & as_amount(text).isNull()
+    def is_lost_to_thousands_dots(text: str) -> Column:
+        return as_amount(text).isNull() & has_thousands_dots(text)
 
     source = F.lit(layout.data_source).alias("data_source")
     return raw.groupBy(source, year.alias("fiscal_year")).agg(
@@ -89,23 +90,32 @@ def overlapping_sources(unified: DataFrame) -> DataFrame:
 
 
 def repeated_keys(unified: DataFrame) -> DataFrame:
-    """Budget keys with several rows, telling different lines from identical copies."""
+    """Budget keys with several rows, telling different lines from identical copies.
+
+    Rows are grouped by the parts of their key, which shuffle better than the hash of those parts.
+    """
+    category = F.coalesce("categoria", F.lit(KEY_NULL_MARKER)).alias("categoria")
     return (
-        unified.groupBy(*unified.columns)
+        unified.groupBy(*LINE_COLUMNS)
         .count()
-        .groupBy("budget_id", "inciso", "fiscal_year", "data_source")
+        .groupBy("inciso", "fiscal_year", category, "data_source")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
         .where(F.col("row_count") > 1)
-        .withColumn("copy_count", F.col("row_count") - F.col("distinct_rows"))
+        .select(budget_id(), "*", (F.col("row_count") - F.col("distinct_rows")).alias("copy_count"))
+        .drop("categoria")
     )
 
 
 def orphan_facts(amounts: DataFrame, agencies: DataFrame) -> DataFrame:
-    """The fact rows whose agency is missing from the agency dimension."""
+    """The fact rows whose agency is missing from the agency dimension.
+
+    Any name puts an agency into the dimension, so only rows without one are looked up.
+    """
+    nameless = amounts.where(F.col("denominacion_inciso").isNull() & F.col("inciso").isNotNull())
     known = agencies.select("inciso", F.lit(True).alias("is_known"))
     return (
-        attach(marts.fact_totals(amounts), known, "inciso")
-        .where(F.col("inciso").isNotNull() & F.col("is_known").isNull())
+        attach(marts.fact_totals(nameless), known, "inciso")
+        .where(F.col("is_known").isNull())
         .drop("denominacion_inciso", "total_ejecucion", "is_known")
     )
 

@@ -2,30 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.plans.explore import profiles, registry
-from erario.plans.ingest import catalog, datasets
+from erario.plans.ingest import datasets
+from erario.plans.ingest.jobs import catalog_csv_resources
 from erario.sources.inputs import read_input
 
 CREDIT_DATASETS = "credito_"
 
 
-def dataset_registry(spark: SparkSession, source_dir: str, *details: Column) -> DataFrame:
-    """List the landed datasets by name, with the origin and shape of each."""
-    resources = catalog.csv_resources(read_input(spark, source_dir, "catalog_replies"))
-    return registry.named_datasets(
-        datasets.catalog_dumps(resources),
+def _named_datasets(spark: SparkSession, source_dir: str, *profile_names: str) -> DataFrame:
+    wanted = registry.candidates(
+        datasets.catalog_dumps(catalog_csv_resources(spark, source_dir)),
         datasets.budget_dumps(read_input(spark, source_dir, "dataset_manifest")),
-        read_input(spark, source_dir, "csv_downloads"),
-        *details,
     )
+    downloads = read_input(spark, source_dir, "csv_downloads")
+    sound = registry.sound_datasets(wanted, downloads, profiles.details(*profile_names))
+    return registry.one_per_name(sound, profile_names)
 
 
 def _profile(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    profile = profiles.PROFILES[name]
-    return profile.report(dataset_registry(spark, source_dir, profile.detail()))
+    return profiles.report(_named_datasets(spark, source_dir, name), name)
+
+
+def dataset_registry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the landed datasets by name, with the origin and shape of each."""
+    return _named_datasets(spark, source_dir)
 
 
 def dataset_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,7 +58,6 @@ def credit_dump_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     credit_files = registry.sound_datasets(
         dumps.where(F.col("dataset_name").startswith(CREDIT_DATASETS)),
         read_input(spark, source_dir, "csv_downloads"),
-        F.col("header"),
-        F.col("kinds"),
+        {"header": F.col("header"), "kinds": F.col("kinds")},
     )
     return profiles.schema_drift(credit_files)

@@ -27,10 +27,10 @@ FURTHER_KEYWORDS = ("fiscal", "categoria", "programa")
 
 @dataclass(frozen=True)
 class Profile:
-    """A detail to compute for each file, and the report that is made from it."""
+    """A detail to compute for each file, and the report that is made from the column holding it."""
 
     detail: Callable[[], Column]
-    report: Callable[[DataFrame], DataFrame]
+    report: Callable[[DataFrame, str], DataFrame]
 
 
 def _columns() -> Column:
@@ -61,7 +61,7 @@ def _null_counts() -> Column:
             nulls.cast("bigint").alias("null_count"),
         )
 
-    return F.transform(_columns(), profile).alias("null_counts")
+    return F.transform(_columns(), profile)
 
 
 def _statistics() -> Column:
@@ -102,7 +102,7 @@ def _statistics() -> Column:
     columns = F.filter(_columns(), lambda column: column["kind"] != STRING)
     for step in (with_numbers, with_mean, summary):
         columns = F.transform(columns, step)
-    return columns.alias("statistics")
+    return columns
 
 
 def _opening_cells() -> Column:
@@ -117,15 +117,16 @@ def _opening_cells() -> Column:
 
         return F.transform(F.slice(column["cells"], 1, PREVIEW_RECORDS), cell)
 
-    return F.flatten(F.transform(F.arrays_zip("header", "cells"), opening)).alias("opening_cells")
+    return F.flatten(F.transform(F.arrays_zip("header", "cells"), opening))
 
 
-def _row_per_element(detail: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda datasets: datasets.select("dataset_name", F.inline(detail))
+def _row_per_element(datasets: DataFrame, detail: str) -> DataFrame:
+    return datasets.select("dataset_name", F.inline(detail))
 
 
 def budget_columns(
     datasets: DataFrame,
+    header: str,
     core_keywords: Sequence[str] = CORE_KEYWORDS,
     further_keywords: Sequence[str] = FURTHER_KEYWORDS,
 ) -> DataFrame:
@@ -134,23 +135,33 @@ def budget_columns(
     def holds_any(keywords: Sequence[str]) -> Callable[[Column], Column]:
         return lambda field: F.lower(field).rlike("|".join(map(re.escape, keywords)))
 
-    matched = F.filter("header", holds_any([*core_keywords, *further_keywords]))
+    matched = F.filter(header, holds_any([*core_keywords, *further_keywords]))
     return datasets.select(
         "dataset_name",
         F.size(matched).cast("bigint").alias("match_count"),
         F.array_join(matched, ", ").alias("matched_columns"),
-        F.exists("header", holds_any(core_keywords)).alias("is_budget_file"),
+        F.exists(header, holds_any(core_keywords)).alias("is_budget_file"),
     )
 
 
 PROFILES = {
-    "dataset_column_profile": Profile(_null_counts, _row_per_element("null_counts")),
-    "dataset_numeric_summary": Profile(_statistics, _row_per_element("statistics")),
-    "dataset_previews": Profile(_opening_cells, _row_per_element("opening_cells")),
+    "dataset_column_profile": Profile(_null_counts, _row_per_element),
+    "dataset_numeric_summary": Profile(_statistics, _row_per_element),
+    "dataset_previews": Profile(_opening_cells, _row_per_element),
     "dataset_budget_columns": Profile(lambda: F.col("header"), budget_columns),
 }
 
 
+def details(*profiles: str) -> dict[str, Column]:
+    """The details that the named profiles need, each under its profile's name."""
+    return {name: PROFILES[name].detail() for name in profiles}
+
+
+def report(datasets: DataFrame, profile: str) -> DataFrame:
+    """The named profile of datasets that carry its detail."""
+    return PROFILES[profile].report(datasets, profile)
+
+
 def schema_drift(datasets: DataFrame) -> DataFrame:
     """How often each column name occurs with each type among datasets with ``header`` and ``kinds``.
 

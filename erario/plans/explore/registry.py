@@ -2,64 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.joins import pick_rows
+from erario.operators.joins import attach, pick_rows
 from erario.plans.ingest import csv_files
 from erario.plans.ingest.downloads import with_latest_download
 from erario.session import checkpointed
 
-REGISTRY_COLUMNS = (
-    "dataset_name",
-    "origin",
-    "download_id",
-    "row_count",
-    "column_count",
-    "replaced_count",
-)
+_FILE_COLUMNS = ("download_id", "row_count", "column_count")
+
 
+def candidates(catalog_dumps: DataFrame, budget_dumps: DataFrame) -> DataFrame:
+    """Catalogue resources and budget dumps together, each with ``dataset_name`` and ``origin``."""
+    from_catalog = catalog_dumps.withColumnRenamed("resource_name", "dataset_name")
+    return from_catalog.withColumn("origin", F.lit("catalog")).unionByName(
+        budget_dumps.withColumn("origin", F.lit("dump")), allowMissingColumns=True
+    )
 
-def sound_datasets(wanted: DataFrame, downloads: DataFrame, *details: Column) -> DataFrame:
-    """The wanted datasets that a lenient ingest lands, with their shapes and any ``details``.
 
-    A detail is a named expression over a file's ``header``, ``kinds`` and ``cells``. Each download
-    is parsed once, however many datasets share it, and only its details go any further.
+def sound_datasets(
+    wanted: DataFrame, downloads: DataFrame, details: Mapping[str, Column]
+) -> DataFrame:
+    """The wanted datasets that a lenient ingest lands, with their shapes and ``details``.
+
+    A detail is an expression over a file's ``header``, ``kinds`` and ``cells``. Each download is
+    parsed once, however many datasets share it, and only its details go any further.
     """
     chosen = with_latest_download(wanted, downloads).drop("url", "http_status")
     chosen = checkpointed(chosen.where(F.col("download_id").isNotNull()))
     contents = downloads.select("download_id", "http_status", "content")
-    files = csv_files.parse(pick_rows(contents, chosen.select("download_id").distinct(), "download_id"))
-    described = csv_files.typed_leniently(files.where(csv_files.is_ok())).select(
-        "download_id", "row_count", "column_count", *details
-    )
-    return chosen.join(described, "download_id")
+    files = pick_rows(contents, chosen.select("download_id").distinct(), "download_id")
+    typed = csv_files.typed_leniently(csv_files.parse(files).where(csv_files.is_ok()))
+    described = typed.withColumns(dict(details)).select(*_FILE_COLUMNS, *details)
+    return attach(chosen, described, "download_id", how="inner")
 
 
-def named_datasets(
-    catalog_dumps: DataFrame, budget_dumps: DataFrame, downloads: DataFrame, *details: Column
-) -> DataFrame:
-    """One landed dataset per name, with its ``details`` and the number of others that it hides.
+def one_per_name(sound: DataFrame, details: Iterable[str] = ()) -> DataFrame:
+    """Of sound :func:`candidates`, one for each name, with the number of others that it hides.
 
     A budget dump wins over catalogue resources, and among those the greatest package and id.
     """
-    from_catalog = catalog_dumps.select(
-        F.col("resource_name").alias("dataset_name"),
-        F.lit("catalog").alias("origin"),
-        "url",
-        "package_name",
-        "resource_id",
-    )
-    from_dumps = budget_dumps.select("dataset_name", F.lit("dump").alias("origin"), "url")
-    candidates = from_catalog.unionByName(from_dumps, allowMissingColumns=True)
-    sound = sound_datasets(candidates, downloads, *details)
-
     precedence = F.struct(F.col("origin") == "dump", "package_name", "resource_id")
-    described = [column for column in sound.columns if column not in candidates.columns]
     return (
         sound.groupBy("dataset_name")
         .agg(
-            F.max_by(F.struct("origin", *described), precedence).alias("winner"),
+            F.max_by(F.struct("origin", *_FILE_COLUMNS, *details), precedence).alias("winner"),
             (F.count("*") - 1).alias("replaced_count"),
         )
         .select("dataset_name", "winner.*", "replaced_count")

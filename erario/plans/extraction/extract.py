@@ -30,7 +30,7 @@ def pending_pdfs(downloads: DataFrame, checkpoints: DataFrame) -> DataFrame:
     sound = sound.select(F.col("file_name").alias("pdf_source_file"), *FETCH_ORDER)
     latest = last_per_key(sound, "pdf_source_file", FETCH_ORDER).drop("fetched_at")
     done = checkpoints.select("pdf_source_file").distinct()
-    pending = latest.join(done, "pdf_source_file", "left_anti")
+    pending = checkpointed(latest.join(done, "pdf_source_file", "left_anti"))
     return pick_rows(downloads.select("download_id", "content"), pending, "download_id")
 
 

@@ -6,9 +6,9 @@ columns that describe the dataset. Each ingest is such a list together with a wa
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.csv_text import stored_type
@@ -53,17 +53,21 @@ def land(
     lake_dir: str,
     prefix: str,
     typing: Callable[[DataFrame], DataFrame],
+    details: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Store the latest download of each wanted dataset if it is sound, and say what became of it.
 
     Downloads are chosen from the log's small columns, so the content of the chosen ones alone is
-    parsed. The files are written when the returned report is computed, which should happen once.
+    parsed. ``details`` are further report columns, computed from a file's ``header``, ``kinds`` and
+    ``cells``. The files are written when the report is computed, which should happen once.
     """
+    details = dict(details or {})
     chosen = checkpointed(with_latest_download(wanted, downloads).drop("url", "http_status"))
     was_fetched = F.col("download_id").isNotNull()
     contents = downloads.select("download_id", "http_status", "content")
     fetched = salted_join(chosen.where(was_fetched), contents, "download_id", ["output_key"])
-    landed = store_datasets(typing(csv_files.parse(fetched)), lake_dir, prefix)
+    typed = typing(csv_files.parse(fetched)).withColumns(details)
+    landed = store_datasets(typed, lake_dir, prefix)
 
     never_fetched = chosen.where(~was_fetched).withColumn("status", F.lit("not_fetched"))
     types = F.array_join(F.transform("kinds", stored_type), ",")
@@ -73,4 +77,5 @@ def land(
         "row_count",
         "column_count",
         F.when(csv_files.is_ok(), types).alias("column_types"),
+        *details,
     )

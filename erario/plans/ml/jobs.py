@@ -21,10 +21,8 @@ FORECAST_MODEL = "credit_forecast_model"
 CLUSTER_MODEL = "agency_cluster_model"
 
 
-def _examples(models: Models, warehouse_dir: str | None) -> DataFrame:
-    """The forecast examples in a form that is cheap to read many times."""
-    examples = forecast.examples(models.fct_budget_execution)
-    return examples if warehouse_dir else checkpointed(examples)
+def _examples(models: Models) -> DataFrame:
+    return models.reusable(forecast.examples(models.fct_budget_execution))
 
 
 def _saved_forecast(spark: SparkSession, examples: DataFrame, model_dir: str | None) -> LinearModel:
@@ -53,7 +51,7 @@ def forecast_model_metrics(
     model_dir: str | None = None,
 ) -> DataFrame:
     """Measure how well the forecast model fits the facts."""
-    examples = _examples(open_models(spark, source_dir, warehouse_dir), warehouse_dir)
+    examples = _examples(open_models(spark, source_dir, warehouse_dir))
     return forecast.evaluate(_saved_forecast(spark, examples, model_dir), examples)
 
 
@@ -65,7 +63,7 @@ def forecast_next_year(
 ) -> DataFrame:
     """List the 15 largest credits predicted for the year after the latest, and save their chart."""
     model_dir = model_dir or fresh_dir(spark, "models")
-    examples = _examples(open_models(spark, source_dir, warehouse_dir), warehouse_dir)
+    examples = _examples(open_models(spark, source_dir, warehouse_dir))
     largest = forecast.largest_predictions(_saved_forecast(spark, examples, model_dir), examples)
     largest = write_table(largest, f"{model_dir}/forecast_next_year")
     write_table(forecast.chart_data(largest), f"{model_dir}/forecast_chart")
@@ -83,7 +81,7 @@ def forecast_agency_budgets(
     A year that a language model misread from a PDF can so never be the base of the forecast.
     """
     models = open_models(spark, source_dir, warehouse_dir)
-    examples = _examples(models, warehouse_dir)
+    examples = _examples(models)
     model = _saved_forecast(spark, examples, model_dir)
     base_year = forecast.latest_year(models.stg_budget_credits)
     predictions = forecast.predict_year_after(model, examples, base_year)
@@ -97,7 +95,7 @@ def forecast_backtest(
     models = open_models(spark, source_dir, warehouse_dir)
     credit_years = models.stg_budget_credits.select("fiscal_year").distinct().collect()
     test_years = sorted(year for (year,) in credit_years)[1:]
-    return forecast.backtest(_examples(models, warehouse_dir), set(test_years))
+    return forecast.backtest(_examples(models), set(test_years))
 
 
 def agency_features(

@@ -26,8 +26,7 @@ def fact_summary(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Sum up the fact table in one row."""
-    amounts = open_models(spark, source_dir, warehouse_dir).amounts
-    return spending.summary(amounts if warehouse_dir else marts.fact_totals(amounts))
+    return spending.summary(open_models(spark, source_dir, warehouse_dir).fact_totals)
 
 
 def yearly_credit_vs_execution(

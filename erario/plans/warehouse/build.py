@@ -7,17 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.operators.checks import run_checks
 from erario.plans.warehouse.models import TABLE_SCHEMAS, VIEWS, Models
-from erario.plans.warehouse.quality import check_models
+from erario.plans.warehouse.quality import WAREHOUSE_CHECKS
 from erario.session import in_parallel
 from erario.sources.tables import write_table
 
 
-def publish_marts(spark: SparkSession, models: Models, warehouse_dir: str) -> None:
-    """Replace the fact table and both dimensions; they do not depend on each other."""
-    in_parallel(
-        spark, {name: partial(models.publish_table, name, warehouse_dir) for name in TABLE_SCHEMAS}
-    )
+def publish_marts(spark: SparkSession, models: Models, warehouse_dir: str) -> dict[str, DataFrame]:
+    """Replace the fact table and both dimensions side by side, and return them as stored."""
+    writes = {name: partial(models.publish_table, name, warehouse_dir) for name in TABLE_SCHEMAS}
+    return in_parallel(spark, writes)
 
 
 def build_and_check(spark: SparkSession, models: Models, warehouse_dir: str) -> DataFrame:
@@ -26,10 +26,9 @@ def build_and_check(spark: SparkSession, models: Models, warehouse_dir: str) ->
     Returns the check results, which are kept as the table ``check_results``. Failed checks leave
     the tables in place.
     """
-    for name in VIEWS:
-        models.publish_view(name)
-    publish_marts(spark, models, warehouse_dir)
-    results = check_models(models.use_stored(spark, warehouse_dir))
+    views = {name: models.publish_view(name) for name in VIEWS}
+    tables = publish_marts(spark, models, warehouse_dir)
+    results = run_checks(views | tables, WAREHOUSE_CHECKS)
     return write_table(results.coalesce(1), f"{warehouse_dir}/check_results")
 
 

@@ -18,16 +18,13 @@ from erario.sources.registry import register_tables
 from erario.sources.run_log import recorded_run
 from erario.sources.tables import write_table
 
-RAW_DATABASE = "erario_raw"
-
 
 def register_raw_sources(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, database: str | None = None
 ) -> DataFrame:
     """Expose the raw files as external tables and list each table's columns and size."""
-    database_dir = f"{warehouse_dir or fresh_dir(spark, 'warehouse')}/{RAW_DATABASE}.db"
     locations = {name: input_path(source_dir, name) for name in RAW_TABLES}
-    return schema_listing(register_tables(spark, RAW_DATABASE, database_dir, locations))
+    return schema_listing(register_tables(spark, locations, database))
 
 
 def stg_budget_credits(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,7 +61,9 @@ def int_budget_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     return open_models(spark, source_dir).publish_view("int_budget_enriched")
 
 
-def _publish(spark: SparkSession, source_dir: str, warehouse_dir: str | None, name: str):
+def _publish(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, name: str
+) -> DataFrame:
     warehouse_dir = warehouse_dir or fresh_dir(spark, "warehouse")
     return open_models(spark, source_dir).publish_table(name, warehouse_dir)
 
@@ -126,7 +125,7 @@ def quality_suite(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Run the declared checks on a built warehouse, or on the models as they would be built."""
-    return check_models(open_models(spark, source_dir, warehouse_dir)).drop("rows_checked")
+    return check_models(spark, open_models(spark, source_dir, warehouse_dir)).drop("rows_checked")
 
 
 def build_and_test_warehouse(

@@ -1,4 +1,4 @@
-"""The warehouse's models by name, derived from the raw tables or read from where they are stored."""
+"""The warehouse's models by name, derived from the raw tables or read from storage."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from erario.plans.warehouse import marts, staging, unified
 from erario.plans.warehouse.staging import DEFAULT_RULES, PDF_TABLE, ExtractionRules
+from erario.session import checkpointed
 from erario.sources.inputs import RAW_TABLES, read_input
 from erario.sources.tables import read_table, write_table
 
@@ -79,6 +80,15 @@ class Models:
         """
         return marts.line_amounts(self.int_budget_unified)
 
+    @cached_property
+    def fact_totals(self) -> DataFrame:
+        """The fact table's rows with at least their keys and additive measures."""
+        return marts.fact_totals(self.amounts)
+
+    def reusable(self, facts: DataFrame) -> DataFrame:
+        """Columns of the fact table in a form that is cheap to read many times."""
+        return checkpointed(facts)
+
     def publish_view(self, name: str) -> DataFrame:
         """Expose a model to SQL under its name. Staging views also show when they were read."""
         rows = getattr(self, name)
@@ -93,12 +103,19 @@ class Models:
         stored.createOrReplaceTempView(name)
         return stored
 
-    def use_stored(self, spark: SparkSession, warehouse_dir: str) -> Models:
-        """From now on read the marts from a built warehouse instead of deriving them."""
-        for name in TABLE_SCHEMAS:
-            setattr(self, name, read_mart(spark, warehouse_dir, name))
-        self.amounts = self.fct_budget_execution
-        return self
+
+class StoredModels(Models):
+    """The same models, with the three marts read from a built warehouse."""
+
+    def __init__(self, spark: SparkSession, raw: Mapping[str, DataFrame], warehouse_dir: str):
+        super().__init__(raw)
+        self.fct_budget_execution = read_mart(spark, warehouse_dir, FACTS)
+        self.dim_incisos = read_mart(spark, warehouse_dir, AGENCIES)
+        self.dim_categories = read_mart(spark, warehouse_dir, CATEGORIES)
+        self.amounts = self.fact_totals = self.fct_budget_execution
+
+    def reusable(self, facts: DataFrame) -> DataFrame:
+        return facts
 
 
 def read_mart(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
@@ -113,5 +130,5 @@ def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame
 
 def open_models(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> Models:
     """The models over a source folder, with the marts of a built warehouse if one is given."""
-    models = Models(read_raw_tables(spark, source_dir))
-    return models.use_stored(spark, warehouse_dir) if warehouse_dir else models
+    raw = read_raw_tables(spark, source_dir)
+    return StoredModels(spark, raw, warehouse_dir) if warehouse_dir else Models(raw)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from erario.operators.checks import Check, NotNull, Relationship, Unique, run_checks
 from erario.plans.warehouse.models import Models
+from erario.session import in_parallel
 
 WAREHOUSE_CHECKS = (
     NotNull("stg_budget_credits", "fiscal_year"),
@@ -31,6 +33,10 @@ WAREHOUSE_CHECKS = (
 )
 
 
-def check_models(models: Models, checks: Sequence[Check] = WAREHOUSE_CHECKS) -> DataFrame:
+def check_models(
+    spark: SparkSession, models: Models, checks: Sequence[Check] = WAREHOUSE_CHECKS
+) -> DataFrame:
     """One row per check, with its failures, status and the number of rows it looked at."""
-    return run_checks({check.model: getattr(models, check.model) for check in checks}, checks)
+    # Some models measure their input while they are planned.
+    planned = in_parallel(spark, {c.model: partial(getattr, models, c.model) for c in checks})
+    return run_checks(planned, checks)

@@ -7,6 +7,7 @@ the series that the new lines can reach are recomputed, and only their years are
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,22 @@ def apply_late_credits(
     ``models`` covers all raw rows, the late ones included; ``late_credits`` are the staged rows
     that the stored tables may not reflect yet. Returns the stored fact table, with ``is_new``
     marking the rows that were not in it before. Applying the same rows again changes nothing.
+    """
+    steps = {
+        FACTS: partial(_update_facts, spark, models, late_credits, warehouse_dir),
+        AGENCIES: partial(models.publish_table, AGENCIES, warehouse_dir),
+        CATEGORIES: partial(models.publish_table, CATEGORIES, warehouse_dir),
+    }
+    inserted = in_parallel(spark, steps)[FACTS].withColumn("is_new", F.lit(True))
+    facts = read_mart(spark, warehouse_dir, FACTS)
+    facts.createOrReplaceTempView(FACTS)
+    return attach(facts, inserted, *marts.FACT_GRAIN).fillna(False, "is_new")
+
+
+def _update_facts(
+    spark: SparkSession, models: Models, late_credits: DataFrame, warehouse_dir: str
+) -> DataFrame:
+    """Rewrite the years of the series that the late rows reach; return the keys that are new.
 
     Swapping partitions is not atomic, so their new content is first stored in a journal. A run
     that stopped halfway through a swap is completed from there by the next one.
@@ -49,7 +66,7 @@ def apply_late_credits(
     series = checkpointed(_series_reached(models, late_credits).withColumn("_reached", F.lit(True)))
     lines = attach(models.int_budget_unified, series, *SERIES).where("_reached").drop("_reached")
     earlier = stored.select(*marts.FACT_GRAIN, F.lit(True).alias("_existed"))
-    recomputed = marts.execution_facts(unified.enrich(lines))
+    recomputed = marts.execution_facts(unified.enrich(checkpointed(lines.drop("budget_id"))))
     recomputed = checkpointed(attach(recomputed, earlier, *marts.FACT_GRAIN))
 
     # Lines are only ever added, so a series keeps its years and no partition has to vanish.
@@ -57,20 +74,8 @@ def apply_late_credits(
     untouched = attach(stored.where(F.col("fiscal_year").isin(years)), series, *SERIES)
     untouched = untouched.where(F.col("_reached").isNull()).drop("_reached")
     write_table(untouched.unionByName(recomputed.drop("_existed")), f"{journal}/{uuid.uuid4().hex}")
-    in_parallel(
-        spark,
-        {
-            FACTS: lambda: _swap_in_pending(spark, journal, facts_path),
-            AGENCIES: lambda: models.publish_table(AGENCIES, warehouse_dir),
-            CATEGORIES: lambda: models.publish_table(CATEGORIES, warehouse_dir),
-        },
-    )
-
-    facts = read_mart(spark, warehouse_dir, FACTS)
-    facts.createOrReplaceTempView(FACTS)
-    inserted = recomputed.where(F.col("_existed").isNull())
-    inserted = inserted.select(*marts.FACT_GRAIN, F.lit(True).alias("is_new"))
-    return attach(facts, inserted, *marts.FACT_GRAIN).fillna(False, "is_new")
+    _swap_in_pending(spark, journal, facts_path)
+    return recomputed.where(F.col("_existed").isNull()).select(*marts.FACT_GRAIN)
 
 
 def _series_reached(models: Models, late_credits: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from erario.functions.numbers import as_amount, as_integer, as_number
-from erario.functions.text import trimmed
+from erario.functions.text import quoted, trimmed
 from erario.session import union_all
 
 CREDIT_CODES = ("fiscal_year", "org_id", "ue_id")
@@ -135,20 +135,18 @@ def stage_layout(raw: DataFrame, layout: CreditLayout, carry: Sequence[str] = ()
     if YEAR_HEADER in fields:
         fields.setdefault(YEAR_COLUMN, fields[YEAR_HEADER])
 
-    def staged(name: str, raw_name: str) -> Column:
-        column = F.col(fields[raw_name].name)
-        is_text = isinstance(fields[raw_name].dataType, StringType)
+    def staged(name: str, field: StructField) -> Column:
+        is_text = isinstance(field.dataType, StringType)
         if name in CREDIT_CODES:
-            return as_integer(column) if is_text else column.cast("bigint")
+            return as_integer(field.name) if is_text else F.expr(f"bigint({quoted(field.name)})")
         if name in CREDIT_AMOUNTS:
-            return as_amount(column) if is_text else column.cast("double")
-        return trimmed(column)
-
-    return raw.select(
-        *carry,
-        *[staged(name, raw_name).alias(name) for name, raw_name in layout.columns.items()],
-        F.lit(layout.data_source).alias("data_source"),
-    ).where(F.col("fiscal_year").isNotNull() & F.col("org_id").isNotNull())
+            return as_amount(field.name) if is_text else F.expr(f"double({quoted(field.name)})")
+        return trimmed(field.name)
+
+    columns = {name: staged(name, fields[raw_name]) for name, raw_name in layout.columns.items()}
+    columns["data_source"] = F.lit(layout.data_source)
+    typed = raw.withColumns(columns).selectExpr(*carry, *columns)
+    return typed.where("fiscal_year IS NOT NULL AND org_id IS NOT NULL")
 
 
 def stage_credits(raw_tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -27,7 +27,8 @@ LINE_COLUMNS = (
 MAX_BROADCAST_AGENCIES = 10_000
 
 
-def _budget_id() -> Column:
+def budget_id() -> Column:
+    """The key that a source's lines of one agency, year and category share."""
     return surrogate_key("inciso", "fiscal_year", "categoria", "data_source").alias("budget_id")
 
 
@@ -59,7 +60,7 @@ def credit_lines(credits: DataFrame, unknown_execution: float | None = 0.0) -> D
         F.col("monto_vigente").alias("credito_vigente"),
         F.coalesce("monto_ejecutado", F.lit(unknown_execution)).alias("ejecucion"),
         "data_source",
-    ).select(_budget_id(), "*")
+    ).select(budget_id(), "*")
 
 
 def extraction_lines(
@@ -87,7 +88,7 @@ def extraction_lines(
             F.lit(unknown_execution).cast("double").alias("ejecucion"),
             "data_source",
         )
-        .select(_budget_id(), "*")
+        .select(budget_id(), "*")
     )
 
 
@@ -118,7 +119,7 @@ def enrich(unified: DataFrame) -> DataFrame:
     before = F.col("prev_year_credito")
     change = percent_of(F.col("credito_vigente") - before, before, 0.0)
     return with_previous(unified, SERIES, SERIES_ORDER, previous).select(
-        _budget_id(),
+        budget_id(),
         *LINE_COLUMNS,
         *previous,
         round_half_away(change, 2).alias("credito_yoy_pct_change"),

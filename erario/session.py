@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -68,6 +69,18 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for the enclosed work. Lost parts are computed again."""
+    if frame.is_cached:
+        yield frame
+        return
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def as_struct(schema: StructType | str) -> StructType:
     """A schema that may be given as DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from erario.functions.text import quoted
+from erario.session import in_parallel
+from erario.sources import paths
+
 # Names under which earlier layouts of the lake were registered.
 RETIRED_TABLES = ("raw_ckan", "raw_transparency", "raw_budget_credits")
 
@@ -21,25 +26,23 @@ def _forget(spark: SparkSession, table: str) -> None:
 
 def register_tables(
     spark: SparkSession,
-    database: str,
-    database_dir: str,
     locations: Mapping[str, str],
+    database: str | None = None,
     retired: Iterable[str] = RETIRED_TABLES,
 ) -> dict[str, DataFrame]:
     """Drop and recreate one external table for each name, and drop the retired names.
 
     A location is a file, a folder or a glob such as ``credito_{2020,resumen}*.parquet``; the
-    table takes the schema of its files. No data is copied, changed or removed. ``database_dir``
-    is used only if the database has to be created.
+    table takes the schema of its files. No data is copied, changed or removed. ``database`` must
+    exist, and is by default the session's current one.
     """
-    folder = database_dir.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION '{folder}'",
-        args={"database": database},
-    )
+    prefix = quoted(database or spark.catalog.currentDatabase())
     for name in retired:
-        _forget(spark, f"{database}.{name}")
-    for name, location in locations.items():
-        _forget(spark, f"{database}.{name}")
-        spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet")
-    return {name: spark.table(f"{database}.{name}") for name in locations}
+        _forget(spark, f"{prefix}.{name}")
+
+    def register(name: str) -> DataFrame:
+        _forget(spark, f"{prefix}.{name}")
+        location = paths.qualified(spark, locations[name])
+        return spark.catalog.createTable(f"{prefix}.{name}", path=location, source="parquet")
+
+    return in_parallel(spark, {name: partial(register, name) for name in locations})

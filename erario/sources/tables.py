@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from erario.session import as_struct
+from erario.functions.text import quoted
+from erario.session import as_struct, cached
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a table, even an empty one, with partition columns in their declared type and place."""
     struct = as_struct(schema)
-    return spark.read.schema(struct).parquet(path).select(*struct.names)
+    return spark.read.schema(struct).parquet(path).selectExpr(*map(quoted, struct.names))
 
 
 def write_table(
@@ -31,11 +33,14 @@ def write_table(
     that occur in ``rows`` are replaced.
     """
     layout = [*partition_by, *cluster_by]
-    arranged = rows.repartitionByRange(*layout).sortWithinPartitions(*layout) if layout else rows
-    (
-        arranged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    # Finding the ranges takes a pass of its own, which should not compute the rows again.
+    with cached(rows) if layout else nullcontext(rows) as source:
+        if layout:
+            source = source.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        (
+            source.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
+            .partitionBy(*partition_by)
+            .parquet(path)
+        )
     return read_table(rows.sparkSession, path, rows.schema)

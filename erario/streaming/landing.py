@@ -45,7 +45,7 @@ def land_pdfs(
     """
     fetched = downloads.where(succeeded()).select(file_name("url").alias("file_name"), *FETCH_ORDER)
     held = ledger.select("file_name", F.struct(*FETCH_ORDER).alias("held"))
-    earliest = (
+    earliest = checkpointed(
         first_per_key(fetched, "file_name", FETCH_ORDER)
         .join(held, "file_name", "left")
         .where(F.col("held").isNull() | (F.struct(*FETCH_ORDER) < F.col("held")))

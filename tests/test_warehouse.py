@@ -205,14 +205,15 @@ def test_raw_sources_are_registered_again_and_again(spark, source_dir):
     ]
     for _ in range(2):
         assert_same_rows(jobs.register_raw_sources(spark, source_dir), expected)
+    assert {spark.catalog.getTable(table).tableType for table in RAW_TABLES} == {"EXTERNAL"}
 
 
 def test_registering_drops_retired_names_but_never_data(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/a_1")
     spark.range(4).write.parquet(f"{tmp_path}/a_2")
-    database = (spark, "registry_test", f"{tmp_path}/database")
-    register_tables(*database, {"old": f"{tmp_path}/a_1"})
-    tables = register_tables(*database, {"new": f"{tmp_path}/a_{{1,2}}"}, retired=["old"])
+    spark.sql("CREATE DATABASE registry_test")
+    register_tables(spark, {"old": f"{tmp_path}/a_1"}, "registry_test")
+    tables = register_tables(spark, {"new": f"{tmp_path}/a_{{1,2}}"}, "registry_test", ["old"])
     assert not spark.catalog.tableExists("registry_test.old")
     assert tables["new"].count() == 7
 
