@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.plans.explore import profiles, registry
 from erario.plans.ingest import datasets
 from erario.plans.ingest.jobs import catalog_csv_resources
+from erario.session import checkpointed, in_parallel
 from erario.sources.inputs import read_input
+from erario.sources.tables import write_table
 
 CREDIT_DATASETS = "credito_"
 
@@ -52,6 +56,18 @@ def dataset_budget_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return _profile(spark, source_dir, "dataset_budget_columns")
 
 
+def save_dataset_profiles(spark: SparkSession, source_dir: str, lake_dir: str) -> DataFrame:
+    """Store the registry and all four profiles from one pass over the files; return the registry."""
+    named = checkpointed(_named_datasets(spark, source_dir, *profiles.PROFILES))
+    tables = {name: profiles.report(named, name) for name in profiles.PROFILES}
+    tables["dataset_registry"] = named.drop(*profiles.PROFILES)
+    writes = {
+        name: partial(write_table, rows, f"{lake_dir}/profiles/{name}")
+        for name, rows in tables.items()
+    }
+    return in_parallel(spark, writes)["dataset_registry"]
+
+
 def credit_dump_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how columns drift across the credit dumps, to decide which files can share a table."""
     dumps = datasets.budget_dumps(read_input(spark, source_dir, "dataset_manifest"))

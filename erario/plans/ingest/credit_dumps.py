@@ -47,13 +47,13 @@ def layout_rows(files: DataFrame, layout: CreditLayout) -> DataFrame:
         .select("dataset_name", "places", F.posexplode_outer("records").alias("row", "record"))
         .where(F.col("record").isNotNull())
     )
-
-    def value(number: int, column: str) -> Column:
-        text = field_value(F.col("record"), F.col("places")[number])
-        return (as_integer(text) if column in codes else text).alias(column)
-
+    texts = [
+        field_value(F.col("record"), F.col("places")[number]).alias(column)
+        for number, column in enumerate(columns)
+    ]
     row_no = (F.col("row") + 1).cast("bigint").alias("row_no")
-    return records.select("dataset_name", row_no, *[value(*item) for item in enumerate(columns)])
+    rows = records.select("dataset_name", row_no, *texts)
+    return rows.withColumns({code: as_integer(code) for code in codes})
 
 
 def land_source_tables(

@@ -10,18 +10,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.plans.explore.jobs import dataset_registry
-from erario.plans.explore.profiles import PROFILES
-from erario.plans.explore.registry import REGISTRY_COLUMNS
+from erario.plans.explore.jobs import save_dataset_profiles
 from erario.plans.ingest import jobs as ingest
 from erario.plans.runs import summaries
 from erario.plans.warehouse import build
 from erario.plans.warehouse.models import open_models
-from erario.session import checkpointed, fresh_dir, in_parallel
+from erario.session import fresh_dir, in_parallel
 from erario.sources.inputs import read_input
 from erario.sources.lake import CATALOG_PREFIX, MANIFEST_PREFIX, PDF_PREFIX
 from erario.sources.run_log import recorded_run
-from erario.sources.tables import write_table
 
 FIRST_LOAD_INGESTS = {
     CATALOG_PREFIX: ingest.ingest_catalog_datastore,
@@ -31,16 +28,6 @@ FIRST_LOAD_INGESTS = {
 WEEKLY_INGESTS = (ingest.ingest_catalog_csv, ingest.ingest_portal_csv, ingest.ingest_pdf_documents)
 
 
-def _save_profiles(spark: SparkSession, source_dir: str, profiles_dir: str) -> None:
-    """Store the registry and all profiles, from one pass over the files."""
-    details = [profile.detail() for profile in PROFILES.values()]
-    datasets = checkpointed(dataset_registry(spark, source_dir, *details))
-    tables = {name: profile.report(datasets) for name, profile in PROFILES.items()}
-    tables["dataset_registry"] = datasets.select(*REGISTRY_COLUMNS)
-    writes = {name: partial(write_table, t, f"{profiles_dir}/{name}") for name, t in tables.items()}
-    in_parallel(spark, writes)
-
-
 def ingest_and_explore(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
@@ -50,7 +37,7 @@ def ingest_and_explore(
         prefix: partial(job, spark, source_dir, lake_dir)
         for prefix, job in FIRST_LOAD_INGESTS.items()
     }
-    steps["profiles"] = partial(_save_profiles, spark, source_dir, f"{lake_dir}/profiles")
+    steps["profiles"] = partial(save_dataset_profiles, spark, source_dir, lake_dir)
     results = in_parallel(spark, steps)
     reports = {prefix: results[prefix] for prefix in FIRST_LOAD_INGESTS}
     return summaries.load_summary(reports, read_input(spark, source_dir, "lake_objects"))

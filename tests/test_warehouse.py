@@ -219,5 +219,5 @@ def test_registering_drops_retired_names_but_never_data(spark, tmp_path):
 
     spark.range(5).write.saveAsTable("registry_test.managed")
     with pytest.raises(ValueError, match="not an external table"):
-        register_tables(*database, {}, retired=["managed"])
+        register_tables(spark, {}, "registry_test", retired=["managed"])
     assert spark.table("registry_test.managed").count() == 5
