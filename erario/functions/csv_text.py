@@ -65,7 +65,8 @@ def _all_values(values: Column, holds: Callable[[Column], Column]) -> Column:
     return F.forall(values, lambda value: value.isNull() | holds(value))
 
 
-def _is_comma_number(value: Column) -> Column:
+def is_comma_number(value: Column) -> Column:
+    """Whether a text has no dot and is a finite number once its comma is read as one."""
     return ~value.contains(".") & is_number(commas_to_dots(value))
 
 
@@ -77,7 +78,7 @@ def column_kind(values: Column, decimal_comma: bool = True) -> Column:
         .when(_all_values(values, is_number), DOUBLE)
     )
     if decimal_comma:
-        kind = kind.when(_all_values(values, _is_comma_number), DECIMAL_COMMA)
+        kind = kind.when(_all_values(values, is_comma_number), DECIMAL_COMMA)
     return kind.otherwise(STRING)
 
 
@@ -86,7 +87,7 @@ def fits_kind(values: Column, kind: Column) -> Column:
     return (
         F.when(kind == BIGINT, _all_values(values, is_integer))
         .when(kind == DOUBLE, _all_values(values, is_number))
-        .when(kind == DECIMAL_COMMA, _all_values(values, _is_comma_number))
+        .when(kind == DECIMAL_COMMA, _all_values(values, is_comma_number))
         .otherwise(True)
     )
 

@@ -70,8 +70,8 @@ def commas_to_dots(text: Column | str) -> Column:
 
 
 def is_integer(text: Column) -> Column:
-    """Whether a text, without any padding, is an integer of at most 64 bits."""
-    return text.rlike(rf"\A{INTEGER}\z") & text.try_cast("bigint").isNotNull()
+    """Whether a text, without any padding, is an integer of at most 64 bits; null for null."""
+    return text.rlike(rf"\A{INTEGER}\z") & (text.isNull() | text.try_cast("bigint").isNotNull())
 
 
 def is_number(text: Column) -> Column:

@@ -27,12 +27,13 @@ def quoted(column: str) -> str:
 def trimmed(column: str) -> Column:
     """Strip all Unicode white space from both ends; Spark's plain ``trim`` strips only spaces.
 
-    Searching for that many characters costs more than the scan itself, so a text that starts and
-    ends in visible ASCII is passed through.
+    Searching for that many characters costs more than the scan itself, so a text that plainly
+    starts and ends in something visible is passed through.
     """
     text = quoted(column)
     last_byte = f"substr(binary({text}), -1)"
-    is_clean = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    starts_visibly = f"({text} >= '!' AND {text} < '~' OR {text} >= '¡' AND {text} < 'ÿ')"
+    is_clean = f"{starts_visibly} AND {last_byte} > X'20' AND {last_byte} < X'7F'"
     return F.expr(f"IF({is_clean}, {text}, btrim({text}, '{WHITE_SPACE}'))")
 
 

@@ -5,12 +5,18 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from erario.session import checkpointed, in_parallel, union_all
+from erario.session import in_parallel, local_frame, union_all
+
+RESULT_SCHEMA = (
+    "model_name string, column_name string, check_name string, failures bigint, status string, "
+    "rows_checked bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -48,22 +54,18 @@ Check = NotNull | Unique | Relationship
 def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Evaluate the checks, those of different models side by side; a failure stops no other.
 
-    Gives one row per check: ``model_name``, ``column_name``, ``check_name``, ``failures``,
-    ``status`` (``PASS`` or ``FAIL``) and ``rows_checked``.
+    Gives one row of ``RESULT_SCHEMA`` per check, with the status ``PASS`` or ``FAIL``.
     """
     checked = dict.fromkeys(check.model for check in checks)
     if unknown := checked.keys() - models.keys():
         raise KeyError(f"Checks name models that were not given: {sorted(unknown)}")
 
-    def evaluate(name: str) -> DataFrame:
-        return checkpointed(_check_model(models, [c for c in checks if c.model == name]))
+    def evaluate(name: str) -> list[Row]:
+        return _check_model(models, [check for check in checks if check.model == name]).collect()
 
     spark = models[checks[0].model].sparkSession
     results = in_parallel(spark, {name: partial(evaluate, name) for name in checked})
-    status = F.when(F.col("failures") == 0, "PASS").otherwise("FAIL").alias("status")
-    return union_all(results.values()).select(
-        "model_name", "column_name", "check_name", "failures", status, "rows_checked"
-    )
+    return local_frame(spark, chain.from_iterable(results.values()), RESULT_SCHEMA)
 
 
 def _check_model(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -101,6 +103,7 @@ def _outcomes(rows: DataFrame, failures: Mapping[Check, Column], row_count: Colu
             F.lit(check.column).alias("column_name"),
             F.lit(check.name).alias("check_name"),
             F.coalesce(count, F.lit(0)).alias("failures"),
+            F.when(count > 0, "FAIL").otherwise("PASS").alias("status"),
             F.coalesce(row_count, F.lit(0)).alias("rows_checked"),
         )
         for check, count in failures.items()

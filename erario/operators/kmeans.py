@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from erario.sources.tables import read_table, write_table
 
 Centres = list[list[float]]
 
+# With fewer points than this, starting a task takes longer than its share of an iteration.
+MIN_POINTS_PER_TASK = 20_000
+
 MODEL_SCHEMA = (
     "features array<string>, means array<double>, deviations array<double>, "
     "centres array<array<double>>"
@@ -119,7 +123,8 @@ class KMeans:
             if count == 0:
                 return ClusterModel(scaling, []), []
             start = self._evenly_spaced(points, scaling.axes, start_order, count)
-            centres, means = self._iterate(points.select(*scaling.axes), start, count)
+            coordinates = points.select(*scaling.axes).coalesce(ceil(count / MIN_POINTS_PER_TASK))
+            centres, means = self._iterate(coordinates, start, count)
         return ClusterModel(scaling, centres), means
 
     def _evenly_spaced(

@@ -3,23 +3,48 @@
 A window sorts each group in a single task, and salting would tear neighbours apart. So a large
 group is cut into slices at rows sampled from it. Each slice ends with its cut row, which makes
 that row the predecessor of the next slice's first row. Every slice thus knows all it needs, and
-the data is shuffled only once.
+the data is shuffled only once. The sample decides how the work is shared, never what comes out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.operators.joins import attach
-from erario.session import checkpointed, shuffle_partitions
+from erario.session import shuffle_partitions, union_all
 
+# One task sorts this many rows faster than they could be shared out.
 SMALL_GROUP_ROWS = 50_000
-CUTS_PER_TASK = 16
-MAX_CUTS = 50_000
-COPIES_PER_CHUNK = 10_000
+SAMPLED_ROWS_PER_TASK = 32
+# Bounds what is collected and broadcast, whatever the size of the data.
+MAX_SAMPLED_ROWS = 100_000
+COPIES_PER_CHUNK = 100_000
+
+
+@dataclass(frozen=True)
+class DerivedRows:
+    """Rows that ``derive`` makes from those of ``tables``, at most one from each.
+
+    Spark does not push a sample down to the scans. This does, so only drawn rows are derived.
+    """
+
+    tables: Mapping[str, DataFrame]
+    derive: Callable[[Mapping[str, DataFrame]], DataFrame]
+
+    def count(self) -> int:
+        """The most rows that there can be. Of Parquet tables only the footers are read."""
+        return union_all(table.select() for table in self.tables.values()).count()
+
+    def sample(self, fraction: float, seed: int) -> DataFrame:
+        """About ``fraction`` of the rows."""
+        tables = self.tables.items()
+        return self.derive({name: t.sample(fraction=fraction, seed=seed) for name, t in tables})
 
 
 def with_previous(
@@ -27,6 +52,7 @@ def with_previous(
     keys: Sequence[str],
     order: Sequence[str],
     previous: Mapping[str, str],
+    sample_from: DerivedRows | None = None,
     small_group_rows: int = SMALL_GROUP_ROWS,
 ) -> DataFrame:
     """Add to each row values of the row before it in its group; null for a group's first row.
@@ -35,71 +61,102 @@ def with_previous(
     nulls first. The result has the columns of ``keys``, ``order`` and ``previous``, so tied rows
     are identical and the result is the same however the groups are cut.
 
-    Group sizes are measured first. Slicing is used only if some group has more rows than both
-    ``small_group_rows`` and an even share of the shuffle.
+    A group is cut if it seems to have more rows than both ``small_group_rows`` and half an even
+    share of the shuffle. ``sample_from`` is a cheaper way to draw from the very same ``rows``.
     """
     rows = rows.select(*keys, *order)
+    lag = _Lag(keys, order, previous)
+    population = sample_from or rows
+    total = population.count()
+    if total <= small_group_rows:
+        return lag.in_whole_groups(rows)
+
     tasks = shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(F.xxhash64(*keys)).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    if not total or largest <= max(small_group_rows, total / tasks):
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({new: F.lag(old).over(window) for new, old in previous.items()})
-
-    cut_count = min(CUTS_PER_TASK * tasks, MAX_CUTS, total)
-    sample = rows.sample(fraction=cut_count / total, seed=0).limit(2 * cut_count)
-    cuts = checkpointed(sample.groupBy(*rows.columns).count())
-    most_copies = cuts.agg(F.max("count")).first()[0] or 0
-    if most_copies <= max(cut_count / tasks, 2):
-        return _lag_in_slices(rows, cuts, 2 * cut_count, keys, order, previous)
-
-    # Identical rows cannot be cut apart. They are folded before the shuffle: one of them takes
-    # part in the ordering, and each of the others follows a row just like itself.
-    folded = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_repeats"))
-    firsts = _lag_in_slices(folded.drop("_repeats"), cuts, 2 * cut_count, keys, order, previous)
-    repeats = _unfold(folded, tasks).withColumns({new: F.col(old) for new, old in previous.items()})
-    return firsts.unionByName(repeats)
-
-
-def _lag_in_slices(
-    rows: DataFrame,
-    cuts: DataFrame,
-    max_cuts: int,
-    keys: Sequence[str],
-    order: Sequence[str],
-    previous: Mapping[str, str],
-) -> DataFrame:
-    """Lag within the slices between ``cuts``, which are at most ``max_cuts`` of the rows."""
-    position = F.struct(*order)
-    cuts_by_group = cuts.groupBy(*keys).agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
-    sliced = attach(rows, F.broadcast(cuts_by_group), *keys).withColumn("_slice", F.lit(0))
-
-    # A binary search for the number of cuts before the row, unrolled so that it is compiled.
-    for bit in reversed(range(max_cuts.bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        is_before = F.get("_cuts", further - 1) < position
-        sliced = sliced.withColumn("_slice", F.when(is_before, further).otherwise(F.col("_slice")))
-
-    last_cut = F.get("_cuts", F.col("_slice") - 1)
-    seeded = sliced.withColumns({new: last_cut[old] for new, old in previous.items()})
-    window = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    opens_slice = F.row_number().over(window) == 1
-    lagged = {
-        new: F.when(opens_slice, F.col(new)).otherwise(F.lag(old).over(window))
-        for new, old in previous.items()
-    }
-    return seeded.drop("_cuts").withColumns(lagged).drop("_slice")
-
-
-def _unfold(folded: DataFrame, tasks: int) -> DataFrame:
-    """Repeat each row ``_repeats`` times, sharing the work on a long run among all tasks."""
-    repeats, start = F.col("_repeats"), F.col("_start")
-    return (
-        folded.where(repeats > 0)
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), repeats, F.lit(COPIES_PER_CHUNK))))
-        .repartition(tasks, *folded.columns, "_start")
-        .withColumn(
-            "_copy", F.explode(F.sequence(start, F.least(repeats, start + COPIES_PER_CHUNK - 1)))
+    fraction = min(SAMPLED_ROWS_PER_TASK * tasks, MAX_SAMPLED_ROWS // 2, total) / total
+    drawn = population.sample(fraction=fraction, seed=0).select(*rows.columns)
+    hashes = {"_group": F.xxhash64(*keys), "_row": F.xxhash64(*rows.columns)}
+    sample = drawn.limit(MAX_SAMPLED_ROWS).withColumns(hashes).toArrow()
+
+    too_many = max(small_group_rows, total / tasks / 2) * fraction
+    cuts = _frequent(sample, "_group", too_many).select(rows.columns)
+    copied = _frequent(sample, "_row", max(too_many, 2)).select(rows.columns)
+    if copied:
+        return lag.around_copies(rows, cuts, copied)
+    return lag.in_slices(rows, cuts) if cuts else lag.in_whole_groups(rows)
+
+
+def _frequent(sample: pa.Table, column: str, limit: float) -> pa.Table:
+    """The sampled rows whose value in ``column`` was drawn more than ``limit`` times."""
+    values, counts = sample[column].value_counts().flatten()
+    return sample.filter(pc.is_in(sample[column], values.filter(pc.greater(counts, limit))))
+
+
+@dataclass(frozen=True)
+class _Lag:
+    """Three ways to the same result, for ever more lopsided data."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    previous: Mapping[str, str]
+
+    def in_whole_groups(self, rows: DataFrame) -> DataFrame:
+        """The plain window, whose partitioning a later aggregate by the keys can reuse."""
+        window = Window.partitionBy(*self.keys).orderBy(*self.order)
+        lagged = {new: F.lag(old).over(window) for new, old in self.previous.items()}
+        return rows.withColumns(lagged)
+
+    def in_slices(self, rows: DataFrame, cuts: pa.Table) -> DataFrame:
+        """A window over each stretch of a group between two ``cuts``, which are among the rows."""
+        position = F.struct(*self.order)
+        cuts_by_group = (
+            rows.sparkSession.createDataFrame(cuts)
+            .groupBy(*self.keys)
+            .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+        )
+        sliced = attach(rows, F.broadcast(cuts_by_group), *self.keys).withColumn("_slice", F.lit(0))
+
+        # A binary search for the number of cuts before the row, unrolled so that it is compiled.
+        passed = F.col("_slice")
+        for bit in reversed(range(len(cuts).bit_length())):
+            further = passed + (1 << bit)
+            is_before = F.get("_cuts", further - 1) < position
+            sliced = sliced.withColumn("_slice", F.when(is_before, further).otherwise(passed))
+
+        last_cut = F.get("_cuts", passed - 1)
+        seeded = sliced.withColumns({new: last_cut[old] for new, old in self.previous.items()})
+        window = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        lagged = {
+            new: F.call_function("lag", F.col(old), F.lit(1), F.col(new)).over(window)
+            for new, old in self.previous.items()
+        }
+        return seeded.drop("_cuts").withColumns(lagged).drop("_slice")
+
+    def around_copies(self, rows: DataFrame, cuts: pa.Table, copied: pa.Table) -> DataFrame:
+        """Slices, with the ``copied`` rows counted instead of sorted, as no cut can part them.
+
+        One of each takes part in the ordering. Each of the others follows a row just like itself.
+        """
+        originals = F.broadcast(rows.sparkSession.createDataFrame(copied).distinct())
+        others = attach(rows, originals, *rows.columns, how="left_anti")
+        copies = attach(rows, originals, *rows.columns, how="left_semi")
+        counted = copies.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_times"))
+        repeats = _repeated(counted, "_times")
+        return self.in_slices(others.unionByName(originals), cuts).unionByName(
+            repeats.withColumns({new: F.col(old) for new, old in self.previous.items()})
         )
-        .drop("_repeats", "_start", "_copy")
+
+
+def _repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, made in equal parts by all tasks."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    own_share = F.expr(f"({times} + _part) DIV {tasks}")
+    start = F.col("_start")
+    end = F.least(start + COPIES_PER_CHUNK - 1, own_share)
+    return (
+        rows.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+        .where(own_share > 0)
+        .repartitionById(tasks, "_part")
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), own_share, F.lit(COPIES_PER_CHUNK))))
+        .withColumn("_copy", F.explode(F.sequence(start, end)))
+        .drop(times, "_part", "_start", "_copy")
     )

@@ -1,0 +1,20 @@
+"""Adding columns that are too costly to be computed more than once."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from erario.functions.text import quoted
+
+
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, except that the columns come last and are computed once per row.
+
+    Spark copies a column's expression into every filter on it, but not what a generator emits.
+    """
+    kept = [quoted(name) for name in rows.columns if name not in columns]
+    computed = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return rows.select(*kept, F.inline(F.array(computed)))

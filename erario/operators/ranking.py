@@ -54,6 +54,18 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return _one_per_key(rows, key, order, F.min_by)
 
 
+def least_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Every key's least row by all its other columns, where most rows are repeats.
+
+    Spark sorts its whole input to take a minimum of text, so repeats are first folded by hashing.
+    Their count takes part in the minimum only to keep the optimizer from removing that step.
+    """
+    others = [column for column in rows.columns if column != key]
+    least = F.min(F.struct(*others, "count")).alias("_row")
+    chosen = rows.groupBy(*rows.columns).count().groupBy(key).agg(least)
+    return chosen.select(key, "_row.*").drop("count")
+
+
 def _one_per_key(
     rows: DataFrame, key: str, order: Sequence[str], choose: Callable[[Column, Column], Column]
 ) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from erario.plans.explore import profiles, registry
 from erario.plans.ingest import datasets
+from erario.plans.ingest.inventory import files_under
 from erario.plans.ingest.jobs import catalog_csv_resources
 from erario.session import checkpointed, in_parallel
 from erario.sources.inputs import read_input
+from erario.sources.lake import CATALOG_PREFIX, MANIFEST_PREFIX, list_lake, read_footers
 from erario.sources.tables import write_table
 
 CREDIT_DATASETS = "credito_"
@@ -77,3 +79,10 @@ def credit_dump_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
         {"header": F.col("header"), "kinds": F.col("kinds")},
     )
     return profiles.schema_drift(credit_files)
+
+
+def lake_file_schemas(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Show what each dataset file in the lake really holds, flagging budget and damaged files."""
+    files = files_under(list_lake(spark, lake_dir), (CATALOG_PREFIX, MANIFEST_PREFIX))
+    footers = read_footers(files.where(F.col("object_path").endswith(".parquet")), lake_dir)
+    return profiles.stored_schemas(footers)

@@ -124,6 +124,10 @@ def _row_per_element(datasets: DataFrame, detail: str) -> DataFrame:
     return datasets.select("dataset_name", F.inline(detail))
 
 
+def _holds_any(keywords: Sequence[str]) -> Callable[[Column], Column]:
+    return lambda field: F.lower(field).rlike("|".join(map(re.escape, keywords)))
+
+
 def budget_columns(
     datasets: DataFrame,
     header: str,
@@ -131,16 +135,27 @@ def budget_columns(
     further_keywords: Sequence[str] = FURTHER_KEYWORDS,
 ) -> DataFrame:
     """Per dataset, the fields of its ``header`` that hold a keyword; a core one flags the file."""
-
-    def holds_any(keywords: Sequence[str]) -> Callable[[Column], Column]:
-        return lambda field: F.lower(field).rlike("|".join(map(re.escape, keywords)))
-
-    matched = F.filter(header, holds_any([*core_keywords, *further_keywords]))
+    matched = F.filter(header, _holds_any([*core_keywords, *further_keywords]))
     return datasets.select(
         "dataset_name",
         F.size(matched).cast("bigint").alias("match_count"),
         F.array_join(matched, ", ").alias("matched_columns"),
-        F.exists(header, holds_any(core_keywords)).alias("is_budget_file"),
+        F.exists(header, _holds_any(core_keywords)).alias("is_budget_file"),
+    )
+
+
+def stored_schemas(footers: DataFrame, keywords: Sequence[str] = CORE_KEYWORDS) -> DataFrame:
+    """Per lake file: its shape, its columns as stored and those of them that mark a budget file."""
+    matched = F.filter("header", _holds_any(keywords))
+    return footers.select(
+        "object_path",
+        "row_count",
+        F.array_size("header").cast("bigint").alias("column_count"),
+        F.array_join("header", ", ").alias("column_names"),
+        F.array_join("types", ", ").alias("column_types"),
+        F.array_join(matched, ", ").alias("budget_columns"),
+        (F.array_size(matched) > 0).alias("is_budget_file"),
+        "error",
     )
 
 

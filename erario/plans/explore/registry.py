@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from erario.operators.joins import attach, pick_rows
 from erario.plans.ingest import csv_files
-from erario.plans.ingest.downloads import with_latest_download
-from erario.session import checkpointed
+from erario.plans.ingest.downloads import choose_downloads
 
 _FILE_COLUMNS = ("download_id", "row_count", "column_count")
 
@@ -31,8 +30,7 @@ def sound_datasets(
     A detail is an expression over a file's ``header``, ``kinds`` and ``cells``. Each download is
     parsed once, however many datasets share it, and only its details go any further.
     """
-    chosen = with_latest_download(wanted, downloads).drop("url", "http_status")
-    chosen = checkpointed(chosen.where(F.col("download_id").isNotNull()))
+    chosen = choose_downloads(wanted, downloads).dropna(subset="download_id")
     contents = downloads.select("download_id", "http_status", "content")
     files = pick_rows(contents, chosen.select("download_id").distinct(), "download_id")
     typed = csv_files.typed_leniently(csv_files.parse(files).where(csv_files.is_ok()))

@@ -12,6 +12,7 @@ from erario.operators.joins import attach
 from erario.operators.ranking import last_per_key
 from erario.session import checkpointed
 from erario.sources.lake import PDF_PREFIX
+from erario.sources.tables import write_table
 from erario.sources.upserts import UpsertTable
 
 RECORD_FIELDS = ("inciso", "denominacion_inciso", "categoria", "monto", "fiscal_year")
@@ -46,6 +47,13 @@ def with_numbers(records: DataFrame) -> DataFrame:
     )
 
 
+def consolidate(checkpoints: DataFrame, path: str) -> DataFrame:
+    """Store the plausible records as an all-text raw table, and return them with their numbers."""
+    records = checkpointed(plausible_records(checkpoints))
+    write_table(records.select(*RAW_COLUMNS), path)
+    return with_numbers(records)
+
+
 def seed_records(table: UpsertTable, raw_records: DataFrame) -> None:
     """Start the record table from the records of earlier runs, unless it exists already."""
     table.upsert(raw_records.withColumn("pdf_source_file", trimmed("pdf_source_file")), number=0)

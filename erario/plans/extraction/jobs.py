@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario.plans.extraction import checkpoints, extract
 from erario.plans.extraction.readers import Reader, table_line_reader
-from erario.session import checkpointed, fresh_dir
+from erario.plans.warehouse.staging import PDF_TABLE
+from erario.session import fresh_dir
 from erario.sources.inputs import SCHEMAS, read_input
-from erario.sources.tables import write_table
+from erario.sources.lake import source_table_path
 from erario.sources.upserts import UpsertTable
 
 
@@ -26,14 +27,15 @@ def extract_pdf_records(
     lake_dir: str | None = None,
     reader: Reader = table_line_reader,
 ) -> DataFrame:
-    """Read the sound PDFs that have no checkpoint yet, and return the records of all PDFs."""
+    """Read the sound PDFs that have no checkpoint yet, and store and return all PDFs' records."""
+    lake_dir = lake_dir or fresh_dir(spark, "lake")
     replies = extract.read_pending(
         read_input(spark, source_dir, "pdf_downloads"),
         read_input(spark, source_dir, "extraction_checkpoints"),
         extract.checkpoint_table(spark, _location(spark, lake_dir, "checkpoints")),
         reader,
     )
-    return checkpoints.with_numbers(checkpoints.plausible_records(replies))
+    return checkpoints.consolidate(replies, source_table_path(lake_dir, PDF_TABLE))
 
 
 def consolidate_extraction_checkpoints(
@@ -41,9 +43,7 @@ def consolidate_extraction_checkpoints(
 ) -> DataFrame:
     """Combine the plausible records of all saved replies into one all-text table."""
     replies = read_input(spark, source_dir, "extraction_checkpoints")
-    records = checkpointed(checkpoints.plausible_records(replies))
-    write_table(records.select(*checkpoints.RAW_COLUMNS), _location(spark, lake_dir, "consolidated"))
-    return checkpoints.with_numbers(records)
+    return checkpoints.consolidate(replies, _location(spark, lake_dir, "consolidated"))
 
 
 def merge_extraction_checkpoints(
@@ -51,8 +51,8 @@ def merge_extraction_checkpoints(
 ) -> DataFrame:
     """Upsert the saved replies into the stored records, replacing those of PDFs read again."""
     path = _location(spark, lake_dir, "records")
-    table = UpsertTable(spark, path, SCHEMAS["raw_pdf_extractions"], keys=["pdf_source_file"])
-    checkpoints.seed_records(table, read_input(spark, source_dir, "raw_pdf_extractions"))
+    table = UpsertTable(spark, path, SCHEMAS[PDF_TABLE], keys=["pdf_source_file"])
+    checkpoints.seed_records(table, read_input(spark, source_dir, PDF_TABLE))
     replies = read_input(spark, source_dir, "extraction_checkpoints")
     merged = checkpoints.merge_records(table, checkpoints.plausible_records(replies))
     return checkpoints.with_numbers(merged)
@@ -63,5 +63,5 @@ def pdf_extraction_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     return checkpoints.backlog(
         read_input(spark, source_dir, "lake_objects"),
         read_input(spark, source_dir, "extraction_checkpoints"),
-        read_input(spark, source_dir, "raw_pdf_extractions"),
+        read_input(spark, source_dir, PDF_TABLE),
     )

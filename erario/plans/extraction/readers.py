@@ -5,11 +5,15 @@ model of the caller's choice, and :func:`table_line_reader` needs none.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
+
+from erario.functions.json_text import text_records
+from erario.plans.extraction.checkpoints import RECORD_FIELDS
 
 Reader = Callable[[Column], Column]
 # Answers a batch of prompts with one text each.
@@ -25,6 +29,7 @@ _YEAR_HEADING = r"Ejercicio +([0-9]{4})"
 # A word that opens the line, then code, name, category and amount set apart by wide gaps.
 _TABLE_LINE = r"(?m)^Inciso +(\S.*\S) *$"
 _GAP = r" {2,}|\t+"
+_OBJECTS_IN_ARRAY = r"(?s)\[\s*(\{.*\})\s*\]"
 
 
 def table_line_reader(text: Column) -> Column:
@@ -54,21 +59,44 @@ def table_line_reader(text: Column) -> Column:
 
 
 def language_model_reader(
-    load_model: Callable[[], LanguageModel], batch_size: int = 8, instruction: str = INSTRUCTION
+    load_model: Callable[[], LanguageModel],
+    batch_size: int = 8,
+    passage_length: int = 8000,
+    instruction: str = INSTRUCTION,
 ) -> Reader:
-    """A reader that prompts a model with each report's whole text.
+    """A reader that shows a model each report's whole text, in passages that fit its context.
 
-    ``load_model`` is called once per task, on the executor.
+    ``load_model`` is called once per task, on the executor. The records of all passages make up
+    the reply; an answer without a valid array costs only the records of its own passage.
     """
 
-    @F.arrow_udf(StringType())
+    @F.arrow_udf(ArrayType(StringType()))
     def ask_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = load_model()
-        for texts in batches:
-            prompts = [instruction + text for text in texts.to_pylist()]
-            replies = []
-            for start in range(0, len(prompts), batch_size):
-                replies += model(prompts[start : start + batch_size])
-            yield pa.array(replies, pa.string())
-
-    return ask_model.asNondeterministic()
+        for batch in batches:
+            reports = batch.to_pylist()
+            prompts = [instruction + passage for report in reports for passage in report]
+            starts = range(0, len(prompts), batch_size)
+            answers = chain.from_iterable(model(prompts[n : n + batch_size]) for n in starts)
+            by_report = [list(islice(answers, len(report))) for report in reports]
+            yield pa.array(by_report, pa.list_(pa.string()))
+
+    return lambda text: _one_reply(ask_model.asNondeterministic()(_passages(text, passage_length)))
+
+
+def _passages(text: Column, length: int) -> Column:
+    """All of a text in pieces of at most ``length`` characters, cut at line ends where possible."""
+    return F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{length}}}(?:(?<=\n)|\z)|.{{{length}}}"), 0)
+
+
+def _one_reply(answers: Column) -> Column:
+    """The JSON arrays of objects in a model's answers as one array, without any prose around."""
+
+    def as_array(objects: Column) -> Column:
+        return F.concat(F.lit("["), objects, F.lit("]"))
+
+    def is_valid(objects: Column) -> Column:
+        return F.array_size(text_records(as_array(objects), RECORD_FIELDS)) > 0
+
+    found = F.transform(answers, lambda answer: F.regexp_extract(answer, _OBJECTS_IN_ARRAY, 1))
+    return as_array(F.array_join(F.filter(found, is_valid), ","))

@@ -3,78 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from erario.functions.csv_text import field_value
 from erario.functions.numbers import as_integer
-from erario.operators.joins import salted_join
-from erario.plans.ingest import csv_files
-from erario.plans.ingest.downloads import with_latest_download
-from erario.plans.warehouse.staging import (
-    CREDIT_CODES,
-    CREDIT_LAYOUTS,
-    CreditLayout,
-    raw_column_name,
-    stage_layout,
-)
-from erario.session import checkpointed, in_parallel, union_all
+from erario.plans.ingest import csv_files, datasets, families
+from erario.plans.warehouse.staging import CREDIT_CODES, CREDIT_LAYOUTS, CreditLayout, stage_layout
+from erario.session import in_parallel, union_all
+from erario.sources.lake import source_table_path
 from erario.sources.tables import write_table
 
-PROVENANCE = ("dataset_name", "row_no")
-
-
-def _has_layout(*layouts: CreditLayout) -> Column:
-    starts = [start for layout in layouts for start in layout.datasets]
-    return reduce(or_, [F.col("dataset_name").startswith(start) for start in starts])
-
 
 def layout_rows(files: DataFrame, layout: CreditLayout) -> DataFrame:
-    """The records of parsed files in a layout's raw columns, with the file and place they are from.
+    """The records of parsed files in a layout's raw columns.
 
-    Each file's own header says where its columns are; missing ones are null. Codes are read as
-    integers, while amounts stay text because any file may use a decimal comma.
+    Codes are read as integers, while amounts stay text because any file may use a decimal comma.
     """
-    columns = list(dict.fromkeys(layout.columns.values()))
-    codes = {layout.columns[code] for code in CREDIT_CODES}
-    places = [F.array_position("names", column).cast("int") - 1 for column in columns]
-    records = (
-        files.withColumn("names", F.transform("header", raw_column_name))
-        .select("dataset_name", F.array(*places).alias("places"), "records")
-        .select("dataset_name", "places", F.posexplode_outer("records").alias("row", "record"))
-        .where(F.col("record").isNotNull())
-    )
-    texts = [
-        field_value(F.col("record"), F.col("places")[number]).alias(column)
-        for number, column in enumerate(columns)
-    ]
-    row_no = (F.col("row") + 1).cast("bigint").alias("row_no")
-    rows = records.select("dataset_name", row_no, *texts)
+    rows = families.records_in(files, list(dict.fromkeys(layout.columns.values())))
+    codes = [layout.columns[code] for code in CREDIT_CODES]
     return rows.withColumns({code: as_integer(code) for code in codes})
 
 
-def land_source_tables(
-    dumps: DataFrame, downloads: DataFrame, tables_dir: str
-) -> dict[str, DataFrame]:
-    """Write the sound credit files among the wanted ``dumps`` as one table per layout."""
-    wanted = dumps.where(_has_layout(*CREDIT_LAYOUTS))
-    chosen = with_latest_download(wanted, downloads).select("dataset_name", "download_id").dropna()
-    contents = downloads.select("download_id", "http_status", "content")
-    files = checkpointed(salted_join(checkpointed(chosen), contents, "download_id", ["dataset_name"]))
+def land_tables(manifest: DataFrame, downloads: DataFrame, lake_dir: str) -> dict[str, DataFrame]:
+    """Write the manifest's sound credit dumps as one table per layout, and return those by name."""
+    starts = [start for layout in CREDIT_LAYOUTS for start in layout.datasets]
+    fetched = families.fetch_members(datasets.budget_dumps(manifest), downloads, starts)
 
     def land(layout: CreditLayout) -> DataFrame:
-        rows = layout_rows(csv_files.parse(files.where(_has_layout(layout))), layout)
-        return write_table(rows, f"{tables_dir}/{layout.table}")
+        files = csv_files.parse(fetched.where(families.is_member(layout.datasets)))
+        return write_table(layout_rows(files, layout), source_table_path(lake_dir, layout.table))
 
     writes = {layout.table: partial(land, layout) for layout in CREDIT_LAYOUTS}
-    return in_parallel(dumps.sparkSession, writes)
+    return in_parallel(manifest.sparkSession, writes)
 
 
-def stage_source_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+def stage_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Stage the landed tables, keeping the file and place of every row."""
     return union_all(
-        stage_layout(tables[layout.table], layout, carry=PROVENANCE) for layout in CREDIT_LAYOUTS
+        stage_layout(tables[layout.table], layout, carry=families.PROVENANCE)
+        for layout in CREDIT_LAYOUTS
     )

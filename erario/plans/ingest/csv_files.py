@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from erario.functions import csv_text
 from erario.functions.csv_text import BIGINT, DECIMAL_COMMA, DOUBLE, STRING
 from erario.functions.fetches import succeeded
+from erario.operators.projection import with_columns_once
 
 # The scheduled ingests take a file's types from this many records and hold the rest to them.
 TYPING_WINDOW = 5000
@@ -34,10 +35,8 @@ def parse(downloads: DataFrame) -> DataFrame:
     quoting, or a record longer than the header), ``empty`` and ``ok``. Only an ``ok`` file has a
     ``row_count``, ``column_count``, ``header`` and ``records``.
     """
-    text = F.when(succeeded(), F.try_validate_utf8(F.coalesce("content", F.lit(b"")).cast("string")))
-    # Spark copies an expression into every filter on it, but not one that a generator emits. This
-    # way each file is split once, whatever is asked of it later.
-    split = downloads.withColumn("_all", F.explode(F.array(csv_text.split_records(text))))
+    text = F.try_validate_utf8(F.coalesce("content", F.lit(b"")).cast("string"))
+    split = with_columns_once(downloads, {"_all": csv_text.split_records(F.when(succeeded(), text))})
 
     records, header = F.col("_all"), F.get("_all", 0)
     is_broken = F.exists(records, lambda one: one.isNull() | (F.size(one) > F.size(header)))

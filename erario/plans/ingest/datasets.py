@@ -6,18 +6,19 @@ columns that describe the dataset. Each ingest is such a list together with a wa
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.csv_text import stored_type
-from erario.operators.joins import salted_join
 from erario.plans.ingest import csv_files
 from erario.plans.ingest.catalog import dump_url
-from erario.plans.ingest.downloads import with_latest_download
-from erario.session import checkpointed
-from erario.sources.lake import MANIFEST_PREFIX, dataset_key, store_datasets
+from erario.plans.ingest.downloads import choose_downloads, with_content
+from erario.session import checkpointed, compute
+from erario.sources.lake import MANIFEST_PREFIX, dataset_key, report_path, store_datasets
+from erario.sources.tables import write_table
 
 
 def catalog_files(resources: DataFrame) -> DataFrame:
@@ -47,35 +48,48 @@ def budget_dumps(manifest: DataFrame) -> DataFrame:
     )
 
 
-def land(
-    wanted: DataFrame,
-    downloads: DataFrame,
-    lake_dir: str,
-    prefix: str,
-    typing: Callable[[DataFrame], DataFrame],
-    details: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Store the latest download of each wanted dataset if it is sound, and say what became of it.
+@dataclass(frozen=True)
+class Ingest:
+    """The name of an ingest's report, the lake folder that it fills and its way of typing."""
 
-    Downloads are chosen from the log's small columns, so the content of the chosen ones alone is
-    parsed. ``details`` are further report columns, computed from a file's ``header``, ``kinds`` and
-    ``cells``. The files are written when the report is computed, which should happen once.
+    name: str
+    prefix: str
+    typing: Callable[[DataFrame], DataFrame]
+
+    def land(self, wanted: DataFrame, downloads: DataFrame, lake_dir: str) -> DataFrame:
+        """Store the latest download of each wanted dataset if it is sound; return the report.
+
+        Downloads are chosen from the log's small columns, so only the chosen ones are parsed.
+        """
+        chosen = choose_downloads(wanted, downloads)
+        missing = chosen.where(F.isnull("download_id")).withColumn("status", F.lit("not_fetched"))
+        stored = self._store(chosen, downloads, lake_dir)
+        types = F.when(csv_files.is_ok(), F.array_join(F.transform("kinds", stored_type), ","))
+        report = stored.unionByName(missing, allowMissingColumns=True).select(
+            *chosen.columns, "status", "row_count", "column_count", types.alias("column_types")
+        )
+        report = write_table(report, report_path(lake_dir, self.name))
+
+        winners = _winners_of_shared_keys(report)
+        if not winners.isEmpty():
+            compute(self._store(checkpointed(winners), downloads, lake_dir))
+        return report
+
+    def _store(self, chosen: DataFrame, downloads: DataFrame, lake_dir: str) -> DataFrame:
+        files = csv_files.parse(with_content(chosen, downloads, "output_key"))
+        return store_datasets(self.typing(files), lake_dir, self.prefix)
+
+
+def _winners_of_shared_keys(report: DataFrame) -> DataFrame:
+    """The greatest ``download_id`` of each ``output_key`` under which several were stored.
+
+    Package ``a_b`` with resource ``c`` has the key of package ``a`` with resource ``b_c``. Storing
+    the winner once more keeps the lake from depending on which task was last.
     """
-    details = dict(details or {})
-    chosen = checkpointed(with_latest_download(wanted, downloads).drop("url", "http_status"))
-    was_fetched = F.col("download_id").isNotNull()
-    contents = downloads.select("download_id", "http_status", "content")
-    fetched = salted_join(chosen.where(was_fetched), contents, "download_id", ["output_key"])
-    typed = typing(csv_files.parse(fetched)).withColumns(details)
-    landed = store_datasets(typed, lake_dir, prefix)
-
-    never_fetched = chosen.where(~was_fetched).withColumn("status", F.lit("not_fetched"))
-    types = F.array_join(F.transform("kinds", stored_type), ",")
-    return landed.unionByName(never_fetched, allowMissingColumns=True).select(
-        *chosen.columns,
-        "status",
-        "row_count",
-        "column_count",
-        F.when(csv_files.is_ok(), types).alias("column_types"),
-        *details,
+    return (
+        report.where(csv_files.is_ok())
+        .groupBy("output_key")
+        .agg(F.min("download_id").alias("least"), F.max("download_id").alias("download_id"))
+        .where(F.col("least") < F.col("download_id"))
+        .drop("least")
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.joins import attach
+from erario.operators.joins import attach, salted_join
 from erario.operators.ranking import last_per_key
+from erario.session import checkpointed
 
 # Attempts are logged late and out of order, so their ids only break ties in time.
 FETCH_ORDER = ("fetched_at", "download_id")
@@ -19,3 +20,17 @@ def with_latest_download(wanted: DataFrame, downloads: DataFrame) -> DataFrame:
     """
     attempts = downloads.select("url", *FETCH_ORDER, "http_status").where(F.col("url").isNotNull())
     return attach(wanted, last_per_key(attempts, "url", FETCH_ORDER).drop("fetched_at"), "url")
+
+
+def choose_downloads(wanted: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Replace each row's ``url`` by the ``download_id`` to read, if any, and keep that choice."""
+    return checkpointed(with_latest_download(wanted, downloads).drop("url", "http_status"))
+
+
+def with_content(chosen: DataFrame, downloads: DataFrame, name: str) -> DataFrame:
+    """Those of :func:`choose_downloads` that were fetched, with ``http_status`` and ``content``.
+
+    Rows that all want the same download are dealt out to several tasks by their column ``name``.
+    """
+    contents = downloads.select("download_id", "http_status", "content")
+    return salted_join(chosen.dropna(subset="download_id"), contents, "download_id", [name])

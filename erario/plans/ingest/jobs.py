@@ -9,10 +9,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.operators.joins import use_all_cores
-from erario.plans.ingest import catalog, credit_dumps, csv_files, datasets, documents, inventory
+from erario.operators.profiles import schema_listing
+from erario.plans.ingest import (
+    catalog,
+    credit_dumps,
+    csv_files,
+    datasets,
+    documents,
+    inventory,
+    side_tables,
+)
+from erario.plans.ingest.datasets import Ingest
 from erario.session import fresh_dir
+from erario.sources.csv_tables import read_csv_table
 from erario.sources.inputs import read_input
-from erario.sources.lake import CATALOG_PREFIX, MANIFEST_PREFIX
+from erario.sources.lake import (
+    CATALOG_PREFIX,
+    MANIFEST_PREFIX,
+    list_lake,
+    report_path,
+    source_table_path,
+)
+from erario.sources.registry import register_tables
 from erario.sources.tables import write_table
 
 
@@ -51,20 +69,10 @@ def csv_typed_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     return csv_files.typed_cells(csv_files.typed_leniently(_all_csv_files(spark, source_dir)))
 
 
-def _ingest_datasets(
-    spark: SparkSession,
-    source_dir: str,
-    lake_dir: str | None,
-    job: str,
-    wanted: DataFrame,
-    prefix: str,
-    strict: bool,
-) -> DataFrame:
-    lake_dir = lake_dir or fresh_dir(spark, "lake")
+def _land(ingest: Ingest, wanted: DataFrame, source_dir: str, lake_dir: str | None) -> DataFrame:
+    spark = wanted.sparkSession
     downloads = read_input(spark, source_dir, "csv_downloads")
-    typing = csv_files.typed_strictly if strict else csv_files.typed_leniently
-    report = datasets.land(wanted, downloads, lake_dir, prefix, typing)
-    return write_table(report.drop("column_types") if strict else report, f"{lake_dir}/reports/{job}")
+    return ingest.land(wanted, downloads, lake_dir or fresh_dir(spark, "lake"))
 
 
 def ingest_catalog_csv(
@@ -72,9 +80,8 @@ def ingest_catalog_csv(
 ) -> DataFrame:
     """Land the catalogue's CSV resources from their own addresses, with strict typing."""
     wanted = datasets.catalog_files(catalog_csv_resources(spark, source_dir))
-    return _ingest_datasets(
-        spark, source_dir, lake_dir, "ingest_catalog_csv", wanted, CATALOG_PREFIX, strict=True
-    )
+    ingest = Ingest("ingest_catalog_csv", CATALOG_PREFIX, csv_files.typed_strictly)
+    return _land(ingest, wanted, source_dir, lake_dir).drop("column_types")
 
 
 def ingest_portal_csv(
@@ -82,9 +89,8 @@ def ingest_portal_csv(
 ) -> DataFrame:
     """Land the transparency portal's listed CSV files, with strict typing."""
     wanted = datasets.portal_files(read_input(spark, source_dir, "dataset_manifest"))
-    return _ingest_datasets(
-        spark, source_dir, lake_dir, "ingest_portal_csv", wanted, MANIFEST_PREFIX, strict=True
-    )
+    ingest = Ingest("ingest_portal_csv", MANIFEST_PREFIX, csv_files.typed_strictly)
+    return _land(ingest, wanted, source_dir, lake_dir).drop("column_types")
 
 
 def ingest_catalog_datastore(
@@ -92,9 +98,8 @@ def ingest_catalog_datastore(
 ) -> DataFrame:
     """Land the catalogue's CSV resources through the datastore, with lenient typing."""
     wanted = datasets.catalog_dumps(catalog_csv_resources(spark, source_dir))
-    return _ingest_datasets(
-        spark, source_dir, lake_dir, "ingest_catalog_datastore", wanted, CATALOG_PREFIX, strict=False
-    )
+    ingest = Ingest("ingest_catalog_datastore", CATALOG_PREFIX, csv_files.typed_leniently)
+    return _land(ingest, wanted, source_dir, lake_dir)
 
 
 def ingest_budget_dumps(
@@ -102,21 +107,44 @@ def ingest_budget_dumps(
 ) -> DataFrame:
     """Land the named budget datasets from the datastore, with lenient typing."""
     wanted = datasets.budget_dumps(read_input(spark, source_dir, "dataset_manifest"))
-    return _ingest_datasets(
-        spark, source_dir, lake_dir, "ingest_budget_dumps", wanted, MANIFEST_PREFIX, strict=False
-    )
+    ingest = Ingest("ingest_budget_dumps", MANIFEST_PREFIX, csv_files.typed_leniently)
+    return _land(ingest, wanted, source_dir, lake_dir)
 
 
 def credit_dumps_to_staging(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Land the credit dumps as one source table per layout, and stage their rows from there."""
-    tables = credit_dumps.land_source_tables(
-        datasets.budget_dumps(read_input(spark, source_dir, "dataset_manifest")),
+    tables = credit_dumps.land_tables(
+        read_input(spark, source_dir, "dataset_manifest"),
+        read_input(spark, source_dir, "csv_downloads"),
+        lake_dir or fresh_dir(spark, "lake"),
+    )
+    return credit_dumps.stage_tables(tables)
+
+
+def register_side_tables(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Land budget plans, past execution and the agency list as SQL tables; list their columns."""
+    locations = side_tables.land_tables(
+        read_input(spark, source_dir, "dataset_manifest"),
         read_input(spark, source_dir, "csv_downloads"),
-        f"{lake_dir or fresh_dir(spark, 'lake')}/processed/credits",
+        lake_dir or fresh_dir(spark, "lake"),
     )
-    return credit_dumps.stage_source_tables(tables)
+    return schema_listing(register_tables(spark, locations, database, retired=()))
+
+
+def import_csv_table(
+    spark: SparkSession,
+    csv_path: str,
+    table: str,
+    lake_dir: str | None = None,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Land CSV files from storage as one typed table, for datasets too large for a fetch log."""
+    path = source_table_path(lake_dir or fresh_dir(spark, "lake"), table)
+    return write_table(read_csv_table(spark, csv_path, multi_line), path)
 
 
 def page_pdf_links(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,7 +161,7 @@ def ingest_pdf_documents(
     lake_objects = read_input(spark, source_dir, "lake_objects")
     plan = documents.plan_landing(page_pdf_links(spark, source_dir), downloads, lake_objects)
     report = documents.land(plan, downloads, lake_dir)
-    return write_table(report, f"{lake_dir}/reports/ingest_pdf_documents")
+    return write_table(report, report_path(lake_dir, "ingest_pdf_documents"))
 
 
 def pdf_corruption_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,6 +169,11 @@ def pdf_corruption_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return documents.screen(read_input(spark, source_dir, "pdf_downloads"))
 
 
+def lake_listing(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """List the lake's raw files, to serve as the ``lake_objects`` of the next run."""
+    return list_lake(spark, lake_dir)
+
+
 def lake_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sum up the lake's listing for each raw folder."""
     return inventory.inventory(read_input(spark, source_dir, "lake_objects"))

@@ -11,6 +11,17 @@ from erario.operators.joins import attach
 from erario.operators.kmeans import ClusterModel, KMeans
 from erario.operators.ranking import leading_labels
 
+# What the clustering reads of the fact table.
+FACT_COLUMNS = (
+    "fiscal_year",
+    "inciso",
+    "denominacion_inciso",
+    "total_credito_vigente",
+    "total_ejecucion",
+    "avg_execution_rate_pct",
+    "avg_credito_yoy_pct_change",
+)
+
 CLUSTERS = 5
 MEASURES = ("avg_budget", "avg_execution", "avg_exec_rate", "avg_yoy_change")
 START_ORDER = ("avg_budget", "inciso")

@@ -115,10 +115,11 @@ def agency_clusters(
     """Group the agencies into five clusters, and save the model, the members and their chart."""
     model_dir = model_dir or fresh_dir(spark, "models")
     models = open_models(spark, source_dir, warehouse_dir)
-    patterns = checkpointed(clusters.spending_patterns(models.fct_budget_execution))
+    facts = models.reusable(models.fct_budget_execution.select(*clusters.FACT_COLUMNS))
+    patterns = checkpointed(clusters.spending_patterns(facts))
     clusters.train(patterns).save(spark, f"{model_dir}/{CLUSTER_MODEL}")
     assigned = ClusterModel.load(spark, f"{model_dir}/{CLUSTER_MODEL}").assign(patterns)
-    members = clusters.named_members(assigned, models.amounts)
+    members = clusters.named_members(assigned, facts)
     members = write_table(members, f"{model_dir}/agency_clusters")
     write_table(clusters.scatter_data(members), f"{model_dir}/cluster_scatter")
     return members

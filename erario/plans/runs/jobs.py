@@ -11,13 +11,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.plans.explore.jobs import save_dataset_profiles
+from erario.plans.extraction.jobs import extract_pdf_records
+from erario.plans.extraction.readers import Reader, table_line_reader
+from erario.plans.ingest import credit_dumps
 from erario.plans.ingest import jobs as ingest
 from erario.plans.runs import summaries
 from erario.plans.warehouse import build
-from erario.plans.warehouse.models import open_models
+from erario.plans.warehouse.models import FACTS, Models, open_models, read_mart
 from erario.session import fresh_dir, in_parallel
-from erario.sources.inputs import read_input
-from erario.sources.lake import CATALOG_PREFIX, MANIFEST_PREFIX, PDF_PREFIX
+from erario.sources.inputs import RAW_TABLES, read_input
+from erario.sources.lake import CATALOG_PREFIX, MANIFEST_PREFIX, PDF_PREFIX, source_table_path
 from erario.sources.run_log import recorded_run
 
 FIRST_LOAD_INGESTS = {
@@ -33,12 +36,10 @@ def ingest_and_explore(
 ) -> DataFrame:
     """Do the first load: fill the lake, profile every dataset, and sum up each raw folder."""
     lake_dir = lake_dir or fresh_dir(spark, "lake")
-    steps = {
-        prefix: partial(job, spark, source_dir, lake_dir)
-        for prefix, job in FIRST_LOAD_INGESTS.items()
-    }
-    steps["profiles"] = partial(save_dataset_profiles, spark, source_dir, lake_dir)
-    results = in_parallel(spark, steps)
+    steps = {**FIRST_LOAD_INGESTS, "profiles": save_dataset_profiles}
+    results = in_parallel(
+        spark, {name: partial(job, spark, source_dir, lake_dir) for name, job in steps.items()}
+    )
     reports = {prefix: results[prefix] for prefix in FIRST_LOAD_INGESTS}
     return summaries.load_summary(reports, read_input(spark, source_dir, "lake_objects"))
 
@@ -62,3 +63,31 @@ def weekly_refresh(
         results = build.build_and_check(spark, open_models(spark, source_dir), warehouse_dir)
         problems.extend(build.failed_checks(results))
     return summaries.refresh_summary(reports, results)
+
+
+def build_from_downloads(
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    reader: Reader = table_line_reader,
+) -> DataFrame:
+    """Go all the way from fetched CSV and PDF bytes to a checked warehouse; return its facts.
+
+    The four raw tables are not taken as given, but made anew in the lake: three from the credit
+    dumps, and one from the saved replies and the PDFs that are still unread.
+    """
+    lake_dir = lake_dir or fresh_dir(spark, "lake")
+    warehouse_dir = warehouse_dir or fresh_dir(spark, "warehouse")
+    with recorded_run(spark, warehouse_dir, "build_from_downloads") as problems:
+        manifest = read_input(spark, source_dir, "dataset_manifest")
+        downloads = read_input(spark, source_dir, "csv_downloads")
+        steps = {
+            "credits": partial(credit_dumps.land_tables, manifest, downloads, lake_dir),
+            "reports": partial(extract_pdf_records, spark, source_dir, lake_dir, reader),
+        }
+        in_parallel(spark, steps)
+        raw = {name: spark.read.parquet(source_table_path(lake_dir, name)) for name in RAW_TABLES}
+        results = build.build_and_check(spark, Models(raw), warehouse_dir)
+        problems.extend(build.failed_checks(results))
+    return read_mart(spark, warehouse_dir, FACTS)

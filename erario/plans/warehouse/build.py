@@ -23,13 +23,17 @@ def publish_marts(spark: SparkSession, models: Models, warehouse_dir: str) -> di
 def build_and_check(spark: SparkSession, models: Models, warehouse_dir: str) -> DataFrame:
     """Publish the views, replace the tables, then check what was stored.
 
-    Returns the check results, which are kept as the table ``check_results``. Failed checks leave
-    the tables in place.
+    Returns the results of the checks. Failed ones leave the tables in place.
     """
     views = {name: models.publish_view(name) for name in VIEWS}
     tables = publish_marts(spark, models, warehouse_dir)
-    results = run_checks(views | tables, WAREHOUSE_CHECKS)
-    return write_table(results.coalesce(1), f"{warehouse_dir}/check_results")
+    return keep_results(run_checks(views | tables, WAREHOUSE_CHECKS), warehouse_dir)
+
+
+def keep_results(results: DataFrame, warehouse_dir: str) -> DataFrame:
+    """Store the outcome of the checks as the table ``check_results``, and pass it on."""
+    write_table(results.coalesce(1), f"{warehouse_dir}/check_results")
+    return results
 
 
 def failed_checks(results: DataFrame) -> list[str]:

@@ -92,7 +92,7 @@ def dim_categories(
 def fact_missing_execution_as_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute the facts so that unreported spending stays apart from zero spending."""
     models = open_models(spark, source_dir)
-    staged = (models.stg_budget_credits, models.stg_pdf_extractions)
+    staged = (models.stg_budget_credits, models.stg_pdf_extractions, models.names)
     return marts.known_execution_facts(unified.unify(*staged, unknown_execution=None))
 
 
@@ -115,10 +115,9 @@ def fact_partition_report(
 def refresh_late_source(
     spark: SparkSession, source_dir: str, warehouse_dir: str, late_table: str
 ) -> DataFrame:
-    """Bring a built warehouse up to date with a raw credit table that has arrived or grown since."""
-    models = open_models(spark, source_dir)
-    late_credits = staging.stage_credits({late_table: models.raw[late_table]})
-    return refresh.apply_late_credits(spark, models, late_credits, warehouse_dir)
+    """Bring a built warehouse up to date with a raw credit table that has arrived or grown."""
+    late = staging.layout_of(late_table)
+    return refresh.apply_late_credits(spark, open_models(spark, source_dir), late, warehouse_dir)
 
 
 def quality_suite(
@@ -128,6 +127,14 @@ def quality_suite(
     return check_models(spark, open_models(spark, source_dir, warehouse_dir)).drop("rows_checked")
 
 
+def check_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
+    """Check a built warehouse as a run of its own, which is logged as failed if a check fails."""
+    with recorded_run(spark, warehouse_dir, "check_warehouse") as problems:
+        results = check_models(spark, open_models(spark, source_dir, warehouse_dir))
+        problems.extend(build.failed_checks(results))
+        return build.keep_results(results, warehouse_dir)
+
+
 def build_and_test_warehouse(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.text import surrogate_key
-from erario.operators.ranking import with_row_number
+from erario.operators.ranking import least_per_key, with_row_number
 from erario.plans.warehouse.staging import DATA_SOURCES
 from erario.plans.warehouse.unified import execution_rate
 
@@ -80,13 +80,8 @@ def agency_dimension(credits: DataFrame, extractions: DataFrame) -> DataFrame:
     from_pdfs = extractions.select(
         "inciso", F.lit(2).alias("trust"), F.col("denominacion_inciso").alias("name")
     )
-    return (
-        from_credits.unionByName(from_pdfs)
-        .where(F.col("name").isNotNull())
-        .distinct()
-        .groupBy("inciso")
-        .agg(F.min(F.struct("trust", "name"))["name"].alias("denominacion_inciso"))
-    )
+    names = from_credits.unionByName(from_pdfs).where(F.col("name").isNotNull())
+    return least_per_key(names, "inciso").selectExpr("inciso", "name AS denominacion_inciso")
 
 
 def category_dimension(lines: DataFrame) -> DataFrame:

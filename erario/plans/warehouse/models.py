@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.operators.lag import DerivedRows
 from erario.plans.warehouse import marts, staging, unified
 from erario.plans.warehouse.staging import DEFAULT_RULES, PDF_TABLE, ExtractionRules
 from erario.session import checkpointed
@@ -53,11 +54,12 @@ class Models:
 
     @cached_property
     def int_budget_unified(self) -> DataFrame:
-        return unified.unify(self.stg_budget_credits, self.stg_pdf_extractions, self.rules)
+        return unified.unify(self.stg_budget_credits, self.stg_pdf_extractions, self.names)
 
     @cached_property
     def int_budget_enriched(self) -> DataFrame:
-        return unified.enrich(self.int_budget_unified)
+        sample_from = DerivedRows(self.raw, lambda raw: Models(raw, self.rules).lines)
+        return unified.enrich(self.lines, self.names, sample_from)
 
     @cached_property
     def fct_budget_execution(self) -> DataFrame:
@@ -69,7 +71,18 @@ class Models:
 
     @cached_property
     def dim_categories(self) -> DataFrame:
-        return marts.category_dimension(self.int_budget_unified)
+        return marts.category_dimension(self.lines)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The unified lines before they get their keys and canonical names."""
+        from_pdfs = unified.extraction_lines(self.stg_pdf_extractions)
+        return unified.credit_lines(self.stg_budget_credits).unionByName(from_pdfs)
+
+    @cached_property
+    def names(self) -> DataFrame:
+        """The canonical names that replace those read from PDFs."""
+        return unified.names_for_extractions(self.stg_budget_credits, self.rules)
 
     @cached_property
     def amounts(self) -> DataFrame:

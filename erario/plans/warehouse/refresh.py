@@ -1,7 +1,8 @@
 """Bringing a built warehouse up to date with a late credit file, short of rebuilding it.
 
-A fact row depends only on the lines of its own series and on its agency's canonical name. So only
-the series that the new lines can reach are recomputed, and only their years are rewritten.
+A cell is one year of one series. Its fact rows depend on its own lines, on the last line of the
+cell before it, and on its agency's canonical name. So only the cells that the late lines reach in
+one of these ways are recomputed, and only their years are rewritten.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 import uuid
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.operators.joins import attach
@@ -19,27 +20,29 @@ from erario.plans.warehouse.models import (
     CATEGORIES,
     FACT_LAYOUT,
     FACTS,
-    TABLE_SCHEMAS,
     Models,
     read_mart,
 )
+from erario.plans.warehouse.staging import CreditLayout
 from erario.plans.warehouse.unified import SERIES
-from erario.session import checkpointed, in_parallel
+from erario.session import checkpointed, in_parallel, union_all
 from erario.sources import paths
-from erario.sources.tables import read_table, write_table
+from erario.sources.tables import write_table
+
+CELL = (*SERIES, "fiscal_year")
 
 
 def apply_late_credits(
-    spark: SparkSession, models: Models, late_credits: DataFrame, warehouse_dir: str
+    spark: SparkSession, models: Models, late: CreditLayout, warehouse_dir: str
 ) -> DataFrame:
     """Update the stored marts to what a full build over ``models`` would give.
 
-    ``models`` covers all raw rows, the late ones included; ``late_credits`` are the staged rows
-    that the stored tables may not reflect yet. Returns the stored fact table, with ``is_new``
-    marking the rows that were not in it before. Applying the same rows again changes nothing.
+    ``models`` covers all raw rows; the table of the ``late`` layout has arrived or grown since the
+    marts were stored. Returns the stored fact table, with ``is_new`` marking the rows that were
+    not in it before. Applying the same rows again changes nothing.
     """
     steps = {
-        FACTS: partial(_update_facts, spark, models, late_credits, warehouse_dir),
+        FACTS: partial(_update_facts, spark, models, late, warehouse_dir),
         AGENCIES: partial(models.publish_table, AGENCIES, warehouse_dir),
         CATEGORIES: partial(models.publish_table, CATEGORIES, warehouse_dir),
     }
@@ -50,47 +53,75 @@ def apply_late_credits(
 
 
 def _update_facts(
-    spark: SparkSession, models: Models, late_credits: DataFrame, warehouse_dir: str
+    spark: SparkSession, models: Models, late: CreditLayout, warehouse_dir: str
 ) -> DataFrame:
-    """Rewrite the years of the series that the late rows reach; return the keys that are new.
+    """Rewrite the years that have stale cells, and return the keys of the rows that are new."""
+    _repair_unfinished_swaps(spark, models, warehouse_dir)
+    stored = read_mart(spark, warehouse_dir, FACTS)
 
-    Swapping partitions is not atomic, so their new content is first stored in a journal. A run
-    that stopped halfway through a swap is completed from there by the next one.
-    """
-    facts_path = f"{warehouse_dir}/{FACTS}"
-    # Inside the table's folder the journal is hidden from readers and goes with a full rebuild.
-    journal = f"{facts_path}/_journal"
-    _swap_in_pending(spark, journal, facts_path)
+    is_late = F.col("data_source") == late.data_source
+    # False sorts first, so a name counts as new only if no other source has it.
+    names = unified.names_for_extractions(
+        models.stg_budget_credits, models.rules, is_late.alias("is_new")
+    )
+    names = checkpointed(names)
+    cells = checkpointed(_cells_to_read(stored, _changed_lines(models, names, is_late)))
+    years = dict(cells.groupBy("fiscal_year").agg(F.bool_or("is_stale")).collect())
+    stale_years = [year for year, is_stale in years.items() if is_stale]
+    stale = cells.where("is_stale")
 
-    stored = read_mart(spark, warehouse_dir, FACTS)
-    series = checkpointed(_series_reached(models, late_credits).withColumn("_reached", F.lit(True)))
-    lines = attach(models.int_budget_unified, series, *SERIES).where("_reached").drop("_reached")
-    earlier = stored.select(*marts.FACT_GRAIN, F.lit(True).alias("_existed"))
-    recomputed = marts.execution_facts(unified.enrich(checkpointed(lines.drop("budget_id"))))
-    recomputed = checkpointed(attach(recomputed, earlier, *marts.FACT_GRAIN))
-
-    # Lines are only ever added, so a series keeps its years and no partition has to vanish.
-    years = [year for (year,) in recomputed.select("fiscal_year").distinct().collect()]
-    untouched = attach(stored.where(F.col("fiscal_year").isin(years)), series, *SERIES)
-    untouched = untouched.where(F.col("_reached").isNull()).drop("_reached")
-    write_table(untouched.unionByName(recomputed.drop("_existed")), f"{journal}/{uuid.uuid4().hex}")
-    _swap_in_pending(spark, journal, facts_path)
-    return recomputed.where(F.col("_existed").isNull()).select(*marts.FACT_GRAIN)
-
-
-def _series_reached(models: Models, late_credits: DataFrame) -> DataFrame:
-    """The series with a late line, and those whose PDF records get a name from the late lines."""
-    names = unified.names_for_extractions(models.stg_budget_credits, models.rules)
-    late_names = unified.names_for_extractions(late_credits, models.rules)
-    renamed = models.stg_pdf_extractions.join(names.intersect(late_names), "inciso", "left_semi")
-    with_late_lines = unified.credit_lines(late_credits)
-    return with_late_lines.select(*SERIES).unionByName(renamed.select(*SERIES)).distinct()
-
-
-def _swap_in_pending(spark: SparkSession, journal: str, facts_path: str) -> None:
-    """Replace the years held by any finished journal entry that is not yet marked as applied."""
-    for entry in paths.finished_writes(spark, f"{journal}/*"):
-        if not paths.exists(spark, f"{entry}/_APPLIED"):
-            years = read_table(spark, entry, TABLE_SCHEMAS[FACTS])
-            write_table(years, facts_path, **FACT_LAYOUT, keep_other_partitions=True)
-            paths.touch(spark, f"{entry}/_APPLIED")
+    lines = models.lines.where(F.col("fiscal_year").isin(list(years)))
+    lines = checkpointed(attach(lines, cells, *CELL, how="left_semi"))
+    recomputed = marts.execution_facts(unified.enrich(lines, names))
+    recomputed = checkpointed(attach(recomputed, stale, *CELL, how="left_semi"))
+
+    earlier = stored.where(F.col("fiscal_year").isin(stale_years))
+    keys = recomputed.select(*marts.FACT_GRAIN)
+    inserted = checkpointed(attach(keys, earlier, *marts.FACT_GRAIN, how="left_anti"))
+    current = attach(earlier, stale, *CELL, how="left_anti").unionByName(recomputed)
+
+    swap = f"{_swap_log(warehouse_dir)}/{uuid.uuid4().hex}"
+    paths.touch(spark, f"{swap}/_STARTED")
+    write_table(current, f"{warehouse_dir}/{FACTS}", **FACT_LAYOUT, keep_other_partitions=True)
+    paths.touch(spark, f"{swap}/_SUCCESS")
+    return inserted
+
+
+def _changed_lines(models: Models, names: DataFrame, is_late: Column) -> DataFrame:
+    """The cell of every late line, and of every PDF record whose agency has a new name."""
+    renamed = models.stg_pdf_extractions.join(names.where("is_new"), "inciso", "left_semi")
+    return models.lines.where(is_late).select(*CELL).unionByName(renamed.select(*CELL))
+
+
+def _cells_to_read(stored: DataFrame, changed_lines: DataFrame) -> DataFrame:
+    """The stale cells, marked by ``is_stale``, and the cell before each of them.
+
+    A cell is stale if its own lines changed, or those of the cell before it.
+    """
+    flagged = union_all(
+        rows.select(*CELL, F.lit(changed).alias("changed"))
+        for rows, changed in [(stored, False), (changed_lines, True)]
+    )
+    by_year = Window.partitionBy(*SERIES).orderBy("fiscal_year")
+    return (
+        flagged.groupBy(*CELL)
+        .agg(F.bool_or("changed").alias("changed"))
+        .withColumn("is_stale", F.col("changed") | F.lag("changed", 1, False).over(by_year))
+        .withColumn("leads_in", F.lead("changed", 1, False).over(by_year))
+        .where("is_stale OR leads_in")
+        .select(*CELL, "is_stale")
+    )
+
+
+def _swap_log(warehouse_dir: str) -> str:
+    return f"{warehouse_dir}/_swaps"
+
+
+def _repair_unfinished_swaps(spark: SparkSession, models: Models, warehouse_dir: str) -> None:
+    """Rebuild the fact table if a run stopped while replacing years, which is not atomic."""
+    swaps = f"{_swap_log(warehouse_dir)}/*"
+    unfinished = set(paths.matching(spark, swaps)) - set(paths.finished_writes(spark, swaps))
+    if unfinished:
+        models.publish_table(FACTS, warehouse_dir)
+    for swap in unfinished:
+        paths.touch(spark, f"{swap}/_SUCCESS")

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField
 
 from erario.functions.numbers import as_amount, as_integer, as_number
 from erario.functions.text import quoted, trimmed
+from erario.operators.projection import with_columns_once
 from erario.session import union_all
 
 CREDIT_CODES = ("fiscal_year", "org_id", "ue_id")
@@ -119,6 +120,14 @@ class ExtractionRules:
 DEFAULT_RULES = ExtractionRules()
 
 
+def layout_of(table: str) -> CreditLayout:
+    """The layout of a raw credit table."""
+    layouts = {layout.table: layout for layout in CREDIT_LAYOUTS}
+    if table not in layouts:
+        raise ValueError(f"{table} is none of the credit tables {', '.join(layouts)}.")
+    return layouts[table]
+
+
 def raw_column_name(header_field: Column) -> Column:
     """The raw column that a credit file's header field stands for."""
     name = F.lower(header_field)
@@ -155,34 +164,45 @@ def stage_credits(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(stage_layout(raw_tables[layout.table], layout) for layout in layouts)
 
 
+def _with_values(raw: DataFrame) -> DataFrame:
+    """Add the four values that a PDF record is judged by; an unreadable one is null."""
+    values = {
+        "code": as_integer("inciso"),
+        "name": trimmed("denominacion_inciso"),
+        "amount": as_number("monto"),
+        "year": as_integer("fiscal_year"),
+    }
+    return with_columns_once(raw, values)
+
+
 def _value_rules(rules: ExtractionRules) -> dict[str, Column]:
-    """What must hold for a raw record, keyed by the reason given when it does not.
+    """What must hold for a record's values, keyed by the reason given when it does not.
 
-    A rule is null, and so not met, when its field is missing or unreadable.
+    A rule is null, and so not met, when its value is missing or unreadable.
     """
-    name, amount = trimmed("denominacion_inciso"), as_number("monto")
     conditions = {
-        "inciso_out_of_range": as_integer("inciso").between(*rules.agency_codes),
-        "year_out_of_range": as_integer("fiscal_year").between(*rules.years),
-        "amount_not_positive": amount > 0,
-        "name_too_short": F.length(name) >= MIN_NAME_LENGTH,
+        "inciso_out_of_range": F.col("code").between(*rules.agency_codes),
+        "year_out_of_range": F.col("year").between(*rules.years),
+        "amount_not_positive": F.col("amount") > 0,
+        "name_too_short": F.length("name") >= MIN_NAME_LENGTH,
     }
     if rules.denied_prefixes:
         denied = "|".join(map(re.escape, rules.denied_prefixes))
-        conditions["name_denied"] = ~F.lower(name).rlike(rf"\A(?:{denied})")
+        conditions["name_denied"] = ~F.lower("name").rlike(rf"\A(?:{denied})")
     if rules.max_amount is not None:
-        conditions["amount_too_large"] = amount <= rules.max_amount
+        conditions["amount_too_large"] = F.col("amount") <= rules.max_amount
     return conditions
 
 
 def stage_extractions(raw: DataFrame, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
     """Type a batch or stream of all-text PDF records and keep those that meet the rules."""
-    return raw.where(reduce(and_, _value_rules(rules).values())).select(
-        as_integer("inciso").alias("inciso"),
-        trimmed("denominacion_inciso").alias("denominacion_inciso"),
+    believed = _with_values(raw).where(reduce(and_, _value_rules(rules).values()))
+    return believed.select(
+        F.col("code").alias("inciso"),
+        F.col("name").alias("denominacion_inciso"),
         trimmed("categoria").alias("categoria"),
-        as_number("monto").alias("monto"),
-        as_integer("fiscal_year").alias("fiscal_year"),
+        F.col("amount").alias("monto"),
+        F.col("year").alias("fiscal_year"),
         trimmed("pdf_source_file").alias("pdf_source_file"),
         F.lit(PDF_SOURCE).alias("data_source"),
     )
@@ -190,12 +210,14 @@ def stage_extractions(raw: DataFrame, rules: ExtractionRules = DEFAULT_RULES) ->
 
 def refused_extractions(raw: DataFrame, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
     """The raw records that :func:`stage_extractions` drops, with the first ``reason`` to do so."""
-    required = [F.col(name) for name in ("inciso", "monto", "fiscal_year", "denominacion_inciso")]
-    numbers = [as_integer("inciso"), as_integer("fiscal_year"), as_number("monto")]
+
+    def all_known(*columns: str) -> Column:
+        return reduce(and_, map(F.isnotnull, columns))
+
     conditions = {
-        "missing_field": reduce(and_, [column.isNotNull() for column in required]),
-        "unreadable_number": reduce(and_, [number.isNotNull() for number in numbers]),
+        "missing_field": all_known("inciso", "monto", "fiscal_year", "denominacion_inciso"),
+        "unreadable_number": all_known("code", "year", "amount"),
         **_value_rules(rules),
     }
     reason = F.coalesce(*[F.when(~holds, reason) for reason, holds in conditions.items()])
-    return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return _with_values(raw).select(*raw.columns, reason.alias("reason")).dropna(subset="reason")

@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from erario.functions.numbers import percent_of, round_half_away
 from erario.functions.text import surrogate_key
-from erario.operators.lag import with_previous
-from erario.plans.warehouse.staging import DEFAULT_RULES, MIN_NAME_LENGTH, ExtractionRules
+from erario.operators.lag import DerivedRows, with_previous
+from erario.operators.ranking import least_per_key
+from erario.plans.warehouse.staging import (
+    DEFAULT_RULES,
+    MIN_NAME_LENGTH,
+    PDF_SOURCE,
+    ExtractionRules,
+)
 
 # A series is the run of lines that are compared with each other over time.
 SERIES = ("inciso", "categoria")
 # A year has many lines. Ordering by every other column makes "the preceding line" well defined.
 SERIES_ORDER = ("fiscal_year", "data_source", "credito_vigente", "ejecucion", "denominacion_inciso")
+BUDGET_KEY = ("inciso", "fiscal_year", "categoria", "data_source")
 LINE_COLUMNS = (
     "fiscal_year",
     "inciso",
@@ -29,29 +36,42 @@ MAX_BROADCAST_AGENCIES = 10_000
 
 def budget_id() -> Column:
     """The key that a source's lines of one agency, year and category share."""
-    return surrogate_key("inciso", "fiscal_year", "categoria", "data_source").alias("budget_id")
+    return surrogate_key(*BUDGET_KEY).alias("budget_id")
+
+
+def _proper_names(credits: DataFrame, *others: Column) -> DataFrame:
+    named = credits.where(F.length("org_nombre") >= MIN_NAME_LENGTH)
+    return named.select(
+        F.col("org_id").alias("inciso"), F.col("org_nombre").alias("canonical_name"), *others
+    )
 
 
 def canonical_names(credits: DataFrame) -> DataFrame:
     """Each agency's least proper name in the credit files, and how many it was chosen from."""
     return (
-        credits.where(F.length("org_nombre") >= MIN_NAME_LENGTH)
-        .groupBy(F.col("org_id").alias("inciso"))
-        .agg(
-            F.min("org_nombre").alias("canonical_name"),
-            F.count_distinct("org_nombre").alias("candidate_count"),
-        )
+        _proper_names(credits)
+        .distinct()
+        .groupBy("inciso")
+        .agg(F.min("canonical_name").alias("canonical_name"), F.count("*").alias("candidate_count"))
     )
 
 
-def names_for_extractions(credits: DataFrame, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
-    """The canonical names of just those agencies that a staged PDF record can have."""
-    possible = credits.where(F.col("org_id").between(*rules.agency_codes))
-    return canonical_names(possible).select("inciso", "canonical_name")
+def names_for_extractions(
+    credits: DataFrame, rules: ExtractionRules = DEFAULT_RULES, *then_by: Column
+) -> DataFrame:
+    """The canonical names of just those agencies that a staged PDF record can have.
+
+    There is at most one row per permitted agency code, which is the bound under which the result
+    is marked for broadcast. It also has the least values of ``then_by`` that go with the name.
+    """
+    lowest, highest = rules.agency_codes
+    possible = credits.where(F.col("org_id").between(lowest, highest))
+    names = least_per_key(_proper_names(possible, *then_by), "inciso")
+    return F.broadcast(names) if highest - lowest < MAX_BROADCAST_AGENCIES else names
 
 
 def credit_lines(credits: DataFrame, unknown_execution: float | None = 0.0) -> DataFrame:
-    """Staged credits as unified budget lines."""
+    """Staged credits as budget lines."""
     return credits.select(
         "fiscal_year",
         F.col("org_id").alias("inciso"),
@@ -60,48 +80,42 @@ def credit_lines(credits: DataFrame, unknown_execution: float | None = 0.0) -> D
         F.col("monto_vigente").alias("credito_vigente"),
         F.coalesce("monto_ejecutado", F.lit(unknown_execution)).alias("ejecucion"),
         "data_source",
-    ).select(budget_id(), "*")
+    )
 
 
-def extraction_lines(
-    extractions: DataFrame,
-    names: DataFrame,
-    rules: ExtractionRules = DEFAULT_RULES,
-    unknown_execution: float | None = 0.0,
-) -> DataFrame:
-    """A batch or stream of staged PDF records as unified budget lines, under canonical names.
+def extraction_lines(extractions: DataFrame, unknown_execution: float | None = 0.0) -> DataFrame:
+    """A batch or stream of staged PDF records as budget lines, under the names that were read."""
+    return extractions.select(
+        "fiscal_year",
+        "inciso",
+        "denominacion_inciso",
+        "categoria",
+        F.col("monto").alias("credito_vigente"),
+        F.lit(unknown_execution).cast("double").alias("ejecucion"),
+        "data_source",
+    )
 
-    ``names`` comes from :func:`names_for_extractions` and has at most one row per permitted agency
-    code, which is the bound under which it is broadcast.
-    """
-    lowest, highest = rules.agency_codes
-    if highest - lowest < MAX_BROADCAST_AGENCIES:
-        names = F.broadcast(names)
+
+def with_canonical_names(lines: DataFrame, names: DataFrame) -> DataFrame:
+    """Rename the lines read from PDFs whose agency is among :func:`names_for_extractions`."""
+    names = names.select(F.col("inciso").alias("_agency"), "canonical_name")
+    applies = (F.col("inciso") == F.col("_agency")) & (F.col("data_source") == PDF_SOURCE)
     return (
-        extractions.join(names, "inciso", "left")
-        .select(
-            "fiscal_year",
-            "inciso",
-            F.coalesce("canonical_name", "denominacion_inciso").alias("denominacion_inciso"),
-            "categoria",
-            F.col("monto").alias("credito_vigente"),
-            F.lit(unknown_execution).cast("double").alias("ejecucion"),
-            "data_source",
-        )
-        .select(budget_id(), "*")
+        lines.join(names, applies, "left")
+        .withColumn("denominacion_inciso", F.coalesce("canonical_name", "denominacion_inciso"))
+        .drop("_agency", "canonical_name")
     )
 
 
 def unify(
     credits: DataFrame,
     extractions: DataFrame,
-    rules: ExtractionRules = DEFAULT_RULES,
+    names: DataFrame,
     unknown_execution: float | None = 0.0,
 ) -> DataFrame:
-    """All staged rows as budget lines; ``unknown_execution`` stands in for unreported spending."""
-    names = names_for_extractions(credits, rules)
-    from_pdfs = extraction_lines(extractions, names, rules, unknown_execution)
-    return credit_lines(credits, unknown_execution).unionByName(from_pdfs)
+    """All staged rows as keyed lines; ``unknown_execution`` stands in for unreported spending."""
+    from_pdfs = with_canonical_names(extraction_lines(extractions, unknown_execution), names)
+    return credit_lines(credits, unknown_execution).unionByName(from_pdfs).select(budget_id(), "*")
 
 
 def execution_rate() -> Column:
@@ -109,16 +123,20 @@ def execution_rate() -> Column:
     return round_half_away(percent_of(F.col("ejecucion"), F.col("credito_vigente"), 0.0), 2)
 
 
-def enrich(unified: DataFrame) -> DataFrame:
+def enrich(lines: DataFrame, names: DataFrame, sample_from: DerivedRows | None = None) -> DataFrame:
     """Add the amounts of the preceding line in the series, the change from it and the spent share.
 
     The preceding line is often of the same year; the ``yearly_credit_change`` report compares
     whole years. Series of any size are handled in parallel, see :mod:`erario.operators.lag`.
+
+    Lines get their canonical ``names`` after they are ordered, so that neither step waits for the
+    other. The result is the same: lines that only their names set apart become identical.
     """
     previous = {"prev_year_credito": "credito_vigente", "prev_year_ejecucion": "ejecucion"}
+    ordered = with_previous(lines, SERIES, SERIES_ORDER, previous, sample_from)
     before = F.col("prev_year_credito")
     change = percent_of(F.col("credito_vigente") - before, before, 0.0)
-    return with_previous(unified, SERIES, SERIES_ORDER, previous).select(
+    return with_canonical_names(ordered, names).select(
         budget_id(),
         *LINE_COLUMNS,
         *previous,

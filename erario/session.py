@@ -18,12 +18,17 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+# No result depends on these settings, so the jobs also run on a session that was started elsewhere.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run is many queries over the same models. These let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -81,6 +86,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def compute(frame: DataFrame) -> None:
+    """Compute every row of ``frame`` for the sake of what that does, and keep none."""
+    frame.write.format("noop").mode("append").save()
+
+
 def as_struct(schema: StructType | str) -> StructType:
     """A schema that may be given as DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -12,6 +12,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +20,7 @@ import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from erario.functions.csv_text import BIGINT, STRING
 from erario.session import local_frame
@@ -34,6 +36,15 @@ RAW_PREFIXES = (CATALOG_PREFIX, MANIFEST_PREFIX, PDF_PREFIX)
 MAX_NAME_BYTES = 255
 _UNSAFE_CHARACTER = re.compile(r"[/\\:\x00-\x1f]")
 _STORES_WITH_ATOMIC_UPLOAD = ("s3", "gcs")
+_FOOTER_SCHEMA = pa.schema(
+    {
+        "object_path": pa.string(),
+        "row_count": pa.int64(),
+        "header": pa.list_(pa.string()),
+        "types": pa.list_(pa.string()),
+        "error": pa.string(),
+    }
+)
 
 
 def dataset_key(prefix: str, name: Column | str) -> Column:
@@ -46,6 +57,16 @@ def pdf_key(name: Column | str) -> Column:
     return F.concat(F.lit(PDF_PREFIX), name)
 
 
+def source_table_path(lake_dir: str, table: str) -> str:
+    """Where the lake keeps a table that was put together from many files."""
+    return f"{lake_dir}/processed/tables/{storable_name(table)}"
+
+
+def report_path(lake_dir: str, job: str) -> str:
+    """Where the lake keeps what an ingest's last run did with each file."""
+    return f"{lake_dir}/reports/{job}"
+
+
 def storable_name(name: str) -> str:
     """The name itself, or a stable stand-in if no file of a folder could have that name.
 
@@ -70,14 +91,18 @@ def column_names(header: Sequence[str]) -> list[str]:
     return list(names.values())
 
 
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a location as Spark spells it."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe="/:@"))
+
+
 class _Folder:
-    """One folder of the lake, as a task sees it."""
+    """One folder of the lake, as a task that writes to it sees it."""
 
     def __init__(self, uri: str) -> None:
-        if uri.startswith("file:"):
-            self.store, self.path = fs.LocalFileSystem(), uri.removeprefix("file:")
-        else:
-            self.store, self.path = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+        self.store, self.path = _locate(uri)
         self.store.create_dir(self.path)
 
     def has(self, name: str) -> bool:
@@ -164,3 +189,30 @@ def list_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("updated_at"),
     )
+
+
+def read_footers(files: DataFrame, lake_dir: str) -> DataFrame:
+    """What the Parquet file at each ``object_path`` says of itself; no rows are read.
+
+    A file that is not valid Parquet gets an ``error`` in place of its shape, and stops nothing.
+    """
+    uri = paths.qualified(files.sparkSession, lake_dir)
+
+    def describe(store: fs.FileSystem, path: str) -> dict:
+        with store.open_input_file(path) as file:
+            try:
+                footer = pq.read_metadata(file)
+            except (pa.ArrowInvalid, OSError) as error:
+                return {"error": str(error)}
+        schema = footer.schema.to_arrow_schema()
+        types = [str(column_type) for column_type in schema.types]
+        return {"row_count": footer.num_rows, "header": schema.names, "types": types}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = _locate(uri)
+        for batch in batches:
+            keys = batch["object_path"].to_pylist()
+            footers = [{"object_path": key, **describe(store, f"{root}/{key}")} for key in keys]
+            yield pa.RecordBatch.from_pylist(footers, _FOOTER_SCHEMA)
+
+    return files.select("object_path").mapInArrow(read, from_arrow_schema(_FOOTER_SCHEMA))

@@ -95,10 +95,10 @@ def stream_unify_extractions(
 ) -> DataFrame:
     """Append arriving PDF records to the budget lines exactly once, validated and renamed."""
     own_dir = _own_dir(spark, state_dir, "unified_extractions")
-    credits = open_models(spark, source_dir).stg_budget_credits
-    names = checkpointed(unified.names_for_extractions(credits))
+    names = checkpointed(open_models(spark, source_dir).names)
     records = stream_input(spark, source_dir, staging.PDF_TABLE, files_per_batch)
-    lines = unified.extraction_lines(staging.stage_extractions(records), names)
+    lines = unified.extraction_lines(staging.stage_extractions(records))
+    lines = unified.with_canonical_names(lines, names).select(unified.budget_id(), "*")
     catch_up(lines.writeStream.format("parquet").option("path", f"{own_dir}/table"), own_dir)
     return read_table(spark, f"{own_dir}/table", lines.schema)
 

@@ -16,7 +16,7 @@ from erario.operators.joins import pick_rows, use_all_cores
 from erario.operators.ranking import first_per_key
 from erario.plans.ingest import csv_files
 from erario.plans.ingest.downloads import FETCH_ORDER
-from erario.session import checkpointed
+from erario.session import checkpointed, compute
 from erario.sources.lake import PDF_PREFIX, dataset_key, pdf_key, store_datasets, store_documents
 from erario.sources.tables import write_table
 
@@ -95,5 +95,5 @@ def land_csv_files(
     to_land = changes.select("landed.download_id", source_key("url").alias("output_key"))
     files = pick_rows(downloads.drop("url", "fetched_at"), to_land, "download_id")
     typed = csv_files.typed_leniently(csv_files.parse(files))
-    store_datasets(typed, lake_dir, SOURCES_PREFIX).write.format("noop").mode("append").save()
+    compute(store_datasets(typed, lake_dir, SOURCES_PREFIX))
     return changes

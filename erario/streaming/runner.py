@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from erario.session import compute
 from erario.sources.upserts import UpsertTable
 
 
@@ -40,7 +41,7 @@ def upsert_stream(
             table.upsert(changes_of(batch, number), number)
         else:
             # The stream's own state advances only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
+            compute(batch)
 
     catch_up(stream.writeStream.outputMode("update").foreachBatch(commit), state_dir)
     return table.read()
