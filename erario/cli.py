@@ -24,16 +24,21 @@ from erario.sources.run_log import last_run_failed
 from erario.streaming import jobs as streaming
 
 JOB_MODULES = (runs, ingest, extraction, warehouse, reports, audits, explore, ml, streaming)
+SHOWN_ROWS = 50
 
 OPTIONS = {
-    "source_dir": (str, "folder that holds the input tables"),
-    "lake_dir": (str, "root folder of the data lake"),
-    "warehouse_dir": (str, "folder of the warehouse tables"),
-    "model_dir": (str, "folder of the saved models and chart data"),
-    "state_dir": (str, "folder of the streams' checkpoints and tables"),
-    "late_table": (str, "raw credit table that has arrived since the last build"),
-    "files_per_batch": (int, "most input files in one micro-batch"),
-    "year": (int, "fiscal year to report on"),
+    "source_dir": {"help": "folder that holds the input tables"},
+    "lake_dir": {"help": "root folder of the data lake"},
+    "warehouse_dir": {"help": "folder of the warehouse tables"},
+    "model_dir": {"help": "folder of the saved models and chart data"},
+    "state_dir": {"help": "folder of the streams' checkpoints and tables"},
+    "database": {"help": "existing database in which to register the tables"},
+    "late_table": {"help": "raw credit table that has arrived or grown since the last build"},
+    "csv_path": {"help": "CSV file, folder or glob to import"},
+    "table": {"help": "name of the imported table"},
+    "multi_line": {"help": "allow line breaks in quoted fields", "action": "store_true"},
+    "files_per_batch": {"help": "most input files in one micro-batch", "type": int},
+    "year": {"help": "fiscal year to report on", "type": int},
 }
 
 
@@ -47,35 +52,45 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text} is not of the form KEY=VALUE")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--output", help="new folder for the result; by default its start is shown")
+    common.add_argument(
+        "--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a Spark setting"
+    )
     parser = argparse.ArgumentParser(prog="erario", description="Run a budget job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        summary = about.splitlines()[0]
+        command = commands.add_parser(name, parents=[common], help=summary, description=about)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name in OPTIONS:
-                kind, meaning = OPTIONS[parameter.name]
                 command.add_argument(
                     "--" + parameter.name.replace("_", "-"),
-                    type=kind,
-                    help=meaning,
                     required=parameter.default is parameter.empty,
                     default=argparse.SUPPRESS,
+                    **OPTIONS[parameter.name],
                 )
-        command.add_argument("--output", help="new folder for the result; without it, show 50 rows")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if the job logged its run as failed."""
     options = vars(_parser().parse_args(argv))
-    name, output = options.pop("job"), options.pop("output")
-    spark = build_session(f"erario {name}")
+    name, output, conf = options.pop("job"), options.pop("output"), options.pop("conf")
+    spark = build_session(f"erario {name}", conf=dict(conf or []))
     result = jobs()[name](spark, **options)
     if output:
         result.write.parquet(output)
     else:
-        result.show(50, truncate=60)
+        result.show(SHOWN_ROWS, truncate=60)
     warehouse_dir = options.get("warehouse_dir")
     return int(warehouse_dir is not None and last_run_failed(spark, warehouse_dir, name))

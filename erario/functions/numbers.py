@@ -28,20 +28,14 @@ def _padded(pattern: str) -> str:
     return rf"r'\A{_PADDING}({pattern}){_PADDING}\z'"
 
 
-def as_integer(column: str) -> Column:
-    """A possibly padded integer of at most 64 bits; null for anything else, ``7.0`` included."""
-    text = quoted(column)
-    is_bare = f"{text} <> '' AND trim(LEADING '0123456789' FROM {text}) = ''"
-    matched = f"get(regexp_extract_all({text}, {_padded(INTEGER)}), 0)"
-    return F.expr(f"try_cast(IF({is_bare}, {text}, {matched}) AS bigint)")
-
-
 def _numeral(column: str, pattern: str) -> str:
     """SQL for a text without its padding, or for null if the casts would misread it."""
     text = quoted(column)
-    last = f"substr({text}, -1)"
-    is_bare = f"{text} >= '1' AND {text} < ':' AND {last} >= '0' AND {last} <= '9'"
-    return f"IF({is_bare}, {text}, get(regexp_extract_all({text}, {_padded(pattern)}), 0))"
+    # The colon is the character after the digits.
+    starts_with_digit = f"{text} >= '1' AND {text} < ':'"
+    ends_with_digit = f"contains(binary('0123456789'), substr(binary({text}), -1))"
+    matched = f"get(regexp_extract_all({text}, {_padded(pattern)}), 0)"
+    return f"IF({starts_with_digit} AND {ends_with_digit}, {text}, {matched})"
 
 
 def _finite(numeral: str) -> Column:
@@ -49,6 +43,11 @@ def _finite(numeral: str) -> Column:
     return F.expr(f"nanvl(try_cast({numeral} AS double) % double('inf'), NULL)")
 
 
+def as_integer(column: str) -> Column:
+    """A possibly padded integer of at most 64 bits; null for anything else, ``7.0`` included."""
+    return F.expr(f"try_cast({_numeral(column, INTEGER)} AS bigint)")
+
+
 def as_number(column: str) -> Column:
     """A possibly padded finite number with a decimal dot; null for anything else."""
     return _finite(_numeral(column, NUMBER))
@@ -70,8 +69,8 @@ def commas_to_dots(text: Column | str) -> Column:
 
 
 def is_integer(text: Column) -> Column:
-    """Whether a text, without any padding, is an integer of at most 64 bits; null for null."""
-    return text.rlike(rf"\A{INTEGER}\z") & (text.isNull() | text.try_cast("bigint").isNotNull())
+    """Whether a text, without any padding, is an integer of at most 64 bits."""
+    return text.rlike(rf"\A{INTEGER}\z") & text.try_cast("bigint").isNotNull()
 
 
 def is_number(text: Column) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +45,15 @@ def is_blank(column: str) -> Column:
     return trimmed(column) == ""
 
 
+def starts_with_any(text: Column | str, prefixes: Sequence[str]) -> Column:
+    """Whether a text in lower case starts with one of the prefixes.
+
+    Lowering accented text is slow, so it is done only to what a caseless pattern has found.
+    """
+    pattern = "|".join(map(re.escape, prefixes))
+    return F.lower(F.regexp_extract(text, rf"(?iu)\A(?:{pattern})", 0)).isin(*prefixes)
+
+
 def file_name(path: Column | str) -> Column:
     """What follows the last slash of a path or address, or all of it if there is no slash."""
     return F.substring_index(path, "/", -1)

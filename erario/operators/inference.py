@@ -18,20 +18,34 @@ from erario.functions.csv_text import (
 from erario.functions.numbers import is_integer, is_number
 from erario.functions.text import quoted
 
+# What a value asks of its column, as bits. No numeric kind allows both decimal marks.
+_NOTHING, _FLOATING, _DOT, _COMMA = 0, 1, 2, 4
+_TEXT = _FLOATING | _DOT | _COMMA
+_KIND_THAT_MEETS = {
+    _NOTHING: BIGINT,
+    _FLOATING: DOUBLE,
+    _FLOATING | _DOT: DOUBLE,
+    _FLOATING | _COMMA: DECIMAL_COMMA,
+}
+
+
+def _needs(text: Column) -> Column:
+    return (
+        F.when(text >= "A", _TEXT)
+        .when(is_integer(text), _NOTHING)
+        .when(text.contains("."), F.when(is_number(text), _FLOATING | _DOT).otherwise(_TEXT))
+        .when(~is_comma_number(text), _TEXT)
+        .when(text.contains(","), _FLOATING | _COMMA)
+        .when(text.isNotNull(), _FLOATING)
+    )
+
 
 def inferred_kinds(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The narrowest kind that holds all values of each text column, from one aggregate."""
-
-    def kind(name: str) -> Column:
-        text = F.col(quoted(name))
-        return (
-            F.when(F.bool_and(is_integer(text)), BIGINT)
-            .when(F.bool_and(is_number(text)), DOUBLE)
-            .when(F.bool_and(is_comma_number(text)), DECIMAL_COMMA)
-            .otherwise(STRING)
-        )
-
-    return dict(zip(columns, rows.agg(*map(kind, columns)).first())) if columns else {}
+    if not columns:
+        return {}
+    needs = rows.agg(*[F.bit_or(_needs(F.col(quoted(name)))) for name in columns]).first()
+    return {name: _KIND_THAT_MEETS.get(bits, STRING) for name, bits in zip(columns, needs)}
 
 
 def with_inferred_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

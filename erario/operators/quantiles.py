@@ -97,7 +97,7 @@ class Distribution:
             candidates = checkpointed(candidates)
 
         value, low, high = F.col("value"), F.col("low"), F.col("high")
-        equal_part = F.floor((value - low) / (high - low) * PARTS_PER_SPLIT)
+        equal_part = F.floor(F.try_divide(value - low, high - low) * PARTS_PER_SPLIT)
         while is_crowded:
             targets, is_crowded = _measured(_narrowed(targets, candidates, equal_part), max_ranked)
 
@@ -117,13 +117,6 @@ class Distribution:
         return _holding_their_place(bins.select("*", F.inline(F.array(*wanted))))
 
 
-def values_at_places(
-    rows: DataFrame, keys: Sequence[str], value: str, places: Mapping[str, Place]
-) -> DataFrame:
-    """The values at ``places`` in each group; see :class:`Distribution`."""
-    return Distribution(rows, keys, value).values_at(places)
-
-
 def _bounds() -> list[Column]:
     return [F.min("value").alias("low"), F.max("value").alias("high")]
 

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from erario.operators.quantiles import MIDDLE_PAIR, values_at_places
+from erario.operators.quantiles import MIDDLE_PAIR, Distribution
 from erario.session import local_frame
 from erario.sources.tables import read_table, write_table
 
@@ -119,7 +119,8 @@ def regression_metrics(rows: DataFrame, label: Column, prediction: Column) -> Da
             F.min("label") < F.max("label"), 1 - F.try_divide(unexplained, F.var_pop("label"))
         )
 
-    middle = values_at_places(scored.select(F.abs(error).alias("miss")), [], "miss", MIDDLE_PAIR)
+    misses = Distribution(scored.select(F.abs(error).alias("miss")), keys=[], value="miss")
+    middle = misses.values_at(MIDDLE_PAIR)
     median = middle.select((F.col("lower_middle") + F.col("upper_middle")) / 2).first()[0]
     return scored.agg(
         F.count("*").alias("evaluated_rows"),

@@ -98,9 +98,9 @@ class Models:
         """The fact table's rows with at least their keys and additive measures."""
         return marts.fact_totals(self.amounts)
 
-    def reusable(self, facts: DataFrame) -> DataFrame:
-        """Columns of the fact table in a form that is cheap to read many times."""
-        return checkpointed(facts)
+    def reusable(self, mart: DataFrame) -> DataFrame:
+        """Columns of one of the marts in a form that is cheap to read many times."""
+        return checkpointed(mart)
 
     def publish_view(self, name: str) -> DataFrame:
         """Expose a model to SQL under its name. Staging views also show when they were read."""
@@ -127,8 +127,8 @@ class StoredModels(Models):
         self.dim_categories = read_mart(spark, warehouse_dir, CATEGORIES)
         self.amounts = self.fact_totals = self.fct_budget_execution
 
-    def reusable(self, facts: DataFrame) -> DataFrame:
-        return facts
+    def reusable(self, mart: DataFrame) -> DataFrame:
+        return mart
 
 
 def read_mart(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.operators.checks import Check, NotNull, Relationship, Unique, run_checks
-from erario.plans.warehouse.models import Models
+from erario.plans.warehouse.models import AGENCIES, CATEGORIES, FACTS, VIEWS, Models
 from erario.session import in_parallel
 
 WAREHOUSE_CHECKS = (
@@ -37,6 +36,11 @@ def check_models(
     spark: SparkSession, models: Models, checks: Sequence[Check] = WAREHOUSE_CHECKS
 ) -> DataFrame:
     """One row per check, with its failures, status and the number of rows it looked at."""
-    # Some models measure their input while they are planned.
-    planned = in_parallel(spark, {c.model: partial(getattr, models, c.model) for c in checks})
-    return run_checks(planned, checks)
+    # Planning a mart takes Spark jobs of its own, and two checks read the agencies.
+    marts = {
+        FACTS: lambda: models.fct_budget_execution,
+        AGENCIES: lambda: models.reusable(models.dim_incisos),
+        CATEGORIES: lambda: models.dim_categories,
+    }
+    planned = in_parallel(spark, marts)
+    return run_checks(planned | {name: getattr(models, name) for name in VIEWS}, checks)

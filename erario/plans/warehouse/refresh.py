@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from erario.operators.joins import attach
+from erario.operators.joins import attach, broadcast_if_small
 from erario.plans.warehouse import marts, unified
 from erario.plans.warehouse.models import (
     AGENCIES,
@@ -56,7 +56,7 @@ def _update_facts(
     spark: SparkSession, models: Models, late: CreditLayout, warehouse_dir: str
 ) -> DataFrame:
     """Rewrite the years that have stale cells, and return the keys of the rows that are new."""
-    _repair_unfinished_swaps(spark, models, warehouse_dir)
+    _rebuild_if_incomplete(spark, models, warehouse_dir)
     stored = read_mart(spark, warehouse_dir, FACTS)
 
     is_late = F.col("data_source") == late.data_source
@@ -64,7 +64,7 @@ def _update_facts(
     names = unified.names_for_extractions(
         models.stg_budget_credits, models.rules, is_late.alias("is_new")
     )
-    names = checkpointed(names)
+    names = broadcast_if_small(names)
     cells = checkpointed(_cells_to_read(stored, _changed_lines(models, names, is_late)))
     years = dict(cells.groupBy("fiscal_year").agg(F.bool_or("is_stale")).collect())
     stale_years = [year for year, is_stale in years.items() if is_stale]
@@ -117,11 +117,11 @@ def _swap_log(warehouse_dir: str) -> str:
     return f"{warehouse_dir}/_swaps"
 
 
-def _repair_unfinished_swaps(spark: SparkSession, models: Models, warehouse_dir: str) -> None:
-    """Rebuild the fact table if a run stopped while replacing years, which is not atomic."""
+def _rebuild_if_incomplete(spark: SparkSession, models: Models, warehouse_dir: str) -> None:
+    """Rebuild the fact table if a run stopped while writing it or while replacing its years."""
     swaps = f"{_swap_log(warehouse_dir)}/*"
     unfinished = set(paths.matching(spark, swaps)) - set(paths.finished_writes(spark, swaps))
-    if unfinished:
+    if unfinished or not paths.finished_writes(spark, f"{warehouse_dir}/{FACTS}"):
         models.publish_table(FACTS, warehouse_dir)
     for swap in unfinished:
         paths.touch(spark, f"{swap}/_SUCCESS")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from erario.functions.numbers import as_amount, as_integer, as_number
-from erario.functions.text import quoted, trimmed
+from erario.functions.text import quoted, starts_with_any, trimmed
 from erario.operators.projection import with_columns_once
 from erario.session import union_all
 
@@ -187,8 +186,7 @@ def _value_rules(rules: ExtractionRules) -> dict[str, Column]:
         "name_too_short": F.length("name") >= MIN_NAME_LENGTH,
     }
     if rules.denied_prefixes:
-        denied = "|".join(map(re.escape, rules.denied_prefixes))
-        conditions["name_denied"] = ~F.lower("name").rlike(rf"\A(?:{denied})")
+        conditions["name_denied"] = ~starts_with_any("name", rules.denied_prefixes)
     if rules.max_amount is not None:
         conditions["amount_too_large"] = F.col("amount") <= rules.max_amount
     return conditions

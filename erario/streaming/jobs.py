@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.operators.joins import broadcast_if_small
 from erario.plans.ingest import catalog
 from erario.plans.warehouse import staging, unified
 from erario.plans.warehouse.models import open_models
-from erario.session import checkpointed, fresh_dir
+from erario.session import fresh_dir
 from erario.sources.inputs import read_input, stream_input
 from erario.sources.tables import read_table
 from erario.sources.upserts import UpsertTable
@@ -95,7 +96,7 @@ def stream_unify_extractions(
 ) -> DataFrame:
     """Append arriving PDF records to the budget lines exactly once, validated and renamed."""
     own_dir = _own_dir(spark, state_dir, "unified_extractions")
-    names = checkpointed(open_models(spark, source_dir).names)
+    names = broadcast_if_small(open_models(spark, source_dir).names)
     records = stream_input(spark, source_dir, staging.PDF_TABLE, files_per_batch)
     lines = unified.extraction_lines(staging.stage_extractions(records))
     lines = unified.with_canonical_names(lines, names).select(unified.budget_id(), "*")

@@ -16,10 +16,15 @@ def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests' queries end before the JVM's slower, optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
     }
-    session = build_session("erario tests", "local[*]", conf)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("erario tests", "local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -152,6 +152,47 @@ def landed(source_dir: str, job: str) -> list[tuple[dict, CsvFile]]:
     return [(row, file) for row, file in ingested(source_dir, job) if file.status == "ok"]
 
 
+def _staged_credit_rows(name: str, file: CsvFile) -> list[dict]:
+    sources = {f"credito_{year}": "credits_2011_2019" for year in range(2011, 2020)}
+    sources |= dict.fromkeys(["credito_2020", "credito_resumen"], "credits_2020_resumen")
+    sources |= {"credito_2021": "credits_2021"}
+    source = next((source for start, source in sources.items() if name.startswith(start)), None)
+    headers = ["a_o" if field.lower() == "año" else field.lower() for field in file.header]
+    is_2021 = source == "credits_2021"
+
+    def amount(text):
+        return number(text and text.replace(",", "."))
+
+    rows = []
+    for row_no, record in enumerate(zip(*file.columns), start=1):
+        text = dict(reversed(list(zip(headers, map(strip, record))))).get
+        row = {
+            "dataset_name": name,
+            "row_no": row_no,
+            "fiscal_year": integer(text("a_o")),
+            "org_id": integer(text("organismo_codigo" if is_2021 else "org_id")),
+            "org_nombre": text("organismo_nombre" if is_2021 else "org_nombre"),
+            "ue_id": integer(text("ue_codigo" if is_2021 else "ue_id")),
+            "ue_nombre": text("ue_nombre"),
+            "area_programatica": text("ap_nombre"),
+            "programa": text("programa_nombre"),
+            "tipo_gasto": text("tipo_gasto_nombre"),
+            "monto_aprobado": amount(text("credito" if is_2021 else "monto_aprobado")),
+            "monto_vigente": amount(text("credito" if is_2021 else "monto_vigente")),
+            "monto_ejecutado": amount(text("ejecutado" if is_2021 else "monto_ejecutado")),
+            "data_source": source,
+        }
+        if source and row["fiscal_year"] is not None and row["org_id"] is not None:
+            rows.append(row)
+    return rows
+
+
+def staged_credit_dumps(source_dir: str) -> list[dict]:
+    """The staged rows of all sound credit dumps."""
+    dumps = landed(source_dir, "ingest_budget_dumps")
+    return [row for dump, file in dumps for row in _staged_credit_rows(dump["dataset_name"], file)]
+
+
 def registry(source_dir: str) -> dict[str, list[tuple[str, CsvFile]]]:
     """Each name's landed candidates with their origins, the winner last."""
     candidates: dict[str, list] = {}

@@ -9,9 +9,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from erario.plans import specifications
+from erario.plans.warehouse.models import TABLE_SCHEMAS, read_mart
 from erario.sources.inputs import SCHEMAS
 
 _TYPES = {
@@ -91,6 +92,12 @@ def assert_same_rows(
     assert len(got) == len(wanted)
 
 
+def assert_marts_as_specified(spark: SparkSession, source_dir: str, warehouse_dir: Path) -> None:
+    """The three stored tables hold what a full build from the source folder must give."""
+    for name in TABLE_SCHEMAS:
+        assert_same_rows(read_mart(spark, warehouse_dir, name), specified_rows(source_dir, name))
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a small frame and return the physical plan that adaptive execution ended up with."""
     frame.collect()

@@ -2,12 +2,14 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from erario.plans.ingest import jobs
+from erario.sources import lake
 from erario.sources.lake import column_names, storable_name
 from tests.support import brute_force
 from tests.support.tables import assert_same_rows, lake_files, write_source
-from tests.support.tricky_rows import at
+from tests.support.tricky_rows import at, reply, resource
 
 INGESTS = [
     "ingest_catalog_csv",
@@ -62,44 +64,41 @@ def test_every_dataset_that_shares_an_address_gets_its_file(spark, tmp_path):
     assert report.where("status = 'ok'").count() == len(lake_files(tmp_path)) == 500
 
 
-def staged_credit_rows(name: str, file: brute_force.CsvFile) -> list[dict]:
-    sources = {f"credito_{year}": "credits_2011_2019" for year in range(2011, 2020)}
-    sources |= dict.fromkeys(["credito_2020", "credito_resumen"], "credits_2020_resumen")
-    sources |= {"credito_2021": "credits_2021"}
-    source = next((source for start, source in sources.items() if name.startswith(start)), None)
-    headers = ["a_o" if field.lower() == "año" else field.lower() for field in file.header]
-    is_2021 = source == "credits_2021"
-
-    def amount(text):
-        return brute_force.number(text and text.replace(",", "."))
-
-    rows = []
-    for row_no, record in enumerate(zip(*file.columns), start=1):
-        text = dict(reversed(list(zip(headers, map(brute_force.strip, record))))).get
-        row = {
-            "dataset_name": name,
-            "row_no": row_no,
-            "fiscal_year": brute_force.integer(text("a_o")),
-            "org_id": brute_force.integer(text("organismo_codigo" if is_2021 else "org_id")),
-            "org_nombre": text("organismo_nombre" if is_2021 else "org_nombre"),
-            "ue_id": brute_force.integer(text("ue_codigo" if is_2021 else "ue_id")),
-            "ue_nombre": text("ue_nombre"),
-            "area_programatica": text("ap_nombre"),
-            "programa": text("programa_nombre"),
-            "tipo_gasto": text("tipo_gasto_nombre"),
-            "monto_aprobado": amount(text("credito" if is_2021 else "monto_aprobado")),
-            "monto_vigente": amount(text("credito" if is_2021 else "monto_vigente")),
-            "monto_ejecutado": amount(text("ejecutado" if is_2021 else "monto_ejecutado")),
-            "data_source": source,
-        }
-        if source and row["fiscal_year"] is not None and row["org_id"] is not None:
-            rows.append(row)
-    return rows
+def test_the_later_download_wins_a_key_that_two_resources_share(spark, tmp_path):
+    packages = [
+        {"name": f"p{n}{suffix}", "resources": [resource(resource_id, f"url{n}{suffix}")]}
+        for n in range(20)
+        for suffix, resource_id in [("", "b_c"), ("_b", "c")]
+    ]
+    urls = [package["resources"][0]["url"] for package in packages]
+    log = [(n, url, at(0), 200, f"n\n{n}\n".encode()) for n, url in enumerate(urls)]
+    replies = [(1, at(0), reply(*packages))]
+    source = write_source(tmp_path / "source", catalog_replies=replies, csv_downloads=log)
+    assert jobs.ingest_catalog_csv(spark, source, str(tmp_path)).where("status = 'ok'").count() == 40
+    for n in range(20):
+        stored = pq.read_table(tmp_path / f"raw/ckan/p{n}_b_c.parquet")
+        assert stored.to_pydict() == {"n": [2 * n + 1]}
+
+
+def test_tasks_that_are_lost_halfway_leave_the_same_lake(spark, sample_dir, tmp_path, monkeypatch):
+    report = jobs.ingest_budget_dumps(spark, sample_dir, f"{tmp_path}/calm")
+    put = lake._Folder.put
+
+    def put_and_get_lost(folder, name, content):
+        is_first_attempt = TaskContext.get().attemptNumber() == 0
+        put(folder, name, b"half a file" if is_first_attempt else content)
+        if is_first_attempt:
+            (tmp_path / "lost").touch()
+            raise InterruptedError
+
+    monkeypatch.setattr(lake._Folder, "put", put_and_get_lost)
+    assert_same_rows(jobs.ingest_budget_dumps(spark, sample_dir, f"{tmp_path}/rough"), report)
+    assert lake_files(tmp_path / "rough") == lake_files(tmp_path / "calm")
+    assert (tmp_path / "lost").exists()
 
 
 def test_credit_dumps_are_staged_from_their_landed_tables(spark, source_dir, tmp_path):
-    dumps = brute_force.landed(source_dir, "ingest_budget_dumps")
-    expected = [r for row, file in dumps for r in staged_credit_rows(row["dataset_name"], file)]
+    expected = brute_force.staged_credit_dumps(source_dir)
     staged = jobs.credit_dumps_to_staging(spark, source_dir, str(tmp_path))
     assert_same_rows(staged, expected, tolerance=0)
     assert {path.split("/")[-2] for path in staged.inputFiles()} == {

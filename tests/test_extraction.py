@@ -125,15 +125,29 @@ def test_a_language_model_is_shown_the_whole_text(spark, tmp_path):
     long_report = pdf(*[b"relleno"] * 20_000, b"la ultima linea")
     source = write_source(tmp_path, pdf_downloads=[(1, "largo.pdf", at(0), 200, long_report)])
 
-    def quote_last_line(prompts):
-        return [
-            json.dumps([{"categoria": prompt.splitlines()[-1], "fiscal_year": 2011}])
-            for prompt in prompts
-        ]
-
-    reader = language_model_reader(lambda: quote_last_line)
-    (record,) = jobs.extract_pdf_records(spark, source, reader=reader).collect()
-    assert record["categoria"] == "la ultima linea"
+    def quote(prompts):
+        return [json.dumps([{"categoria": prompt, "fiscal_year": 2011}]) for prompt in prompts]
+
+    reader = language_model_reader(lambda: quote, instruction="")
+    records = jobs.extract_pdf_records(spark, source, reader=reader).orderBy("record_no").collect()
+    assert "".join(r["categoria"] for r in records) == "relleno\n" * 20_000 + "la ultima linea"
+
+
+def test_answers_to_the_passages_of_each_report_make_one_reply(spark):
+    def answer(prompts):
+        arrays = [json.dumps([{"categoria": prompt}]) for prompt in prompts]
+        return ['[{"roto": }]' if "roto" in array else f"Claro: ```{array}```" for array in arrays]
+
+    passages = {
+        "uno\ndos\ntres\n": ["uno\ndos\n", "tres\n"],
+        "": [],
+        "x" * 20: ["x" * 8, "x" * 8, "x" * 4],
+        "antes\nroto\nluego": ["antes\n", "luego"],
+    }
+    reader = language_model_reader(lambda: answer, batch_size=2, passage_length=8, instruction="")
+    texts = local_frame(spark, [(text,) for text in passages], "text string").coalesce(1)
+    replies = texts.select("text", reader(F.col("text"))).collect()
+    assert {text: [r["categoria"] for r in json.loads(reply)] for text, reply in replies} == passages
 
 
 def test_extraction_resumes_after_a_stop_and_reads_no_pdf_twice(spark, tmp_path):

@@ -11,7 +11,7 @@ from erario.operators import profiles, ranking
 from erario.operators.checks import NotNull, Relationship, Unique, run_checks
 from erario.operators.joins import attach, broadcast_if_small, salted_join
 from erario.operators.lag import with_previous
-from erario.operators.quantiles import MIDDLE_PAIR, QUARTILES, values_at_places
+from erario.operators.quantiles import MIDDLE_PAIR, QUARTILES, Distribution
 from erario.session import local_frame
 from tests.support.tables import assert_same_rows, final_plan, rows_of
 
@@ -77,7 +77,8 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark):
     assert "row_number(), 2, Partial" in final_plan(top)
 
 
-def test_order_statistics_are_exact_for_any_distribution(spark, configure):
+@pytest.mark.parametrize("max_ranked", [200_000, 2], ids=["roomy bins", "crowded bins"])
+def test_order_statistics_are_exact_for_any_distribution(spark, configure, max_ranked):
     configure(NO_COALESCING)
     chance = random.Random(5)
     groups = {
@@ -96,7 +97,7 @@ def test_order_statistics_are_exact_for_any_distribution(spark, configure):
         places = {f"p{q}": math.floor(q / 100 * last + 0.5) for q in (25, 50, 75)}
         places |= {"lower_middle": last // 2, "upper_middle": (last + 1) // 2}
         expected.append({"key": key, **{name: ordered[place] for name, place in places.items()}})
-    found = values_at_places(frame, ["key"], "value", QUARTILES | MIDDLE_PAIR)
+    found = Distribution(frame, ["key"], "value").values_at(QUARTILES | MIDDLE_PAIR, max_ranked)
     assert sorted(rows_of(found), key=str) == sorted(expected, key=str)
 
 

@@ -1,19 +1,19 @@
-"""The first load, the weekly refresh and the command line."""
+"""The first load, the weekly refresh and the build from downloads."""
 
 from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from erario import cli
 from erario.plans.explore import jobs as explore
 from erario.plans.explore.profiles import PROFILES
 from erario.plans.runs import jobs
-from erario.sources.inputs import SCHEMAS
+from erario.sources.inputs import RAW_TABLES, SCHEMAS
 from erario.sources.run_log import read_run_log
 from tests.support import brute_force, tricky_rows
 from tests.support.tables import (
     add_file,
+    assert_marts_as_specified,
     assert_same_rows,
     input_rows,
     lake_files,
@@ -92,13 +92,20 @@ def test_a_failed_ingest_holds_back_the_build_until_the_run_is_restarted(spark,
     assert_same_rows(summary, weekly_summary(str(source)))
 
 
-def test_command_line_writes_a_result(spark, tricky_dir, tmp_path):
-    options = ["--source-dir", tricky_dir, "--year", "1999", "--output", f"{tmp_path}/top"]
-    assert cli.main(["top_funded_agencies", *options]) == 0
-    assert [row["inciso"] for row in spark.read.parquet(f"{tmp_path}/top").collect()] == [101]
+def test_a_build_from_downloads_equals_a_build_from_the_tables_it_lands(spark, source_dir, tmp_path):
+    facts = jobs.build_from_downloads(spark, source_dir, f"{tmp_path}/lake", str(tmp_path))
 
+    landed = tmp_path / "landed"
+    landed.mkdir()
+    for table in SCHEMAS:
+        if table in RAW_TABLES:
+            (landed / f"{table}.parquet").symlink_to(tmp_path / "lake/processed/tables" / table)
+        else:
+            add_file(landed, table, [])
+    assert_same_rows(facts, specified_rows(str(landed), "fct_budget_execution"))
+    assert_marts_as_specified(spark, str(landed), tmp_path)
 
-def test_command_line_tells_a_scheduler_whether_the_checks_passed(spark, tricky_dir, tmp_path):
-    for source, status in [(tricky_dir, 1), (write_source(tmp_path / "empty"), 0)]:
-        options = ["--source-dir", source, "--warehouse-dir", f"{tmp_path}/warehouse"]
-        assert cli.main(["build_and_test_warehouse", *options]) == status
+    credits = brute_force.staged_credit_dumps(source_dir)
+    assert len(specified_rows(str(landed), "stg_budget_credits")) == len(credits)
+    read = {row["pdf_source_file"] for row in input_rows(str(landed), "raw_pdf_extractions")}
+    assert read >= {row["pdf_source_file"] for row in brute_force.consolidated(source_dir)}

@@ -5,30 +5,22 @@ import pytest
 
 from erario.cli import jobs as all_jobs
 from erario.plans.reports import spending
-from erario.plans.warehouse import jobs, refresh, staging
-from erario.plans.warehouse.models import FACTS, TABLE_SCHEMAS, VIEWS, open_models, read_mart
+from erario.plans.warehouse import jobs, staging
+from erario.plans.warehouse.models import FACTS, VIEWS, open_models, read_mart
 from erario.session import local_frame
 from erario.sources.inputs import RAW_TABLES, SCHEMAS, read_input
 from erario.sources.registry import register_tables
 from erario.sources.run_log import read_run_log
 from tests.support import tricky_rows
 from tests.support.tables import (
-    add_file,
+    assert_marts_as_specified,
     assert_same_rows,
     final_plan,
     input_rows,
     specified_rows,
     write_source,
 )
-from tests.support.tricky_rows import credit, credit_2021
-
-LATE_TABLE = "raw_budget_credits_2021"
-GRAIN = ("fiscal_year", "inciso", "denominacion_inciso", "categoria")
-
-
-def assert_marts_as_specified(spark, source_dir: str, warehouse_dir) -> None:
-    for name in TABLE_SCHEMAS:
-        assert_same_rows(read_mart(spark, warehouse_dir, name), specified_rows(source_dir, name))
+from tests.support.tricky_rows import credit
 
 
 @pytest.fixture(scope="module")
@@ -141,54 +133,23 @@ def test_facts_are_exact_when_one_series_and_one_row_dominate(spark, tmp_path):
     assert_same_rows(jobs.fct_budget_execution(spark, source), specified_rows(source, FACTS))
 
 
-def built_without_the_late_table(spark, source_dir: str, tmp_path) -> set[tuple]:
-    """Build a warehouse in ``tmp_path`` and return the keys of its facts."""
-    on_time = {name: input_rows(source_dir, name) for name in RAW_TABLES if name != LATE_TABLE}
-    jobs.build_and_test_warehouse(spark, write_source(tmp_path / "early", **on_time), str(tmp_path))
-    return set(map(tuple, read_mart(spark, tmp_path, FACTS).select(*GRAIN).collect()))
-
-
-def test_a_late_file_gives_the_tables_of_a_full_build(spark, source_dir, tmp_path):
-    earlier = built_without_the_late_table(spark, source_dir, tmp_path)
-    facts = specified_rows(source_dir, FACTS)
-
-    first = jobs.refresh_late_source(spark, source_dir, str(tmp_path), LATE_TABLE)
-    marked = [dict(row, is_new=tuple(row[key] for key in GRAIN) not in earlier) for row in facts]
-    assert_same_rows(first, marked)
-    assert_marts_as_specified(spark, source_dir, tmp_path)
-
-    again = jobs.refresh_late_source(spark, source_dir, str(tmp_path), LATE_TABLE)
-    assert_same_rows(again, [dict(row, is_new=False) for row in facts])
-
-
-def test_a_late_file_leaves_the_years_that_it_cannot_reach(spark, tmp_path):
-    credits = [credit(2011, 1, "Faros", "Obras", 5), credit(2012, 2, "Balsas", "Obras", 5)]
-    source = write_source(tmp_path / "in", raw_budget_credits_int=credits)
-    jobs.build_and_test_warehouse(spark, source, str(tmp_path))
-    before = set((tmp_path / FACTS).glob("fiscal_year=2012/*.parquet"))
-    add_file(source, LATE_TABLE, [credit_2021(2021, 1, "Faros", "Obras", "10")])
-    jobs.refresh_late_source(spark, source, str(tmp_path), LATE_TABLE)
-    assert set((tmp_path / FACTS).glob("fiscal_year=2012/*.parquet")) == before
-    assert_marts_as_specified(spark, source, tmp_path)
-
-
-def test_a_refresh_that_stopped_inside_the_swap_is_completed(
-    spark, tricky_dir, tmp_path, monkeypatch
-):
-    built_without_the_late_table(spark, tricky_dir, tmp_path)
-    write_table = refresh.write_table
+def test_lines_are_exact_when_renamed_pdf_records_dominate(spark, tmp_path):
+    records = [
+        (code, f"Nombre {n % 5}", "Obras", str(n % 900 + 1), str(2011 + n % 2), "a.pdf")
+        for code in ("1", "36")
+        for n in range(70_000)
+    ]
+    source = write_source(tmp_path, **tricky_rows.TABLES | {"raw_pdf_extractions": records})
+    facts = open_models(spark, source).fct_budget_execution
+    assert "_slice" in final_plan(facts)
+    assert_same_rows(facts, specified_rows(source, FACTS))
 
-    def lose_rows_and_stop(rows, path, **options):
-        if not options.get("keep_other_partitions"):
-            return write_table(rows, path, **options)
-        write_table(rows.where("inciso = 1"), path, **options)
-        raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(refresh, "write_table", lose_rows_and_stop)
-        jobs.refresh_late_source(spark, tricky_dir, str(tmp_path), LATE_TABLE)
-    jobs.refresh_late_source(spark, tricky_dir, str(tmp_path), LATE_TABLE)
-    assert_marts_as_specified(spark, tricky_dir, tmp_path)
+def test_even_series_reach_the_fact_table_in_one_shuffle_of_their_lines(spark, tricky_dir):
+    facts = open_models(spark, tricky_dir).fct_budget_execution
+    of_the_lines, _ = final_plan(facts).split("BroadcastExchange")
+    assert of_the_lines.count("Exchange hashpartitioning") == 1
+    assert not any(unused in of_the_lines for unused in ("ue_nombre", "monto_aprobado"))
 
 
 def test_raw_sources_are_registered_again_and_again(spark, source_dir):
