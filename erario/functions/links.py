@@ -18,7 +18,9 @@ _VALUE = r"""(?>"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
 _ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
 _ATTRIBUTES = rf"(?:[\s/]++|{_ATTRIBUTE})*+"
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
-_RAW_TEXT = rf"<(script|style|textarea|title){_NAME_END}{_ATTRIBUTES}.*?(?:</\1{_NAME_END}|\z)"
+# The elements whose content is text, even where it looks like markup.
+_TEXT_ELEMENTS = "iframe|noembed|noframes|script|style|textarea|title|xmp"
+_RAW_TEXT = rf"<({_TEXT_ELEMENTS}){_NAME_END}{_ATTRIBUTES}.*?(?:</\1{_NAME_END}|\z)"
 _ANCHOR = (
     rf"<a{_NAME_END}(?:[\s/]++|(?!href[\s/>=]){_ATTRIBUTE})*+href\s*+=\s*+({_VALUE}){_ATTRIBUTES}>"
 )
@@ -26,6 +28,7 @@ _OTHER_TAG = rf"</?[a-z][^\s/>]*+{_ATTRIBUTES}|<[!?/][^>]*+"
 # Markup that is not an anchor is matched too, so that look-alikes inside it are passed over.
 _MARKUP = f"(?is){_COMMENT}|{_RAW_TEXT}|{_ANCHOR}|{_OTHER_TAG}"
 _HREF_GROUP = 2
+_IN_QUOTES = r"""(?s)\A(["'])(.*)\1\z"""
 
 _CHARACTER_REFERENCE = re.compile(r"&(#[0-9]{1,32};?|#[xX][0-9a-fA-F]+;?|[a-zA-Z0-9]+[;=]?)")
 # Scheme, authority, path, query and fragment with their delimiters (RFC 3986, appendix B).
@@ -40,7 +43,7 @@ def is_web_address(url: Column) -> Column:
 def anchor_hrefs(page: Column) -> Column:
     """The non-empty ``href`` values of a page's ``a`` elements, in order and still encoded."""
     written = F.array_remove(F.regexp_extract_all(page, F.lit(_MARKUP), _HREF_GROUP), "")
-    return F.transform(written, lambda href: F.regexp_replace(href, r"""(?s)\A(["'])(.*)\1\z""", "$2"))
+    return F.transform(written, lambda href: F.regexp_replace(href, _IN_QUOTES, "$2"))
 
 
 def decode_attribute(value: str) -> str:

@@ -59,14 +59,19 @@ def file_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def surrogate_key(*columns: str) -> Column:
-    """An MD5 key over columns that may be null.
+def key_text(*columns: str) -> Column:
+    """Columns that may be null, joined into the text that their key is made from.
 
     Parts are joined without escaping, so ``('a-b', 'c')`` and ``('a', 'b-c')`` share a key; the
     warehouse's uniqueness check reports such clashes.
     """
     parts = [f"coalesce(string({quoted(column)}), '{KEY_NULL_MARKER}')" for column in columns]
-    return F.expr(f"md5(concat_ws('{KEY_SEPARATOR}', {', '.join(parts)}))")
+    return F.expr(f"concat_ws('{KEY_SEPARATOR}', {', '.join(parts)})")
+
+
+def surrogate_key(*columns: str) -> Column:
+    """The MD5 of the columns' :func:`key_text`."""
+    return F.md5(key_text(*columns))
 
 
 def chart_label(code: str, name: str, width: int, separator: str = " - ") -> Column:

@@ -11,7 +11,8 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from erario.session import in_parallel, local_frame, union_all
+from erario.frames import local_frame, union_all
+from erario.session import in_parallel
 
 RESULT_SCHEMA = (
     "model_name string, column_name string, check_name string, failures bigint, status string, "

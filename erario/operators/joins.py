@@ -27,8 +27,8 @@ def attach(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left") ->
     lookup once it has measured it.
     """
     names = {key: f"_lookup_{key}" for key in keys}
-    same_keys = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(new)}" for key, new in names.items()))
-    return rows.join(lookup.withColumnsRenamed(names), same_keys, how).drop(*names.values())
+    same_keys = " AND ".join(f"{quoted(key)} <=> {quoted(new)}" for key, new in names.items())
+    return rows.join(lookup.withColumnsRenamed(names), F.expr(same_keys), how).drop(*names.values())
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -38,7 +38,7 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 
 
 def _only_wanted(payloads: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Keep the payloads that no row wants out of the shuffle, if the keys are few enough to share."""
+    """Keep unwanted payloads out of the shuffle, if the wanted keys are few enough to share."""
     if rows.count() > MAX_BROADCAST_IDS:
         return payloads
     return payloads.join(F.broadcast(rows.select(key)), key, "left_semi")

@@ -15,8 +15,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.frames import cached, local_frame
 from erario.operators.ranking import with_row_number
-from erario.session import cached, local_frame
 from erario.sources.tables import read_table, write_table
 
 Centres = list[list[float]]

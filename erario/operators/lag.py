@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from erario.frames import union_all
 from erario.operators.joins import attach
-from erario.session import shuffle_partitions, union_all
+from erario.session import shuffle_partitions
 
 # One task sorts this many rows faster than they could be shared out.
 SMALL_GROUP_ROWS = 50_000

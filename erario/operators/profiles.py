@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
+from erario.frames import union_all
 from erario.functions.text import is_blank, quoted
 from erario.operators.joins import attach
 from erario.operators.quantiles import QUARTILES, Distribution
 from erario.operators.ranking import top_k
-from erario.session import union_all
 
 
 def _per_column(

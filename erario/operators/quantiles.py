@@ -131,7 +131,7 @@ def _holding_their_place(parts: DataFrame) -> DataFrame:
 
 
 def _narrowed(targets: DataFrame, candidates: DataFrame, part: Column) -> DataFrame:
-    """Split the values between each target's bounds by ``part``, and keep the part with its place."""
+    """Split the values between each target's bounds by ``part``; keep the one with its place."""
     target = ["group", "bin", "name", "place"]
     parts = (
         candidates.join(targets, ["group", "bin"])

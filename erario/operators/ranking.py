@@ -16,7 +16,7 @@ IDS_PER_PARTITION = 2**33
 
 
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first ``k`` rows, numbered in a leading ``rank_no``. Each task passes on at most ``k``."""
+    """The first ``k`` rows, numbered in a leading ``rank_no``. No task passes on more."""
     rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return rows.orderBy(*order).limit(k).select(rank.alias("rank_no"), "*")
 
@@ -38,7 +38,7 @@ def top_k_per_group(
 def leading_labels(
     rows: DataFrame, key: str, order: Sequence[Column | str], k: int, label: Column, name: str
 ) -> DataFrame:
-    """For every ``key``, the labels of its first ``k`` rows joined by commas, as column ``name``."""
+    """Per ``key``, the labels of its first ``k`` rows joined by commas, as column ``name``."""
     ranked = F.sort_array(F.collect_list(F.struct("rank_no", label.alias("label"))))
     leaders = top_k_per_group(rows, [key], order, k)
     return leaders.groupBy(key).agg(F.array_join(ranked["label"], ", ").alias(name))
@@ -73,8 +73,8 @@ def _one_per_key(
     return rows.groupBy(key).agg(choose(row, F.struct(*order)).alias("_row")).select(key, "_row.*")
 
 
-def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1, without gaps, in a unique ``order``.
+def with_row_number(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+    """Number all rows from ``start``, without gaps, in a unique ``order``.
 
     Rows are sorted in ranges, which are checkpointed so that they cannot shift. A row's number is
     its place in its range plus the sizes of the ranges before it. Only those sizes are collected.
@@ -83,6 +83,6 @@ def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFra
     place = F.monotonically_increasing_id() % IDS_PER_PARTITION
     ranges = checkpointed(ranges.withColumns({"_range": F.spark_partition_id(), name: place}))
     sizes = dict(ranges.groupBy("_range").count().collect())
-    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
     first = array_literal(list(firsts), "bigint")[F.col("_range")]
     return ranges.withColumn(name, first + F.col(name)).drop("_range")

@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from erario.frames import local_frame
 from erario.operators.quantiles import MIDDLE_PAIR, Distribution
-from erario.session import local_frame
 from erario.sources.tables import read_table, write_table
 
 INTERCEPT = "intercept"

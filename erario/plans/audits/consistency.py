@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from erario.frames import union_all
 from erario.functions.numbers import as_amount, has_thousands_dots
 from erario.functions.text import KEY_NULL_MARKER, is_blank
 from erario.operators.joins import attach
 from erario.plans.warehouse import marts
 from erario.plans.warehouse.staging import CREDIT_AMOUNTS, CREDIT_LAYOUTS, CreditLayout
 from erario.plans.warehouse.unified import LINE_COLUMNS, budget_id
-from erario.session import checkpointed, union_all
+from erario.session import checkpointed
 
 # The column in which the overlap report shows each source's credit.
 SOURCE_COLUMNS = {

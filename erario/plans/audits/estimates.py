@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.functions.text import key_text
+from erario.plans.warehouse.unified import BUDGET_KEY
 from erario.session import checkpointed
 
 # Quartiles are at most a thousandth of the values away from their true place.
@@ -12,12 +14,6 @@ QUANTILE_ACCURACY = 1000
 # 2^14 registers give distinct counts with a standard error of 0.8%.
 SKETCH_BITS = 14
 
-_ESTIMATES = {
-    "approx_incisos": "inciso",
-    "approx_categorias": "categoria",
-    "approx_budget_ids": "budget_id",
-}
-
 
 def credit_quartiles(credits: DataFrame) -> DataFrame:
     """Each agency's exact count and extremes of current credit, with estimated quartiles."""
@@ -35,9 +31,9 @@ def credit_quartiles(credits: DataFrame) -> DataFrame:
     )
 
 
-def _sketch(column: str) -> Column:
-    # Values go in as hashes because a sketch would ignore the empty text.
-    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), SKETCH_BITS)
+def _hashed(column: str) -> Column:
+    # Values enter a sketch as hashes because it would ignore the empty text.
+    return F.when(F.col(column).isNotNull(), F.xxhash64(column))
 
 
 def _estimate(sketch: str) -> Column:
@@ -48,15 +44,18 @@ def _estimate(sketch: str) -> Column:
 
 def distinct_counts(unified: DataFrame) -> DataFrame:
     """Estimated distinct agencies, categories and keys per year and, as period ``all``, overall."""
-    yearly = checkpointed(
-        unified.groupBy(F.col("fiscal_year").cast("string").alias("period")).agg(
-            F.count("*").alias("row_count"),
-            *[_sketch(column).alias(name) for name, column in _ESTIMATES.items()],
-        )
-    )
+    hashes = {
+        "approx_incisos": _hashed("inciso"),
+        "approx_categorias": _hashed("categoria"),
+        # There are as many keys as texts that they are made from, so the slow MD5 is left out.
+        "approx_budget_ids": F.xxhash64(key_text(*BUDGET_KEY)),
+    }
+    sketches = [F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in hashes.items()]
+    yearly = unified.groupBy("fiscal_year").agg(F.count("*").alias("row_count"), *sketches)
+    yearly = checkpointed(yearly.selectExpr("string(fiscal_year) AS period", "row_count", *hashes))
     overall = yearly.agg(
         F.lit("all").alias("period"),
         F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
-        *[F.hll_union_agg(name).alias(name) for name in _ESTIMATES],
+        *[F.hll_union_agg(name).alias(name) for name in hashes],
     )
-    return yearly.unionByName(overall).withColumns({name: _estimate(name) for name in _ESTIMATES})
+    return yearly.unionByName(overall).withColumns({name: _estimate(name) for name in hashes})

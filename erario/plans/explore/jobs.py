@@ -59,7 +59,7 @@ def dataset_budget_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def save_dataset_profiles(spark: SparkSession, source_dir: str, lake_dir: str) -> DataFrame:
-    """Store the registry and all four profiles from one pass over the files; return the registry."""
+    """Store the registry and all profiles from one pass over the files; return the registry."""
     named = checkpointed(_named_datasets(spark, source_dir, *profiles.PROFILES))
     tables = {name: profiles.report(named, name) for name in profiles.PROFILES}
     tables["dataset_registry"] = named.drop(*profiles.PROFILES)

@@ -178,7 +178,7 @@ def report(datasets: DataFrame, profile: str) -> DataFrame:
 
 
 def schema_drift(datasets: DataFrame) -> DataFrame:
-    """How often each column name occurs with each type among datasets with ``header`` and ``kinds``.
+    """How many datasets, by their ``header`` and ``kinds``, have each column with each type.
 
     Datasets are counted by schema first, since most share theirs with many others.
     """
@@ -206,6 +206,8 @@ def schema_drift(datasets: DataFrame) -> DataFrame:
     decimal_comma = (F.col("kind") == DECIMAL_COMMA).alias("decimal_comma")
     return (
         columns.groupBy("column_name", "column_type", decimal_comma)
-        .agg(F.sum("datasets").alias("dataset_count"), F.min("first_dataset").alias("first_dataset"))
+        .agg(
+            F.sum("datasets").alias("dataset_count"), F.min("first_dataset").alias("first_dataset")
+        )
         .join(per_name, "column_name")
     )

@@ -62,16 +62,18 @@ def seed_records(table: UpsertTable, raw_records: DataFrame) -> None:
 def merge_records(table: UpsertTable, new_records: DataFrame) -> DataFrame:
     """Replace the stored records of every PDF that has new ones, in a single commit.
 
-    Returns the table, each record with its ``origin``: ``kept``, ``replaced`` or ``inserted``.
+    Returns what the table then holds, each record with its ``origin``: ``kept``, ``replaced`` or
+    ``inserted``.
     """
-    new_records = checkpointed(new_records.select(*RAW_COLUMNS))
-    stored_before = table.read().select("pdf_source_file", F.lit("replaced").alias("origin"))
+    key = "pdf_source_file"
+    earlier, new_records = table.read(), checkpointed(new_records.select(*RAW_COLUMNS))
     table.upsert(new_records, table.next_commit())
 
-    read_again = new_records.select("pdf_source_file").distinct()
-    origins = read_again.join(stored_before.distinct(), "pdf_source_file", "left")
-    merged = attach(table.read(), origins.fillna("inserted", "origin"), "pdf_source_file")
-    return merged.fillna("kept", "origin").select("pdf_source_file", *RECORD_FIELDS, "origin")
+    kept = attach(earlier, new_records.select(key).distinct(), key, how="left_anti")
+    known = earlier.select(key).distinct().withColumn("origin", F.lit("replaced"))
+    added = attach(new_records, known, key).fillna("inserted", "origin")
+    merged = kept.withColumn("origin", F.lit("kept")).unionByName(added)
+    return merged.select(key, *RECORD_FIELDS, "origin")
 
 
 def backlog(lake_objects: DataFrame, checkpoints: DataFrame, records: DataFrame) -> DataFrame:
@@ -80,14 +82,14 @@ def backlog(lake_objects: DataFrame, checkpoints: DataFrame, records: DataFrame)
     pdfs = lake_objects.where(path.startswith(PDF_PREFIX) & path.endswith(".pdf")).select(
         path, file_name(path).alias("file_name"), "size_bytes"
     )
-    saved = checkpoints.select(F.col("pdf_source_file").alias("file_name"), F.lit(True).alias("saved"))
-    read = records.select(trimmed("pdf_source_file").alias("file_name"), F.lit(False).alias("saved"))
+    saved = checkpoints.select(F.col("pdf_source_file").alias("file_name"), "checkpoint_id")
+    read = records.select(trimmed("pdf_source_file").alias("file_name"))
     work_done = (
-        saved.unionByName(read)
+        saved.unionByName(read, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
-            F.count_if("saved").alias("checkpoint_count"),
-            F.count_if(~F.col("saved")).alias("record_count"),
+            F.count("checkpoint_id").alias("checkpoint_count"),
+            F.count_if(F.isnull("checkpoint_id")).alias("record_count"),
         )
     )
     state = (

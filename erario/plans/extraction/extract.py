@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from erario.functions.pdf import pdf_text
 from erario.operators.joins import pick_rows
-from erario.operators.ranking import last_per_key
+from erario.operators.ranking import last_per_key, with_row_number
 from erario.plans.extraction.readers import Reader
 from erario.plans.ingest.documents import screen
 from erario.plans.ingest.downloads import FETCH_ORDER
-from erario.session import checkpointed, fresh_dir
+from erario.session import fresh_dir
 from erario.sources.inputs import SCHEMAS
 from erario.sources.tables import write_table
 from erario.sources.upserts import UpsertTable
@@ -25,13 +25,16 @@ def checkpoint_table(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def pending_pdfs(downloads: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """The latest sound download of every file name that has no checkpoint yet."""
+    """The latest sound download of every file name without a checkpoint, and an id for one."""
     sound = screen(downloads, carry=["fetched_at"]).where(F.col("verdict") == "ok")
     sound = sound.select(F.col("file_name").alias("pdf_source_file"), *FETCH_ORDER)
     latest = last_per_key(sound, "pdf_source_file", FETCH_ORDER).drop("fetched_at")
     done = checkpoints.select("pdf_source_file").distinct()
-    pending = checkpointed(latest.join(done, "pdf_source_file", "left_anti"))
-    return pick_rows(downloads.select("download_id", "content"), pending, "download_id")
+    pending = latest.join(done, "pdf_source_file", "left_anti")
+
+    last_id = checkpoints.agg(F.max("checkpoint_id")).first()[0] or 0
+    numbered = with_row_number(pending, ["download_id"], "checkpoint_id", start=last_id + 1)
+    return pick_rows(downloads.select("download_id", "content"), numbered, "download_id")
 
 
 def read_pending(
@@ -53,15 +56,12 @@ def read_pending(
     pending = pending_pdfs(downloads, known).withColumn("text", to_text(F.col("content")))
     texts = write_table(pending.drop("content"), fresh_dir(spark, "report-texts"))
 
-    # New ids follow all known ones, and differ from each other as the ids of their downloads do.
-    last_id = known.agg(F.max("checkpoint_id")).first()[0] or 0
-    first_download = texts.agg(F.min("download_id")).first()[0] or 0
     files = sorted(texts.inputFiles())
     wave_size = files_per_commit or spark.sparkContext.defaultParallelism
     for start in range(0, len(files), wave_size):
         wave = spark.read.schema(texts.schema).parquet(*files[start : start + wave_size])
         replies = wave.select(
-            (F.col("download_id") - first_download + last_id + 1).alias("checkpoint_id"),
+            "checkpoint_id",
             "pdf_source_file",
             F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("saved_at"),
             reader(F.col("text")).alias("reply"),

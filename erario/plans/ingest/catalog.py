@@ -20,7 +20,8 @@ RESOURCE_SCHEMA = (
 PACKAGE_SCHEMA = f"struct<name: string, title: string, resources: array<{RESOURCE_SCHEMA}>>"
 REPLY_SCHEMA = f"struct<result: struct<results: array<{PACKAGE_SCHEMA}>>>"
 
-VERSION_ORDER = ("fetched_at", "reply_id", "place_in_reply")
+# One reply may list a package twice, and then the later place counts.
+VERSION_ORDER = ("fetched_at", "reply_id", "place")
 SHORT_TITLE_WIDTH = 60
 
 
@@ -33,12 +34,12 @@ def _current(replies: DataFrame, *columns: Column) -> DataFrame:
     """``columns`` of each package's latest version. They are computed ahead of the shuffle."""
     packages = strict_json("body", REPLY_SCHEMA)["result"]["results"]
     versions = (
-        replies.select("fetched_at", "reply_id", F.posexplode(packages).alias("place_in_reply", "p"))
-        .select(F.col("p.name").alias("package_name"), *VERSION_ORDER, "p.title", "p.resources")
+        replies.select("fetched_at", "reply_id", F.posexplode(packages).alias("place", "package"))
+        .select(F.col("package.name").alias("package_name"), *VERSION_ORDER, "package.*")
         .where(F.col("package_name").isNotNull())
         .select("package_name", *VERSION_ORDER, *columns)
     )
-    return last_per_key(versions, "package_name", VERSION_ORDER).drop("fetched_at", "place_in_reply")
+    return last_per_key(versions, "package_name", VERSION_ORDER).drop("fetched_at", "place")
 
 
 def current_packages(replies: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from erario.frames import union_all
 from erario.functions.numbers import as_integer
 from erario.plans.ingest import csv_files, datasets, families
 from erario.plans.warehouse.staging import CREDIT_CODES, CREDIT_LAYOUTS, CreditLayout, stage_layout
-from erario.session import in_parallel, union_all
+from erario.session import in_parallel
 from erario.sources.lake import source_table_path
 from erario.sources.tables import write_table
 

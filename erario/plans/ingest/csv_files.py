@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.frames import with_columns_once
 from erario.functions import csv_text
 from erario.functions.csv_text import BIGINT, DECIMAL_COMMA, DOUBLE, STRING
 from erario.functions.fetches import succeeded
-from erario.operators.projection import with_columns_once
 
 # The scheduled ingests take a file's types from this many records and hold the rest to them.
 TYPING_WINDOW = 5000
@@ -24,8 +24,8 @@ def is_ok() -> Column:
 
 
 def _with_shape(files: DataFrame, row_count: Column, column_count: Column) -> DataFrame:
-    counts = {"row_count": row_count, "column_count": column_count}
-    return files.withColumns({name: F.when(is_ok(), n.cast("bigint")) for name, n in counts.items()})
+    counts = {"row_count": row_count.cast("bigint"), "column_count": column_count.cast("bigint")}
+    return files.withColumns({name: F.when(is_ok(), count) for name, count in counts.items()})
 
 
 def parse(downloads: DataFrame) -> DataFrame:
@@ -35,8 +35,9 @@ def parse(downloads: DataFrame) -> DataFrame:
     quoting, or a record longer than the header), ``empty`` and ``ok``. Only an ``ok`` file has a
     ``row_count``, ``column_count``, ``header`` and ``records``.
     """
-    text = F.try_validate_utf8(F.coalesce("content", F.lit(b"")).cast("string"))
-    split = with_columns_once(downloads, {"_all": csv_text.split_records(F.when(succeeded(), text))})
+    content = F.when(succeeded(), F.coalesce("content", F.lit(b"")))
+    text = F.try_validate_utf8(content.cast("string"))
+    split = with_columns_once(downloads, {"_all": csv_text.split_records(text)})
 
     records, header = F.col("_all"), F.get("_all", 0)
     is_broken = F.exists(records, lambda one: one.isNull() | (F.size(one) > F.size(header)))
@@ -80,7 +81,8 @@ def typed_strictly(files: DataFrame, window: int = TYPING_WINDOW) -> DataFrame:
     fit = F.zip_with("cells", "kinds", csv_text.fits_kind)
     breaks_types = (F.col("row_count") > window) & F.array_contains(fit, False)
     typed = _with_cells(files).withColumn("kinds", F.transform("cells", opening_kind))
-    judged = typed.withColumn("status", F.when(breaks_types, "type_error").otherwise(F.col("status")))
+    status = F.when(breaks_types, "type_error").otherwise(F.col("status"))
+    judged = typed.withColumn("status", status)
     return _with_shape(judged, F.col("row_count"), F.col("column_count"))
 
 
@@ -106,6 +108,7 @@ def column_types(typed: DataFrame) -> DataFrame:
 def typed_cells(typed: DataFrame) -> DataFrame:
     """Every cell of every ``ok`` file, with its value in the column for its type."""
     kind, value = F.col("kinds"), F.col("value")
+    is_double = kind.isin(DOUBLE, DECIMAL_COMMA)
     cells = _by_column(typed, "kinds", "cells").select(
         "download_id", "column_no", "kinds", F.posexplode("cells").alias("row", "value")
     )
@@ -114,6 +117,6 @@ def typed_cells(typed: DataFrame) -> DataFrame:
         (F.col("row") + 1).cast("bigint").alias("row_no"),
         "column_no",
         F.when(kind == BIGINT, value.try_cast("bigint")).alias("long_value"),
-        F.when(kind.isin(DOUBLE, DECIMAL_COMMA), csv_text.numeric_value(value)).alias("double_value"),
+        F.when(is_double, csv_text.numeric_value(value)).alias("double_value"),
         F.when(kind == STRING, value).alias("text_value"),
     )

@@ -12,11 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erario.frames import compute
 from erario.functions.csv_text import stored_type
 from erario.plans.ingest import csv_files
 from erario.plans.ingest.catalog import dump_url
 from erario.plans.ingest.downloads import choose_downloads, with_content
-from erario.session import checkpointed, compute
+from erario.session import checkpointed
 from erario.sources.lake import MANIFEST_PREFIX, dataset_key, report_path, store_datasets
 from erario.sources.tables import write_table
 

@@ -43,12 +43,10 @@ def plan_landing(links: DataFrame, downloads: DataFrame, lake_objects: DataFrame
     """
     first_seen = F.min(F.struct("page_id", "link_no")).alias("first_seen")
     distinct = links.groupBy(F.col("link").alias("url")).agg(first_seen)
-    candidates = checkpointed(
-        with_latest_download(distinct, downloads).withColumn("output_key", pdf_key(file_name("url")))
-    )
-    first_fetched = (
-        candidates.where(succeeded()).groupBy("output_key").agg(F.min("first_seen").alias("landed_at"))
-    )
+    keyed = distinct.withColumn("output_key", pdf_key(file_name("url")))
+    candidates = checkpointed(with_latest_download(keyed, downloads))
+    landed_at = F.min("first_seen").alias("landed_at")
+    first_fetched = candidates.where(succeeded()).groupBy("output_key").agg(landed_at)
     in_lake = lake_objects.where(F.col("object_path").startswith(PDF_PREFIX)).select(
         F.col("object_path").alias("output_key"), F.lit(True).alias("in_lake")
     )
@@ -58,7 +56,8 @@ def plan_landing(links: DataFrame, downloads: DataFrame, lake_objects: DataFrame
         .when(~succeeded(), "http_error")
         .otherwise("ok")
     )
-    return attach(candidates, first_fetched.join(in_lake, "output_key", "full"), "output_key").select(
+    per_file = first_fetched.join(in_lake, "output_key", "full")
+    return attach(candidates, per_file, "output_key").select(
         F.col("url").alias("link"),
         file_name("url").alias("file_name"),
         "output_key",

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erario.frames import local_frame
 from erario.functions.numbers import KILOBYTE, MEGABYTE
 from erario.functions.text import file_name
 from erario.operators.ranking import leading_labels
-from erario.session import local_frame
 from erario.sources.lake import CATALOG_PREFIX, MANIFEST_PREFIX, RAW_PREFIXES, dataset_key
 
 NAMED_FILES = 5
@@ -31,10 +31,10 @@ def inventory(objects: DataFrame, prefixes: Sequence[str] = RAW_PREFIXES) -> Dat
     )
     kilobytes = F.rint(F.col("size_bytes") / KILOBYTE).cast("bigint")
     label = F.format_string("%s (%d KB)", file_name("object_path"), kilobytes)
-    first_files = leading_labels(files, "prefix", ["object_path"], NAMED_FILES, label, "first_files")
+    named = leading_labels(files, "prefix", ["object_path"], NAMED_FILES, label, "first_files")
     return (
         local_frame(objects.sparkSession, [(prefix,) for prefix in prefixes], "prefix string")
-        .join(totals.join(first_files, "prefix"), "prefix", "left")
+        .join(totals.join(named, "prefix"), "prefix", "left")
         .fillna({"file_count": 0, "total_mb": 0.0, "first_files": ""})
         .withColumn("more_files", F.greatest(F.col("file_count") - NAMED_FILES, F.lit(0)))
     )
@@ -42,9 +42,9 @@ def inventory(objects: DataFrame, prefixes: Sequence[str] = RAW_PREFIXES) -> Dat
 
 def landing_gaps(resources: DataFrame, manifest: DataFrame, objects: DataFrame) -> DataFrame:
     """Every dataset path that is expected or present: ``landed``, ``missing`` or ``unlisted``."""
-    from_catalog = resources.select(F.col("output_key").alias("object_path"))
-    from_manifest = manifest.select(dataset_key(MANIFEST_PREFIX, "dataset_name").alias("object_path"))
-    expected = from_catalog.unionByName(from_manifest).withColumn("is_expected", F.lit(True))
+    from_manifest = manifest.select(dataset_key(MANIFEST_PREFIX, "dataset_name"))
+    keys = resources.select("output_key").union(from_manifest).toDF("object_path")
+    expected = keys.withColumn("is_expected", F.lit(True))
     present = files_under(objects, (CATALOG_PREFIX, MANIFEST_PREFIX)).select(
         "object_path", F.lit(False).alias("is_expected"), "size_bytes"
     )

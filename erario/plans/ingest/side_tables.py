@@ -11,9 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erario.frames import cached
 from erario.operators.inference import with_inferred_types
 from erario.plans.ingest import csv_files, datasets, families
-from erario.session import cached, in_parallel
+from erario.session import in_parallel
 from erario.sources.lake import source_table_path
 from erario.sources.tables import write_table
 

@@ -7,11 +7,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erario.frames import local_frame
 from erario.functions.numbers import in_billions
 from erario.functions.text import chart_label
 from erario.operators.ranking import top_k
 from erario.operators.regression import INTERCEPT, LinearModel, Moments, regression_metrics
-from erario.session import local_frame
 
 LABEL = "total_credito_vigente"
 PREDICTION = "predicted_total_credito_vigente"

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erario.frames import local_frame, union_all
 from erario.plans.ingest.inventory import files_under
 from erario.plans.warehouse.build import model_report
-from erario.session import local_frame, union_all
 
 
 def load_summary(reports: Mapping[str, DataFrame], lake_objects: DataFrame) -> DataFrame:

@@ -27,11 +27,12 @@ def names() -> set[str]:
 def _needed_by(sql: str) -> list[str]:
     """The statements that ``sql`` builds on, each after those that it builds on itself."""
     direct = [name for name in _RELATION.findall(sql) if name in _statements()]
-    return list(dict.fromkeys(n for name in direct for n in [*_needed_by(_statements()[name]), name]))
+    chains = ([*_needed_by(_statements()[name]), name] for name in direct)
+    return list(dict.fromkeys(name for chain in chains for name in chain))
 
 
 def completed(sql: str) -> str:
-    """``sql`` together with the statements that it builds on, so that it reads input tables only."""
+    """``sql`` with the statements that it builds on, so that it reads input tables only."""
     parts = [f"{name} AS (\n{_statements()[name]})" for name in _needed_by(sql)]
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM (\n{sql})" if parts else sql
 

@@ -1,19 +1,23 @@
 """Bringing a built warehouse up to date with a late credit file, short of rebuilding it.
 
-A cell is one year of one series. Its fact rows depend on its own lines, on the last line of the
-cell before it, and on its agency's canonical name. So only the cells that the late lines reach in
-one of these ways are recomputed, and only their years are rewritten.
+The facts of a series in one year depend on its lines of that year, on its last line before them,
+and on its agency's canonical name. A year is stale if the late lines reach it in one of these ways.
+Only the lines of stale years are shuffled, and only those years are rewritten.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from erario.frames import union_all
 from erario.operators.joins import attach, broadcast_if_small
+from erario.operators.lag import DerivedRows
+from erario.operators.ranking import top_k_per_group
 from erario.plans.warehouse import marts, unified
 from erario.plans.warehouse.models import (
     AGENCIES,
@@ -24,13 +28,11 @@ from erario.plans.warehouse.models import (
     read_mart,
 )
 from erario.plans.warehouse.staging import CreditLayout
-from erario.plans.warehouse.unified import SERIES
-from erario.session import checkpointed, in_parallel, union_all
+from erario.plans.warehouse.unified import LINE_COLUMNS, SERIES, SERIES_ORDER
+from erario.session import checkpointed, in_parallel
 from erario.sources import paths
 from erario.sources.tables import write_table
 
-CELL = (*SERIES, "fiscal_year")
-
 
 def apply_late_credits(
     spark: SparkSession, models: Models, late: CreditLayout, warehouse_dir: str
@@ -46,77 +48,83 @@ def apply_late_credits(
         AGENCIES: partial(models.publish_table, AGENCIES, warehouse_dir),
         CATEGORIES: partial(models.publish_table, CATEGORIES, warehouse_dir),
     }
-    inserted = in_parallel(spark, steps)[FACTS].withColumn("is_new", F.lit(True))
-    facts = read_mart(spark, warehouse_dir, FACTS)
-    facts.createOrReplaceTempView(FACTS)
-    return attach(facts, inserted, *marts.FACT_GRAIN).fillna(False, "is_new")
+    return in_parallel(spark, steps)[FACTS]
 
 
 def _update_facts(
     spark: SparkSession, models: Models, late: CreditLayout, warehouse_dir: str
 ) -> DataFrame:
-    """Rewrite the years that have stale cells, and return the keys of the rows that are new."""
     _rebuild_if_incomplete(spark, models, warehouse_dir)
     stored = read_mart(spark, warehouse_dir, FACTS)
 
     is_late = F.col("data_source") == late.data_source
-    # False sorts first, so a name counts as new only if no other source has it.
-    names = unified.names_for_extractions(
-        models.stg_budget_credits, models.rules, is_late.alias("is_new")
-    )
-    names = broadcast_if_small(names)
-    cells = checkpointed(_cells_to_read(stored, _changed_lines(models, names, is_late)))
-    years = dict(cells.groupBy("fiscal_year").agg(F.bool_or("is_stale")).collect())
-    stale_years = [year for year, is_stale in years.items() if is_stale]
-    stale = cells.where("is_stale")
-
-    lines = models.lines.where(F.col("fiscal_year").isin(list(years)))
-    lines = checkpointed(attach(lines, cells, *CELL, how="left_semi"))
-    recomputed = marts.execution_facts(unified.enrich(lines, names))
-    recomputed = checkpointed(attach(recomputed, stale, *CELL, how="left_semi"))
-
-    earlier = stored.where(F.col("fiscal_year").isin(stale_years))
-    keys = recomputed.select(*marts.FACT_GRAIN)
-    inserted = checkpointed(attach(keys, earlier, *marts.FACT_GRAIN, how="left_anti"))
-    current = attach(earlier, stale, *CELL, how="left_anti").unionByName(recomputed)
-
-    swap = f"{_swap_log(warehouse_dir)}/{uuid.uuid4().hex}"
-    paths.touch(spark, f"{swap}/_STARTED")
-    write_table(current, f"{warehouse_dir}/{FACTS}", **FACT_LAYOUT, keep_other_partitions=True)
-    paths.touch(spark, f"{swap}/_SUCCESS")
-    return inserted
+    credits, rules = models.stg_budget_credits, models.rules
+    # False sorts first, so a name counts as late only if no other source has it.
+    names = broadcast_if_small(unified.names_for_extractions(credits, rules, is_late.alias("late")))
+    renamed = models.stg_pdf_extractions.join(names.where("late"), "inciso", "left_semi")
+    years = _stale_years(stored, changed=[models.lines.where(is_late), renamed])
+
+    is_stale = F.col("fiscal_year").isin(years)
+    earlier = stored.where(is_stale).select(*marts.FACT_GRAIN, F.lit(False).alias("is_new"))
+    earlier = checkpointed(earlier)
+    if years:
+        _swap_in(spark, _facts_of(years, models, names), warehouse_dir)
 
+    facts = read_mart(spark, warehouse_dir, FACTS)
+    facts.createOrReplaceTempView(FACTS)
+    marked = attach(facts, earlier, *marts.FACT_GRAIN)
+    return marked.withColumn("is_new", F.coalesce("is_new", is_stale))
 
-def _changed_lines(models: Models, names: DataFrame, is_late: Column) -> DataFrame:
-    """The cell of every late line, and of every PDF record whose agency has a new name."""
-    renamed = models.stg_pdf_extractions.join(names.where("is_new"), "inciso", "left_semi")
-    return models.lines.where(is_late).select(*CELL).unionByName(renamed.select(*CELL))
 
+def _stale_years(stored: DataFrame, changed: Sequence[DataFrame]) -> list[int]:
+    """The years in which a series has ``changed`` lines, and each such series' next year."""
 
-def _cells_to_read(stored: DataFrame, changed_lines: DataFrame) -> DataFrame:
-    """The stale cells, marked by ``is_stale``, and the cell before each of them.
+    def flagged(rows: DataFrame, flag: bool) -> DataFrame:
+        return rows.select(*SERIES, "fiscal_year", F.lit(flag).alias("changed"))
 
-    A cell is stale if its own lines changed, or those of the cell before it.
-    """
-    flagged = union_all(
-        rows.select(*CELL, F.lit(changed).alias("changed"))
-        for rows, changed in [(stored, False), (changed_lines, True)]
-    )
     by_year = Window.partitionBy(*SERIES).orderBy("fiscal_year")
-    return (
-        flagged.groupBy(*CELL)
+    stale = (
+        union_all([flagged(stored, False), *[flagged(lines, True) for lines in changed]])
+        .groupBy(*SERIES, "fiscal_year")
         .agg(F.bool_or("changed").alias("changed"))
-        .withColumn("is_stale", F.col("changed") | F.lag("changed", 1, False).over(by_year))
-        .withColumn("leads_in", F.lead("changed", 1, False).over(by_year))
-        .where("is_stale OR leads_in")
-        .select(*CELL, "is_stale")
+        .withColumn("follows_change", F.lag("changed").over(by_year))
+        .where("changed OR follows_change")
+    )
+    return sorted(year for (year,) in stale.select("fiscal_year").distinct().collect())
+
+
+def _facts_of(years: Sequence[int], models: Models, names: DataFrame) -> DataFrame:
+    """The fact rows of some years, from their lines and the line before each run of them."""
+    is_wanted = F.col("fiscal_year").isin(years)
+
+    def wanted_lines(raw: Mapping[str, DataFrame]) -> DataFrame:
+        return Models(raw, models.rules).lines.where(is_wanted)
+
+    next_wanted = F.coalesce(*[F.when(F.col("fiscal_year") < year, year) for year in sorted(years)])
+    others = models.lines.where(~is_wanted & (F.col("fiscal_year") < max(years)))
+    lead_ins = top_k_per_group(
+        others.withColumn("leads_to", next_wanted),
+        keys=[*SERIES, "leads_to"],
+        order=[F.desc(column) for column in SERIES_ORDER],
+        k=1,
     )
+    lines = models.lines.where(is_wanted).unionByName(lead_ins.select(*LINE_COLUMNS))
+    enriched = unified.enrich(lines, names, DerivedRows(models.raw, wanted_lines))
+    return marts.execution_facts(enriched.where(is_wanted))
 
 
 def _swap_log(warehouse_dir: str) -> str:
     return f"{warehouse_dir}/_swaps"
 
 
+def _swap_in(spark: SparkSession, facts: DataFrame, warehouse_dir: str) -> None:
+    """Replace the years that ``facts`` has. That is not atomic, so its start and end are logged."""
+    swap = f"{_swap_log(warehouse_dir)}/{uuid.uuid4().hex}"
+    paths.touch(spark, f"{swap}/_STARTED")
+    write_table(facts, f"{warehouse_dir}/{FACTS}", **FACT_LAYOUT, keep_other_partitions=True)
+    paths.touch(spark, f"{swap}/_SUCCESS")
+
+
 def _rebuild_if_incomplete(spark: SparkSession, models: Models, warehouse_dir: str) -> None:
     """Rebuild the fact table if a run stopped while writing it or while replacing its years."""
     swaps = f"{_swap_log(warehouse_dir)}/*"

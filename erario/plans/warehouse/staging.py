@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from erario.frames import union_all, with_columns_once
 from erario.functions.numbers import as_amount, as_integer, as_number
 from erario.functions.text import quoted, starts_with_any, trimmed
-from erario.operators.projection import with_columns_once
-from erario.session import union_all
 
 CREDIT_CODES = ("fiscal_year", "org_id", "ue_id")
 CREDIT_AMOUNTS = ("monto_aprobado", "monto_vigente", "monto_ejecutado")

@@ -1,20 +1,15 @@
-"""Session set-up, shared scratch space and small helpers that every job needs."""
+"""The session, the scratch space that its executors share, and running work side by side."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from functools import reduce
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
@@ -74,42 +69,6 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors for the enclosed work. Lost parts are computed again."""
-    if frame.is_cached:
-        yield frame
-        return
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
-
-
-def compute(frame: DataFrame) -> None:
-    """Compute every row of ``frame`` for the sake of what that does, and keep none."""
-    frame.write.format("noop").mode("append").save()
-
-
-def as_struct(schema: StructType | str) -> StructType:
-    """A schema that may be given as DDL text."""
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-def local_frame(
-    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
-) -> DataFrame:
-    """A few rows from this process as a local relation, which needs no Python worker to read."""
-    struct = as_struct(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
-
-
 def in_parallel(
     spark: SparkSession, tasks: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:

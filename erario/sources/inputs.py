@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_CREDIT_LINE = "ue_nombre string, ap_nombre string, programa_nombre string, tipo_gasto_nombre string"
+_CREDIT_LINE = (
+    "ue_nombre string, ap_nombre string, programa_nombre string, tipo_gasto_nombre string"
+)
 _FETCH_LOG = (
     "download_id bigint, url string, fetched_at timestamp_ntz, http_status int, content binary"
 )

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from erario.frames import local_frame
 from erario.functions.csv_text import BIGINT, STRING
-from erario.session import local_frame
 from erario.sources import paths
 from erario.sources.inputs import SCHEMAS
 

@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.session import local_frame
+from erario.frames import local_frame
 from erario.sources import paths
 from erario.sources.tables import read_table, write_table
 

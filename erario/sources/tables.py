@@ -8,8 +8,8 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from erario.frames import as_struct, cached
 from erario.functions.text import quoted
-from erario.session import as_struct, cached
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

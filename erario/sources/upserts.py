@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from erario.frames import as_struct, local_frame, union_all
 from erario.operators.joins import attach
-from erario.session import as_struct, checkpointed, local_frame, union_all
+from erario.session import checkpointed
 from erario.sources import paths
 from erario.sources.tables import read_table, write_table
 

@@ -59,7 +59,7 @@ def stream_weekly_download_outcomes(
     state_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep counts of good, skipped and blocked downloads per weekly run, to spot failing sources."""
+    """Count good, skipped and blocked downloads per weekly run, to spot failing sources."""
     logs = {
         kind: stream_input(spark, source_dir, f"{kind}_downloads", files_per_batch)
         for kind in ("csv", "pdf")

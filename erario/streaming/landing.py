@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.frames import compute
 from erario.functions.fetches import content_size, succeeded
 from erario.functions.text import file_name
 from erario.operators.joins import pick_rows, use_all_cores
 from erario.operators.ranking import first_per_key
 from erario.plans.ingest import csv_files
 from erario.plans.ingest.downloads import FETCH_ORDER
-from erario.session import checkpointed, compute
+from erario.session import checkpointed
 from erario.sources.lake import PDF_PREFIX, dataset_key, pdf_key, store_datasets, store_documents
 from erario.sources.tables import write_table
 
@@ -71,7 +72,8 @@ def land_csv_files(
     """
     judged = csv_files.parse(use_all_cores(downloads, "download_id")).drop("header", "records")
     judged = checkpointed(judged)
-    write_table(judged.where(~csv_files.is_ok()).select("url", *FETCH_ORDER, "status"), skip_log_path)
+    skipped = judged.where(~csv_files.is_ok()).select("url", *FETCH_ORDER, "status")
+    write_table(skipped, skip_log_path)
 
     attempt = F.struct(*FETCH_ORDER, "status", "row_count", "column_count")
     arrived = judged.select(

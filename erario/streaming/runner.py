@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from erario.session import compute
+from erario.frames import compute
 from erario.sources.upserts import UpsertTable
 
 

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erario.frames import union_all
 from erario.functions.fetches import HTTP_FORBIDDEN, content_size, run_week_start, succeeded
 from erario.plans.reports.spending import spent_share
-from erario.session import union_all
 
 
 def credit_totals(credits: DataFrame) -> DataFrame:

@@ -16,10 +16,7 @@ def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # The tests' queries end before the JVM's slower, optimising compiler could pay off.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
     }
@@ -64,3 +61,16 @@ def configure(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def split_small_skew(configure):
+    """Make Spark plan joins of kilobytes as it would, by default, plan those of gigabytes."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        }
+    )

@@ -197,7 +197,8 @@ def registry(source_dir: str) -> dict[str, list[tuple[str, CsvFile]]]:
     """Each name's landed candidates with their origins, the winner last."""
     candidates: dict[str, list] = {}
     from_catalog = landed(source_dir, "ingest_catalog_datastore")
-    for row, file in sorted(from_catalog, key=lambda c: (c[0]["package_name"], c[0]["resource_id"])):
+    from_catalog.sort(key=lambda found: (found[0]["package_name"], found[0]["resource_id"]))
+    for row, file in from_catalog:
         candidates.setdefault(row["resource_name"], []).append(("catalog", file))
     for row, file in landed(source_dir, "ingest_budget_dumps"):
         candidates.setdefault(row["dataset_name"], []).append(("dump", file))
@@ -265,7 +266,8 @@ def pdf_ingest(source_dir: str) -> tuple[list[dict], dict[str, bytes]]:
             row["status"] = "http_error"
         else:
             stored[key] = download["content"] or b""
-            row.update(status="ok", download_id=download["download_id"], size_bytes=len(stored[key]))
+            row |= {"download_id": download["download_id"], "size_bytes": len(stored[key])}
+            row["status"] = "ok"
         report.append(row)
     return report, stored
 
@@ -282,7 +284,7 @@ def reply_records(reply: str | None, fields: tuple[str, ...]) -> list[dict] | No
         return None
     if not isinstance(items, list) or not all(isinstance(item, dict) for item in items):
         return None
-    return [{f: item[f] if isinstance(item.get(f), str) else None for f in fields} for item in items]
+    return [{f: one[f] if isinstance(one.get(f), str) else None for f in fields} for one in items]
 
 
 def with_numbers(record: dict) -> dict:

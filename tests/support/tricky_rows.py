@@ -87,7 +87,7 @@ EXTRACTIONS = [
     ("7", "Leído", None, "5.", "2030", ""),
     ("36", "TICS", "", "8", "2005", "c.pdf"),
     ("36", "abcd", None, "8", "2006", "c.pdf"),
-    *[(code, "Nombre", "X", "1", "2011", "d.pdf") for code in ("0", "37", "7.0", "", "9" * 20, None)],
+    *[(n, "Nombre", "X", "1", "2011", "d.pdf") for n in ("0", "37", "7.0", "", "9" * 20, None)],
     *[("1", "Nombre", "X", "1", year, "d.pdf") for year in ("1999", "2031", "2011-12", None)],
     *[("1", "Nombre", "X", amount, "2011", "e.pdf") for amount in ("0", "-1", "1,5", "inf", None)],
     *[("1", name, "X", "1", "2011", "e.pdf") for name in (" abc ", "TIC equipo", " Silla ", None)],
@@ -194,8 +194,10 @@ MANIFEST = [
 
 ODD_FILES = [
     *(b"", None, BOM.encode(), b"a,b", b"a,b\r\n\r\n", b"\n\na\r1\r\r2", b'a\n""\n', b"a\n \n"),
-    *(b'a,b\n"1,2\n3,4', b'a,b\n"1"x,2', b'a,b\n"1" ,2', b"a,b\n1,2,", b"a\n\xf1", b"a\n\xed\xa0\x80"),
-    *(b'a,b\n1"2,\\"\n "3",4', b'"a\n,""b",c\n"x\r\n\r\ny",""""', b"a;b\n1;2\n", b",\n,\n", b"a\n\x00"),
+    *(b'a,b\n"1,2\n3,4', b'a,b\n"1"x,2', b'a,b\n"1" ,2', b"a,b\n1,2,"),
+    *(b"a\n\xf1", b"a\n\xed\xa0\x80"),
+    *(b'a,b\n1"2,\\"\n "3",4', b'"a\n,""b",c\n"x\r\n\r\ny",""""'),
+    *(b"a;b\n1;2\n", b",\n,\n", b"a\n\x00"),
     f"{BOM}{BOM}a\n{BOM}1".encode(),
 ]
 _TYPES_FILE = (

@@ -30,11 +30,11 @@ def test_flags_and_settings_reach_the_job(spark, tmp_path, capsys):
 
 
 @pytest.mark.parametrize(
-    "arguments", [["fact_summary"], ["no_job"], ["fact_summary", "--source-dir", "x", "--conf", "y"]]
+    "command", ["fact_summary", "no_such_job", "fact_summary --source-dir x --conf no_value"]
 )
-def test_a_wrong_command_is_refused_before_any_work(arguments):
+def test_a_wrong_command_is_refused_before_any_work(command):
     with pytest.raises(SystemExit, match="2"):
-        cli.main(arguments)
+        cli.main(command.split())
 
 
 def test_every_job_is_documented():

@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from erario.frames import local_frame
 from erario.operators.kmeans import ClusterModel, KMeans
 from erario.plans.ml import jobs
-from erario.session import local_frame
 from tests.support.tables import assert_same_rows, rows_of, specified_rows
 
 MEASURES = ("avg_budget", "avg_execution", "avg_exec_rate", "avg_yoy_change")

@@ -51,7 +51,7 @@ def test_a_rerun_replaces_files_and_a_bad_fetch_leaves_them(spark, tmp_path):
     attempts = [(200, b"a\n1\n2\n"), (200, b"b\nx\n"), (200, b'c\n"')]
     for count, stored in enumerate([{"a": [1, 2]}, {"b": ["x"]}, {"b": ["x"]}], start=1):
         log = [(n, "url", at(n), *attempt) for n, attempt in enumerate(attempts[:count])]
-        source = write_source(tmp_path / f"week{count}", dataset_manifest=manifest, csv_downloads=log)
+        source = write_source(tmp_path / str(count), dataset_manifest=manifest, csv_downloads=log)
         assert jobs.ingest_portal_csv(spark, source, f"{tmp_path}/lake").count() == 1
         assert pq.read_table(tmp_path / "lake/raw/transparency/serie.parquet").to_pydict() == stored
 
@@ -74,7 +74,8 @@ def test_the_later_download_wins_a_key_that_two_resources_share(spark, tmp_path)
     log = [(n, url, at(0), 200, f"n\n{n}\n".encode()) for n, url in enumerate(urls)]
     replies = [(1, at(0), reply(*packages))]
     source = write_source(tmp_path / "source", catalog_replies=replies, csv_downloads=log)
-    assert jobs.ingest_catalog_csv(spark, source, str(tmp_path)).where("status = 'ok'").count() == 40
+    report = jobs.ingest_catalog_csv(spark, source, str(tmp_path))
+    assert report.where("status = 'ok'").count() == 40
     for n in range(20):
         stored = pq.read_table(tmp_path / f"raw/ckan/p{n}_b_c.parquet")
         assert stored.to_pydict() == {"n": [2 * n + 1]}

@@ -47,7 +47,7 @@ def test_distinct_counts_are_close(spark, source_dir):
 def test_repeating_rows_does_not_change_large_distinct_counts(spark):
     text = F.col("id").cast("string")
     lines = spark.range(0, 100_000, 1, numPartitions=1).withColumns(
-        {"fiscal_year": F.lit(2011), "inciso": F.col("id"), "categoria": text, "budget_id": text}
+        {"fiscal_year": F.lit(2011), "inciso": F.col("id"), "categoria": text, "data_source": text}
     )
     once = estimates.distinct_counts(lines).drop("row_count")
     twice = estimates.distinct_counts(lines.union(lines).repartition(7)).drop("row_count")

@@ -11,15 +11,23 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from erario.frames import local_frame
 from erario.functions.json_text import text_records
 from erario.functions.pdf import shown_text
 from erario.plans.extraction import extract, jobs
 from erario.plans.extraction.checkpoints import RAW_COLUMNS
 from erario.plans.extraction.readers import language_model_reader, table_line_reader
-from erario.session import local_frame
 from erario.sources.inputs import SCHEMAS, read_input
+from erario.sources.upserts import UpsertTable
 from tests.support import brute_force
-from tests.support.tables import assert_same_rows, input_rows, specified_rows, write_source
+from tests.support.tables import (
+    add_file,
+    assert_same_rows,
+    final_plan,
+    input_rows,
+    specified_rows,
+    write_source,
+)
 from tests.support.tricky_rows import REPORT, at, pdf
 
 
@@ -42,7 +50,7 @@ def test_randomly_damaged_replies_are_read_like_python_reads_them(spark):
         text = sound
         for _ in range(chance.randint(1, 2)):
             place = chance.randrange(len(text) + 1)
-            inserted = chance.choice(['"', "\\", ",", ":", "[", "]", "{", "}", "0", "-", "e", " ", ""])
+            inserted = chance.choice([*'"\\,:[]{}0-e ', ""])
             text = text[:place] + inserted + text[place + chance.randint(0, 2) :]
         return text
 
@@ -68,6 +76,19 @@ def test_merging_replaces_whole_pdfs_and_can_be_repeated(spark, source_dir, tmp_
     again = jobs.merge_extraction_checkpoints(spark, source_dir, str(tmp_path))
     assert_same_rows(again.drop("origin"), first.drop("origin"), tolerance=0)
 
+    path = f"{tmp_path}/processed/pdf_extractions/records"
+    table = UpsertTable(spark, path, SCHEMAS["raw_pdf_extractions"], ["pdf_source_file"])
+    assert_same_rows(table.read(), [{name: row[name] for name in RAW_COLUMNS} for row in merged])
+
+
+def test_a_merge_splits_the_pdf_that_holds_most_records(spark, split_small_skew, tmp_path):
+    stored = [("1", "Faros", None, str(n), "2011", f"{n % 3 // 2 * n}.pdf") for n in range(60_000)]
+    saved = [(1, "5.pdf", at(0), '[{"fiscal_year": 2011}]')]
+    source = write_source(tmp_path, raw_pdf_extractions=[], extraction_checkpoints=saved)
+    for part in range(8):
+        add_file(source, "raw_pdf_extractions", stored[part::8])
+    assert "skew=true" in final_plan(jobs.merge_extraction_checkpoints(spark, source))
+
 
 def test_text_is_lifted_from_plain_and_deflated_streams():
     deflated = zlib.compress(b"BT (A\\361o (2011)) Tj ET")
@@ -116,7 +137,8 @@ def test_every_line_of_the_generated_reports_is_read(spark, sample_dir):
         for name in amounts.keys() - done
         for place, amount in enumerate(amounts[name], start=1)
     ]
-    records = jobs.extract_pdf_records(spark, sample_dir).where(~F.col("pdf_source_file").isin(done))
+    is_new = ~F.col("pdf_source_file").isin(done)
+    records = jobs.extract_pdf_records(spark, sample_dir).where(is_new)
     assert expected
     assert_same_rows(records.select("pdf_source_file", "record_no", "monto"), expected)
 
@@ -147,7 +169,8 @@ def test_answers_to_the_passages_of_each_report_make_one_reply(spark):
     reader = language_model_reader(lambda: answer, batch_size=2, passage_length=8, instruction="")
     texts = local_frame(spark, [(text,) for text in passages], "text string").coalesce(1)
     replies = texts.select("text", reader(F.col("text"))).collect()
-    assert {text: [r["categoria"] for r in json.loads(reply)] for text, reply in replies} == passages
+    shown = {text: [record["categoria"] for record in json.loads(reply)] for text, reply in replies}
+    assert shown == passages
 
 
 def test_extraction_resumes_after_a_stop_and_reads_no_pdf_twice(spark, tmp_path):

@@ -6,9 +6,9 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
+from erario.frames import local_frame
 from erario.functions import numbers, text
 from erario.plans.warehouse.staging import EQUIPMENT_PREFIXES
-from erario.session import local_frame
 from tests.support import brute_force
 
 
@@ -19,11 +19,12 @@ def results(spark, values: list, expression, kind: str = "string") -> list:
 
 
 def test_every_short_numeral(spark):
-    pieces = ["1", "0", "9", ".", ",", "-", "e", "d", "x", " ", " ", "\x00"]
+    pieces = ["1", "0", "9", ".", ",", "-", "e", "d", "x", " ", "\xa0", "\x00"]
     texts = ["".join(parts) for n in range(5) for parts in itertools.product(pieces, repeat=n)]
     texts += ["0x1p3", "1e400", "9223372036854775807", "9223372036854775808", "1２", "1２3"]
-    readers = F.struct(*[f("value") for f in (numbers.as_integer, numbers.as_number, numbers.as_amount)])
-    for written, found in zip(texts, results(spark, texts, readers)):
+    readers = (numbers.as_integer, numbers.as_number, numbers.as_amount)
+    readings = F.struct(*[read("value") for read in readers])
+    for written, found in zip(texts, results(spark, texts, readings)):
         bare = written.strip()
         with_dot = bare.replace(",", ".")
         expected = brute_force.integer(bare), brute_force.number(bare), brute_force.number(with_dot)
@@ -41,7 +42,7 @@ def test_exactly_the_white_space_characters_are_trimmed(spark):
 
 def test_prefixes_are_compared_in_lower_case(spark):
     # The Kelvin sign is a k in lower case, but the long s and the dotless i stay what they are.
-    names = ["SILLÓN", "NotebooK", "ſilla", "sılla", "SİLLA", "tic", "Tic ", " pc ", ""]
+    names = ["SILLÓN", "Noteboo\u212a", "ſilla", "sılla", "SİLLA", "tic", "Tic ", " pc ", ""]
     expected = [name.lower().startswith(EQUIPMENT_PREFIXES) for name in names]
     assert results(spark, names, text.starts_with_any("value", EQUIPMENT_PREFIXES)) == expected
 

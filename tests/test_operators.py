@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from erario.frames import local_frame
 from erario.operators import profiles, ranking
 from erario.operators.checks import NotNull, Relationship, Unique, run_checks
 from erario.operators.joins import attach, broadcast_if_small, salted_join
 from erario.operators.lag import with_previous
 from erario.operators.quantiles import MIDDLE_PAIR, QUARTILES, Distribution
-from erario.session import local_frame
 from tests.support.tables import assert_same_rows, final_plan, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -101,14 +101,7 @@ def test_order_statistics_are_exact_for_any_distribution(spark, configure, max_r
     assert sorted(rows_of(found), key=str) == sorted(expected, key=str)
 
 
-def test_attach_lets_spark_split_a_hot_key_against_a_grouped_lookup(spark, configure):
-    configure(NO_BROADCAST)
-    configure(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        }
-    )
+def test_attach_lets_spark_split_a_hot_key_against_a_grouped_lookup(spark, split_small_skew):
     key = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 100).alias("key")
     rows = spark.range(60_000).select("id", key)
     joined = attach(rows, rows.groupBy("key").count(), "key")
@@ -119,7 +112,7 @@ def test_attach_lets_spark_split_a_hot_key_against_a_grouped_lookup(spark, confi
 def test_salted_join_deals_out_the_rows_of_a_shared_payload(spark):
     key = F.when(F.col("id") < 6000, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(8000).select("id", key)
-    payloads = spark.range(7000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("payload"))
+    payloads = spark.range(7000).selectExpr("id AS key", "id * 2 AS payload")
     joined = salted_join(rows, payloads, "key", ["id"])
     assert_same_rows(joined, rows.join(payloads, "key"))
     assert largest_task_share(joined) < 0.3
@@ -160,7 +153,8 @@ def test_a_check_of_an_unknown_model_is_not_passed_over(spark):
 
 
 def test_profiles_cope_with_any_column_name_and_skip_text_for_statistics(spark):
-    rows = local_frame(spark, [(1, " "), (None, "x"), (3, None)], "`Gasto.total` int, `a``b` string")
+    schema = "`Gasto.total` int, `a``b` string"
+    rows = local_frame(spark, [(1, " "), (None, "x"), (3, None)], schema)
     assert sorted(map(tuple, profiles.null_profile({"t": rows}).collect())) == [
         ("t", "Gasto.total", 3, 1, 0),
         ("t", "a`b", 3, 1, 1),

@@ -49,10 +49,14 @@ def test_a_table_that_grows_by_scattered_lines_and_ever_lesser_names(spark, tmp_
     chance = random.Random(17)
 
     def lines(count: int, names: list[str | None]) -> list[tuple]:
-        choices = (range(2005, 2025), range(1, 13), names, ["Obras", "Becas", "", None], range(1, 99))
+        categories = ["Obras", "Becas", "", None]
+        choices = (range(2005, 2025), range(1, 13), names, categories, range(1, 99))
         return [tuple(map(chance.choice, choices)) for _ in range(count)]
 
-    read = [(str(a), n, c, str(amount), str(y), None) for y, a, n, c, amount in lines(300, ["Leído"])]
+    read = [
+        (str(agency), name, category, str(amount), str(year), None)
+        for year, agency, name, category, amount in lines(300, ["Leído"])
+    ]
     credits = [credit(*line) for line in lines(900, [None] * 40 + ["Mareas"])]
     source = write_source(tmp_path / "in", raw_budget_credits_int=credits, raw_pdf_extractions=read)
     build_marts(spark, source, tmp_path)

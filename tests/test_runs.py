@@ -18,7 +18,6 @@ from tests.support.tables import (
     input_rows,
     lake_files,
     specified_rows,
-    write_source,
 )
 
 
@@ -92,7 +91,7 @@ def test_a_failed_ingest_holds_back_the_build_until_the_run_is_restarted(spark,
     assert_same_rows(summary, weekly_summary(str(source)))
 
 
-def test_a_build_from_downloads_equals_a_build_from_the_tables_it_lands(spark, source_dir, tmp_path):
+def test_a_build_from_downloads_equals_one_from_the_tables_it_lands(spark, source_dir, tmp_path):
     facts = jobs.build_from_downloads(spark, source_dir, f"{tmp_path}/lake", str(tmp_path))
 
     landed = tmp_path / "landed"

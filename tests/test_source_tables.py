@@ -5,10 +5,10 @@ from collections import Counter
 
 import pytest
 
+from erario.frames import local_frame
 from erario.operators.inference import inferred_kinds
 from erario.plans.ingest import jobs
 from erario.plans.ingest.side_tables import SIDE_TABLES
-from erario.session import local_frame
 from erario.sources.csv_tables import read_csv_table
 from tests.support import brute_force
 from tests.support.tables import assert_same_rows, input_rows

@@ -2,9 +2,10 @@
 
 import pytest
 
+from erario.frames import local_frame
 from erario.plans.ingest import jobs
-from erario.session import fresh_dir, in_parallel, local_frame, shared_dir
-from erario.sources.lake import column_names, list_lake, storable_name
+from erario.session import fresh_dir, in_parallel, shared_dir
+from erario.sources.lake import column_names, storable_name
 from erario.sources.upserts import UpsertTable
 from tests.support.tables import lake_files
 
@@ -71,9 +72,9 @@ def test_column_names_are_made_distinct():
 
 def test_the_listing_of_a_lake_has_the_keys_that_were_written(spark, tricky_dir, tmp_path):
     lake = tmp_path / "lago de datos"
-    assert list_lake(spark, str(lake)).isEmpty()
+    assert jobs.lake_listing(spark, str(lake)).isEmpty()
     jobs.ingest_pdf_documents(spark, tricky_dir, str(lake))
-    listed = list_lake(spark, str(lake)).select("object_path", "size_bytes").collect()
+    listed = jobs.lake_listing(spark, str(lake)).select("object_path", "size_bytes").collect()
     assert dict(listed) == {key: len(data) for key, data in lake_files(lake).items() if data}
     assert "raw/pdfs/ñ & b.pdf" in dict(listed)
 

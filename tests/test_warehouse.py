@@ -4,10 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from erario.cli import jobs as all_jobs
+from erario.frames import local_frame
 from erario.plans.reports import spending
 from erario.plans.warehouse import jobs, staging
 from erario.plans.warehouse.models import FACTS, VIEWS, open_models, read_mart
-from erario.session import local_frame
 from erario.sources.inputs import RAW_TABLES, SCHEMAS, read_input
 from erario.sources.registry import register_tables
 from erario.sources.run_log import read_run_log
