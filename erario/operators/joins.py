@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.text import quoted
@@ -13,6 +13,8 @@ from erario.session import checkpointed, shuffle_partitions
 MAX_BROADCAST_ROWS = 100_000
 # A broadcast set of this many 64-bit ids takes about 100 MB.
 MAX_BROADCAST_IDS = 2_000_000
+# Fewer payloads than this are not worth a task of their own, unless a core would be idle.
+PAYLOADS_PER_TASK = 64
 MAX_SALTED_KEYS = 10_000
 # Salts are hashed to tasks, so it takes several per task to load them evenly.
 SALTS_PER_TASK = 8
@@ -37,31 +39,33 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
-def _only_wanted(payloads: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+def _only_wanted(payloads: DataFrame, rows: DataFrame, key: str, row_count: int) -> DataFrame:
     """Keep unwanted payloads out of the shuffle, if the wanted keys are few enough to share."""
-    if rows.count() > MAX_BROADCAST_IDS:
+    if row_count > MAX_BROADCAST_IDS:
         return payloads
     return payloads.join(F.broadcast(rows.select(key)), key, "left_semi")
 
 
+def _task_count(spark: SparkSession, row_count: int) -> int:
+    """The width of a shuffle of payloads. It is fixed, as their work is heavy for their bytes."""
+    enough = max(spark.sparkContext.defaultParallelism, row_count // PAYLOADS_PER_TASK)
+    return min(enough, shuffle_partitions(spark), max(row_count, 1))
+
+
 def pick_rows(payloads: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Inner-join large rows to the narrow rows that want them, by an integer unique on both sides.
 
-    The narrow side is hashed, so the payloads are neither sorted nor broadcast. Their shuffle has
-    a fixed width, because the work that follows is heavy for its bytes. ``wanted`` is read several
-    times and should be checkpointed.
+    The narrow side is hashed, so the payloads are neither sorted nor broadcast. ``wanted`` is read
+    several times and should be checkpointed.
     """
-    tasks = shuffle_partitions(payloads.sparkSession)
-    payloads = _only_wanted(payloads, wanted, key).repartition(tasks, key)
-    return wanted.hint("shuffle_hash").join(payloads, key)
+    count = wanted.count()
+    tasks = _task_count(wanted.sparkSession, count)
+    payloads = _only_wanted(payloads, wanted, key, count).repartition(tasks, key)
+    return wanted.repartition(tasks, key).hint("shuffle_hash").join(payloads, key)
 
 
 def salted_join(
-    rows: DataFrame,
-    payloads: DataFrame,
-    key: str,
-    spread_by: Sequence[str],
-    rows_per_salt: int = 64,
+    rows: DataFrame, payloads: DataFrame, key: str, spread_by: Sequence[str]
 ) -> DataFrame:
     """Inner-join narrow rows to one large payload per key, for work that is costly per row.
 
@@ -70,10 +74,12 @@ def salted_join(
     their rows are dealt out by ``spread_by``. Payloads are shuffled once and are neither sorted
     nor broadcast. ``key`` is an integer; ``rows`` is read several times and should be checkpointed.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
+    count = rows.count()
+    tasks = _task_count(rows.sparkSession, count)
+    payloads = _only_wanted(payloads, rows, key, count)
     most_wanted = (
         rows.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        .agg(F.ceil(F.count("*") / PAYLOADS_PER_TASK).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), key)
         .limit(MAX_SALTED_KEYS)
@@ -89,11 +95,11 @@ def salted_join(
         )
 
     dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
-    copied = salted(_only_wanted(payloads, rows, key), F.explode(F.sequence(F.lit(0), salts - 1)))
+    copied = salted(payloads, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.hint("shuffle_hash").join(copied, [key, "_salt"]).drop("_salt")
 
 
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan with fewer splits than cores by a unique key; a larger one is left alone."""
+    """Spread a scan that would leave half the cores idle by a unique key; leave a larger one be."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)

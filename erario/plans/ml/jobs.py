@@ -122,7 +122,7 @@ def agency_clusters(
     members = clusters.named_members(assigned, facts)
     members = write_table(members, f"{model_dir}/agency_clusters")
     write_table(clusters.scatter_data(members), f"{model_dir}/cluster_scatter")
-    return members
+    return members.orderBy("centroid_id", members["avg_budget"].desc())
 
 
 def agency_cluster_profiles(

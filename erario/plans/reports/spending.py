@@ -57,10 +57,9 @@ def summary(facts: DataFrame) -> DataFrame:
 
 
 def yearly_totals(amounts: DataFrame) -> DataFrame:
-    """Credit and execution per year, also in billions."""
-    return credit_and_execution(amounts, "fiscal_year").withColumns(
-        {"credito_billions": in_billions("credito"), "ejecucion_billions": in_billions("ejecucion")}
-    )
+    """Credit and execution year by year, also in billions."""
+    billions = {f"{amount}_billions": in_billions(amount) for amount in ("credito", "ejecucion")}
+    return credit_and_execution(amounts, "fiscal_year").withColumns(billions).orderBy("fiscal_year")
 
 
 def top_agencies(amounts: DataFrame, k: int = 10, year: int | None = None) -> DataFrame:

@@ -2,22 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.operators.checks import run_checks
-from erario.plans.warehouse.models import TABLE_SCHEMAS, VIEWS, Models
+from erario.plans.warehouse.marts import category_dimension
+from erario.plans.warehouse.models import (
+    AGENCIES,
+    CATEGORIES,
+    FACTS,
+    VIEWS,
+    Models,
+    read_mart,
+    store_mart,
+)
 from erario.plans.warehouse.quality import WAREHOUSE_CHECKS
 from erario.session import in_parallel
 from erario.sources.tables import write_table
 
 
-def publish_marts(spark: SparkSession, models: Models, warehouse_dir: str) -> dict[str, DataFrame]:
-    """Replace the fact table and both dimensions side by side, and return them as stored."""
-    writes = {name: partial(models.publish_table, name, warehouse_dir) for name in TABLE_SCHEMAS}
-    return in_parallel(spark, writes)
+def publish_marts(
+    spark: SparkSession,
+    models: Models,
+    warehouse_dir: str,
+    update_facts: Callable[[], DataFrame] | None = None,
+) -> dict[str, DataFrame]:
+    """Replace the fact table and both dimensions, and return them as stored.
+
+    The categories are taken from the stored facts, which are far fewer than the lines.
+    ``update_facts`` can bring those up to date in place of a rebuild.
+    """
+
+    def facts_and_categories() -> dict[str, DataFrame]:
+        facts = update_facts() if update_facts else models.publish_table(FACTS, warehouse_dir)
+        categories = category_dimension(read_mart(spark, warehouse_dir, FACTS))
+        return {FACTS: facts, CATEGORIES: store_mart(categories, warehouse_dir, CATEGORIES)}
+
+    agencies = partial(models.publish_table, AGENCIES, warehouse_dir)
+    stored = in_parallel(spark, {"others": facts_and_categories, AGENCIES: agencies})
+    return {**stored["others"], AGENCIES: stored[AGENCIES]}
 
 
 def build_and_check(spark: SparkSession, models: Models, warehouse_dir: str) -> DataFrame:

@@ -31,7 +31,12 @@ TABLE_SCHEMAS = {
     AGENCIES: "inciso bigint, denominacion_inciso string",
     CATEGORIES: "categoria string, category_id bigint",
 }
-FACT_LAYOUT = {"partition_by": ("fiscal_year",), "cluster_by": ("inciso", "categoria")}
+TABLE_LAYOUTS = {
+    FACTS: {"partition_by": ("fiscal_year",), "cluster_by": ("inciso", "categoria")},
+    AGENCIES: {"cluster_by": ("inciso",)},
+    # Numbering the categories has sorted them already.
+    CATEGORIES: {},
+}
 
 # The years that the fact table is declared to cover. Other years are stored all the same.
 DECLARED_YEARS = range(2005, 2030)
@@ -110,11 +115,8 @@ class Models:
         return rows
 
     def publish_table(self, name: str, warehouse_dir: str) -> DataFrame:
-        """Replace a mart's stored table, expose it to SQL under its name and return it."""
-        layout = FACT_LAYOUT if name == FACTS else {}
-        stored = write_table(getattr(self, name), f"{warehouse_dir}/{name}", **layout)
-        stored.createOrReplaceTempView(name)
-        return stored
+        """Rebuild one of the marts; see :func:`store_mart`."""
+        return store_mart(getattr(self, name), warehouse_dir, name)
 
 
 class StoredModels(Models):
@@ -131,6 +133,13 @@ class StoredModels(Models):
         return mart
 
 
+def store_mart(rows: DataFrame, warehouse_dir: str, name: str) -> DataFrame:
+    """Replace a mart's stored table, expose it to SQL under its name and return it."""
+    stored = write_table(rows, f"{warehouse_dir}/{name}", **TABLE_LAYOUTS[name])
+    stored.createOrReplaceTempView(name)
+    return stored
+
+
 def read_mart(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
     """One of the three tables of a built warehouse."""
     return read_table(spark, f"{warehouse_dir}/{name}", TABLE_SCHEMAS[name])

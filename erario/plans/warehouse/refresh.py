@@ -19,17 +19,11 @@ from erario.operators.joins import attach, broadcast_if_small
 from erario.operators.lag import DerivedRows
 from erario.operators.ranking import top_k_per_group
 from erario.plans.warehouse import marts, unified
-from erario.plans.warehouse.models import (
-    AGENCIES,
-    CATEGORIES,
-    FACT_LAYOUT,
-    FACTS,
-    Models,
-    read_mart,
-)
+from erario.plans.warehouse.build import publish_marts
+from erario.plans.warehouse.models import FACTS, TABLE_LAYOUTS, Models, read_mart
 from erario.plans.warehouse.staging import CreditLayout
 from erario.plans.warehouse.unified import LINE_COLUMNS, SERIES, SERIES_ORDER
-from erario.session import checkpointed, in_parallel
+from erario.session import checkpointed
 from erario.sources import paths
 from erario.sources.tables import write_table
 
@@ -43,12 +37,8 @@ def apply_late_credits(
     marts were stored. Returns the stored fact table, with ``is_new`` marking the rows that were
     not in it before. Applying the same rows again changes nothing.
     """
-    steps = {
-        FACTS: partial(_update_facts, spark, models, late, warehouse_dir),
-        AGENCIES: partial(models.publish_table, AGENCIES, warehouse_dir),
-        CATEGORIES: partial(models.publish_table, CATEGORIES, warehouse_dir),
-    }
-    return in_parallel(spark, steps)[FACTS]
+    update_facts = partial(_update_facts, spark, models, late, warehouse_dir)
+    return publish_marts(spark, models, warehouse_dir, update_facts)[FACTS]
 
 
 def _update_facts(
@@ -121,7 +111,8 @@ def _swap_in(spark: SparkSession, facts: DataFrame, warehouse_dir: str) -> None:
     """Replace the years that ``facts`` has. That is not atomic, so its start and end are logged."""
     swap = f"{_swap_log(warehouse_dir)}/{uuid.uuid4().hex}"
     paths.touch(spark, f"{swap}/_STARTED")
-    write_table(facts, f"{warehouse_dir}/{FACTS}", **FACT_LAYOUT, keep_other_partitions=True)
+    path = f"{warehouse_dir}/{FACTS}"
+    write_table(facts, path, **TABLE_LAYOUTS[FACTS], keep_other_partitions=True)
     paths.touch(spark, f"{swap}/_SUCCESS")
 
 

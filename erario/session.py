@@ -31,11 +31,18 @@ SESSION_DEFAULTS = {
 def build_session(
     app_name: str = "erario", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Sizing is left to the cluster's own configuration."""
+    """Start or join a session. A cluster is left to size itself; one machine shuffles by core."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -52,7 +59,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+        if folder is None and not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="erario-"))
     return context.getCheckpointDir()

@@ -101,20 +101,24 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
 class _Folder:
     """One folder of the lake, as a task that writes to it sees it."""
 
-    def __init__(self, uri: str) -> None:
-        self.store, self.path = _locate(uri)
-        self.store.create_dir(self.path)
+    def __init__(self, lake_uri: str, prefix: str) -> None:
+        self.store, root = _locate(lake_uri)
+        self.path = f"{root}/{prefix.rstrip('/')}"
+        uploads_atomically = self.store.type_name in _STORES_WITH_ATOMIC_UPLOAD
+        self.drafts = None if uploads_atomically else f"{root}/_drafts"
+        if self.drafts:
+            self.store.create_dir(self.path)
+            self.store.create_dir(self.drafts)
 
     def has(self, name: str) -> bool:
         return self.store.get_file_info(f"{self.path}/{name}").is_file
 
     def put(self, name: str, content: pa.Buffer | bytes) -> None:
         target = f"{self.path}/{name}"
-        is_atomic = self.store.type_name in _STORES_WITH_ATOMIC_UPLOAD
-        draft = target if is_atomic else f"{self.path}/.{uuid.uuid4().hex}.partial"
+        draft = f"{self.drafts}/{uuid.uuid4().hex}" if self.drafts else target
         with self.store.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
-        if not is_atomic:
+        if draft != target:
             self.store.move(draft, target)
 
 
@@ -141,10 +145,10 @@ def _store(
     replace: bool,
 ) -> DataFrame:
     """Write each non-null ``payload`` under its ``output_key`` and pass on the other columns."""
-    uri = paths.qualified(rows.sparkSession, f"{lake_dir}/{prefix}")
+    uri = paths.qualified(rows.sparkSession, lake_dir)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = _Folder(uri)
+        folder = _Folder(uri, prefix)
         for batch in batches:
             for key, payload in zip(batch["output_key"].to_pylist(), batch["payload"]):
                 name = storable_name(key.removeprefix(prefix))

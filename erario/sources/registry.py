@@ -11,6 +11,15 @@ from erario.functions.text import quoted
 from erario.session import in_parallel
 from erario.sources import paths
 
+DESCRIPTIONS = {
+    "raw_budget_credits_int": "Budget lines of 2011 to 2019, with integer amounts",
+    "raw_budget_credits_str": "Budget lines of 2020 and of the summary file, with amounts as text",
+    "raw_budget_credits_2021": "Budget lines of 2021, in a layout of their own",
+    "raw_pdf_extractions": "Records read from PDF reports, not yet validated",
+    "raw_presupuesto": "Amounts planned in the five-year budgets",
+    "raw_historico": "Credit and spending of past years, per executing unit",
+    "raw_organismos": "The published list of agencies",
+}
 # Names under which earlier layouts of the lake were registered.
 RETIRED_TABLES = ("raw_ckan", "raw_transparency", "raw_budget_credits")
 
@@ -42,7 +51,11 @@ def register_tables(
 
     def register(name: str) -> DataFrame:
         _forget(spark, f"{prefix}.{name}")
-        location = paths.qualified(spark, locations[name])
-        return spark.catalog.createTable(f"{prefix}.{name}", path=location, source="parquet")
+        return spark.catalog.createTable(
+            f"{prefix}.{name}",
+            path=paths.qualified(spark, locations[name]),
+            source="parquet",
+            description=DESCRIPTIONS.get(name),
+        )
 
     return in_parallel(spark, {name: partial(register, name) for name in locations})

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from erario.frames import local_frame
-from erario.operators import profiles, ranking
+from erario.operators import joins, profiles, ranking
 from erario.operators.checks import NotNull, Relationship, Unique, run_checks
 from erario.operators.joins import attach, broadcast_if_small, salted_join
 from erario.operators.lag import with_previous
@@ -118,6 +118,19 @@ def test_salted_join_deals_out_the_rows_of_a_shared_payload(spark):
     assert largest_task_share(joined) < 0.3
 
 
+@pytest.mark.parametrize("bound", [100, 99], ids=["few wanted", "many wanted"])
+def test_payloads_are_picked_alike_on_both_sides_of_the_broadcast_bound(
+    spark, configure, monkeypatch, bound
+):
+    configure({"spark.sql.shuffle.partitions": "5000"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", bound)
+    payloads = spark.range(1000).selectExpr("id", "repeat('x', id) AS payload")
+    picked = joins.pick_rows(payloads, spark.range(950, 1050), "id")
+    assert ("Broadcast" in final_plan(picked)) == (bound == 100)
+    assert_same_rows(picked, payloads.where("id >= 950"))
+    assert picked.rdd.getNumPartitions() <= 100
+
+
 def test_only_a_counted_small_frame_is_broadcast(spark, configure):
     configure(NO_BROADCAST)
     for size, is_broadcast in [(10, True), (11, False)]:

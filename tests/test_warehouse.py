@@ -167,6 +167,7 @@ def test_raw_sources_are_registered_again_and_again(spark, source_dir):
     for _ in range(2):
         assert_same_rows(jobs.register_raw_sources(spark, source_dir), expected)
     assert {spark.catalog.getTable(table).tableType for table in RAW_TABLES} == {"EXTERNAL"}
+    assert all(spark.catalog.getTable(table).description for table in RAW_TABLES)
 
 
 def test_registering_drops_retired_names_but_never_data(spark, tmp_path):
