@@ -47,6 +47,10 @@ class DerivedRows:
         tables = self.tables.items()
         return self.derive({name: t.sample(fraction=fraction, seed=seed) for name, t in tables})
 
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> DerivedRows:
+        """The rows after one more step."""
+        return DerivedRows(self.tables, lambda tables: step(self.derive(tables)))
+
 
 def with_previous(
     rows: DataFrame,

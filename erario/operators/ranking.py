@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,15 +57,16 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 
 def least_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """Every key's least row by all its other columns, where most rows are repeats.
+    """Every key's least row by all its other columns, among the rows that have no null in those.
 
     Spark sorts its whole input to take a minimum of text, so repeats are first folded by hashing.
     Their count takes part in the minimum only to keep the optimizer from removing that step.
     """
     others = [column for column in rows.columns if column != key]
-    least = F.min(F.struct(*others, "count")).alias("_row")
+    is_complete = reduce(and_, map(F.isnotnull, others))
+    least = F.min(F.when(is_complete, F.struct(*others, "count"))).alias("_row")
     chosen = rows.groupBy(*rows.columns).count().groupBy(key).agg(least)
-    return chosen.select(key, "_row.*").drop("count")
+    return chosen.where(F.isnotnull("_row")).select(key, "_row.*").drop("count")
 
 
 def _one_per_key(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.frames import with_columns_once
 from erario.functions.json_text import strict_json
 from erario.operators.ranking import last_per_key
 from erario.sources.lake import CATALOG_PREFIX, dataset_key
@@ -13,12 +14,12 @@ from erario.sources.lake import CATALOG_PREFIX, dataset_key
 DUMP_URL_START = "https://catalogo.example/datastore/dump/"
 DUMP_URL_END = "?bom=True&format=csv"
 
-# Every leaf is read as text, so that one of an unexpected type does not void its whole reply.
 RESOURCE_SCHEMA = (
     "struct<id: string, format: string, url: string, name: string, datastore_active: string>"
 )
 PACKAGE_SCHEMA = f"struct<name: string, title: string, resources: array<{RESOURCE_SCHEMA}>>"
-REPLY_SCHEMA = f"struct<result: struct<results: array<{PACKAGE_SCHEMA}>>>"
+# A reply's packages are first taken as text, so that an odd field in one cannot void the others.
+REPLY_SCHEMA = "struct<result: struct<results: array<string>>>"
 
 # One reply may list a package twice, and then the later place counts.
 VERSION_ORDER = ("fetched_at", "reply_id", "place")
@@ -33,8 +34,9 @@ def dump_url(resource_id: Column | str) -> Column:
 def _current(replies: DataFrame, *columns: Column) -> DataFrame:
     """``columns`` of each package's latest version. They are computed ahead of the shuffle."""
     packages = strict_json("body", REPLY_SCHEMA)["result"]["results"]
+    texts = replies.select("fetched_at", "reply_id", F.posexplode(packages).alias("place", "text"))
     versions = (
-        replies.select("fetched_at", "reply_id", F.posexplode(packages).alias("place", "package"))
+        with_columns_once(texts, {"package": F.from_json("text", PACKAGE_SCHEMA)})
         .select(F.col("package.name").alias("package_name"), *VERSION_ORDER, "package.*")
         .where(F.col("package_name").isNotNull())
         .select("package_name", *VERSION_ORDER, *columns)

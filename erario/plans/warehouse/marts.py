@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.text import surrogate_key
 from erario.operators.ranking import least_per_key, with_row_number
-from erario.plans.warehouse.staging import DATA_SOURCES
-from erario.plans.warehouse.unified import execution_rate
+from erario.plans.warehouse.unified import execution_rate, source_number
 
 FACT_GRAIN = ("fiscal_year", "inciso", "denominacion_inciso", "categoria")
 
@@ -19,8 +18,8 @@ def _execution_id() -> Column:
 
 def _source_count() -> Column:
     """Distinct sources as a union of bits, which spares the shuffle of a distinct count."""
-    place = F.array_position(F.lit(list(DATA_SOURCES)), F.col("data_source")).cast("int")
-    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), place))).cast("bigint")
+    own_bit = F.call_function("shiftleft", F.lit(1), source_number())
+    return F.bit_count(F.bit_or(own_bit)).cast("bigint")
 
 
 def execution_facts(enriched: DataFrame) -> DataFrame:

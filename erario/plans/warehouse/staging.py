@@ -82,7 +82,7 @@ CREDIT_LAYOUTS = (
 
 PDF_TABLE = "raw_pdf_extractions"
 PDF_SOURCE = "pdf_extraction"
-DATA_SOURCES = (*(layout.data_source for layout in CREDIT_LAYOUTS), PDF_SOURCE)
+DATA_SOURCES = sorted([*(layout.data_source for layout in CREDIT_LAYOUTS), PDF_SOURCE])
 
 # Starts of the equipment descriptions that the language model mistakes for agency names.
 EQUIPMENT_PREFIXES = (

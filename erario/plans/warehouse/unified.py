@@ -10,6 +10,7 @@ from erario.functions.text import surrogate_key
 from erario.operators.lag import DerivedRows, with_previous
 from erario.operators.ranking import least_per_key
 from erario.plans.warehouse.staging import (
+    DATA_SOURCES,
     DEFAULT_RULES,
     MIN_NAME_LENGTH,
     PDF_SOURCE,
@@ -20,6 +21,7 @@ from erario.plans.warehouse.staging import (
 SERIES = ("inciso", "categoria")
 # A year has many lines. Ordering by every other column makes "the preceding line" well defined.
 SERIES_ORDER = ("fiscal_year", "data_source", "credito_vigente", "ejecucion", "denominacion_inciso")
+PRECEDING = {"prev_year_credito": "credito_vigente", "prev_year_ejecucion": "ejecucion"}
 BUDGET_KEY = ("inciso", "fiscal_year", "categoria", "data_source")
 LINE_COLUMNS = (
     "fiscal_year",
@@ -40,19 +42,20 @@ def budget_id() -> Column:
 
 
 def _proper_names(credits: DataFrame, *others: Column) -> DataFrame:
-    named = credits.where(F.length("org_nombre") >= MIN_NAME_LENGTH)
-    return named.select(
-        F.col("org_id").alias("inciso"), F.col("org_nombre").alias("canonical_name"), *others
-    )
+    """Each line's agency and name, which is null if it is too short to be a proper one."""
+    name = F.when(F.length("org_nombre") >= MIN_NAME_LENGTH, F.col("org_nombre"))
+    return credits.select(F.col("org_id").alias("inciso"), name.alias("canonical_name"), *others)
 
 
 def canonical_names(credits: DataFrame) -> DataFrame:
     """Each agency's least proper name in the credit files, and how many it was chosen from."""
+    name = F.col("canonical_name")
     return (
         _proper_names(credits)
         .distinct()
         .groupBy("inciso")
-        .agg(F.min("canonical_name").alias("canonical_name"), F.count("*").alias("candidate_count"))
+        .agg(F.min(name).alias("canonical_name"), F.count(name).alias("candidate_count"))
+        .where(F.col("candidate_count") > 0)
     )
 
 
@@ -123,6 +126,22 @@ def execution_rate() -> Column:
     return round_half_away(percent_of(F.col("ejecucion"), F.col("credito_vigente"), 0.0), 2)
 
 
+def source_number() -> Column:
+    """A line's ``data_source`` as a number from 1 that sorts like its name."""
+    return F.array_position(F.lit(DATA_SOURCES), F.col("data_source")).cast("int")
+
+
+def _with_preceding_amounts(lines: DataFrame, sample_from: DerivedRows | None) -> DataFrame:
+    """Order the series. Sources travel as numbers, which takes a sixth off the largest shuffle."""
+
+    def compact(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("data_source", source_number())
+
+    sample_from = sample_from and sample_from.transform(compact)
+    ordered = with_previous(compact(lines), SERIES, SERIES_ORDER, PRECEDING, sample_from)
+    return ordered.withColumn("data_source", F.get(F.lit(DATA_SOURCES), F.col("data_source") - 1))
+
+
 def enrich(lines: DataFrame, names: DataFrame, sample_from: DerivedRows | None = None) -> DataFrame:
     """Add the amounts of the preceding line in the series, the change from it and the spent share.
 
@@ -132,14 +151,12 @@ def enrich(lines: DataFrame, names: DataFrame, sample_from: DerivedRows | None =
     Lines get their canonical ``names`` after they are ordered, so that neither step waits for the
     other. The result is the same: lines that only their names set apart become identical.
     """
-    previous = {"prev_year_credito": "credito_vigente", "prev_year_ejecucion": "ejecucion"}
-    ordered = with_previous(lines, SERIES, SERIES_ORDER, previous, sample_from)
     before = F.col("prev_year_credito")
     change = percent_of(F.col("credito_vigente") - before, before, 0.0)
-    return with_canonical_names(ordered, names).select(
+    return with_canonical_names(_with_preceding_amounts(lines, sample_from), names).select(
         budget_id(),
         *LINE_COLUMNS,
-        *previous,
+        *PRECEDING,
         round_half_away(change, 2).alias("credito_yoy_pct_change"),
         execution_rate().alias("execution_rate_pct"),
     )

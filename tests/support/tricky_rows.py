@@ -174,6 +174,7 @@ CATALOG_REPLIES = [
     (5, at(9), '{"result": {"results": {"name": "faros"}}}'),
     (6, at(9), f"[{reply({'name': 'faros'})}]"),
     (7, at(9), None),
+    (10, at(9), reply({"resources": "", "name": "raro"}, None, 7, {"name": "vecino"})),
 ]
 
 MANIFEST = [
