@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,31 +9,29 @@ from erario.plans.explore import profiles, registry
 from erario.plans.ingest import datasets
 from erario.plans.ingest.inventory import files_under
 from erario.plans.ingest.jobs import catalog_csv_resources
-from erario.session import checkpointed, in_parallel
 from erario.sources.inputs import read_input
 from erario.sources.lake import CATALOG_PREFIX, MANIFEST_PREFIX, list_lake, read_footers
-from erario.sources.tables import write_table
 
 CREDIT_DATASETS = "credito_"
 
 
-def _named_datasets(spark: SparkSession, source_dir: str, *profile_names: str) -> DataFrame:
+def _sound_datasets(spark: SparkSession, source_dir: str, *profile_names: str) -> DataFrame:
     wanted = registry.candidates(
         datasets.catalog_dumps(catalog_csv_resources(spark, source_dir)),
         datasets.budget_dumps(read_input(spark, source_dir, "dataset_manifest")),
     )
     downloads = read_input(spark, source_dir, "csv_downloads")
-    sound = registry.sound_datasets(wanted, downloads, profiles.details(*profile_names))
-    return registry.one_per_name(sound, profile_names)
+    return registry.sound_datasets(wanted, downloads, profiles.details(*profile_names))
 
 
 def _profile(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return profiles.report(_named_datasets(spark, source_dir, name), name)
+    named = registry.one_per_name(_sound_datasets(spark, source_dir, name), [name])
+    return profiles.report(named, name)
 
 
 def dataset_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the landed datasets by name, with the origin and shape of each."""
-    return _named_datasets(spark, source_dir)
+    return registry.one_per_name(_sound_datasets(spark, source_dir))
 
 
 def dataset_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,14 +56,7 @@ def dataset_budget_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def save_dataset_profiles(spark: SparkSession, source_dir: str, lake_dir: str) -> DataFrame:
     """Store the registry and all profiles from one pass over the files; return the registry."""
-    named = checkpointed(_named_datasets(spark, source_dir, *profiles.PROFILES))
-    tables = {name: profiles.report(named, name) for name in profiles.PROFILES}
-    tables["dataset_registry"] = named.drop(*profiles.PROFILES)
-    writes = {
-        name: partial(write_table, rows, f"{lake_dir}/profiles/{name}")
-        for name, rows in tables.items()
-    }
-    return in_parallel(spark, writes)["dataset_registry"]
+    return profiles.save_all(_sound_datasets(spark, source_dir, *profiles.PROFILES), lake_dir)
 
 
 def credit_dump_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:

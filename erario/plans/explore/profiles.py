@@ -9,14 +9,17 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.csv_text import DECIMAL_COMMA, STRING, numeric_value, stored_type
 from erario.operators.quantiles import QUARTILES
+from erario.plans.explore.registry import one_per_name
 from erario.plans.warehouse.staging import raw_column_name
-from erario.session import checkpointed
+from erario.session import checkpointed, in_parallel
+from erario.sources.tables import write_table
 
 PREVIEW_RECORDS = 5
 
@@ -177,6 +180,18 @@ def report(datasets: DataFrame, profile: str) -> DataFrame:
     return PROFILES[profile].report(datasets, profile)
 
 
+def save_all(sound: DataFrame, lake_dir: str) -> DataFrame:
+    """Store the registry and all profiles of candidates with all details; return the registry."""
+    named = checkpointed(one_per_name(sound, PROFILES))
+    tables = {name: report(named, name) for name in PROFILES}
+    tables["dataset_registry"] = named.drop(*PROFILES)
+    writes = {
+        name: partial(write_table, rows, f"{lake_dir}/profiles/{name}")
+        for name, rows in tables.items()
+    }
+    return in_parallel(sound.sparkSession, writes)["dataset_registry"]
+
+
 def schema_drift(datasets: DataFrame) -> DataFrame:
     """How many datasets, by their ``header`` and ``kinds``, have each column with each type.
 

@@ -6,10 +6,10 @@ columns that describe the dataset. Each ingest is such a list together with a wa
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.frames import compute
@@ -51,11 +51,15 @@ def budget_dumps(manifest: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Ingest:
-    """The name of an ingest's report, the lake folder that it fills and its way of typing."""
+    """The name of an ingest's report, the lake folder that it fills and its way of typing.
+
+    ``details`` are further report columns, made from a file's ``header``, ``kinds`` and ``cells``.
+    """
 
     name: str
     prefix: str
     typing: Callable[[DataFrame], DataFrame]
+    details: Mapping[str, Column] = field(default_factory=dict)
 
     def land(self, wanted: DataFrame, downloads: DataFrame, lake_dir: str) -> DataFrame:
         """Store the latest download of each wanted dataset if it is sound; return the report.
@@ -66,9 +70,9 @@ class Ingest:
         missing = chosen.where(F.isnull("download_id")).withColumn("status", F.lit("not_fetched"))
         stored = self._store(chosen, downloads, lake_dir)
         types = F.when(csv_files.is_ok(), F.array_join(F.transform("kinds", stored_type), ","))
-        report = stored.unionByName(missing, allowMissingColumns=True).select(
-            *chosen.columns, "status", "row_count", "column_count", types.alias("column_types")
-        )
+        outcome = ("status", "row_count", "column_count", types.alias("column_types"))
+        files = stored.unionByName(missing, allowMissingColumns=True)
+        report = files.select(*chosen.columns, *outcome, *self.details)
         report = write_table(report, report_path(lake_dir, self.name))
 
         winners = _winners_of_shared_keys(report)
@@ -77,8 +81,8 @@ class Ingest:
         return report
 
     def _store(self, chosen: DataFrame, downloads: DataFrame, lake_dir: str) -> DataFrame:
-        files = csv_files.parse(with_content(chosen, downloads, "output_key"))
-        return store_datasets(self.typing(files), lake_dir, self.prefix)
+        files = self.typing(csv_files.parse(with_content(chosen, downloads, "output_key")))
+        return store_datasets(files.withColumns(dict(self.details)), lake_dir, self.prefix)
 
 
 def _winners_of_shared_keys(report: DataFrame) -> DataFrame:

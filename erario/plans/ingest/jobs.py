@@ -1,12 +1,12 @@
 """Entry points that read the fetch logs and fill the lake.
 
 An ingest writes its files and its report (under ``reports/``) to ``lake_dir``, by default a fresh
-shared folder, and returns the stored report.
+shared folder, and returns the stored report. For ``details``, see :class:`Ingest`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from erario.operators.joins import use_all_cores
 from erario.operators.profiles import schema_listing
@@ -94,20 +94,20 @@ def ingest_portal_csv(
 
 
 def ingest_catalog_datastore(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, **details: Column
 ) -> DataFrame:
     """Land the catalogue's CSV resources through the datastore, with lenient typing."""
     wanted = datasets.catalog_dumps(catalog_csv_resources(spark, source_dir))
-    ingest = Ingest("ingest_catalog_datastore", CATALOG_PREFIX, csv_files.typed_leniently)
+    ingest = Ingest("ingest_catalog_datastore", CATALOG_PREFIX, csv_files.typed_leniently, details)
     return _land(ingest, wanted, source_dir, lake_dir)
 
 
 def ingest_budget_dumps(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, **details: Column
 ) -> DataFrame:
     """Land the named budget datasets from the datastore, with lenient typing."""
     wanted = datasets.budget_dumps(read_input(spark, source_dir, "dataset_manifest"))
-    ingest = Ingest("ingest_budget_dumps", MANIFEST_PREFIX, csv_files.typed_leniently)
+    ingest = Ingest("ingest_budget_dumps", MANIFEST_PREFIX, csv_files.typed_leniently, details)
     return _land(ingest, wanted, source_dir, lake_dir)
 
 

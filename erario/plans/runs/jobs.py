@@ -10,10 +10,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.plans.explore.jobs import save_dataset_profiles
+from erario.plans.explore import profiles, registry
 from erario.plans.extraction.jobs import extract_pdf_records
 from erario.plans.extraction.readers import Reader, table_line_reader
-from erario.plans.ingest import credit_dumps
+from erario.plans.ingest import credit_dumps, csv_files
 from erario.plans.ingest import jobs as ingest
 from erario.plans.runs import summaries
 from erario.plans.warehouse import build
@@ -23,24 +23,26 @@ from erario.sources.inputs import RAW_TABLES, read_input
 from erario.sources.lake import CATALOG_PREFIX, MANIFEST_PREFIX, PDF_PREFIX, source_table_path
 from erario.sources.run_log import recorded_run
 
-FIRST_LOAD_INGESTS = {
-    CATALOG_PREFIX: ingest.ingest_catalog_datastore,
-    MANIFEST_PREFIX: ingest.ingest_budget_dumps,
-    PDF_PREFIX: ingest.ingest_pdf_documents,
-}
 WEEKLY_INGESTS = (ingest.ingest_catalog_csv, ingest.ingest_portal_csv, ingest.ingest_pdf_documents)
 
 
 def ingest_and_explore(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Do the first load: fill the lake, profile every dataset, and sum up each raw folder."""
+    """Do the first load: fill the lake, profile every dataset, and sum up each raw folder.
+
+    A dataset is profiled while it is landed, so that no file is parsed a second time.
+    """
     lake_dir = lake_dir or fresh_dir(spark, "lake")
-    steps = {**FIRST_LOAD_INGESTS, "profiles": save_dataset_profiles}
-    results = in_parallel(
-        spark, {name: partial(job, spark, source_dir, lake_dir) for name, job in steps.items()}
-    )
-    reports = {prefix: results[prefix] for prefix in FIRST_LOAD_INGESTS}
+    places, details = (spark, source_dir, lake_dir), profiles.details(*profiles.PROFILES)
+    ingests = {
+        CATALOG_PREFIX: partial(ingest.ingest_catalog_datastore, *places, **details),
+        MANIFEST_PREFIX: partial(ingest.ingest_budget_dumps, *places, **details),
+        PDF_PREFIX: partial(ingest.ingest_pdf_documents, *places),
+    }
+    reports = in_parallel(spark, ingests)
+    candidates = registry.candidates(reports[CATALOG_PREFIX], reports[MANIFEST_PREFIX])
+    profiles.save_all(candidates.where(csv_files.is_ok()), lake_dir)
     return summaries.load_summary(reports, read_input(spark, source_dir, "lake_objects"))
 
 

@@ -79,8 +79,8 @@ def agency_dimension(credits: DataFrame, extractions: DataFrame) -> DataFrame:
     from_pdfs = extractions.select(
         "inciso", F.lit(2).alias("trust"), F.col("denominacion_inciso").alias("name")
     )
-    names = from_credits.unionByName(from_pdfs).where(F.col("name").isNotNull())
-    return least_per_key(names, "inciso").selectExpr("inciso", "name AS denominacion_inciso")
+    chosen = least_per_key(from_credits.unionByName(from_pdfs), "inciso")
+    return chosen.selectExpr("inciso", "name AS denominacion_inciso")
 
 
 def category_dimension(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Reading CSV files agrees with Python's own CSV parser."""
+"""Reading CSV files agrees with Python's own CSV parser.
+
+The garbled and oversized files in here are made up for the tests.
+"""
 
 import random
 

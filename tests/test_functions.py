@@ -1,4 +1,7 @@
-"""The column expressions take short cuts for ordinary values, and still read all values alike."""
+"""The column expressions take short cuts for ordinary values, and still read all values alike.
+
+The garbled numerals and names in here are made up for the tests.
+"""
 
 import itertools
 import sys

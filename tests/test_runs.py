@@ -20,6 +20,12 @@ from tests.support.tables import (
     specified_rows,
 )
 
+FIRST_LOAD_INGESTS = {
+    "raw/ckan/": "ingest_catalog_datastore",
+    "raw/transparency/": "ingest_budget_dumps",
+    "raw/pdfs/": "ingest_pdf_documents",
+}
+
 
 def report_of(source_dir: str, job: str) -> list[dict]:
     if job == "ingest_pdf_documents":
@@ -30,8 +36,8 @@ def report_of(source_dir: str, job: str) -> list[dict]:
 def first_load_summary(source_dir: str) -> list[dict]:
     listed = [row["object_path"] for row in input_rows(source_dir, "lake_objects")]
     summary = []
-    for prefix, job in jobs.FIRST_LOAD_INGESTS.items():
-        report = report_of(source_dir, job.__name__)
+    for prefix, job in FIRST_LOAD_INGESTS.items():
+        report = report_of(source_dir, job)
         landed = [row for row in report if row["status"] == "ok"]
         cached = sum(row["status"] == "cached" for row in report)
         files = {path for path in listed if path.startswith(prefix) and not path.endswith("/")}
@@ -67,9 +73,11 @@ def test_first_load_saves_the_profiles_and_can_be_repeated(spark, tricky_dir, tm
     files = lake_files(tmp_path)
     jobs.ingest_and_explore(spark, tricky_dir, str(tmp_path))
     assert lake_files(tmp_path) == files
+    explore.save_dataset_profiles(spark, tricky_dir, f"{tmp_path}/apart")
     for name in ["dataset_registry", *PROFILES]:
         saved = spark.read.parquet(f"{tmp_path}/profiles/{name}")
         assert_same_rows(saved, getattr(explore, name)(spark, tricky_dir))
+        assert_same_rows(saved, spark.read.parquet(f"{tmp_path}/apart/profiles/{name}"))
 
 
 def test_weekly_summary(spark, source_dir):

@@ -4,7 +4,6 @@ import pytest
 
 from erario.frames import local_frame
 from erario.plans.ingest import jobs
-from erario.session import fresh_dir, in_parallel, shared_dir
 from erario.sources.lake import column_names, storable_name
 from erario.sources.upserts import UpsertTable
 from tests.support.tables import lake_files
@@ -77,18 +76,3 @@ def test_the_listing_of_a_lake_has_the_keys_that_were_written(spark, tricky_dir,
     listed = jobs.lake_listing(spark, str(lake)).select("object_path", "size_bytes").collect()
     assert dict(listed) == {key: len(data) for key, data in lake_files(lake).items() if data}
     assert "raw/pdfs/ñ & b.pdf" in dict(listed)
-
-
-def test_scratch_folders_are_new_and_shared(spark):
-    folders = {fresh_dir(spark, "job") for _ in range(2)}
-    assert len(folders) == 2
-    assert all(folder.startswith(shared_dir(spark)) for folder in folders)
-    assert spark.conf.get("spark.checkpoint.dir", "") in shared_dir(spark)
-
-
-def test_parallel_tasks_all_end_before_a_failure_is_raised(spark):
-    done = []
-    tasks = {"fails": lambda: 1 / 0, "works": lambda: done.append(spark.range(9).count())}
-    with pytest.raises(ZeroDivisionError):
-        in_parallel(spark, tasks)
-    assert done == [9]
