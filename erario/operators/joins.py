@@ -47,11 +47,17 @@ def _only_wanted(payloads: DataFrame, rows: DataFrame, key: str, row_count: int)
 
 
 def _task_count(spark: SparkSession, row_count: int) -> int:
-    """The width of a shuffle of payloads. It is fixed, as their work is heavy for their bytes."""
+    """How many tasks to share the work on some payloads among."""
     enough = max(spark.sparkContext.defaultParallelism, row_count // PAYLOADS_PER_TASK)
     return min(enough, shuffle_partitions(spark), max(row_count, 1))
 
 
+def _hash_join(narrow: DataFrame, payloads: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+    """Join in a fixed number of tasks; by their bytes alone Spark would give payloads too few."""
+    payloads = payloads.repartition(shuffle_partitions(payloads.sparkSession), *keys)
+    return narrow.hint("shuffle_hash").join(payloads, keys).coalesce(tasks)
+
+
 def pick_rows(payloads: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Inner-join large rows to the narrow rows that want them, by an integer unique on both sides.
 
@@ -59,9 +65,8 @@ def pick_rows(payloads: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     several times and should be checkpointed.
     """
     count = wanted.count()
-    tasks = _task_count(wanted.sparkSession, count)
-    payloads = _only_wanted(payloads, wanted, key, count).repartition(tasks, key)
-    return wanted.repartition(tasks, key).hint("shuffle_hash").join(payloads, key)
+    payloads = _only_wanted(payloads, wanted, key, count)
+    return _hash_join(wanted, payloads, [key], _task_count(wanted.sparkSession, count))
 
 
 def salted_join(
@@ -87,16 +92,12 @@ def salted_join(
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(SALTS_PER_TASK * tasks))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return (
-            side.join(F.broadcast(most_wanted), key, "left")
-            .withColumn("_salt", salt)
-            .drop("_salts")
-            .repartition(tasks, key, "_salt")
-        )
+        with_salts = side.join(F.broadcast(most_wanted), key, "left")
+        return with_salts.withColumn("_salt", salt).drop("_salts")
 
     dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
     copied = salted(payloads, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.hint("shuffle_hash").join(copied, [key, "_salt"]).drop("_salt")
+    return _hash_join(dealt, copied, [key, "_salt"], tasks).drop("_salt")
 
 
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:

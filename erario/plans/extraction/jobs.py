@@ -6,8 +6,11 @@ folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
 
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from erario.functions.pdf import pdf_text
 from erario.plans.extraction import checkpoints, extract
 from erario.plans.extraction.readers import Reader, table_line_reader
 from erario.plans.warehouse.staging import PDF_TABLE
@@ -26,14 +29,19 @@ def extract_pdf_records(
     source_dir: str,
     lake_dir: str | None = None,
     reader: Reader = table_line_reader,
+    to_text: Callable[[Column], Column] = pdf_text,
 ) -> DataFrame:
-    """Read the sound PDFs that have no checkpoint yet, and store and return all PDFs' records."""
+    """Read the sound PDFs that have no checkpoint yet, and store and return all PDFs' records.
+
+    ``to_text`` turns a column of PDF bytes into text, and ``reader`` turns that into replies.
+    """
     lake_dir = lake_dir or fresh_dir(spark, "lake")
     replies = extract.read_pending(
         read_input(spark, source_dir, "pdf_downloads"),
         read_input(spark, source_dir, "extraction_checkpoints"),
         extract.checkpoint_table(spark, _location(spark, lake_dir, "checkpoints")),
         reader,
+        to_text,
     )
     return checkpoints.consolidate(replies, source_table_path(lake_dir, PDF_TABLE))
 

@@ -35,8 +35,8 @@ def parse(downloads: DataFrame) -> DataFrame:
     quoting, or a record longer than the header), ``empty`` and ``ok``. Only an ``ok`` file has a
     ``row_count``, ``column_count``, ``header`` and ``records``.
     """
-    content = F.when(succeeded(), F.coalesce("content", F.lit(b"")))
-    text = F.try_validate_utf8(content.cast("string"))
+    content = F.coalesce("content", F.lit(b""))
+    text = F.when(succeeded(), F.try_validate_utf8(content.cast("string")))
     split = with_columns_once(downloads, {"_all": csv_text.split_records(text)})
 
     records, header = F.col("_all"), F.get("_all", 0)

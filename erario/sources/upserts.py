@@ -22,9 +22,8 @@ class UpsertTable:
 
     A commit is one folder that counts once Spark has marked it finished, so readers see all of it
     or none. It holds only the changed keys, which makes its cost independent of the table's size.
-    After ``max_changes`` such folders the next commit stores the whole table again; folders older
-    than the latest ``full`` one are never read and can be left to a retention rule.
-    There must be one writer at a time.
+    After ``max_changes`` such folders the next commit stores the whole table again, which makes
+    all earlier ones obsolete. There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -54,8 +53,17 @@ class UpsertTable:
             whole = self._overlay([*self._layers(), checkpointed(changes)]) if folders else changes
             write_table(whole, f"{self.path}/{number:012d}-full")
 
+    def obsolete_folders(self) -> list[str]:
+        """The commits that no new read needs, for a retention rule to remove."""
+        folders = self._finished_folders()
+        live = self._live_folders()
+        return [folder for folder in folders if live and folder < live[0]]
+
+    def _finished_folders(self) -> list[str]:
+        return paths.finished_writes(self.spark, f"{self.path}/*-{{full,changes}}")
+
     def _live_folders(self) -> list[str]:
-        folders = paths.finished_writes(self.spark, f"{self.path}/*-{{full,changes}}")
+        folders = self._finished_folders()
         full = [place for place, folder in enumerate(folders) if folder.endswith("-full")]
         return folders[full[-1] :] if full else []
 

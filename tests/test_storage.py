@@ -32,6 +32,7 @@ def test_a_commit_replaces_all_rows_of_its_keys_before_and_after_compaction(spar
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
         assert contents(table) == sorted(expected, key=str)
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 3
+    assert [int(folder.split("/")[-1][:12]) for folder in table.obsolete_folders()] == [0, 1, 2]
 
 
 def test_an_unfinished_commit_is_invisible_and_a_repeated_one_is_ignored(spark, tmp_path):
