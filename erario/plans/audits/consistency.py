@@ -82,7 +82,7 @@ def overlapping_sources(unified: DataFrame) -> DataFrame:
     return (
         unified.groupBy("inciso", "fiscal_year")
         .agg(
-            sum(F.max(match.cast("bigint")) for match in is_from.values()).alias("source_count"),
+            marts.source_count().alias("source_count"),
             *[F.sum(F.when(match, credit)).alias(column) for column, match in is_from.items()],
             F.sum(credit).alias("credito_total"),
         )

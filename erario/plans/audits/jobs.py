@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario.operators import profiles
 from erario.plans.audits import consistency, estimates
-from erario.plans.warehouse.models import open_models, read_raw_tables
+from erario.plans.warehouse.models import open_models
 from erario.plans.warehouse.staging import CREDIT_AMOUNTS
+from erario.sources.inputs import InputTables
 
 SAMPLE_ROWS = 3
 
 
 def raw_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the missing and blank values in every column of the raw tables."""
-    return profiles.null_profile(read_raw_tables(spark, source_dir))
+    return profiles.null_profile(InputTables(spark, source_dir))
 
 
 def raw_table_samples(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show three rows of every raw table, to see what its columns hold."""
-    return profiles.sample_rows(read_raw_tables(spark, source_dir), SAMPLE_ROWS)
+    return profiles.sample_rows(InputTables(spark, source_dir), SAMPLE_ROWS)
 
 
 def credit_numeric_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def budget_distinct_counts_approx(spark: SparkSession, source_dir: str) -> DataF
 
 def credit_staging_losses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Account for the rows and amounts that credit staging loses silently."""
-    return consistency.staging_losses(read_raw_tables(spark, source_dir))
+    return consistency.staging_losses(InputTables(spark, source_dir))
 
 
 def coverage_by_year(spark: SparkSession, source_dir: str) -> DataFrame:

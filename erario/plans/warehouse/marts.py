@@ -16,7 +16,7 @@ def _execution_id() -> Column:
     return surrogate_key(*FACT_GRAIN).alias("execution_id")
 
 
-def _source_count() -> Column:
+def source_count() -> Column:
     """Distinct sources as a union of bits, which spares the shuffle of a distinct count."""
     own_bit = F.call_function("shiftleft", F.lit(1), source_number())
     return F.bit_count(F.bit_or(own_bit)).cast("bigint")
@@ -32,7 +32,7 @@ def execution_facts(enriched: DataFrame) -> DataFrame:
             F.avg("execution_rate_pct").alias("avg_execution_rate_pct"),
             F.avg("credito_yoy_pct_change").alias("avg_credito_yoy_pct_change"),
             F.count("*").alias("record_count"),
-            _source_count().alias("source_count"),
+            source_count().alias("source_count"),
         )
         .select(_execution_id(), "*")
     )

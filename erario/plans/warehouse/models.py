@@ -12,7 +12,7 @@ from erario.operators.lag import DerivedRows
 from erario.plans.warehouse import marts, staging, unified
 from erario.plans.warehouse.staging import DEFAULT_RULES, PDF_TABLE, ExtractionRules
 from erario.session import checkpointed
-from erario.sources.inputs import RAW_TABLES, read_input
+from erario.sources.inputs import InputTables
 from erario.sources.tables import read_table, write_table
 
 FACTS = "fct_budget_execution"
@@ -145,12 +145,7 @@ def read_mart(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{warehouse_dir}/{name}", TABLE_SCHEMAS[name])
 
 
-def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The four raw tables by name, each with its own schema."""
-    return {name: read_input(spark, source_dir, name) for name in RAW_TABLES}
-
-
 def open_models(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> Models:
     """The models over a source folder, with the marts of a built warehouse if one is given."""
-    raw = read_raw_tables(spark, source_dir)
+    raw = InputTables(spark, source_dir)
     return StoredModels(spark, raw, warehouse_dir) if warehouse_dir else Models(raw)

@@ -5,6 +5,9 @@ A source folder holds each table as ``NAME.parquet``, either one file or a folde
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 _CREDIT_LINE = (
@@ -45,12 +48,7 @@ SCHEMAS = {
 }
 
 # The tables that the warehouse is built from.
-RAW_TABLES = (
-    "raw_budget_credits_int",
-    "raw_budget_credits_str",
-    "raw_budget_credits_2021",
-    "raw_pdf_extractions",
-)
+RAW_TABLES = tuple(table for table in SCHEMAS if table.startswith("raw_"))
 
 
 def input_path(source_dir: str, table: str) -> str:
@@ -63,6 +61,23 @@ def read_input(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(input_path(source_dir, table))
 
 
+class InputTables(Mapping[str, DataFrame]):
+    """Some tables of a source folder by name. A table's files are listed only if it is used."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, names: Iterable[str] = RAW_TABLES):
+        read = cache(partial(read_input, spark, source_dir))
+        self._readers = {name: partial(read, name) for name in names}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._readers[name]()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._readers)
+
+    def __len__(self) -> int:
+        return len(self._readers)
+
+
 def stream_input(
     spark: SparkSession, source_dir: str, table: str, files_per_batch: int
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from erario.sources.registry import register_tables
 from erario.sources.run_log import read_run_log
 from tests.support import tricky_rows
 from tests.support.tables import (
+    add_file,
     assert_marts_as_specified,
     assert_same_rows,
     final_plan,
@@ -36,6 +37,20 @@ def test_text_amounts(spark, tricky_dir):
     assert amounts == [208384.26, 5, 7.5, 0.5, 3, 1500, 0, 1.234, 0] + [None] * 18
 
 
+@pytest.mark.parametrize(
+    "name, tables",
+    [
+        ("stg_pdf_extractions", [staging.PDF_TABLE]),
+        ("stg_budget_credits", [layout.table for layout in staging.CREDIT_LAYOUTS]),
+        ("credit_staging_losses", [layout.table for layout in staging.CREDIT_LAYOUTS]),
+    ],
+)
+def test_a_job_needs_only_the_tables_that_it_reads(spark, tricky_dir, tmp_path, name, tables):
+    for table in tables:
+        add_file(tmp_path, table, tricky_rows.TABLES[table])
+    assert_same_rows(all_jobs()[name](spark, str(tmp_path)), specified_rows(tricky_dir, name))
+
+
 def test_staging_accepts_files_with_their_published_headers(spark, tricky_dir):
     layout = staging.CREDIT_LAYOUTS[0]
     raw = read_input(spark, tricky_dir, layout.table)
