@@ -13,7 +13,7 @@ from erario.plans.warehouse import marts, staging, unified
 from erario.plans.warehouse.staging import DEFAULT_RULES, PDF_TABLE, ExtractionRules
 from erario.session import checkpointed
 from erario.sources.inputs import InputTables
-from erario.sources.tables import read_table, write_table
+from erario.sources.tables import is_complete, read_table, write_table
 
 FACTS = "fct_budget_execution"
 AGENCIES = "dim_incisos"
@@ -124,6 +124,9 @@ class StoredModels(Models):
 
     def __init__(self, spark: SparkSession, raw: Mapping[str, DataFrame], warehouse_dir: str):
         super().__init__(raw)
+        for name in TABLE_SCHEMAS:
+            if not is_complete(spark, f"{warehouse_dir}/{name}"):
+                raise RuntimeError(f"{warehouse_dir} has no complete {name}; build it first.")
         self.fct_budget_execution = read_mart(spark, warehouse_dir, FACTS)
         self.dim_incisos = read_mart(spark, warehouse_dir, AGENCIES)
         self.dim_categories = read_mart(spark, warehouse_dir, CATEGORIES)

@@ -7,7 +7,6 @@ Only the lines of stale years are shuffled, and only those years are rewritten.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -24,8 +23,7 @@ from erario.plans.warehouse.models import FACTS, TABLE_LAYOUTS, Models, read_mar
 from erario.plans.warehouse.staging import CreditLayout
 from erario.plans.warehouse.unified import LINE_COLUMNS, SERIES, SERIES_ORDER
 from erario.session import checkpointed
-from erario.sources import paths
-from erario.sources.tables import write_table
+from erario.sources.tables import is_complete, logged_swap, write_table
 
 
 def apply_late_credits(
@@ -35,7 +33,8 @@ def apply_late_credits(
 
     ``models`` covers all raw rows; the table of the ``late`` layout has arrived or grown since the
     marts were stored. Returns the stored fact table, with ``is_new`` marking the rows that were
-    not in it before. Applying the same rows again changes nothing.
+    not in it before. Applying the same rows again changes nothing. A fact table that a stopped run
+    left incomplete is first rebuilt.
     """
     update_facts = partial(_update_facts, spark, models, late, warehouse_dir)
     return publish_marts(spark, models, warehouse_dir, update_facts)[FACTS]
@@ -44,7 +43,9 @@ def apply_late_credits(
 def _update_facts(
     spark: SparkSession, models: Models, late: CreditLayout, warehouse_dir: str
 ) -> DataFrame:
-    _rebuild_if_incomplete(spark, models, warehouse_dir)
+    path = f"{warehouse_dir}/{FACTS}"
+    if not is_complete(spark, path):
+        models.publish_table(FACTS, warehouse_dir)
     stored = read_mart(spark, warehouse_dir, FACTS)
 
     is_late = F.col("data_source") == late.data_source
@@ -58,7 +59,9 @@ def _update_facts(
     earlier = stored.where(is_stale).select(*marts.FACT_GRAIN, F.lit(False).alias("is_new"))
     earlier = checkpointed(earlier)
     if years:
-        _swap_in(spark, _facts_of(years, models, names), warehouse_dir)
+        current = _facts_of(years, models, names)
+        with logged_swap(spark, path):
+            write_table(current, path, **TABLE_LAYOUTS[FACTS], keep_other_partitions=True)
 
     facts = read_mart(spark, warehouse_dir, FACTS)
     facts.createOrReplaceTempView(FACTS)
@@ -101,26 +104,3 @@ def _facts_of(years: Sequence[int], models: Models, names: DataFrame) -> DataFra
     lines = models.lines.where(is_wanted).unionByName(lead_ins.select(*LINE_COLUMNS))
     enriched = unified.enrich(lines, names, DerivedRows(models.raw, wanted_lines))
     return marts.execution_facts(enriched.where(is_wanted))
-
-
-def _swap_log(warehouse_dir: str) -> str:
-    return f"{warehouse_dir}/_swaps"
-
-
-def _swap_in(spark: SparkSession, facts: DataFrame, warehouse_dir: str) -> None:
-    """Replace the years that ``facts`` has. That is not atomic, so its start and end are logged."""
-    swap = f"{_swap_log(warehouse_dir)}/{uuid.uuid4().hex}"
-    paths.touch(spark, f"{swap}/_STARTED")
-    path = f"{warehouse_dir}/{FACTS}"
-    write_table(facts, path, **TABLE_LAYOUTS[FACTS], keep_other_partitions=True)
-    paths.touch(spark, f"{swap}/_SUCCESS")
-
-
-def _rebuild_if_incomplete(spark: SparkSession, models: Models, warehouse_dir: str) -> None:
-    """Rebuild the fact table if a run stopped while writing it or while replacing its years."""
-    swaps = f"{_swap_log(warehouse_dir)}/*"
-    unfinished = set(paths.matching(spark, swaps)) - set(paths.finished_writes(spark, swaps))
-    if unfinished or not paths.finished_writes(spark, f"{warehouse_dir}/{FACTS}"):
-        models.publish_table(FACTS, warehouse_dir)
-    for swap in unfinished:
-        paths.touch(spark, f"{swap}/_SUCCESS")

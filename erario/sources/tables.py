@@ -1,15 +1,17 @@
-"""Writing Parquet tables."""
+"""Reading and replacing Parquet tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import nullcontext
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from erario.frames import as_struct, cached
 from erario.functions.text import quoted
+from erario.sources import paths
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -44,3 +46,22 @@ def write_table(
             .parquet(path)
         )
     return read_table(rows.sparkSession, path, rows.schema)
+
+
+@contextmanager
+def logged_swap(spark: SparkSession, path: str) -> Iterator[None]:
+    """Count a table as incomplete until the enclosed replacement of partitions has ended well.
+
+    The log is hidden in the table's folder, and so goes when the whole table is replaced.
+    """
+    swap = f"{path}/_swaps/{uuid.uuid4().hex}"
+    paths.touch(spark, f"{swap}/_STARTED")
+    yield
+    paths.touch(spark, f"{swap}/_SUCCESS")
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to the end, and so was every swap of its partitions since."""
+    swaps = f"{path}/_swaps/*"
+    unfinished = set(paths.matching(spark, swaps)) - set(paths.finished_writes(spark, swaps))
+    return bool(paths.finished_writes(spark, path)) and not unfinished

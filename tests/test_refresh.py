@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from erario.plans.reports.jobs import fact_summary
 from erario.plans.warehouse import build, jobs, refresh
 from erario.plans.warehouse.models import FACTS, open_models, read_mart
 from erario.sources.inputs import RAW_TABLES
@@ -95,8 +96,13 @@ def test_a_refresh_that_stopped_inside_the_swap_is_completed(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(refresh, "write_table", lose_rows_and_stop)
         jobs.refresh_late_source(spark, tricky_dir, str(tmp_path), LATE_TABLE)
+    with pytest.raises(RuntimeError, match=f"no complete {FACTS}"):
+        fact_summary(spark, tricky_dir, str(tmp_path))
+
     jobs.refresh_late_source(spark, tricky_dir, str(tmp_path), LATE_TABLE)
     assert_marts_as_specified(spark, tricky_dir, tmp_path)
+    summary = fact_summary(spark, tricky_dir, str(tmp_path))
+    assert_same_rows(summary, specified_rows(tricky_dir, "fact_summary"))
 
 
 def test_a_warehouse_that_was_never_finished_is_built_in_full(spark, tricky_dir, tmp_path):
