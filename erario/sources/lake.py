@@ -10,9 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-import uuid
 from collections.abc import Callable, Iterator, Sequence
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,6 +24,7 @@ from erario.frames import local_frame
 from erario.functions.csv_text import BIGINT, STRING
 from erario.sources import paths
 from erario.sources.inputs import SCHEMAS
+from erario.sources.task_files import Folder, locate
 
 # The lake's folders for catalogue resources, manifest datasets and PDF reports.
 CATALOG_PREFIX = "raw/ckan/"
@@ -35,7 +34,6 @@ RAW_PREFIXES = (CATALOG_PREFIX, MANIFEST_PREFIX, PDF_PREFIX)
 
 MAX_NAME_BYTES = 255
 _UNSAFE_CHARACTER = re.compile(r"[/\\:\x00-\x1f]")
-_STORES_WITH_ATOMIC_UPLOAD = ("s3", "gcs")
 _FOOTER_SCHEMA = pa.schema(
     {
         "object_path": pa.string(),
@@ -91,37 +89,6 @@ def column_names(header: Sequence[str]) -> list[str]:
     return list(names.values())
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location as Spark spells it."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe="/:@"))
-
-
-class _Folder:
-    """One folder of the lake, as a task that writes to it sees it."""
-
-    def __init__(self, lake_uri: str, prefix: str) -> None:
-        self.store, root = _locate(lake_uri)
-        self.path = f"{root}/{prefix.rstrip('/')}"
-        uploads_atomically = self.store.type_name in _STORES_WITH_ATOMIC_UPLOAD
-        self.drafts = None if uploads_atomically else f"{root}/_drafts"
-        if self.drafts:
-            self.store.create_dir(self.path)
-            self.store.create_dir(self.drafts)
-
-    def has(self, name: str) -> bool:
-        return self.store.get_file_info(f"{self.path}/{name}").is_file
-
-    def put(self, name: str, content: pa.Buffer | bytes) -> None:
-        target = f"{self.path}/{name}"
-        draft = f"{self.drafts}/{uuid.uuid4().hex}" if self.drafts else target
-        with self.store.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
-        if draft != target:
-            self.store.move(draft, target)
-
-
 def _typed(values: pa.Array, kind: str) -> pa.Array:
     if kind == STRING:
         return values
@@ -148,7 +115,7 @@ def _store(
     uri = paths.qualified(rows.sparkSession, lake_dir)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = _Folder(uri, prefix)
+        folder = Folder(f"{uri}/{prefix}", f"{uri}/_drafts")
         for batch in batches:
             for key, payload in zip(batch["output_key"].to_pylist(), batch["payload"]):
                 name = storable_name(key.removeprefix(prefix))
@@ -213,7 +180,7 @@ def read_footers(files: DataFrame, lake_dir: str) -> DataFrame:
         return {"row_count": footer.num_rows, "header": schema.names, "types": types}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _locate(uri)
+        store, root = locate(uri)
         for batch in batches:
             keys = batch["object_path"].to_pylist()
             footers = [{"object_path": key, **describe(store, f"{root}/{key}")} for key in keys]
