@@ -1,4 +1,4 @@
-"""NumPy helpers for tasks, which treat many texts as one flat array instead of looping over them."""
+"""NumPy helpers for tasks, which treat many texts as one flat array instead of looping."""
 
 from __future__ import annotations
 

@@ -14,8 +14,8 @@ class ChatTemplate:
     """A turn is ``role_start``, role, ``role_end``, a line break, text, ``turn_end``, a line break.
 
     Inside roles and texts a backslash follows the first character of these markers and of the other
-    ``reserved`` strings, and a backslash is doubled. No text can so pose as a turn, and every one can
-    be read back exactly.
+    ``reserved`` strings, and a backslash is doubled. No text can so pose as a turn, and every one
+    can be read back exactly.
     """
 
     role_start: str = "<|"
@@ -46,10 +46,11 @@ class ChatTemplate:
         """Per ``key``: ``formatted``, the text of its turns, and ``loss_spans``, what to train on.
 
         ``records`` has lists of ``turns``. They are ordered by ``position``, with null last, and
-        ties by their turns; repeated records all stay. A span is the ``start`` and exclusive ``end``
-        of an assistant's text in UTF-8 bytes. ``unmapped`` counts the records whose turns are null.
-        A null key is a conversation like any other, other columns are ignored, and no records give
-        no rows. A conversation is one value, so key a transcript of gigabytes by its parts.
+        ties by their turns; repeated records all stay. A span is the ``start`` and exclusive
+        ``end`` of an assistant's text in UTF-8 bytes. ``unmapped`` counts the records whose turns
+        are null. A null key is a conversation like any other, other columns are ignored, and no
+        records give no rows. A conversation is one value, so key a transcript of gigabytes by its
+        parts.
         """
 
         def rendered(turn: Column) -> Column:

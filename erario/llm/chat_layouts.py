@@ -23,7 +23,7 @@ EACH = "[]."
 
 @dataclass(frozen=True)
 class Says:
-    """One turn of a fixed role: its filled fields, a blank line apart. With none filled, no turn."""
+    """One turn of a fixed role: its filled fields, a blank line apart; no turn without any."""
 
     role: str
     paths: tuple[str, ...]
@@ -159,9 +159,9 @@ class _Record:
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Every record with its ``fingerprint``, its ``layout`` and its ``turns`` of role and text.
 
-    Records of different layouts may share a frame, as when JSON files are read together. Fields that
-    no layout knows are ignored. A null role or text in a turn is empty. A record that fits no layout
-    stays, with null for layout and turns. The new columns replace old ones of their names.
+    Records of different layouts may share a frame, as when JSON files are read together. Fields
+    that no layout knows are ignored. A null role or text in a turn is empty. A record that fits no
+    layout stays, with null for layout and turns. The new columns replace old ones of their names.
     """
     record = _Record(records.schema)
     known = record.paths & {path for layout in layouts for path in layout.paths}

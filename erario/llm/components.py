@@ -16,7 +16,7 @@ def _with_least_parent(edges: DataFrame, end: str, few: bool) -> DataFrame:
 
 
 def _contract(edges: DataFrame, few: bool) -> DataFrame:
-    """Tie each node's parents to the least of them, then move all edges up to their grandparents."""
+    """Tie each node's parents to the least of them, then move all edges up to grandparents."""
     node, parent, least = F.col("node"), F.col("parent"), F.col("least")
     tied = _with_least_parent(edges, "node", few).select(
         F.when(parent == least, node).otherwise(parent).alias("node"), least.alias("parent")

@@ -51,7 +51,7 @@ def _distinct_terms() -> Column:
 
 
 def idf_lexicon(docs: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MAX_IDF) -> DataFrame:
-    """The 64-bit hash, as ``term``, of every term with ``ln(rows / rows that hold it)`` in the band.
+    """The hash, as ``term``, of every term with ``ln(rows / rows that hold it)`` in the band.
 
     Every row counts, repeated and null texts too. The upper limit keeps the lexicon from growing
     with the corpus. It is marked for broadcast if its count allows, and else joined by a shuffle.
@@ -83,7 +83,8 @@ def fingerprints(
     A signature is empty if the text has no term of that subset. A text without any lexicon term
     stands as its own single term, so it is like equal texts only; null counts as empty. Rows that
     repeat both keys and text give one row, and a null key is a key like any other. Other columns
-    are ignored. Only hashes are shuffled, and nothing if ``docs`` is partitioned by one of ``keys``.
+    are ignored. Only hashes are shuffled, and nothing if ``docs`` is partitioned by one of
+    ``keys``.
     """
     slots = [f"key_{n}" for n in range(len(keys))]
     terms = (

@@ -1,8 +1,9 @@
 """Tables of counts by 64-bit hash: summed by Spark, stored as sorted arrays, read by memory map.
 
-A table is one Arrow file per range of hashes. A file holds its sorted keys and, for each, the number
-of its row of counts; few rows are distinct, so an entry takes about ten bytes. Workers map the files
-read-only, which shares one copy among them in the page cache and loads only the pages they touch.
+A table is one Arrow file per range of hashes. A file holds its sorted keys and, for each, the
+number of its row of counts; few rows are distinct, so an entry takes about ten bytes. Workers map
+the files read-only, which shares one copy among them in the page cache and loads only the pages
+they touch.
 """
 
 from __future__ import annotations

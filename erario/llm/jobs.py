@@ -105,8 +105,10 @@ def balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     checksum = F.crc32(F.coalesce("text", F.lit("")))
     docs = read_table(spark, source_dir, "documents").withColumn("text_crc32", checksum)
-    return assign_shards(docs, shards=40, keep=["doc_id", "text_crc32"]).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    return (
+        assign_shards(docs, shards=40, keep=["doc_id", "text_crc32"])
+        .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot")
+        .withColumn("grown_shard", F.lit(None).cast("int"))
     )
 
 
@@ -117,7 +119,7 @@ def _listed(spans: Column | str, label: str) -> Column:
 
 
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's spans of personal data, with counts and a digest of those found by pattern."""
+    """Each document's spans of personal data, with counts and a digest of the pattern matches."""
     found = pii.find_personal_data(read_documents(spark, source_dir), keep=["doc_id"])
     base = F.filter("spans", lambda span: span["by_pattern"])
 
@@ -135,6 +137,6 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     placed = Packer(END_OF_DOCUMENT).place(read_documents(spark, source_dir))
-    return placed.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    return placed.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )

@@ -189,10 +189,11 @@ class KneserNeyModel:
     def score(self, docs: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
         """Every row's ``keep`` columns, by default all, with the measures of its whole text.
 
-        ``n_tokens`` counts its tokens and ``n_known`` those seen in training. ``score`` is its log10
-        probability and ``perplexity`` the inverse probability per token. ``base_score`` is the log10
-        probability under add-one unigrams, as a yardstick. A null text is scored as empty, and
-        repeated rows alike. The new columns replace old ones of their names. Nothing is shuffled.
+        ``n_tokens`` counts its tokens and ``n_known`` those seen in training. ``score`` is its
+        log10 probability and ``perplexity`` the inverse probability per token. ``base_score`` is
+        the log10 probability under add-one unigrams, as a yardstick. A null text is scored as
+        empty, and repeated rows alike. The new columns replace old ones of their names. Nothing is
+        shuffled.
         """
         share_with_workers(docs.sparkSession, self.folder)
         tables, readers = _tables(self.folder, len(self.discounts), self.shards), []

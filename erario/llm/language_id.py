@@ -93,7 +93,8 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarr
     places = np.empty_like(items)
     places[items] = np.arange(len(items))
     trails = (by_step < by_step.max(axis=0) - penalty).take(places, axis=1)
-    last_entry = np.maximum.accumulate(trails * np.arange(1, len(items) + 1, dtype=np.int32), axis=1)
+    next_item = np.arange(1, len(items) + 1, dtype=np.int32)
+    last_entry = np.maximum.accumulate(trails * next_item, axis=1)
 
     labels, offsets = np.zeros(len(items), np.int64), arrays.offsets_of(lengths)
     firsts, ends = offsets[:-1], offsets[1:]
@@ -136,9 +137,9 @@ class LanguageIdentifier:
         def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             tallies = defaultdict(int)
             for rows in slices:
-                labels = rows["label"].to_numpy()
+                labels, texts = rows["label"].to_numpy(), texts_of(rows)
                 for label in np.unique(labels):
-                    tallies[label] += _tally(Words.of(texts_of(rows).filter(labels == label), table))
+                    tallies[label] += _tally(Words.of(texts.filter(labels == label), table))
             for label, tally in tallies.items():
                 seen = np.flatnonzero(tally)
                 yield seen * len(sizes) + label, tally[seen]
@@ -198,7 +199,7 @@ class LanguageIdentifier:
         return names.take(chosen), score, arrays.list_array(spans, spans_per_text)
 
     def identify(self, docs: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-        """Every row's ``keep`` columns, by default all, with ``lang_pred``, ``score`` and ``spans``.
+        """The ``keep`` columns, by default all, with ``lang_pred``, ``score`` and ``spans``.
 
         Only the text is read, all of it. The score, from 0 to 1, is the share of its letters in
         spans of the predicted language, weighted by how certain each span is. Spans are in code

@@ -157,7 +157,8 @@ def _cutoffs(sizes: DataFrame, histogram: DataFrame, sources: DataFrame) -> Data
     rooms = attach(range_sizes, shortfalls, "source").select(
         "source", "range", (F.col("shortfall") - before_range).alias("room")
     )
-    midpoint = F.sum(size).over(Window.partitionBy("source", "range").orderBy("priority")) - size / 2
+    within_range = Window.partitionBy("source", "range").orderBy("priority")
+    midpoint = F.sum(size).over(within_range) - size / 2
     return (
         attach(queue, broadcast_if_small(rooms.where("room > 0")), "source", "range", how="inner")
         .withColumn("fits", midpoint <= F.col("room"))

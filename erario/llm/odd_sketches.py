@@ -120,7 +120,7 @@ class Similarity:
         return np.maximum(1 + bits / (4 * self.samples) * np.log(balance), 0)[odd_bits]
 
     def plausible_pairs(self, sketches: pa.Array, components: np.ndarray) -> np.ndarray:
-        """Which documents, not known to be connected, have sketches too close to rule a link out."""
+        """Which pairs, not known to be connected, have sketches too close to rule a link out."""
         apart = components[:, None] != components
         return apart & (self.estimates(sketches) >= self.least_estimate)
 

@@ -91,7 +91,8 @@ class Packer:
         return pieces.append_column("offset", [offsets])
 
     def _assembled(self, group: pa.Table) -> Columns:
-        pieces = self._placed(group).sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+        in_order = [("sequence_id", "ascending"), ("offset", "ascending")]
+        pieces = self._placed(group).sort_by(in_order)
         sequence_ids = pieces["sequence_id"].to_numpy()
         firsts = arrays.run_starts(sequence_ids)
         n_tokens = np.add.reduceat(pieces["length"].to_numpy(), firsts)

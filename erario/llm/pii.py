@@ -1,9 +1,9 @@
 """Finding and redacting personal data.
 
 Patterns with checks find e-mail addresses, IPv4 addresses, card numbers and international phone
-numbers. A semi-Markov conditional random field adds what they cannot: mistyped card numbers, national
-phone formats, IPv6, bank accounts, identity numbers and secrets. Names and street addresses are not
-looked for.
+numbers. A semi-Markov conditional random field adds what they cannot: mistyped card numbers,
+national phone formats, IPv6, bank accounts, identity numbers and secrets. Names and street
+addresses are not looked for.
 """
 
 from __future__ import annotations
@@ -43,8 +43,8 @@ def _is_card(match: re.Match) -> bool:
     return 12 <= len(digits) <= 19 and sum(luhn) % 10 == 0
 
 
-# Per kind, its pattern and the check that a match must pass. The optional domain and the look-behind
-# keep a long run of letters or digits from being scanned again from each of its characters.
+# Per kind, its pattern and the check that a match must pass. The optional domain and the
+# look-behind keep a long run of letters or digits from being scanned again from each character.
 PATTERNS = {
     "email": (
         re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"),
@@ -79,8 +79,9 @@ def standard_model() -> SpanModel:
 def train_model(labelled: DataFrame, max_examples: int = 20_000) -> SpanModel:
     """Learn from labelled lines besides the generated ones; they may bring new kinds.
 
-    ``labelled`` has ``text`` and ``spans``, a list of ``kind``, ``start`` and ``end``. The sample is
-    the ``max_examples`` rows of least hash among those of up to ``MAX_EXAMPLE_CHARS`` characters.
+    ``labelled`` has ``text`` and ``spans``, a list of ``kind``, ``start`` and ``end``. The sample
+    is the ``max_examples`` rows of least hash among those of up to ``MAX_EXAMPLE_CHARS``
+    characters.
     """
     lines = labelled.select("text", "spans").where(F.length("text") <= MAX_EXAMPLE_CHARS)
     examples = generated_examples(GENERATED_EXAMPLES) + [
@@ -104,7 +105,7 @@ def _findings(texts: pa.Array, model: SpanModel) -> Iterator[tuple[int, str, lis
         for kind, start, end in pattern_spans(text):
             spans.append((kind, start, end, True))
             covered[start:end] = b"\1" * (end - start)
-        spans += [(kind, start, end, False) for kind, start, end in learned if 0 in covered[start:end]]
+        spans += [(*span, False) for span in learned if 0 in covered[span[1] : span[2]]]
         if spans:
             yield number, text, sorted(spans, key=lambda span: (span[1], ranks[span[0]], span[2]))
 
@@ -114,10 +115,10 @@ def find_personal_data(
 ) -> DataFrame:
     """Every row's ``keep`` columns, by default all, with the ``spans`` found in its whole text.
 
-    A span has a ``kind``, a ``start`` and exclusive ``end`` in code points, and tells whether it was
-    found ``by_pattern``. The model's spans are added unless those of the patterns cover them. Spans
-    are ordered by start, then kind. A null or empty text has none, and repeated rows the same. The
-    new column replaces an old one of its name. Nothing is shuffled.
+    A span has a ``kind``, a ``start`` and exclusive ``end`` in code points, and tells whether it
+    was found ``by_pattern``. The model's spans are added unless those of the patterns cover them.
+    Spans are ordered by start, then kind. A null or empty text has none, and repeated rows the
+    same. The new column replaces an old one of its name. Nothing is shuffled.
     """
     model = model or standard_model()
 

@@ -38,7 +38,10 @@ FORMATS = {
     ),
     "card": (
         ["card", "visa", "card number:"],
-        ["{d16}", "{d16}", "3{d14}", "{d4} {d4} {d4} {d4}", "{d4}-{d4}-{d4}-{d4}", "{d4} {d6} {d5}"],
+        [
+            *("{d16}", "{d16}", "3{d14}"),
+            *("{d4} {d4} {d4} {d4}", "{d4}-{d4}-{d4}-{d4}", "{d4} {d6} {d5}"),
+        ],
     ),
     "phone": (
         ["phone:", "tel.", "call", "fax"],
@@ -64,9 +67,10 @@ HARMLESS = [
     *("version {d1}.{d1-2}.{d1-2}", "v{d1}.{d1}", "{W2}-{W2} {d1}.{d1}", "{w3-6}{d1-2}", "@{w4-9}"),
     *("20{d2}-0{d1}-1{d1}", "{d2}/{d2}/20{d2}", "{d2}.{d2}.20{d2}", "{d2}:{d2}:{d2}", "{d1-2}%"),
     *("19{d2}-20{d2}", "pp. {d2-3}-{d3}", "(19{d2})", "${d1-4}.{d2}", "{d1}.{d5-16}", "+{d1-3}"),
-    *("ISBN 978{d10}", "commit {x40}", "sha256 {x64}", "md5 {x32}", "#{x6}", "{d1-2} {d1-3} {d1-3}"),
-    *("{d1-2}.{d1}.{d4-5}.{d1-4}", "{d1-2}.{d3}.{d3}", "{d1-3} {d3} {d3}"),
+    *("ISBN 978{d10}", "commit {x40}", "sha256 {x64}", "md5 {x32}", "#{x6}"),
+    *("{d1-2} {d1-3} {d1-3}", "{d1-2}.{d1}.{d4-5}.{d1-4}", "{d1-2}.{d3}.{d3}", "{d1-3} {d3} {d3}"),
 ]
+_LEAD_INS = ["", "{w1-9} ", "{w2-6}, ", "{W1}{w1-6} ", "{w2-9}. "]
 _WRAPPERS = [("", "")] * 6 + [("", ","), ("", "."), ("(", ")"), ('"', '"'), ("<", ">"), ("'", "',")]
 
 
@@ -83,7 +87,7 @@ def _filled(template: str, chance: random.Random) -> str:
 def _line(chance: random.Random) -> Example:
     text, spans = "", []
     for _ in range(2):
-        text += _filled(chance.choice(["", "{w1-9} ", "{w2-6}, ", "{W1}{w1-6} ", "{w2-9}. "]), chance)
+        text += _filled(chance.choice(_LEAD_INS), chance)
         opening, closing = chance.choice(_WRAPPERS)
         if chance.random() < 0.1:
             closing += chance.choice(string.punctuation) * chance.randint(1, 3)

@@ -33,7 +33,7 @@ def quantised(vector: Column | str, scale: int) -> Column:
 
 
 class KdTree:
-    """A complete binary tree of median splits; node ``n`` has children ``2n + 1`` and ``2n + 2``."""
+    """A complete binary tree of median splits; node n has the children 2n + 1 and 2n + 2."""
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int, metric: str):
         self.metric = metric
@@ -135,7 +135,8 @@ def _search_cell(cell: pa.Table, k: int, metric: str, skip_own: bool, leaf_size:
     ids, vectors = cell["id"].to_numpy(), _matrix(cell["vector"])
     query_ids, floors = ids[is_query], cell["floor"].drop_null().to_numpy()
     tree = KdTree(ids[~is_query], vectors[~is_query], leaf_size, metric)
-    asked, found, scores = tree.search(query_ids if skip_own else None, vectors[is_query], floors, k)
+    own_ids = query_ids if skip_own else None
+    asked, found, scores = tree.search(own_ids, vectors[is_query], floors, k)
     return query_ids[asked], found, scores
 
 

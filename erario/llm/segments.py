@@ -60,9 +60,8 @@ class Tokens:
         self._digits = np.append(np.searchsorted(digit_places, starts), len(digit_places))
         digits, values = np.diff(self._digits), points[digit_places].astype(np.int64) - ord("0")
         odd = np.arange(len(values)) % 2 == 1
-        self._luhn_sums = np.array(
-            [arrays.offsets_of(np.where(doubled, _LUHN_DOUBLED[values], values)) for doubled in (~odd, odd)]
-        )
+        luhn_terms = np.where([~odd, odd], _LUHN_DOUBLED[values], values)
+        self._luhn_sums = np.array(list(map(arrays.offsets_of, luhn_terms)))
 
         kinds = [is_mark, digits == 0, digits == lengths]
         self._coarse = np.select(kinds, [points[starts].astype(np.int64), _WORD, _NUMBER], _MIXED)
@@ -75,7 +74,7 @@ class Tokens:
         self._fine_shapes = arrays.RunningHash(2 * self._fine + self._spaced)
 
         # Setting this bit puts A to Z in lower case and leaves digits as they are.
-        initials = [points[np.minimum(starts + n, ends - 1)].astype(np.int64) | 32 for n in range(3)]
+        initials = [points[np.minimum(starts + n, ends - 1)] | np.int64(32) for n in range(3)]
         self._stems = (initials[0] << 42) + (initials[1] << 21) + initials[2]
         self._lengths = lengths
         self._last_word = np.maximum.accumulate(np.where(is_mark, -1, np.arange(len(starts))))
@@ -114,8 +113,8 @@ class Tokens:
 
         digits, words = within(self._digits, 24), within(self._words, 3)
         spaces, ats = within(self._spaces, 7, first + 1), within(self._ats, 2)
-        parity = self._digits[end] % 2
-        luhn = self._luhn_sums[parity, self._digits[end]] - self._luhn_sums[parity, self._digits[first]]
+        since, until = self._digits[first], self._digits[end]
+        luhn = self._luhn_sums[until % 2, until] - self._luhn_sums[until % 2, since]
         outline = self._coarse_shapes.of(first + 1, end)
         cue = self._last_word[before]
         has_cue = (cue >= 0) & (cue < first) & (self._lines[cue] == self._lines[first])

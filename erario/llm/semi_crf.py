@@ -156,7 +156,8 @@ class SpanModel:
         best_bonus = self.transitions.max(axis=0) + np.maximum(favour_to_next, 0)
         contenders = []
         for first, end in tokens.candidates():
-            scores = sum(self.weights.take(row, axis=0) for row in _feature_rows(tokens, first, end))
+            features = _feature_rows(tokens, first, end)
+            scores = sum(self.weights.take(template, axis=0) for template in features)
             span, kind = np.nonzero(scores + best_bonus > 0)
             contenders.append((first[span], end[span], kind, scores[span, kind]))
         if not contenders:
@@ -164,8 +165,8 @@ class SpanModel:
 
         first, end, kind, score = map(np.concatenate, zip(*contenders))
         order = np.argsort(end, kind="stable")
-        best = best_segmentation(first[order], end[order], kind[order], score[order], self.transitions)
-        for n in order[best]:
+        by_end = (column[order] for column in (first, end, kind, score))
+        for n in order[best_segmentation(*by_end, self.transitions)]:
             start, stop = tokens.starts[first[n]], tokens.ends[end[n] - 1]
             owner = np.searchsorted(tokens.text_offsets, start, "right") - 1
             origin = tokens.text_offsets[owner]

@@ -67,7 +67,7 @@ def _use_spare_shards(edges: np.ndarray, bounds: np.ndarray, shards: int) -> np.
 
 
 def _first_rows(groups: DataFrame, group_count: int, shards: int) -> list[int]:
-    """The number of rows before each shard. A step collects some ``sqrt(groups * shards)`` sizes."""
+    """The rows before each shard. A step collects some ``sqrt(groups * shards)`` sizes."""
     bits = min(math.isqrt(group_count * shards).bit_length() - 2, MAX_BLOCK_BITS)
     groups = groups.withColumn("block", F.shiftright("key", 63 - max(bits, 0)))
     blocks = groups.groupBy("block").agg(
@@ -104,10 +104,11 @@ def _last_at_most(ascending: Column, length: int, value: Column) -> Column:
 def assign_shards(docs: DataFrame, shards: int, keep: list[str] | None = None) -> DataFrame:
     """Every row's ``keep`` columns, by default all, with its ``size``, ``shard`` and ``slot``.
 
-    The size is the text's UTF-8 bytes plus a record's overhead. Equal texts share a shard, with null
-    counting as empty, and no other contiguous partition has a smaller largest shard. Slots count
-    from 0 in each shard, by text hash and ``doc_id``; repeated rows and null ids get one each. With
-    fewer groups than shards the last stay empty. The new columns replace old ones of their names.
+    The size is the text's UTF-8 bytes plus a record's overhead. Equal texts share a shard, with
+    null counting as empty, and no other contiguous partition has a smaller largest shard. Slots
+    count from 0 in each shard, by text hash and ``doc_id``; repeated rows and null ids get one
+    each. With fewer groups than shards the last stay empty. The new columns replace old ones of
+    their names.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
