@@ -28,17 +28,21 @@ def strict_json(text: Column | str, schema: str) -> Column:
     """The value of a text that is one valid JSON document of type ``schema``, else null.
 
     On its own ``from_json`` returns what it could salvage from a cut-off document and ignores
-    whatever follows a complete one. Inside an envelope both become errors that it reports.
+    whatever follows a complete one. Inside an envelope both become errors that it reports. A text
+    could close the envelope itself, but not also a second one that has the other kind of bracket.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
         f"values array<{schema}>, closed boolean, damage string",
         _STRICT,
     )
+    second = F.from_json(
+        F.concat(F.lit('{"skipped":'), text, F.lit(',"closed":true}')), "closed boolean", _STRICT
+    )
 
     def sole_value(parsed: Column) -> Column:
         is_whole = parsed["closed"] & parsed["damage"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(is_whole, parsed["values"][0])
+        return F.when(is_whole & second["closed"], parsed["values"][0])
 
     # As a lambda argument the envelope is parsed once, not once for each of its fields.
     return F.transform(F.array(envelope), sole_value)[0]

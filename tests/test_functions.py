@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from erario.frames import local_frame
 from erario.functions import numbers, text
+from erario.functions.json_text import strict_json, text_records
+from erario.plans.ingest.catalog import REPLY_SCHEMA
 from erario.plans.warehouse.staging import EQUIPMENT_PREFIXES
 from tests.support import brute_force
 
@@ -56,3 +58,14 @@ def test_halves_are_rounded_away_from_zero(spark):
     rounded = results(spark, values, numbers.round_half_away(F.col("value"), 2), "double")
     assert rounded == expected
     assert "-0.0" not in map(str, rounded)
+
+
+def test_a_text_that_is_valid_json_only_in_part_is_refused(spark):
+    endings = ["", '],"x":[1', '],"closed":true} prose', ',"closed":true}', ",1", "]", "}"]
+    readers = {
+        '[{"fiscal_year":2011}]': text_records("value", ["fiscal_year"]),
+        '{"result":{"results":[{"name":"p"}]}}': strict_json("value", REPLY_SCHEMA),
+    }
+    for sound, reader in readers.items():
+        whole, *forged = results(spark, [sound + ending for ending in endings], reader)
+        assert whole and not any(forged)
