@@ -13,6 +13,7 @@ TRAILER_BYTES = 1024
 
 _STREAM = re.compile(rb"\bstream\r?\n(.*?)endstream", re.S)
 _SHOWN_STRING = re.compile(rb"\(((?:[^()\\]++|\\.|\([^()]*+\))*+)\)\s*+(?:Tj|'|\")", re.S)
+_SHOWN_OTHERWISE = re.compile(rb"\]\s*+TJ|<[0-9A-Fa-f\s]*+>\s*+(?:Tj|'|\")")
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(.))", re.S)
 _CONTROL_ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
 
@@ -39,12 +40,15 @@ def shown_text(content: bytes) -> str:
 
     This covers generated reports in a standard font. Scans and fonts with their own encoding
     need a PDF toolkit, which can be passed to the extraction job in place of :func:`pdf_text`.
+    A file that shows any text in another way gives none, so that a part never passes for the whole.
     """
     lines = []
     for stream in _STREAM.findall(content):
         with suppress(zlib.error):
             stream = zlib.decompress(stream)
         if re.search(rb"(?:\A|\s)BT\s", stream):
+            if _SHOWN_OTHERWISE.search(stream):
+                return ""
             lines += [_ESCAPE.sub(_unescaped, text) for text in _SHOWN_STRING.findall(stream)]
     return b"\n".join(lines).decode("cp1252", errors="replace")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from erario.functions.json_text import text_records
 from erario.functions.numbers import as_integer, as_number
 from erario.functions.text import file_name, trimmed
-from erario.operators.joins import attach
+from erario.operators.joins import attach, pick_rows
 from erario.operators.ranking import last_per_key
 from erario.session import checkpointed
 from erario.sources.lake import PDF_PREFIX
@@ -27,9 +27,13 @@ def plausible_records(checkpoints: DataFrame) -> DataFrame:
     """The all-text records in each PDF's latest reply, less those with an invented amount or year.
 
     A reply that is not a valid JSON array of objects gives no records. ``record_no`` is a record's
-    place in its reply.
+    place in its reply. The latest are chosen from the small columns, so no reply is sorted.
     """
-    latest = last_per_key(checkpoints, "pdf_source_file", ("saved_at", "checkpoint_id"))
+    headers = checkpoints.select("pdf_source_file", "saved_at", "checkpoint_id")
+    chosen = last_per_key(headers, "pdf_source_file", ("saved_at", "checkpoint_id"))
+    # Checkpoints of different origins may share an id, but then not their PDF too.
+    chosen = checkpointed(chosen.selectExpr("checkpoint_id", "pdf_source_file AS chosen_for"))
+    latest = pick_rows(checkpoints, chosen, "checkpoint_id").where("chosen_for <=> pdf_source_file")
     records = latest.select(
         "pdf_source_file", "checkpoint_id", F.posexplode(text_records("reply", RECORD_FIELDS))
     )

@@ -1,70 +1,109 @@
-"""Reading every sound PDF once, saving progress on the way."""
+"""Reading every sound PDF until it is read in full, saving progress on the way."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.functions.pdf import pdf_text
-from erario.operators.joins import pick_rows
+from erario.functions.fetches import succeeded
+from erario.functions.pdf import pdf_text, pdf_verdict
+from erario.functions.text import file_name, is_blank
+from erario.operators.joins import MAX_BROADCAST_ROWS, attach, pick_rows
 from erario.operators.ranking import last_per_key, with_row_number
-from erario.plans.extraction.readers import Reader
-from erario.plans.ingest.documents import screen
+from erario.plans.extraction.readers import NO_TEXT, READ, Reader, table_line_reader
 from erario.plans.ingest.downloads import FETCH_ORDER
-from erario.session import fresh_dir
+from erario.session import checkpointed, in_parallel
+from erario.sources.append_log import AppendLog
 from erario.sources.inputs import SCHEMAS
-from erario.sources.tables import write_table
-from erario.sources.upserts import UpsertTable
-
-
-def checkpoint_table(spark: SparkSession, path: str) -> UpsertTable:
-    """The table in which extraction saves one reply per PDF."""
-    return UpsertTable(spark, path, SCHEMAS["extraction_checkpoints"], keys=["pdf_source_file"])
-
-
-def pending_pdfs(downloads: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """The latest sound download of every file name without a checkpoint, and an id for one."""
-    sound = screen(downloads, carry=["fetched_at"]).where(F.col("verdict") == "ok")
-    sound = sound.select(F.col("file_name").alias("pdf_source_file"), *FETCH_ORDER)
-    latest = last_per_key(sound, "pdf_source_file", FETCH_ORDER).drop("fetched_at")
-    done = checkpoints.select("pdf_source_file").distinct()
-    pending = latest.join(done, "pdf_source_file", "left_anti")
-
-    last_id = checkpoints.agg(F.max("checkpoint_id")).first()[0] or 0
-    numbered = with_row_number(pending, ["download_id"], "checkpoint_id", start=last_id + 1)
-    return pick_rows(downloads.select("download_id", "content"), numbered, "download_id")
-
-
-def read_pending(
-    downloads: DataFrame,
-    earlier: DataFrame,
-    saved: UpsertTable,
-    reader: Reader,
-    to_text: Callable[[Column], Column] = pdf_text,
-    files_per_commit: int | None = None,
-) -> DataFrame:
-    """Read the PDFs that have a checkpoint neither in ``earlier`` nor in ``saved``.
-
-    Reading is slow, so the texts are set aside first and then read in waves, by default one file
-    of texts per core. Every wave is committed to ``saved``, and a stop loses at most one of them.
-    Returns all checkpoints, old and new.
-    """
-    spark = downloads.sparkSession
-    known = earlier.unionByName(saved.read())
-    pending = pending_pdfs(downloads, known).withColumn("text", to_text(F.col("content")))
-    texts = write_table(pending.drop("content"), fresh_dir(spark, "report-texts"))
-
-    files = sorted(texts.inputFiles())
-    wave_size = files_per_commit or spark.sparkContext.defaultParallelism
-    for start in range(0, len(files), wave_size):
-        wave = spark.read.schema(texts.schema).parquet(*files[start : start + wave_size])
-        replies = wave.select(
-            "checkpoint_id",
-            "pdf_source_file",
-            F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("saved_at"),
-            reader(F.col("text")).alias("reply"),
+
+MAX_LOTS = 32
+_NAME = "pdf_source_file"
+
+
+def _unread_pdfs(downloads: DataFrame, done: DataFrame) -> DataFrame:
+    """The latest sound download of every name not ``done``. No other content is screened."""
+    fetched = downloads.where(succeeded()).select(file_name("url").alias(_NAME), *FETCH_ORDER)
+    wanted = checkpointed(attach(fetched, done.select(_NAME).distinct(), _NAME, how="left_anti"))
+    files = pick_rows(downloads.select("download_id", "content"), wanted, "download_id")
+    # As a filter the verdict would be pushed down to the scan, and so be taken of all downloads.
+    sound = F.when(pdf_verdict(F.col("content")) == "ok", F.struct(*FETCH_ORDER))
+    return files.groupBy(_NAME).agg(F.max(sound)["download_id"].alias("download_id")).dropna()
+
+
+@dataclass(frozen=True)
+class Extraction:
+    """Where extraction keeps its texts and readings, and the two steps that make them."""
+
+    spark: SparkSession
+    folder: str
+    reader: Reader = table_line_reader
+    to_text: Callable[[Column], Column] = pdf_text
+    pdfs_per_lot: int = 10_000
+
+    @property
+    def readings(self) -> AppendLog:
+        """Every attempt to read a PDF, as a checkpoint with its ``outcome``."""
+        schema = f"{SCHEMAS['extraction_checkpoints']}, outcome string"
+        return AppendLog(self.spark, f"{self.folder}/readings", schema)
+
+    @property
+    def texts(self) -> AppendLog:
+        """The text of each download. A ``to_text`` of another name starts a log of its own."""
+        toolkit = getattr(self.to_text, "__name__", type(self.to_text).__name__).strip("<_>")
+        schema = "download_id bigint, text string, lot int"
+        return AppendLog(self.spark, f"{self.folder}/texts/{toolkit}", schema, ["lot"])
+
+    def _lift_missing_texts(self, pending: DataFrame, downloads: DataFrame) -> None:
+        lifted = self.texts.read().select("download_id")
+        missing = checkpointed(pending.select("download_id").join(lifted, "download_id", "anti"))
+        if lots := min(math.ceil(missing.count() / self.pdfs_per_lot), MAX_LOTS):
+            files = pick_rows(downloads.select("download_id", "content"), missing, "download_id")
+            lot = F.pmod(F.xxhash64("download_id"), F.lit(lots))
+            text = self.to_text(F.col("content"))
+            self.texts.append(files.withColumns({"text": text, "lot": lot}))
+
+    def _read_lot(self, texts: DataFrame) -> None:
+        read = texts.withColumn("reading", self.reader(F.coalesce("text", F.lit(""))))
+        no_text = F.isnull("text") | is_blank("text")
+        columns = {
+            "saved_at": F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()),
+            "reply": F.col("reading.reply"),
+            "outcome": F.when(no_text, NO_TEXT).otherwise(F.col("reading.outcome")),
+        }
+        self.readings.append(read.withColumns(columns))
+
+    def read_pending(self, downloads: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Read the PDFs that have no ``earlier`` checkpoint and were never read in full.
+
+        Their texts are stored first, and then read in lots that run side by side and are saved one
+        by one. A restart so lifts no text again and loses only unfinished lots. Returns all
+        checkpoints; a PDF that was read in part has the records of that part.
+        """
+        before = self.readings.read()
+        done = earlier.select(_NAME).union(before.where(F.col("outcome") == READ).select(_NAME))
+        ids = earlier.select("checkpoint_id").union(before.select("checkpoint_id"))
+        next_id = (ids.agg(F.max("checkpoint_id")).first()[0] or 0) + 1
+        unread = checkpointed(_unread_pdfs(downloads, done))
+        pending = with_row_number(unread, ["download_id"], "checkpoint_id", start=next_id)
+        self._lift_missing_texts(pending, downloads)
+
+        few = pending.count() <= MAX_BROADCAST_ROWS
+        texts = self.texts.read().join(
+            pending.hint("broadcast" if few else "shuffle_hash"), "download_id"
         )
-        saved.upsert(replies, saved.next_commit())
-    return earlier.unionByName(saved.read())
+        lots = {
+            f"lot {lot}": partial(self._read_lot, texts.where(F.col("lot") == lot))
+            for (lot,) in texts.select("lot").distinct().collect()
+        }
+        in_parallel(self.spark, lots)
+        return earlier.unionByName(self.readings.read().drop("outcome"))
+
+    def outcomes(self) -> DataFrame:
+        """How the latest attempt at each PDF ended, and when."""
+        attempts = self.readings.read().drop("reply")
+        return last_per_key(attempts, _NAME, ("saved_at", "checkpoint_id"))

@@ -16,7 +16,8 @@ from erario.plans.extraction.readers import Reader, table_line_reader
 from erario.plans.warehouse.staging import PDF_TABLE
 from erario.session import fresh_dir
 from erario.sources.inputs import SCHEMAS, read_input
-from erario.sources.lake import source_table_path
+from erario.sources.lake import report_path, source_table_path
+from erario.sources.tables import write_table
 from erario.sources.upserts import UpsertTable
 
 
@@ -31,18 +32,18 @@ def extract_pdf_records(
     reader: Reader = table_line_reader,
     to_text: Callable[[Column], Column] = pdf_text,
 ) -> DataFrame:
-    """Read the sound PDFs that have no checkpoint yet, and store and return all PDFs' records.
+    """Read the sound PDFs that are not done yet, and store and return all PDFs' records.
 
-    ``to_text`` turns a column of PDF bytes into text, and ``reader`` turns that into replies.
+    ``to_text`` turns a column of PDF bytes into text, and ``reader`` turns that into replies. The
+    lake's report of this job has each PDF's outcome; only one that was read in full is done.
     """
     lake_dir = lake_dir or fresh_dir(spark, "lake")
-    replies = extract.read_pending(
+    extraction = extract.Extraction(spark, _location(spark, lake_dir, "progress"), reader, to_text)
+    replies = extraction.read_pending(
         read_input(spark, source_dir, "pdf_downloads"),
         read_input(spark, source_dir, "extraction_checkpoints"),
-        extract.checkpoint_table(spark, _location(spark, lake_dir, "checkpoints")),
-        reader,
-        to_text,
     )
+    write_table(extraction.outcomes(), report_path(lake_dir, "extract_pdf_records"))
     return checkpoints.consolidate(replies, source_table_path(lake_dir, PDF_TABLE))
 
 

@@ -1,6 +1,6 @@
-"""Readers turn a report's text into a reply: a JSON array of budget records.
+"""Readers turn a report's text into a reply, a JSON array of budget records, and an outcome.
 
-Any function from a text column to a reply column will do. :func:`language_model_reader` runs a
+Any function from a text column to a :func:`reading` will do. :func:`language_model_reader` runs a
 model of the caller's choice, and :func:`table_line_reader` needs none.
 """
 
@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from erario.functions.json_text import text_records
+from erario.functions.numbers import commas_to_dots, is_number
 from erario.plans.extraction.checkpoints import RECORD_FIELDS
 
 Reader = Callable[[Column], Column]
 # Answers a batch of prompts with one text each.
 LanguageModel = Callable[[Sequence[str]], Sequence[str]]
 
+# How reading a PDF can end. All but the first leave it to be read again by a later run.
+READ, NO_TEXT, UNRECOGNISED, PASSAGE_FAILED = "read", "no_text", "unrecognised", "passage_failed"
+
 INSTRUCTION = (
     "List every budget line of the report below as a JSON array of objects with the fields inciso "
     "(agency code), denominacion_inciso (agency name), categoria, monto (amount, with a decimal "
@@ -27,26 +31,38 @@ INSTRUCTION = (
 
 _YEAR_HEADING = r"Ejercicio +([0-9]{4})"
 # A word that opens the line, then code, name, category and amount set apart by wide gaps.
-_TABLE_LINE = r"(?m)^Inciso +(\S.*\S) *$"
+_TABLE_LINE = r"(?m)^Inciso +(\S(?:.*\S)?) *$"
 _GAP = r" {2,}|\t+"
+_THOUSANDS_DOT = r"\.(?=[0-9]{3}(?:\.[0-9]{3})*,)"
 _OBJECTS_IN_ARRAY = r"(?s)\[\s*(\{.*\})\s*\]"
+_ONLY_AN_EMPTY_ARRAY = r"\A[^{]*\[\s*\][^{]*\z"
+
+
+def reading(reply: Column, outcome: Column) -> Column:
+    """What a reader returns: the records that it could read, and whether those were all."""
+    return F.struct(reply.alias("reply"), outcome.alias("outcome"))
 
 
 def table_line_reader(text: Column) -> Column:
-    """Read reports laid out as a table of ``Inciso`` lines under ``Ejercicio`` year headings."""
+    """Read reports laid out as a table of ``Inciso`` lines under ``Ejercicio`` year headings.
+
+    Amounts may have a decimal comma. A report is unrecognised if it has no such line, or one that
+    lacks a name, a readable amount or a year.
+    """
 
     def records_of(section: Column) -> Column:
         def record(cells: Column) -> Column:
-            return F.struct(
+            amount = commas_to_dots(F.regexp_replace(F.element_at(cells, -1), _THOUSANDS_DOT, ""))
+            fields = F.struct(
                 cells[0].alias("inciso"),
-                cells[1].alias("denominacion_inciso"),
+                F.get(cells, 1).alias("denominacion_inciso"),
                 F.when(F.size(cells) > 3, cells[2]).alias("categoria"),
-                F.element_at(cells, -1).alias("monto"),
+                amount.alias("monto"),
                 section["year"].alias("fiscal_year"),
             )
+            return F.when(F.size(cells) >= 3, fields)
 
-        rows = F.transform(section["lines"], lambda line: F.split(line, _GAP))
-        return F.transform(F.filter(rows, lambda cells: F.size(cells) >= 3), record)
+        return F.transform(F.transform(section["lines"], lambda line: F.split(line, _GAP)), record)
 
     def year_and_lines(section: Column) -> Column:
         return F.struct(
@@ -54,8 +70,16 @@ def table_line_reader(text: Column) -> Column:
             F.regexp_extract_all(section, F.lit(_TABLE_LINE)).alias("lines"),
         )
 
+    def is_whole(record: Column) -> Column:
+        return record.isNotNull() & is_number(record["monto"]) & (record["fiscal_year"] != "")
+
+    def judged(records: Column) -> Column:
+        understood = (F.size(records) > 0) & F.forall(records, is_whole)
+        outcome = F.when(understood, READ).otherwise(UNRECOGNISED)
+        return reading(F.to_json(F.filter(records, F.isnotnull)), outcome)
+
     sections = F.transform(F.split(text, f"(?m)^(?={_YEAR_HEADING})"), year_and_lines)
-    return F.to_json(F.flatten(F.transform(sections, records_of)))
+    return F.transform(F.array(F.flatten(F.transform(sections, records_of))), judged)[0]
 
 
 def language_model_reader(
@@ -67,7 +91,7 @@ def language_model_reader(
     """A reader that shows a model each report's whole text, in passages that fit its context.
 
     ``load_model`` is called once per task, on the executor. The records of all passages make up
-    the reply; an answer without a valid array costs only the records of its own passage.
+    the reply; if an answer has no valid array, the others' records stay and the outcome says so.
     """
 
     @F.arrow_udf(ArrayType(StringType()))
@@ -81,7 +105,12 @@ def language_model_reader(
             by_report = [list(islice(answers, len(report))) for report in reports]
             yield pa.array(by_report, pa.list_(pa.string()))
 
-    return lambda text: _one_reply(ask_model.asNondeterministic()(_passages(text, passage_length)))
+    def read(text: Column) -> Column:
+        answers = ask_model.asNondeterministic()(_passages(text, passage_length))
+        # As a lambda argument the model is asked once, however often its answers are used.
+        return F.transform(F.array(answers), _one_reply)[0]
+
+    return read
 
 
 def _passages(text: Column, length: int) -> Column:
@@ -90,7 +119,7 @@ def _passages(text: Column, length: int) -> Column:
 
 
 def _one_reply(answers: Column) -> Column:
-    """The JSON arrays of objects in a model's answers as one array, without any prose around."""
+    """The JSON arrays of objects in a model's answers as one reading, without any prose around."""
 
     def as_array(objects: Column) -> Column:
         return F.concat(F.lit("["), objects, F.lit("]"))
@@ -99,4 +128,8 @@ def _one_reply(answers: Column) -> Column:
         return F.array_size(text_records(as_array(objects), RECORD_FIELDS)) > 0
 
     found = F.transform(answers, lambda answer: F.regexp_extract(answer, _OBJECTS_IN_ARRAY, 1))
-    return as_array(F.array_join(F.filter(found, is_valid), ","))
+    valid = F.filter(found, is_valid)
+    empty = F.filter(answers, lambda answer: answer.rlike(_ONLY_AN_EMPTY_ARRAY))
+    all_answered = F.size(valid) + F.size(empty) == F.size(answers)
+    outcome = F.when(all_answered, READ).otherwise(PASSAGE_FAILED)
+    return reading(as_array(F.array_join(valid, ",")), outcome)

@@ -7,16 +7,17 @@ import json
 import random
 import re
 import zlib
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from erario.frames import local_frame
 from erario.functions.json_text import text_records
-from erario.functions.pdf import shown_text
+from erario.functions.pdf import pdf_text, shown_text
 from erario.plans.extraction import extract, jobs
 from erario.plans.extraction.checkpoints import RAW_COLUMNS
-from erario.plans.extraction.readers import language_model_reader, table_line_reader
+from erario.plans.extraction.readers import language_model_reader, reading
 from erario.sources.inputs import SCHEMAS, read_input
 from erario.sources.upserts import UpsertTable
 from tests.support import brute_force
@@ -168,23 +169,63 @@ def test_answers_to_the_passages_of_each_report_make_one_reply(spark):
     }
     reader = language_model_reader(lambda: answer, batch_size=2, passage_length=8, instruction="")
     texts = local_frame(spark, [(text,) for text in passages], "text string").coalesce(1)
-    replies = texts.select("text", reader(F.col("text"))).collect()
-    shown = {text: [record["categoria"] for record in json.loads(reply)] for text, reply in replies}
+    read = texts.select("text", reader(F.col("text"))).collect()
+    shown = {text: [record["categoria"] for record in json.loads(one.reply)] for text, one in read}
     assert shown == passages
+    assert [one.outcome for _, one in read] == ["read", "read", "read", "passage_failed"]
 
 
 def test_extraction_resumes_after_a_stop_and_reads_no_pdf_twice(spark, tmp_path):
     downloads = [(n, f"{n}.pdf", at(0), 200, REPORT) for n in range(40)]
     source = write_source(tmp_path / "source", pdf_downloads=downloads)
     inputs = [read_input(spark, source, t) for t in ("pdf_downloads", "extraction_checkpoints")]
-    saved = extract.checkpoint_table(spark, f"{tmp_path}/checkpoints")
-    waves = iter([F.lit("first run")])
+    extraction = extract.Extraction(spark, f"{tmp_path}/progress", pdfs_per_lot=10)
+    lots = iter([reading(F.lit("first run"), F.lit("read"))])
+
+    def stored(part: str) -> dict:
+        return {file: file.read_bytes() for file in tmp_path.glob(f"progress/{part}/**/*.parquet")}
 
     with pytest.raises(StopIteration):
-        extract.read_pending(*inputs, saved, lambda _: next(waves), files_per_commit=2)
-    read_first = saved.read().count()
+        replace(extraction, reader=lambda _: next(lots)).read_pending(*inputs)
+    read_first = extraction.readings.read().count()
+    texts, readings = stored("texts"), stored("readings")
     assert 0 < read_first < 40
 
-    replies = extract.read_pending(*inputs, saved, table_line_reader).collect()
+    replies = extraction.read_pending(*inputs).collect()
     assert sum(row["reply"] == "first run" for row in replies) == read_first
     assert len(replies) == len({row["checkpoint_id"] for row in replies}) == 40
+    assert stored("texts") == texts and stored("readings").items() > readings.items()
+
+
+def test_a_pdf_that_was_not_read_in_full_is_reported_and_read_again(spark, tmp_path):
+    year = b"Ejercicio 2011"
+    contents = {
+        "comas": pdf(year, b"Inciso 1  Faros  10,5", b"Inciso 2  Balsas  1.234.567,8"),
+        "corta": pdf(year, b"Inciso 3  Coros  7", b"Inciso 9"),
+        "prosa": pdf(b"El credito fue de diez pesos."),
+        "espaciado": pdf(year, b"Inciso 4  Lanas  8").replace(b"ET", b"[(Inci) 9 (so 5)] TJ ET"),
+    }
+    log = [(n, name, at(0), 200, content) for n, (name, content) in enumerate(contents.items())]
+    source, calls = write_source(tmp_path / "source", pdf_downloads=log), tmp_path / "calls"
+
+    def run(**steps) -> tuple[dict, list]:
+        records = jobs.extract_pdf_records(spark, source, str(tmp_path), **steps).collect()
+        report = spark.read.parquet(f"{tmp_path}/reports/extract_pdf_records")
+        unread = report.where("outcome <> 'read'").select("pdf_source_file", "outcome")
+        return dict(unread.collect()), sorted(record.monto for record in records)
+
+    def model(prompts):
+        with calls.open("a") as tally:
+            tally.write("x" * len(prompts))
+        record = '[{"monto": 1, "fiscal_year": 2011}]'
+        answers = {"pesos": "Sin partidas: []", "Coros": "[{", "": record}
+        return [next(answers[cue] for cue in answers if cue in prompt) for prompt in prompts]
+
+    unread = {"corta": "unrecognised", "prosa": "unrecognised", "espaciado": "no_text"}
+    assert run() == (unread, [7, 10.5, 1234567.8])
+    reader = language_model_reader(lambda: model)
+    assert run(reader=reader, to_text=lambda content: F.concat(pdf_text(content), F.lit("+"))) == (
+        {"corta": "passage_failed"},
+        [1, 10.5, 1234567.8],
+    )
+    assert calls.read_text() == "xxx"
