@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -32,21 +33,22 @@ OPTIONS = {
     "warehouse_dir": {"help": "folder of the warehouse tables"},
     "model_dir": {"help": "folder of the saved models and chart data"},
     "state_dir": {"help": "folder of the streams' checkpoints and tables"},
-    "database": {"help": "existing database in which to register the tables"},
+    "database": {"help": "database in which to register the tables"},
+    "datastore_url": {"help": "address under which the catalogue serves its dumps"},
     "late_table": {"help": "raw credit table that has arrived or grown since the last build"},
     "csv_path": {"help": "CSV file, folder or glob to import"},
     "table": {"help": "name of the imported table"},
-    "multi_line": {"help": "allow line breaks in quoted fields", "action": "store_true"},
+    "split_lines": {"help": "split files whose fields have no line breaks", "action": "store_true"},
     "files_per_batch": {"help": "most input files in one micro-batch", "type": int},
     "year": {"help": "fiscal year to report on", "type": int},
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
@@ -59,15 +61,15 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--output", help="new folder for the result; by default its start is shown")
     common.add_argument(
         "--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a Spark setting"
     )
-    parser = argparse.ArgumentParser(prog="erario", description="Run a budget job on Spark.")
+    parser = argparse.ArgumentParser(prog="erario", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0]
         command = commands.add_parser(name, parents=[common], help=summary, description=about)
@@ -82,12 +84,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
     """Run one job. The exit status is 1 if the job logged its run as failed."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(modules).parse_args(argv))
     name, output, conf = options.pop("job"), options.pop("output"), options.pop("conf")
     spark = build_session(f"erario {name}", conf=dict(conf or []))
-    result = jobs()[name](spark, **options)
+    result = jobs(modules)[name](spark, **options)
     if output:
         result.write.parquet(output)
     else:

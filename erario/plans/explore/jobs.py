@@ -7,67 +7,87 @@ from pyspark.sql import functions as F
 
 from erario.plans.explore import profiles, registry
 from erario.plans.ingest import datasets
+from erario.plans.ingest.catalog import DATASTORE_URL
+from erario.plans.ingest.downloads import choose_downloads
 from erario.plans.ingest.inventory import files_under
 from erario.plans.ingest.jobs import catalog_csv_resources
 from erario.sources.inputs import read_input
-from erario.sources.lake import CATALOG_PREFIX, MANIFEST_PREFIX, list_lake, read_footers
+from erario.sources.lake import CATALOG_PREFIX, MANIFEST_PREFIX
+from erario.sources.lake_listing import list_lake, read_footers
 
 CREDIT_DATASETS = "credito_"
 
 
-def _sound_datasets(spark: SparkSession, source_dir: str, *profile_names: str) -> DataFrame:
+def _named_datasets(
+    spark: SparkSession, source_dir: str, datastore_url: str, *profile_names: str
+) -> DataFrame:
     wanted = registry.candidates(
-        datasets.catalog_dumps(catalog_csv_resources(spark, source_dir)),
-        datasets.budget_dumps(read_input(spark, source_dir, "dataset_manifest")),
+        datasets.catalog_dumps(catalog_csv_resources(spark, source_dir, datastore_url)),
+        datasets.budget_dumps(read_input(spark, source_dir, "dataset_manifest"), datastore_url),
     )
     downloads = read_input(spark, source_dir, "csv_downloads")
-    return registry.sound_datasets(wanted, downloads, profiles.details(*profile_names))
+    return registry.named_datasets(wanted, downloads, profiles.details(*profile_names))
 
 
-def _profile(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    named = registry.one_per_name(_sound_datasets(spark, source_dir, name), [name])
-    return profiles.report(named, name)
+def _profile(spark: SparkSession, source_dir: str, datastore_url: str, name: str) -> DataFrame:
+    return profiles.report(_named_datasets(spark, source_dir, datastore_url, name), name)
 
 
-def dataset_registry(spark: SparkSession, source_dir: str) -> DataFrame:
+def dataset_registry(
+    spark: SparkSession, source_dir: str, datastore_url: str = DATASTORE_URL
+) -> DataFrame:
     """List the landed datasets by name, with the origin and shape of each."""
-    return registry.one_per_name(_sound_datasets(spark, source_dir))
+    return _named_datasets(spark, source_dir, datastore_url)
 
 
-def dataset_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def dataset_column_profile(
+    spark: SparkSession, source_dir: str, datastore_url: str = DATASTORE_URL
+) -> DataFrame:
     """List every dataset's columns with their types and null counts."""
-    return _profile(spark, source_dir, "dataset_column_profile")
+    return _profile(spark, source_dir, datastore_url, "dataset_column_profile")
 
 
-def dataset_numeric_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def dataset_numeric_summary(
+    spark: SparkSession, source_dir: str, datastore_url: str = DATASTORE_URL
+) -> DataFrame:
     """Describe every numeric column of every dataset, with exact quartiles."""
-    return _profile(spark, source_dir, "dataset_numeric_summary")
+    return _profile(spark, source_dir, datastore_url, "dataset_numeric_summary")
 
 
-def dataset_previews(spark: SparkSession, source_dir: str) -> DataFrame:
+def dataset_previews(
+    spark: SparkSession, source_dir: str, datastore_url: str = DATASTORE_URL
+) -> DataFrame:
     """Show the first five records of every dataset, cell by cell."""
-    return _profile(spark, source_dir, "dataset_previews")
+    return _profile(spark, source_dir, datastore_url, "dataset_previews")
 
 
-def dataset_budget_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+def dataset_budget_columns(
+    spark: SparkSession, source_dir: str, datastore_url: str = DATASTORE_URL
+) -> DataFrame:
     """Search all headers for budget terms and flag the budget files."""
-    return _profile(spark, source_dir, "dataset_budget_columns")
+    return _profile(spark, source_dir, datastore_url, "dataset_budget_columns")
 
 
-def save_dataset_profiles(spark: SparkSession, source_dir: str, lake_dir: str) -> DataFrame:
+def save_dataset_profiles(
+    spark: SparkSession, source_dir: str, lake_dir: str, datastore_url: str = DATASTORE_URL
+) -> DataFrame:
     """Store the registry and all profiles from one pass over the files; return the registry."""
-    return profiles.save_all(_sound_datasets(spark, source_dir, *profiles.PROFILES), lake_dir)
+    named = _named_datasets(spark, source_dir, datastore_url, *profiles.PROFILES)
+    return profiles.save_all(named, lake_dir)
 
 
-def credit_dump_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+def credit_dump_schema_drift(
+    spark: SparkSession, source_dir: str, datastore_url: str = DATASTORE_URL
+) -> DataFrame:
     """Show how columns drift across the credit dumps, to decide which files can share a table."""
-    dumps = datasets.budget_dumps(read_input(spark, source_dir, "dataset_manifest"))
-    credit_files = registry.sound_datasets(
-        dumps.where(F.col("dataset_name").startswith(CREDIT_DATASETS)),
-        read_input(spark, source_dir, "csv_downloads"),
-        {"header": F.col("header"), "kinds": F.col("kinds")},
+    dumps = datasets.budget_dumps(read_input(spark, source_dir, "dataset_manifest"), datastore_url)
+    downloads = read_input(spark, source_dir, "csv_downloads")
+    sharers = (
+        choose_downloads(dumps.where(F.col("dataset_name").startswith(CREDIT_DATASETS)), downloads)
+        .groupBy("download_id")
+        .agg(F.count("*").alias("datasets"), F.min("dataset_name").alias("first_dataset"))
     )
-    return profiles.schema_drift(credit_files)
+    return profiles.schema_drift(registry.sound_files(sharers, downloads))
 
 
 def lake_file_schemas(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from erario.functions.csv_text import DECIMAL_COMMA, STRING, numeric_value, stored_type
 from erario.operators.quantiles import QUARTILES
-from erario.plans.explore.registry import one_per_name
 from erario.plans.warehouse.staging import raw_column_name
 from erario.session import checkpointed, in_parallel
 from erario.sources.tables import write_table
@@ -180,26 +179,27 @@ def report(datasets: DataFrame, profile: str) -> DataFrame:
     return PROFILES[profile].report(datasets, profile)
 
 
-def save_all(sound: DataFrame, lake_dir: str) -> DataFrame:
-    """Store the registry and all profiles of candidates with all details; return the registry."""
-    named = checkpointed(one_per_name(sound, PROFILES))
+def save_all(named: DataFrame, lake_dir: str) -> DataFrame:
+    """Store the registry and all profiles of named datasets with all details; return the former."""
+    named = checkpointed(named)
     tables = {name: report(named, name) for name in PROFILES}
     tables["dataset_registry"] = named.drop(*PROFILES)
     writes = {
         name: partial(write_table, rows, f"{lake_dir}/profiles/{name}")
         for name, rows in tables.items()
     }
-    return in_parallel(sound.sparkSession, writes)["dataset_registry"]
+    return in_parallel(named.sparkSession, writes)["dataset_registry"]
 
 
-def schema_drift(datasets: DataFrame) -> DataFrame:
-    """How many datasets, by their ``header`` and ``kinds``, have each column with each type.
+def schema_drift(files: DataFrame) -> DataFrame:
+    """How many datasets have each column with each type.
 
-    Datasets are counted by schema first, since most share theirs with many others.
+    Each typed file has the number of ``datasets`` that share it and the ``first_dataset`` of them.
+    They are counted by schema first, since most files share theirs with many others.
     """
     schemas = checkpointed(
-        datasets.groupBy(F.transform("header", raw_column_name).alias("names"), "kinds").agg(
-            F.count("*").alias("datasets"), F.min("dataset_name").alias("first_dataset")
+        files.groupBy(F.transform("header", raw_column_name).alias("names"), "kinds").agg(
+            F.sum("datasets").alias("datasets"), F.min("first_dataset").alias("first_dataset")
         )
     )
     total = schemas.agg(F.sum("datasets")).first()[0] or 0

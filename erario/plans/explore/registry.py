@@ -7,9 +7,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.joins import attach, pick_rows
+from erario.operators.joins import attach, pick_rows, salted_join
 from erario.plans.ingest import csv_files
 from erario.plans.ingest.downloads import choose_downloads
+from erario.session import checkpointed
 
 _FILE_COLUMNS = ("download_id", "row_count", "column_count")
 
@@ -22,20 +23,31 @@ def candidates(catalog_dumps: DataFrame, budget_dumps: DataFrame) -> DataFrame:
     )
 
 
-def sound_datasets(
+def sound_files(wanted: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Those of some distinct ``download_id`` rows that a lenient ingest lands, parsed and typed."""
+    contents = downloads.select("download_id", "http_status", "content")
+    files = csv_files.parse(pick_rows(contents, wanted.dropna(subset="download_id"), "download_id"))
+    return csv_files.typed_leniently(files.where(csv_files.is_ok()))
+
+
+def named_datasets(
     wanted: DataFrame, downloads: DataFrame, details: Mapping[str, Column]
 ) -> DataFrame:
-    """The wanted datasets that a lenient ingest lands, with their shapes and ``details``.
+    """:func:`one_per_name` of the ``wanted`` candidates, with their shapes and ``details``.
 
     A detail is an expression over a file's ``header``, ``kinds`` and ``cells``. Each download is
-    parsed once, however many datasets share it, and only its details go any further.
+    parsed once, however many datasets share it. Names are decided on narrow rows, and the winners
+    that share a download are dealt out to several tasks to get its details.
     """
     chosen = choose_downloads(wanted, downloads).dropna(subset="download_id")
-    contents = downloads.select("download_id", "http_status", "content")
-    files = pick_rows(contents, chosen.select("download_id").distinct(), "download_id")
-    typed = csv_files.typed_leniently(csv_files.parse(files).where(csv_files.is_ok()))
-    described = typed.withColumns(dict(details)).select(*_FILE_COLUMNS, *details)
-    return attach(chosen, described, "download_id", how="inner")
+    files = sound_files(chosen.select("download_id").distinct(), downloads)
+    described = checkpointed(files.withColumns(dict(details)).select(*_FILE_COLUMNS, *details))
+    winners = one_per_name(attach(chosen, described.drop(*details), "download_id", how="inner"))
+    if not details:
+        return winners
+    payloads = described.select("download_id", *details)
+    detailed = salted_join(checkpointed(winners), payloads, "download_id", ["dataset_name"])
+    return detailed.select(*winners.columns, *details)
 
 
 def one_per_name(sound: DataFrame, details: Iterable[str] = ()) -> DataFrame:

@@ -10,9 +10,9 @@ from erario.functions.json_text import strict_json
 from erario.operators.ranking import last_per_key
 from erario.sources.lake import CATALOG_PREFIX, dataset_key
 
-# The address of a resource's datastore dump, around the resource's id.
-DUMP_URL_START = "https://catalogo.example/datastore/dump/"
-DUMP_URL_END = "?bom=True&format=csv"
+# A resource's dump is at the datastore's address, a slash, its id and these parameters.
+DATASTORE_URL = "https://catalogo.example/datastore/dump"
+DUMP_PARAMETERS = "?bom=True&format=csv"
 
 RESOURCE_SCHEMA = (
     "struct<id: string, format: string, url: string, name: string, datastore_active: string>"
@@ -26,9 +26,9 @@ VERSION_ORDER = ("fetched_at", "reply_id", "place")
 SHORT_TITLE_WIDTH = 60
 
 
-def dump_url(resource_id: Column | str) -> Column:
+def dump_url(resource_id: Column | str, datastore_url: str) -> Column:
     """Where the datastore serves a resource as CSV; null without an id."""
-    return F.concat(F.lit(DUMP_URL_START), resource_id, F.lit(DUMP_URL_END))
+    return F.concat(F.lit(datastore_url.rstrip("/") + "/"), resource_id, F.lit(DUMP_PARAMETERS))
 
 
 def _current(replies: DataFrame, *columns: Column) -> DataFrame:
@@ -66,7 +66,7 @@ def current_csv_lists(replies: DataFrame) -> DataFrame:
     return _current(replies, F.filter("resources", is_fetchable_csv).alias("resources"))
 
 
-def flatten_resources(csv_lists: DataFrame) -> DataFrame:
+def flatten_resources(csv_lists: DataFrame, datastore_url: str = DATASTORE_URL) -> DataFrame:
     """One row per package and resource id; a package without any keeps one row with a null id."""
     listed = csv_lists.select(
         "package_name", "reply_id", F.posexplode_outer("resources").alias("place", "resource")
@@ -75,7 +75,7 @@ def flatten_resources(csv_lists: DataFrame) -> DataFrame:
         "package_name", "reply_id", F.col("resource.id").alias("resource_id")
     ).agg(F.max_by("resource", "place").alias("resource"))
     via_datastore = F.col("resource.datastore_active").eqNullSafe("true")
-    url = F.col("resource.url")
+    url, dump = F.col("resource.url"), dump_url("resource_id", datastore_url)
     lake_name = F.concat("package_name", F.lit("_"), "resource_id")
     return resources.select(
         "package_name",
@@ -83,15 +83,15 @@ def flatten_resources(csv_lists: DataFrame) -> DataFrame:
         F.coalesce("resource.name", F.lit("unknown")).alias("resource_name"),
         url,
         via_datastore.alias("via_datastore"),
-        F.when(via_datastore, dump_url("resource_id")).otherwise(url).alias("download_url"),
+        F.when(via_datastore, dump).otherwise(url).alias("download_url"),
         dataset_key(CATALOG_PREFIX, lake_name).alias("output_key"),
         "reply_id",
     )
 
 
-def csv_resources(replies: DataFrame) -> DataFrame:
+def csv_resources(replies: DataFrame, datastore_url: str = DATASTORE_URL) -> DataFrame:
     """The current CSV resources, each with the address to fetch and the lake key to write."""
-    resources = flatten_resources(current_csv_lists(replies))
+    resources = flatten_resources(current_csv_lists(replies), datastore_url)
     return resources.where(F.col("resource_id").isNotNull()).drop("reply_id")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from erario.frames import union_all
 from erario.functions.numbers import as_integer
-from erario.plans.ingest import csv_files, datasets, families
+from erario.plans.ingest import csv_files, families
 from erario.plans.warehouse.staging import CREDIT_CODES, CREDIT_LAYOUTS, CreditLayout, stage_layout
 from erario.session import in_parallel
 from erario.sources.lake import source_table_path
@@ -26,17 +26,17 @@ def layout_rows(files: DataFrame, layout: CreditLayout) -> DataFrame:
     return rows.withColumns({code: as_integer(code) for code in codes})
 
 
-def land_tables(manifest: DataFrame, downloads: DataFrame, lake_dir: str) -> dict[str, DataFrame]:
-    """Write the manifest's sound credit dumps as one table per layout, and return those by name."""
+def land_tables(dumps: DataFrame, downloads: DataFrame, lake_dir: str) -> dict[str, DataFrame]:
+    """Write the sound credit files among the dumps as one table per layout; return those."""
     starts = [start for layout in CREDIT_LAYOUTS for start in layout.datasets]
-    fetched = families.fetch_members(datasets.budget_dumps(manifest), downloads, starts)
+    fetched = families.fetch_members(dumps, downloads, starts)
 
     def land(layout: CreditLayout) -> DataFrame:
         files = csv_files.parse(fetched.where(families.is_member(layout.datasets)))
         return write_table(layout_rows(files, layout), source_table_path(lake_dir, layout.table))
 
     writes = {layout.table: partial(land, layout) for layout in CREDIT_LAYOUTS}
-    return in_parallel(manifest.sparkSession, writes)
+    return in_parallel(dumps.sparkSession, writes)
 
 
 def stage_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

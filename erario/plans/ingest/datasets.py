@@ -40,12 +40,12 @@ def portal_files(manifest: DataFrame) -> DataFrame:
     )
 
 
-def budget_dumps(manifest: DataFrame) -> DataFrame:
+def budget_dumps(manifest: DataFrame, datastore_url: str) -> DataFrame:
     """The manifest's named budget datasets in the datastore."""
     return manifest.where(F.col("channel") == "dump").select(
         "dataset_name",
         dataset_key(MANIFEST_PREFIX, "dataset_name").alias("output_key"),
-        dump_url("resource_id").alias("url"),
+        dump_url("resource_id", datastore_url).alias("url"),
     )
 
 
@@ -64,7 +64,8 @@ class Ingest:
     def land(self, wanted: DataFrame, downloads: DataFrame, lake_dir: str) -> DataFrame:
         """Store the latest download of each wanted dataset if it is sound; return the report.
 
-        Downloads are chosen from the log's small columns, so only the chosen ones are parsed.
+        Downloads are chosen from the log's small columns, so only the chosen ones are parsed. The
+        report in the lake also has each file's ``stored_path``.
         """
         chosen = choose_downloads(wanted, downloads)
         missing = chosen.where(F.isnull("download_id")).withColumn("status", F.lit("not_fetched"))
@@ -72,13 +73,13 @@ class Ingest:
         types = F.when(csv_files.is_ok(), F.array_join(F.transform("kinds", stored_type), ","))
         outcome = ("status", "row_count", "column_count", types.alias("column_types"))
         files = stored.unionByName(missing, allowMissingColumns=True)
-        report = files.select(*chosen.columns, *outcome, *self.details)
+        report = files.select(*chosen.columns, *outcome, *self.details, "stored_path")
         report = write_table(report, report_path(lake_dir, self.name))
 
         winners = _winners_of_shared_keys(report)
         if not winners.isEmpty():
             compute(self._store(checkpointed(winners), downloads, lake_dir))
-        return report
+        return report.drop("stored_path")
 
     def _store(self, chosen: DataFrame, downloads: DataFrame, lake_dir: str) -> DataFrame:
         files = self.typing(csv_files.parse(with_content(chosen, downloads, "output_key")))

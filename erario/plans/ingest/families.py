@@ -18,6 +18,10 @@ from erario.plans.warehouse.staging import raw_column_name
 from erario.session import checkpointed
 
 PROVENANCE = ("dataset_name", "row_no")
+OTHER_FIELDS = "other_fields"
+HEADER, RECORD, PLACES = "_file_header", "_whole_record", "_column_places"
+# No column of a file can have one of these names in a family's table.
+RESERVED_NAMES = (*PROVENANCE, OTHER_FIELDS, HEADER, RECORD, PLACES)
 
 
 def is_member(starts: Iterable[str]) -> Column:
@@ -37,20 +41,51 @@ def header_names() -> Column:
     return F.transform("header", raw_column_name)
 
 
-def records_in(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records of parsed files as text ``columns``, with the file and place they are from.
+def located_records(
+    files: DataFrame, columns: Sequence[str], origin: Sequence[str] = ("dataset_name",)
+) -> DataFrame:
+    """The records of parsed files as text ``columns``, after their ``origin`` and ``row_no``.
 
-    Each file's own header says where its columns are. Missing ones are null, others are left out.
+    Each file's own header says where its columns are; missing ones are null. ``RECORD`` has all
+    fields, ``HEADER`` their names and ``PLACES`` the positions that the columns were taken from.
     """
     places = [F.array_position("names", column).cast("int") - 1 for column in columns]
+    places = F.array(*places).cast("array<int>").alias(PLACES)
     records = (
         files.withColumn("names", header_names())
-        .select("dataset_name", F.array(*places).alias("places"), "records")
-        .select("dataset_name", "places", F.posexplode_outer("records").alias("row", "record"))
-        .where(F.col("record").isNotNull())
+        .select(*origin, F.col("header").alias(HEADER), places, "records")
+        .select(*origin, HEADER, PLACES, F.posexplode_outer("records").alias("row", RECORD))
+        .where(F.isnotnull(RECORD))
     )
     texts = [
-        field_value(F.col("record"), F.col("places")[number]).alias(column)
+        field_value(F.col(RECORD), F.col(PLACES)[number]).alias(column)
         for number, column in enumerate(columns)
     ]
-    return records.select("dataset_name", (F.col("row") + 1).cast("bigint").alias("row_no"), *texts)
+    row_no = (F.col("row") + 1).cast("bigint").alias("row_no")
+    return records.select(*origin, row_no, *texts, HEADER, RECORD, PLACES)
+
+
+def fields_except(places: Column) -> Column:
+    """A located record's filled fields at other positions, as ``column_no`` from 1 and ``text``."""
+
+    def other(text: Column, place: Column) -> Column:
+        is_other = (text != "") & (F.array_position(places, place) == 0)
+        return F.when(is_other, F.struct((place + 1).alias("column_no"), text.alias("text")))
+
+    return F.array_compact(F.transform(RECORD, other))
+
+
+def records_in(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The :func:`located_records` with all further fields in one map, so that none is lost.
+
+    A key of ``other_fields`` is a column's number and header, such as ``4:ejercicio``, which also
+    tells blank and repeated headers apart.
+    """
+
+    def entry(field: Column) -> Column:
+        number = field["column_no"]
+        return F.struct(F.concat_ws(":", number, F.element_at(HEADER, number)), field["text"])
+
+    others = F.map_from_entries(F.transform(fields_except(F.col(PLACES)), entry))
+    records = located_records(files, columns).withColumn(OTHER_FIELDS, others)
+    return records.drop(HEADER, RECORD, PLACES)

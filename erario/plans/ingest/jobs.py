@@ -1,7 +1,8 @@
 """Entry points that read the fetch logs and fill the lake.
 
 An ingest writes its files and its report (under ``reports/``) to ``lake_dir``, by default a fresh
-shared folder, and returns the stored report. For ``details``, see :class:`Ingest`.
+shared folder, and returns the stored report. For ``details``, see :class:`Ingest`. Dumps are looked
+for in the fetch log under ``datastore_url``.
 """
 
 from __future__ import annotations
@@ -16,20 +17,17 @@ from erario.plans.ingest import (
     csv_files,
     datasets,
     documents,
+    history,
     inventory,
     side_tables,
 )
+from erario.plans.ingest.catalog import DATASTORE_URL
 from erario.plans.ingest.datasets import Ingest
 from erario.session import fresh_dir
 from erario.sources.csv_tables import read_csv_table
 from erario.sources.inputs import read_input
-from erario.sources.lake import (
-    CATALOG_PREFIX,
-    MANIFEST_PREFIX,
-    list_lake,
-    report_path,
-    source_table_path,
-)
+from erario.sources.lake import CATALOG_PREFIX, MANIFEST_PREFIX, report_path, source_table_path
+from erario.sources.lake_listing import list_lake
 from erario.sources.registry import register_tables
 from erario.sources.tables import write_table
 
@@ -39,9 +37,11 @@ def catalog_packages(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog.current_packages(read_input(spark, source_dir, "catalog_replies"))
 
 
-def catalog_csv_resources(spark: SparkSession, source_dir: str) -> DataFrame:
+def catalog_csv_resources(
+    spark: SparkSession, source_dir: str, datastore_url: str = DATASTORE_URL
+) -> DataFrame:
     """List the catalogue's current CSV resources with their addresses and lake keys."""
-    return catalog.csv_resources(read_input(spark, source_dir, "catalog_replies"))
+    return catalog.csv_resources(read_input(spark, source_dir, "catalog_replies"), datastore_url)
 
 
 def catalog_resource_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,29 +94,40 @@ def ingest_portal_csv(
 
 
 def ingest_catalog_datastore(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, **details: Column
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    datastore_url: str = DATASTORE_URL,
+    **details: Column,
 ) -> DataFrame:
     """Land the catalogue's CSV resources through the datastore, with lenient typing."""
-    wanted = datasets.catalog_dumps(catalog_csv_resources(spark, source_dir))
+    wanted = datasets.catalog_dumps(catalog_csv_resources(spark, source_dir, datastore_url))
     ingest = Ingest("ingest_catalog_datastore", CATALOG_PREFIX, csv_files.typed_leniently, details)
     return _land(ingest, wanted, source_dir, lake_dir)
 
 
 def ingest_budget_dumps(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, **details: Column
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    datastore_url: str = DATASTORE_URL,
+    **details: Column,
 ) -> DataFrame:
     """Land the named budget datasets from the datastore, with lenient typing."""
-    wanted = datasets.budget_dumps(read_input(spark, source_dir, "dataset_manifest"))
+    wanted = datasets.budget_dumps(read_input(spark, source_dir, "dataset_manifest"), datastore_url)
     ingest = Ingest("ingest_budget_dumps", MANIFEST_PREFIX, csv_files.typed_leniently, details)
     return _land(ingest, wanted, source_dir, lake_dir)
 
 
 def credit_dumps_to_staging(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    datastore_url: str = DATASTORE_URL,
 ) -> DataFrame:
     """Land the credit dumps as one source table per layout, and stage their rows from there."""
     tables = credit_dumps.land_tables(
-        read_input(spark, source_dir, "dataset_manifest"),
+        datasets.budget_dumps(read_input(spark, source_dir, "dataset_manifest"), datastore_url),
         read_input(spark, source_dir, "csv_downloads"),
         lake_dir or fresh_dir(spark, "lake"),
     )
@@ -124,27 +135,47 @@ def credit_dumps_to_staging(
 
 
 def register_side_tables(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    database: str | None = None,
+    datastore_url: str = DATASTORE_URL,
 ) -> DataFrame:
     """Land budget plans, past execution and the agency list as SQL tables; list their columns."""
-    locations = side_tables.land_tables(
+    wanted = side_tables.named_datasets(
         read_input(spark, source_dir, "dataset_manifest"),
-        read_input(spark, source_dir, "csv_downloads"),
-        lake_dir or fresh_dir(spark, "lake"),
+        catalog_csv_resources(spark, source_dir, datastore_url),
+        datastore_url,
     )
+    downloads = read_input(spark, source_dir, "csv_downloads")
+    locations = side_tables.land_tables(wanted, downloads, lake_dir or fresh_dir(spark, "lake"))
     return schema_listing(register_tables(spark, locations, database, retired=()))
 
 
+def register_catalog_history(
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    database: str | None = None,
+    datastore_url: str = DATASTORE_URL,
+) -> DataFrame:
+    """Land the catalogue's past credit and execution by unit as one SQL table, and return that."""
+    wanted = datasets.catalog_dumps(catalog_csv_resources(spark, source_dir, datastore_url))
+    path = source_table_path(lake_dir or fresh_dir(spark, "lake"), history.TABLE)
+    write_table(history.unit_history(wanted, read_input(spark, source_dir, "csv_downloads")), path)
+    return register_tables(spark, {history.TABLE: path}, database, retired=())[history.TABLE]
+
+
 def import_csv_table(
     spark: SparkSession,
     csv_path: str,
     table: str,
     lake_dir: str | None = None,
-    multi_line: bool = False,
+    split_lines: bool = False,
 ) -> DataFrame:
     """Land CSV files from storage as one typed table, for datasets too large for a fetch log."""
     path = source_table_path(lake_dir or fresh_dir(spark, "lake"), table)
-    return write_table(read_csv_table(spark, csv_path, multi_line), path)
+    return write_table(read_csv_table(spark, csv_path, split_lines), path)
 
 
 def page_pdf_links(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,7 +192,7 @@ def ingest_pdf_documents(
     lake_objects = read_input(spark, source_dir, "lake_objects")
     plan = documents.plan_landing(page_pdf_links(spark, source_dir), downloads, lake_objects)
     report = documents.land(plan, downloads, lake_dir)
-    return write_table(report, report_path(lake_dir, "ingest_pdf_documents"))
+    return write_table(report, report_path(lake_dir, "ingest_pdf_documents")).drop("stored_path")
 
 
 def pdf_corruption_check(spark: SparkSession, source_dir: str) -> DataFrame:

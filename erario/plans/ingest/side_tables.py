@@ -1,7 +1,7 @@
 """Source tables that no model reads, but that analysts query beside the warehouse.
 
 Their columns are not declared. Each takes the header that most files of its family have, and the
-types that all of its values fit. The lake's file of each dataset keeps any further columns.
+types that all of its values fit. Every other field is kept in the map ``other_fields``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.frames import cached
+from erario.frames import cached, union_all
 from erario.operators.inference import with_inferred_types
 from erario.plans.ingest import csv_files, datasets, families
 from erario.session import in_parallel
@@ -31,12 +31,25 @@ def usual_columns(files: DataFrame) -> list[str]:
     headers = files.where(csv_files.is_ok()).groupBy(families.header_names().alias("names")).count()
     usual = headers.orderBy(F.desc("count"), "names").first()
     names = dict.fromkeys(usual["names"] if usual else [])
-    return [name for name in names if name.strip() and name not in families.PROVENANCE]
+    return [name for name in names if name.strip() and name not in families.RESERVED_NAMES]
 
 
-def land_tables(manifest: DataFrame, downloads: DataFrame, lake_dir: str) -> dict[str, str]:
-    """Write each family's sound files, of either channel, as one table; return the locations."""
-    wanted = datasets.budget_dumps(manifest).unionByName(datasets.portal_files(manifest))
+def named_datasets(manifest: DataFrame, resources: DataFrame, datastore_url: str) -> DataFrame:
+    """``dataset_name`` and ``url`` of the manifest's entries and of the catalogue's resources.
+
+    Resource names repeat, so each is followed by its package and id.
+    """
+    name = F.format_string("%s (%s/%s)", "resource_name", "package_name", "resource_id")
+    lists = (
+        datasets.budget_dumps(manifest, datastore_url),
+        datasets.portal_files(manifest),
+        datasets.catalog_dumps(resources).withColumn("dataset_name", name),
+    )
+    return union_all(wanted.select("dataset_name", "url") for wanted in lists)
+
+
+def land_tables(wanted: DataFrame, downloads: DataFrame, lake_dir: str) -> dict[str, str]:
+    """Write each family's sound :func:`named_datasets` as one table; return the locations."""
     starts = [start for family in SIDE_TABLES.values() for start in family]
     fetched = families.fetch_members(wanted, downloads, starts)
 
@@ -48,4 +61,4 @@ def land_tables(manifest: DataFrame, downloads: DataFrame, lake_dir: str) -> dic
             write_table(with_inferred_types(families.records_in(files, columns), columns), path)
         return path
 
-    return in_parallel(manifest.sparkSession, {name: partial(land, name) for name in SIDE_TABLES})
+    return in_parallel(wanted.sparkSession, {name: partial(land, name) for name in SIDE_TABLES})

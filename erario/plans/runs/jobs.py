@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from erario.plans.explore import profiles, registry
 from erario.plans.extraction.jobs import extract_pdf_records
 from erario.plans.extraction.readers import Reader, table_line_reader
-from erario.plans.ingest import credit_dumps, csv_files
+from erario.plans.ingest import credit_dumps, csv_files, datasets
 from erario.plans.ingest import jobs as ingest
+from erario.plans.ingest.catalog import DATASTORE_URL
 from erario.plans.runs import summaries
 from erario.plans.warehouse import build
 from erario.plans.warehouse.models import FACTS, Models, open_models, read_mart
@@ -27,7 +28,10 @@ WEEKLY_INGESTS = (ingest.ingest_catalog_csv, ingest.ingest_portal_csv, ingest.in
 
 
 def ingest_and_explore(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    datastore_url: str = DATASTORE_URL,
 ) -> DataFrame:
     """Do the first load: fill the lake, profile every dataset, and sum up each raw folder.
 
@@ -36,13 +40,14 @@ def ingest_and_explore(
     lake_dir = lake_dir or fresh_dir(spark, "lake")
     places, details = (spark, source_dir, lake_dir), profiles.details(*profiles.PROFILES)
     ingests = {
-        CATALOG_PREFIX: partial(ingest.ingest_catalog_datastore, *places, **details),
-        MANIFEST_PREFIX: partial(ingest.ingest_budget_dumps, *places, **details),
+        CATALOG_PREFIX: partial(ingest.ingest_catalog_datastore, *places, datastore_url, **details),
+        MANIFEST_PREFIX: partial(ingest.ingest_budget_dumps, *places, datastore_url, **details),
         PDF_PREFIX: partial(ingest.ingest_pdf_documents, *places),
     }
     reports = in_parallel(spark, ingests)
     candidates = registry.candidates(reports[CATALOG_PREFIX], reports[MANIFEST_PREFIX])
-    profiles.save_all(candidates.where(csv_files.is_ok()), lake_dir)
+    named = registry.one_per_name(candidates.where(csv_files.is_ok()), profiles.PROFILES)
+    profiles.save_all(named, lake_dir)
     return summaries.load_summary(reports, read_input(spark, source_dir, "lake_objects"))
 
 
@@ -51,11 +56,13 @@ def weekly_refresh(
     source_dir: str,
     lake_dir: str | None = None,
     warehouse_dir: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Run the three ingests side by side, then build the warehouse, then check it.
 
     The build starts only if all ingests ended well. The run is logged as failed if a step raises
-    or a check fails; after a failed check its summary is still returned.
+    or a check fails; after a failed check its summary is still returned. With a ``database`` the
+    marts are published there.
     """
     lake_dir = lake_dir or fresh_dir(spark, "lake")
     warehouse_dir = warehouse_dir or fresh_dir(spark, "warehouse")
@@ -63,6 +70,8 @@ def weekly_refresh(
     with recorded_run(spark, warehouse_dir, "weekly_refresh") as problems:
         reports = in_parallel(spark, ingests)
         results = build.build_and_check(spark, open_models(spark, source_dir), warehouse_dir)
+        if database:
+            build.register_marts(spark, warehouse_dir, database)
         problems.extend(build.failed_checks(results))
     return summaries.refresh_summary(reports, results)
 
@@ -73,6 +82,7 @@ def build_from_downloads(
     lake_dir: str | None = None,
     warehouse_dir: str | None = None,
     reader: Reader = table_line_reader,
+    datastore_url: str = DATASTORE_URL,
 ) -> DataFrame:
     """Go all the way from fetched CSV and PDF bytes to a checked warehouse; return its facts.
 
@@ -83,9 +93,10 @@ def build_from_downloads(
     warehouse_dir = warehouse_dir or fresh_dir(spark, "warehouse")
     with recorded_run(spark, warehouse_dir, "build_from_downloads") as problems:
         manifest = read_input(spark, source_dir, "dataset_manifest")
+        dumps = datasets.budget_dumps(manifest, datastore_url)
         downloads = read_input(spark, source_dir, "csv_downloads")
         steps = {
-            "credits": partial(credit_dumps.land_tables, manifest, downloads, lake_dir),
+            "credits": partial(credit_dumps.land_tables, dumps, downloads, lake_dir),
             "reports": partial(extract_pdf_records, spark, source_dir, lake_dir, reader),
         }
         in_parallel(spark, steps)

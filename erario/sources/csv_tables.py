@@ -3,19 +3,51 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from erario.functions.csv_text import split_records
 from erario.operators.inference import with_inferred_types
 
+_MISFIT = "_misfit_record"
 # Quotes are doubled, not escaped, and a file whose header differs from the others' is an error.
-_DIALECT = {"header": True, "escape": '"', "enforceSchema": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    "enforceSchema": False,
+    "columnNameOfCorruptRecord": _MISFIT,
+}
 
 
-def read_csv_table(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def _refuse_open_quotes(spark: SparkSession, path: str, split_lines: bool) -> None:
+    """Spark's reader would end such a field, without a word, where its line or its file ends."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    uneven = spark.read.text(path).where(quotes % 2 == 1).select("_metadata.file_path")
+    if not split_lines:
+        uneven = uneven.groupBy("file_path").count().where("count % 2 = 1")
+    if found := uneven.first():
+        where = "a line" if split_lines else "the file"
+        raise ValueError(f"A quote is still open at the end of {where} in {found.file_path}.")
+
+
+def read_csv_table(spark: SparkSession, path: str, split_lines: bool = False) -> DataFrame:
     """Read files that share one header as a typed table; ``path`` is a file, folder or glob.
 
     Spark's own inference leaves ``208384,26`` as text and takes ``NaN`` for a number. Here columns
-    are typed by the same rules as those of downloads. Large files are split among tasks, unless
-    ``multi_line`` allows line breaks inside quoted fields.
+    are typed by the same rules as those of downloads. A short record is filled up with nulls. An
+    unpaired quote or a record with more fields than the header is an error, so nothing is cut.
+
+    Quoted fields may hold line breaks, which makes each file the work of one task. With
+    ``split_lines`` they may not, and a large file is split among tasks.
     """
-    texts = spark.read.options(**_DIALECT, multiLine=multi_line).csv(path)
-    return with_inferred_types(texts, texts.columns)
+    _refuse_open_quotes(spark, path, split_lines)
+    reader = spark.read.options(**_DIALECT, multiLine=not split_lines)
+    header = reader.csv(path).schema
+    records = reader.csv(path, StructType([*header, StructField(_MISFIT, StringType())]))
+
+    misfit = F.col(_MISFIT)
+    is_short = F.array_size(F.get(split_records(misfit), 0)) < len(header)
+    refusal = F.raise_error(F.concat(F.lit("A record has more fields than the header: "), misfit))
+    texts = records.where(F.when(misfit.isNull() | is_short, True).otherwise(refusal))
+    return with_inferred_types(texts.drop(_MISFIT), header.names)

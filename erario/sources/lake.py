@@ -1,9 +1,7 @@
 """The files of the data lake: one typed Parquet file per dataset and one file per document.
 
-Spark's writers give all files one schema and names of their own choosing, so lake files are
-written by the tasks themselves, through Arrow's file systems (local, HDFS, S3, GCS, Azure). A file
-appears under its name only when it is complete, and writing it twice gives the same bytes. Tasks
-can therefore be retried or run speculatively.
+Each has its own schema and name, so the tasks write them themselves. Writing a file twice gives the
+same bytes.
 """
 
 from __future__ import annotations
@@ -15,15 +13,13 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StringType
 
-from erario.frames import local_frame
 from erario.functions.csv_text import BIGINT, STRING
+from erario.session import shared_dir
 from erario.sources import paths
-from erario.sources.inputs import SCHEMAS
 from erario.sources.task_files import Folder, locate
 
 # The lake's folders for catalogue resources, manifest datasets and PDF reports.
@@ -34,15 +30,9 @@ RAW_PREFIXES = (CATALOG_PREFIX, MANIFEST_PREFIX, PDF_PREFIX)
 
 MAX_NAME_BYTES = 255
 _UNSAFE_CHARACTER = re.compile(r"[/\\:\x00-\x1f]")
-_FOOTER_SCHEMA = pa.schema(
-    {
-        "object_path": pa.string(),
-        "row_count": pa.int64(),
-        "header": pa.list_(pa.string()),
-        "types": pa.list_(pa.string()),
-        "error": pa.string(),
-    }
-)
+_STAND_IN = re.compile(r"[0-9a-f]{64}-")
+# The folder that holds, under the path of each stand-in, the key that it stands for.
+_KEYS = "keys/"
 
 
 def dataset_key(prefix: str, name: Column | str) -> Column:
@@ -78,6 +68,18 @@ def storable_name(name: str) -> str:
     return f"{digest}-{_UNSAFE_CHARACTER.sub('_', name[-40:])}"
 
 
+def key_of(lake_uri: str, stored_path: str) -> str:
+    """For use in a task: the key that the file at a path within the lake was stored for."""
+    if not _STAND_IN.match(stored_path.rpartition("/")[2]):
+        return stored_path
+    store, root = locate(lake_uri)
+    try:
+        with store.open_input_file(f"{root}/{_KEYS}{stored_path}") as note:
+            return note.read().decode()
+    except FileNotFoundError:
+        return stored_path
+
+
 def column_names(header: Sequence[str]) -> list[str]:
     """Header fields as names that Spark can tell apart: none blank, none repeated in any case."""
     names: dict[str, str] = {}
@@ -104,6 +106,12 @@ def _parquet_file(dataset: pa.StructScalar) -> pa.Buffer:
     return sink.getvalue()
 
 
+def _drafts_folder(spark: SparkSession, lake_uri: str) -> str:
+    """Scratch space if files can be moved from there, so that a lost task leaves nothing behind."""
+    scratch = shared_dir(spark)
+    return f"{scratch if paths.can_move_between(spark, scratch, lake_uri) else lake_uri}/_drafts"
+
+
 def _store(
     rows: DataFrame,
     lake_dir: str,
@@ -111,26 +119,35 @@ def _store(
     encode: Callable[[pa.Scalar], pa.Buffer | bytes],
     replace: bool,
 ) -> DataFrame:
-    """Write each non-null ``payload`` under its ``output_key`` and pass on the other columns."""
+    """Write each non-null ``payload`` for its ``output_key``, and pass on its ``stored_path``."""
     uri = paths.qualified(rows.sparkSession, lake_dir)
+    drafts = _drafts_folder(rows.sparkSession, uri)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = Folder(f"{uri}/{prefix}", f"{uri}/_drafts")
+        folder = Folder(f"{uri}/{prefix}", drafts)
+
+        def put(key: str, payload: pa.Scalar) -> str | None:
+            if not payload.is_valid:
+                return None
+            name = storable_name(key.removeprefix(prefix))
+            if prefix + name != key:
+                Folder(f"{uri}/{_KEYS}{prefix}", drafts).put(name, key.encode())
+            if replace or not folder.has(name):
+                folder.put(name, encode(payload))
+            return prefix + name
+
         for batch in batches:
-            for key, payload in zip(batch["output_key"].to_pylist(), batch["payload"]):
-                name = storable_name(key.removeprefix(prefix))
-                if payload.is_valid and (replace or not folder.has(name)):
-                    folder.put(name, encode(payload))
-            yield batch.drop_columns("payload")
+            stored = pa.array(map(put, batch["output_key"].to_pylist(), batch["payload"]), "string")
+            yield batch.drop_columns("payload").append_column("stored_path", stored)
 
-    return rows.mapInArrow(write, rows.drop("payload").schema)
+    return rows.mapInArrow(write, rows.drop("payload").schema.add("stored_path", StringType()))
 
 
 def store_datasets(files: DataFrame, lake_dir: str, prefix: str) -> DataFrame:
     """Store each ``ok`` typed CSV file as Parquet under its ``output_key``, replacing older output.
 
     The files are written when the result is computed. It has the input's rows without ``header``
-    and ``cells``.
+    and ``cells``, and with the ``stored_path``, which is the key unless that needed a stand-in.
     """
     payload = F.when(F.col("status") == "ok", F.struct("header", "kinds", "cells"))
     rows = files.withColumn("payload", payload).drop("header", "cells")
@@ -140,50 +157,8 @@ def store_datasets(files: DataFrame, lake_dir: str, prefix: str) -> DataFrame:
 def store_documents(files: DataFrame, lake_dir: str, prefix: str, replace: bool) -> DataFrame:
     """Store each row's ``content`` unchanged under its ``output_key``; null gives an empty file.
 
-    The files are written when the result is computed. It has the input's rows without ``content``.
+    The files are written when the result is computed. It has the input's rows with ``stored_path``
+    in place of ``content``.
     """
     rows = files.withColumn("payload", F.coalesce("content", F.lit(b""))).drop("content")
     return _store(rows, lake_dir, prefix, lambda content: content.as_py(), replace)
-
-
-def list_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The lake's raw files in the layout of ``lake_objects``, without opening any of them.
-
-    Like every Spark scan this passes over empty files and names that start with ``.`` or ``_``.
-    """
-    root = paths.qualified(spark, lake_dir)
-    if not paths.exists(spark, f"{root}/raw"):
-        return local_frame(spark, [], SCHEMAS["lake_objects"])
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/raw")
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("object_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("updated_at"),
-    )
-
-
-def read_footers(files: DataFrame, lake_dir: str) -> DataFrame:
-    """What the Parquet file at each ``object_path`` says of itself; no rows are read.
-
-    A file that is not valid Parquet gets an ``error`` in place of its shape, and stops nothing.
-    """
-    uri = paths.qualified(files.sparkSession, lake_dir)
-
-    def describe(store: fs.FileSystem, path: str) -> dict:
-        with store.open_input_file(path) as file:
-            try:
-                footer = pq.read_metadata(file)
-            except (pa.ArrowInvalid, OSError) as error:
-                return {"error": str(error)}
-        schema = footer.schema.to_arrow_schema()
-        types = [str(column_type) for column_type in schema.types]
-        return {"row_count": footer.num_rows, "header": schema.names, "types": types}
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = locate(uri)
-        for batch in batches:
-            keys = batch["object_path"].to_pylist()
-            footers = [{"object_path": key, **describe(store, f"{root}/{key}")} for key in keys]
-            yield pa.RecordBatch.from_pylist(footers, _FOOTER_SCHEMA)
-
-    return files.select("object_path").mapInArrow(read, from_arrow_schema(_FOOTER_SCHEMA))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +18,19 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def can_move_between(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two locations, which need not exist, are on one file system and, if local, device."""
+
+    def volume(location: str) -> str | int:
+        uri = qualified(spark, location)
+        if not uri.startswith("file:"):
+            return _open(spark, location)[0].getUri().toString()
+        path = Path(uri.removeprefix("file:"))
+        return next(folder for folder in (path, *path.parents) if folder.exists()).stat().st_dev
+
+    return volume(one) == volume(other)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that match a glob pattern, sorted."""
     file_system, path = _open(spark, pattern)

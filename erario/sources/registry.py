@@ -1,8 +1,8 @@
-"""Named external tables over raw Parquet files."""
+"""Named external tables over Parquet files."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,10 @@ DESCRIPTIONS = {
     "raw_presupuesto": "Amounts planned in the five-year budgets",
     "raw_historico": "Credit and spending of past years, per executing unit",
     "raw_organismos": "The published list of agencies",
+    "raw_historico_catalogo": "Credit and spending of past years per unit, from the catalogue",
+    "fct_budget_execution": "Credit and execution by year, agency, agency name and category",
+    "dim_incisos": "One name for each agency",
+    "dim_categories": "The spending categories, numbered in name order",
 }
 # Names under which earlier layouts of the lake were registered.
 RETIRED_TABLES = ("raw_ckan", "raw_transparency", "raw_budget_credits")
@@ -59,3 +63,18 @@ def register_tables(
         )
 
     return in_parallel(spark, {name: partial(register, name) for name in locations})
+
+
+def register_partitioned(
+    spark: SparkSession, database: str, name: str, path: str, schema: str, by: Sequence[str]
+) -> None:
+    """Drop and recreate an external table of declared columns, with the partitions now stored."""
+    table = f"{quoted(database)}.{quoted(name)}"
+    partitioning = f"PARTITIONED BY ({', '.join(map(quoted, by))})" if by else ""
+    _forget(spark, table)
+    spark.sql(
+        f"CREATE TABLE {table} ({schema}) USING parquet {partitioning} LOCATION :path COMMENT :on",
+        args={"path": paths.qualified(spark, path), "on": DESCRIPTIONS.get(name, "")},
+    )
+    if by:
+        spark.catalog.recoverPartitions(table)

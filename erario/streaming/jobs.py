@@ -73,6 +73,7 @@ def stream_catalog_upsert(
     source_dir: str,
     state_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    datastore_url: str = catalog.DATASTORE_URL,
 ) -> DataFrame:
     """Keep the table of CSV resources current: a package's newer version replaces all its rows."""
     own_dir = _own_dir(spark, state_dir, "catalog_resources")
@@ -80,7 +81,7 @@ def stream_catalog_upsert(
     packages = catalog.current_csv_lists(replies)
 
     def resources_of(updated: DataFrame, _: int = 0) -> DataFrame:
-        return catalog.flatten_resources(updated).drop("url", "output_key")
+        return catalog.flatten_resources(updated, datastore_url).drop("url", "output_key")
 
     table = UpsertTable(spark, f"{own_dir}/table", resources_of(packages).schema, ["package_name"])
     # A package that has no CSV resources left is stored as one row without an id.

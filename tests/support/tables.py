@@ -50,8 +50,9 @@ def input_rows(source_dir: str, table: str) -> list[dict]:
 def run_sql(source_dir: str, sql: str) -> list[dict]:
     """Run DuckDB SQL over a source folder."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.register(table, pq.read_table(f"{source_dir}/{table}.parquet"))
+        for table in Path(source_dir).glob("*.parquet"):
+            if table.stem in sql:
+                database.register(table.stem, pq.read_table(table))
         result = database.execute(sql)
         names = [column[0] for column in result.description]
         return [dict(zip(names, row, strict=True)) for row in result.fetchall()]

@@ -23,10 +23,12 @@ def test_the_exit_status_tells_whether_the_checks_passed(spark, tricky_dir, tmp_
 
 def test_flags_and_settings_reach_the_job(spark, tmp_path, capsys):
     (tmp_path / "notas.csv").write_text('nota,monto\n"dos\nlíneas","1,5"\n', encoding="utf-8")
-    options = ["--csv-path", f"{tmp_path}/notas.csv", "--table", "notas", "--multi-line"]
+    options = ["--csv-path", f"{tmp_path}/notas.csv", "--table", "notas"]
     assert cli.main(["import_csv_table", *options, "--conf", "erario.test.note=a=b"]) == 0
     assert "|dos\\nlíneas|  1.5|" in capsys.readouterr().out
     assert spark.conf.get("erario.test.note") == "a=b"
+    with pytest.raises(ValueError, match="open at the end of a line"):
+        cli.main(["import_csv_table", *options, "--split-lines"])
 
 
 @pytest.mark.parametrize(

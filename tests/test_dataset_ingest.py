@@ -5,8 +5,8 @@ import pytest
 from pyspark import TaskContext
 
 from erario.plans.ingest import jobs
-from erario.sources import lake
 from erario.sources.lake import column_names, storable_name
+from erario.sources.task_files import Folder
 from tests.support import brute_force
 from tests.support.tables import assert_same_rows, lake_files, write_source
 from tests.support.tricky_rows import at, reply, resource
@@ -83,19 +83,44 @@ def test_the_later_download_wins_a_key_that_two_resources_share(spark, tmp_path)
 
 def test_tasks_that_are_lost_halfway_leave_the_same_lake(spark, sample_dir, tmp_path, monkeypatch):
     report = jobs.ingest_budget_dumps(spark, sample_dir, f"{tmp_path}/calm")
-    put = lake._Folder.put
+    put = Folder.put
 
     def put_and_get_lost(folder, name, content):
         is_first_attempt = TaskContext.get().attemptNumber() == 0
         put(folder, name, b"half a file" if is_first_attempt else content)
         if is_first_attempt:
             (tmp_path / "lost").touch()
+            folder.store.open_output_stream(f"{folder.drafts}/abandoned").close()
             raise InterruptedError
 
-    monkeypatch.setattr(lake._Folder, "put", put_and_get_lost)
+    monkeypatch.setattr(Folder, "put", put_and_get_lost)
     assert_same_rows(jobs.ingest_budget_dumps(spark, sample_dir, f"{tmp_path}/rough"), report)
     assert lake_files(tmp_path / "rough") == lake_files(tmp_path / "calm")
     assert (tmp_path / "lost").exists()
+    assert {folder.name for folder in (tmp_path / "rough").iterdir()} == {"raw", "reports"}
+
+
+def test_a_dump_is_landed_from_another_host(spark, tmp_path):
+    manifest = [("serie", "dump", "r7", None, None)]
+    log = [(1, "https://otro.example/dump/r7?bom=True&format=csv", at(0), 200, b"a\n1\n")]
+    source = write_source(tmp_path / "source", dataset_manifest=manifest, csv_downloads=log)
+    assert jobs.ingest_budget_dumps(spark, source).first().status == "not_fetched"
+    jobs.ingest_budget_dumps(spark, source, str(tmp_path), "https://otro.example/dump")
+    assert list(lake_files(tmp_path)) == ["raw/transparency/serie.parquet"]
+
+
+def test_a_key_that_is_no_file_name_can_be_traced_both_ways(spark, tmp_path):
+    names = ["x:y", "a/b", "ñ" * 200, "llano"]
+    manifest = [(name, "portal", None, "url", None) for name in names]
+    log = [(1, "url", at(0), 200, b"a\n1\n")]
+    source = write_source(tmp_path / "source", dataset_manifest=manifest, csv_downloads=log)
+    jobs.ingest_portal_csv(spark, source, str(tmp_path))
+    report = spark.read.parquet(f"{tmp_path}/reports/ingest_portal_csv")
+    stored = dict(report.select("output_key", "stored_path").collect())
+    assert set(stored) == {f"raw/transparency/{name}.parquet" for name in names}
+    assert set(stored.values()) == set(lake_files(tmp_path))
+    listing = jobs.lake_listing(spark, str(tmp_path))
+    assert dict(listing.select("object_path", "stored_path").collect()) == stored
 
 
 def test_credit_dumps_are_staged_from_their_landed_tables(spark, source_dir, tmp_path):

@@ -1,4 +1,7 @@
-"""Tables made from many files: imported CSV and the side tables."""
+"""Tables made from many files: imported CSV, the side tables and the catalogue's history.
+
+The broken files in here are made up for the tests.
+"""
 
 import random
 from collections import Counter
@@ -11,8 +14,8 @@ from erario.plans.ingest import jobs
 from erario.plans.ingest.side_tables import SIDE_TABLES
 from erario.sources.csv_tables import read_csv_table
 from tests.support import brute_force
-from tests.support.tables import assert_same_rows, input_rows
-from tests.support.tricky_rows import BOM, TEXT_AMOUNTS, dump_url
+from tests.support.tables import assert_same_rows, input_rows, specified_rows, write_source
+from tests.support.tricky_rows import BOM, TEXT_AMOUNTS, at, dump_url, reply, resource
 
 
 def test_random_columns_get_the_kind_that_all_their_values_fit(spark):
@@ -32,15 +35,43 @@ def test_a_large_file_is_split_among_tasks_and_typed_by_its_last_record(spark, c
     text = "\r\n".join([f"{BOM}AÑO,Gasto.total,mezcla,nota,nada", *records, '-1,"0,5",NaN,,'])
     (tmp_path / "grande.csv").write_text(text, encoding="utf-8", newline="")
 
-    assert read_csv_table(spark, f"{tmp_path}/grande.csv").rdd.getNumPartitions() > 4
+    path = f"{tmp_path}/grande.csv"
+    assert read_csv_table(spark, path, split_lines=True).rdd.getNumPartitions() > 4
     for _ in range(2):
-        table = jobs.import_csv_table(spark, f"{tmp_path}/grande.csv", "grande", str(tmp_path))
+        table = jobs.import_csv_table(spark, path, "grande", str(tmp_path), split_lines=True)
     expected = [(n, float(n), str(n), 'dijo "sí", \\ ', None) for n in range(5000)]
     columns = ["AÑO", "Gasto.total", "mezcla", "nota", "nada"]
     rows = [dict(zip(columns, row)) for row in [*expected, (-1, 0.5, "NaN", None, None)]]
     assert_same_rows(table, rows, tolerance=0)
 
 
+def test_quoted_line_breaks_survive_and_short_records_are_filled_up(spark, tmp_path):
+    records = '1,"dos\nlíneas",10\r\n2,"a,\n""b"""\r\n' * 40_000
+    (tmp_path / "a.csv").write_text(f"{BOM}id,nota,monto\r\n{records}3", "utf-8", newline="")
+    table = read_csv_table(spark, str(tmp_path))
+    assert table.dtypes == [("id", "bigint"), ("nota", "string"), ("monto", "bigint")]
+    assert set(table.groupBy(table.columns).count().collect()) == {
+        (1, "dos\nlíneas", 10, 40_000),
+        (2, 'a,\n"b"', None, 40_000),
+        (3, None, None, 1),
+    }
+
+
+@pytest.mark.parametrize("split_lines", [False, True])
+@pytest.mark.parametrize(
+    "record, complaint",
+    [
+        ("2,Balsas,20,EXTRA", "more fields than the header"),
+        ("2,Balsas,,,EXTRA", "more fields than the header"),
+        ('2,Balsas,"20', "quote is still open"),
+    ],
+)
+def test_a_record_is_never_cut_silently(spark, tmp_path, record, complaint, split_lines):
+    (tmp_path / "a.csv").write_text(f"id,nombre,monto\n1,Faros,10\n{record}\n3,Coros,30\n")
+    with pytest.raises(Exception, match=complaint):
+        read_csv_table(spark, str(tmp_path), split_lines)
+
+
 def test_files_with_different_headers_are_not_imported_as_one(spark, tmp_path):
     (tmp_path / "a.csv").write_text("credito,ejecutado\n1,2\n")
     (tmp_path / "b.csv").write_text("ejecutado,credito\n2,1\n")
@@ -59,24 +90,35 @@ def family_table(source_dir: str, starts: tuple[str, ...]) -> tuple[dict[str, st
     """The column types and rows of a family's table."""
     downloads = brute_force.latest_by_url(source_dir, "csv_downloads")
     headers, records = Counter(), []
-    for entry in input_rows(source_dir, "dataset_manifest"):
-        url = {"portal": entry["url"], "dump": dump_url(entry["resource_id"])}.get(entry["channel"])
-        file = brute_force.read_csv(downloads.get(url))
-        if entry["dataset_name"].startswith(starts) and file.status == "ok":
+    urls = {
+        entry["dataset_name"]: {"portal": entry["url"], "dump": dump_url(entry["resource_id"])}.get(
+            entry["channel"]
+        )
+        for entry in input_rows(source_dir, "dataset_manifest")
+    }
+    for listed in specified_rows(source_dir, "catalog_csv_resources"):
+        dataset = "{resource_name} ({package_name}/{resource_id})".format(**listed)
+        urls[dataset] = listed["download_url"]
+    for dataset, url in urls.items():
+        file = brute_force.read_csv(downloads.get(url) if dataset.startswith(starts) else None)
+        if file.status == "ok":
             names = tuple("a_o" if name.lower() == "año" else name.lower() for name in file.header)
             headers[names] += 1
+            keys = [f"{number}:{field}" for number, field in enumerate(file.header, start=1)]
+            first_key = dict(reversed(list(zip(names, keys))))
             for row_no, values in enumerate(zip(*file.columns), start=1):
-                origin = {"dataset_name": entry["dataset_name"], "row_no": row_no}
-                records.append((origin, dict(reversed(list(zip(names, values))))))
+                origin = {"dataset_name": dataset, "row_no": row_no}
+                records.append((origin, first_key, {k: v for k, v in zip(keys, values) if v}))
 
     usual = min(headers, key=lambda names: (-headers[names], names), default=())
-    types, rows = {"dataset_name": "string", "row_no": "bigint"}, [origin for origin, _ in records]
-    for name in filter(str.strip, usual):
-        texts = [fields.get(name) for _, fields in records]
+    types, rows = {"dataset_name": "string", "row_no": "bigint"}, [row for row, *_ in records]
+    for name in dict.fromkeys(filter(str.strip, usual)):
+        texts = [fields.pop(first_key.get(name), None) for _, first_key, fields in records]
         kind = brute_force.kind_of(texts)
         types[name] = brute_force.type_of(kind)
         rows = [row | {name: value} for row, value in zip(rows, brute_force.typed(texts, kind))]
-    return types, rows
+    rows = [row | {"other_fields": left} for row, (*_, left) in zip(rows, records)]
+    return types | {"other_fields": "map<string,string>"}, rows
 
 
 def test_side_tables_hold_every_record_of_their_families(spark, source_dir, tmp_path):
@@ -87,3 +129,68 @@ def test_side_tables_hold_every_record_of_their_families(spark, source_dir, tmp_
         assert_same_rows(spark.table(table), rows, tolerance=0)
         expected += [(table, n, *column, len(rows)) for n, column in enumerate(types.items(), 1)]
     assert sorted(map(tuple, listing.collect())) == sorted(expected)
+
+
+def test_no_filled_cell_is_lost_to_minority_blank_or_repeated_headers(spark, tmp_path):
+    files = [
+        "anio,inciso,monto\n1,2,3\n",
+        "anio,inciso,monto\n4,,5\n",
+        "ejercicio,organismo,credito\n6,7,8\n",
+        "anio,,monto,MONTO,,row_no\n9,10,11,12,13,14\n",
+    ]
+    package = {"name": "p", "resources": [resource("r", "url3", name="historico")]}
+    source = write_source(
+        tmp_path,
+        dataset_manifest=[(f"historico{n}", "portal", None, f"url{n}", None) for n in range(3)],
+        catalog_replies=[(1, at(0), reply(package))],
+        csv_downloads=[(n, f"url{n}", at(0), 200, text.encode()) for n, text in enumerate(files)],
+    )
+    jobs.register_side_tables(spark, source)
+    rows = {row.dataset_name: row for row in spark.table("raw_historico").collect()}
+    cells = [cell for row in rows.values() for cell in (*row[2:-1], *row.other_fields.values())]
+    assert sorted(map(int, filter(None, cells))) == list(range(1, 15))
+    others = {"2:": "10", "4:MONTO": "12", "5:": "13", "6:row_no": "14"}
+    assert rows["historico (p/r)"].other_fields == others
+
+
+def catalog_history(source_dir: str) -> list[dict]:
+    def amount(text):
+        return brute_force.number(text and text.replace(",", "."))
+
+    readers = dict.fromkeys(["anio", "inciso", "ue"], brute_force.integer)
+    rows = []
+    for listed, file in brute_force.landed(source_dir, "ingest_catalog_datastore"):
+        names = [name.lower() for name in file.header]
+        for row_no, texts in enumerate(zip(*file.columns) if set(readers) <= set(names) else [], 1):
+            row = {key: listed[key] for key in ("package_name", "resource_id")} | {"row_no": row_no}
+            left = {place: text for place, text in enumerate(texts) if text}
+            for name, read in (readers | {"credito": amount, "ejecucion": amount}).items():
+                place = names.index(name) if name in names else None
+                row[name] = read(brute_force.strip(left.get(place)))
+                if row[name] is not None:
+                    del left[place]
+            others = "|".join(f"{place + 1}={text}" for place, text in left.items())
+            rows.append(row | {"other_fields": others or None})
+    return rows
+
+
+def test_the_history_holds_every_record_of_its_resources(spark, source_dir, tmp_path):
+    found = jobs.register_catalog_history(spark, source_dir, str(tmp_path))
+    assert_same_rows(found, catalog_history(source_dir), tolerance=0)
+
+
+def test_the_history_keeps_unreadable_fields_and_follows_another_datastore(spark, tmp_path):
+    content = 'UE,nota,Anio,inciso,anio,credito\n 3 ,ojo,2015,1.0,2016,"7,5"\n,,,,,\n'
+    package = {"name": "p", "resources": [resource("r", datastore_active=True)]}
+    url = "https://otro.example/d/r?bom=True&format=csv"
+    source = write_source(
+        tmp_path,
+        catalog_replies=[(1, at(0), reply(package))],
+        csv_downloads=[(1, url, at(0), 200, content.encode())],
+    )
+    assert jobs.register_catalog_history(spark, source).isEmpty()
+    jobs.register_catalog_history(spark, source, datastore_url="https://otro.example/d/")
+    assert list(map(tuple, spark.newSession().table("raw_historico_catalogo").collect())) == [
+        ("p", "r", 1, 2015, None, 3, 7.5, None, "2=ojo|4=1.0|5=2016"),
+        ("p", "r", 2, None, None, None, None, None, None),
+    ]

@@ -1,10 +1,12 @@
-"""Upsert tables, lake file names and the listing of a lake."""
+"""Upsert tables, append logs, lake file names and the listing of a lake."""
 
 import pytest
 
 from erario.frames import local_frame
 from erario.plans.ingest import jobs
+from erario.sources.append_log import AppendLog
 from erario.sources.lake import column_names, storable_name
+from erario.sources.lake_listing import read_footers
 from erario.sources.upserts import UpsertTable
 from tests.support.tables import lake_files
 
@@ -74,6 +76,24 @@ def test_the_listing_of_a_lake_has_the_keys_that_were_written(spark, tricky_dir,
     lake = tmp_path / "lago de datos"
     assert jobs.lake_listing(spark, str(lake)).isEmpty()
     jobs.ingest_pdf_documents(spark, tricky_dir, str(lake))
+    (lake / "raw/pdfs/_viejos").mkdir()
+    (lake / "raw/pdfs/_viejos/.vacío.pdf").touch()
     listed = jobs.lake_listing(spark, str(lake)).select("object_path", "size_bytes").collect()
-    assert dict(listed) == {key: len(data) for key, data in lake_files(lake).items() if data}
+    assert dict(listed) == {key: len(data) for key, data in lake_files(lake).items()}
     assert "raw/pdfs/ñ & b.pdf" in dict(listed)
+
+
+def test_a_file_that_has_gone_since_the_listing_is_an_error_row(spark, tmp_path):
+    listed = local_frame(spark, [("raw/a", "raw/a")], "object_path string, stored_path string")
+    assert "No such file" in read_footers(listed, str(tmp_path)).first().error
+
+
+def test_a_log_shows_only_finished_appends(spark, tmp_path):
+    log = AppendLog(spark, str(tmp_path), SCHEMA, partition_by=["value"])
+    assert log.read().isEmpty()
+    for rows in ([("a", 1)], [], [("a", 1), ("b", 2)]):
+        log.append(local_frame(spark, rows, SCHEMA))
+    unfinished = local_frame(spark, [("c", 3)], SCHEMA).write.partitionBy("value")
+    unfinished = unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished.parquet(f"{tmp_path}/commit=stopped")
+    assert sorted(map(tuple, log.read().collect())) == [("a", 1), ("a", 1), ("b", 2)]
