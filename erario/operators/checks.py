@@ -52,21 +52,35 @@ class Relationship:
 Check = NotNull | Unique | Relationship
 
 
-def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def run_checks(
+    models: Mapping[str, DataFrame], checks: Sequence[Check], traced: DataFrame | None = None
+) -> DataFrame:
     """Evaluate the checks, those of different models side by side; a failure stops no other.
 
-    Gives one row of ``RESULT_SCHEMA`` per check, with the status ``PASS`` or ``FAIL``.
+    Gives one row of ``RESULT_SCHEMA`` per check, with the status ``PASS`` or ``FAIL``. Models that
+    are made from each other row by row can share one scan for their not-null checks: ``traced`` has
+    a struct column named after each, which is null where a row is not in that model.
     """
-    checked = dict.fromkeys(check.model for check in checks)
-    if unknown := checked.keys() - models.keys():
+    if unknown := {check.model for check in checks} - models.keys():
         raise KeyError(f"Checks name models that were not given: {sorted(unknown)}")
+    in_trace = [] if traced is None else traced.columns
+    shared = [check for check in checks if isinstance(check, NotNull) and check.model in in_trace]
+    alone = [check for check in checks if check not in shared]
 
     def evaluate(name: str) -> list[Row]:
-        return _check_model(models, [check for check in checks if check.model == name]).collect()
+        return _check_model(models, [check for check in alone if check.model == name]).collect()
 
+    tasks = {check.model: partial(evaluate, check.model) for check in alone}
+    if shared:
+        tasks[" and ".join(["traced", *in_trace])] = _check_traced(traced, shared).collect
     spark = models[checks[0].model].sparkSession
-    results = in_parallel(spark, {name: partial(evaluate, name) for name in checked})
-    return local_frame(spark, chain.from_iterable(results.values()), RESULT_SCHEMA)
+    return local_frame(spark, chain(*in_parallel(spark, tasks).values()), RESULT_SCHEMA)
+
+
+def _check_traced(traced: DataFrame, checks: Sequence[NotNull]) -> DataFrame:
+    rows = {check: F.count(check.model) for check in checks}
+    nulls = {check: rows[check] - F.count(F.col(check.model)[check.column]) for check in checks}
+    return _outcomes(traced, nulls, rows)
 
 
 def _check_model(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -74,7 +88,8 @@ def _check_model(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Da
     counted = dict.fromkeys(check.column for check in checks if not isinstance(check, NotNull))
     results = [_check_values(models, [c for c in checks if c.column == name]) for name in counted]
     if nulls := {c: F.count_if(F.isnull(c.column)) for c in checks if c.column not in counted}:
-        results.append(_outcomes(models[checks[0].model], nulls, F.count("*")))
+        all_rows = dict.fromkeys(nulls, F.count("*"))
+        results.append(_outcomes(models[checks[0].model], nulls, all_rows))
     return union_all(results)
 
 
@@ -93,10 +108,12 @@ def _check_values(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> D
             parents = models[check.parent_model].select(F.col(check.parent_column).alias(parent))
             counts = counts.join(parents.distinct(), value == F.col(parent), "left")
             failures[check] = F.sum(F.when(value.isNotNull() & F.isnull(parent), occurrences))
-    return _outcomes(counts, failures, F.sum(occurrences))
+    return _outcomes(counts, failures, dict.fromkeys(failures, F.sum(occurrences)))
 
 
-def _outcomes(rows: DataFrame, failures: Mapping[Check, Column], row_count: Column) -> DataFrame:
+def _outcomes(
+    rows: DataFrame, failures: Mapping[Check, Column], row_counts: Mapping[Check, Column]
+) -> DataFrame:
     """Run the aggregates of several checks together and give each check its row."""
     outcomes = [
         F.struct(
@@ -105,7 +122,7 @@ def _outcomes(rows: DataFrame, failures: Mapping[Check, Column], row_count: Colu
             F.lit(check.name).alias("check_name"),
             F.coalesce(count, F.lit(0)).alias("failures"),
             F.when(count > 0, "FAIL").otherwise("PASS").alias("status"),
-            F.coalesce(row_count, F.lit(0)).alias("rows_checked"),
+            F.coalesce(row_counts[check], F.lit(0)).alias("rows_checked"),
         )
         for check, count in failures.items()
     ]

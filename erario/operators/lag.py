@@ -9,7 +9,7 @@ the data is shuffled only once. The sample decides how the work is shared, never
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,14 +32,19 @@ COPIES_PER_CHUNK = 100_000
 class DerivedRows:
     """Rows that ``derive`` makes from those of ``tables``, at most one from each.
 
-    Spark does not push a sample down to the scans. This does, so only drawn rows are derived.
+    Spark does not push a sample down to the scans. This does, so only drawn rows are derived. A
+    caller who knows the ``total`` of rows, or a bound on the ``largest_group``, saves those passes.
     """
 
     tables: Mapping[str, DataFrame]
     derive: Callable[[Mapping[str, DataFrame]], DataFrame]
+    total: int | None = None
+    largest_group: int | None = None
 
     def count(self) -> int:
         """The most rows that there can be. Of Parquet tables only the footers are read."""
+        if self.total is not None:
+            return self.total
         return union_all(table.select() for table in self.tables.values()).count()
 
     def sample(self, fraction: float, seed: int) -> DataFrame:
@@ -49,7 +54,7 @@ class DerivedRows:
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> DerivedRows:
         """The rows after one more step."""
-        return DerivedRows(self.tables, lambda tables: step(self.derive(tables)))
+        return replace(self, derive=lambda tables: step(self.derive(tables)))
 
 
 def with_previous(
@@ -72,17 +77,17 @@ def with_previous(
     rows = rows.select(*keys, *order)
     lag = _Lag(keys, order, previous)
     population = sample_from or rows
-    total = population.count()
-    if total <= small_group_rows:
+    total, tasks = population.count(), shuffle_partitions(rows.sparkSession)
+    large_group_rows = max(small_group_rows, total / tasks / 2)
+    if (sample_from and sample_from.largest_group or total) <= large_group_rows:
         return lag.in_whole_groups(rows)
 
-    tasks = shuffle_partitions(rows.sparkSession)
     fraction = min(SAMPLED_ROWS_PER_TASK * tasks, MAX_SAMPLED_ROWS // 2, total) / total
     drawn = population.sample(fraction=fraction, seed=0).select(*rows.columns)
     hashes = {"_group": F.xxhash64(*keys), "_row": F.xxhash64(*rows.columns)}
     sample = drawn.limit(MAX_SAMPLED_ROWS).withColumns(hashes).toArrow()
 
-    too_many = max(small_group_rows, total / tasks / 2) * fraction
+    too_many = large_group_rows * fraction
     cuts = _frequent(sample, "_group", too_many).select(rows.columns)
     copied = _frequent(sample, "_row", max(too_many, 2)).select(rows.columns)
     if copied:

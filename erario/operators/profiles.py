@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from posixpath import basename
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from erario.frames import union_all
+from erario.frames import local_frame, union_all
 from erario.functions.text import is_blank, quoted
 from erario.operators.joins import attach
 from erario.operators.quantiles import QUARTILES, Distribution
-from erario.operators.ranking import top_k
+
+# How many rows of a table's first file are looked at before all the others are.
+OPENING_ROWS = 100
 
 
 def _per_column(
@@ -57,6 +60,27 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _per_column(tables, measures)
 
 
+def catalog_profile(spark: SparkSession, database: str, names: Sequence[str]) -> DataFrame:
+    """Every column of some named tables: its type, whether it partitions them, rows and nulls."""
+
+    def profile(name: str) -> DataFrame:
+        table = f"{quoted(database)}.{quoted(name)}"
+        partitions = {one.name: one.isPartition for one in spark.catalog.listColumns(table)}
+
+        def measures(_: int, field: StructField) -> list[Column]:
+            return [
+                F.lit(field.name).alias("column_name"),
+                F.lit(field.dataType.simpleString()).alias("data_type"),
+                F.lit(partitions[field.name]).alias("is_partition"),
+                F.count("*").alias("row_count"),
+                F.count_if(F.isnull(quoted(field.name))).alias("null_count"),
+            ]
+
+        return _per_column({name: spark.table(table)}, measures)
+
+    return union_all(map(profile, names))
+
+
 def numeric_profile(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Count, nulls, mean, sample deviation, extremes and exact quartiles of each numeric column."""
     numeric = [
@@ -72,20 +96,31 @@ def numeric_profile(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def sample_rows(tables: Mapping[str, DataFrame], k: int) -> DataFrame:
-    """``k`` rows of each table, cell by cell. Those with the least hash are shown, in every run."""
+def _first_distinct(scan: DataFrame, k: int) -> list[tuple]:
+    """The first ``k`` distinct rows of a Parquet scan as text, in the order of files and rows."""
+    texts = [F.col(quoted(name)).cast("string") for name in scan.columns]
+    first_file = sorted(scan.inputFiles())[:1]
+    opening = scan.where(F.col("_metadata.file_name").isin([*map(basename, first_file)]))
+    found = list(dict.fromkeys(opening.select(texts).take(OPENING_ROWS)))
+    if len(found) >= k:
+        return found[:k]
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("place")
+    placed = scan.select(F.struct(texts).alias("row"), place)
+    firsts = placed.groupBy("row").agg(F.min("place").alias("place"))
+    return [first["row"] for first in firsts.orderBy("place").take(k)]
 
-    def sample(name: str, rows: DataFrame) -> DataFrame:
-        columns = [F.col(quoted(column)) for column in rows.columns]
-        cells = [
-            F.struct(F.lit(title).alias("column_name"), column.cast("string").alias("cell_text"))
-            for title, column in zip(rows.columns, columns)
-        ]
-        hashed = rows.withColumn("_hash", F.xxhash64(*columns))
-        return top_k(hashed, ["_hash", *columns], k).select(
-            F.lit(name).alias("table_name"),
-            F.col("rank_no").alias("row_no"),
-            F.inline(F.array(*cells)),
-        )
-
-    return union_all(sample(name, rows) for name, rows in tables.items())
+
+def sample_rows(tables: Mapping[str, DataFrame], k: int) -> DataFrame:
+    """The first ``k`` distinct rows of each Parquet table, cell by cell.
+
+    Only the start of a table's first file is read, unless that is all copies.
+    """
+    cells = [
+        (name, row_no, column, text)
+        for name, scan in tables.items()
+        for row_no, row in enumerate(_first_distinct(scan, k), start=1)
+        for column, text in zip(scan.columns, row)
+    ]
+    spark = next(iter(tables.values())).sparkSession
+    schema = "table_name string, row_no bigint, column_name string, cell_text string"
+    return local_frame(spark, cells, schema)

@@ -19,7 +19,7 @@ def raw_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def raw_table_samples(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show three rows of every raw table, to see what its columns hold."""
+    """Show the first three distinct rows of every raw table, to see what its columns hold."""
     return profiles.sample_rows(InputTables(spark, source_dir), SAMPLE_ROWS)
 
 

@@ -9,16 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.operators.kmeans import ClusterModel
 from erario.operators.regression import LinearModel
-from erario.plans.ml import clusters, forecast
-from erario.plans.warehouse.models import Models, open_models
+from erario.plans.ml import analysis, clusters, forecast
+from erario.plans.ml.analysis import FORECAST_MODEL
+from erario.plans.warehouse.models import FACTS, Models, open_models, read_complete_mart
 from erario.session import checkpointed, fresh_dir
 from erario.sources import paths
-from erario.sources.tables import write_table
-
-FORECAST_MODEL = "credit_forecast_model"
-CLUSTER_MODEL = "agency_cluster_model"
 
 
 def _examples(models: Models) -> DataFrame:
@@ -64,10 +60,8 @@ def forecast_next_year(
     """List the 15 largest credits predicted for the year after the latest, and save their chart."""
     model_dir = model_dir or fresh_dir(spark, "models")
     examples = _examples(open_models(spark, source_dir, warehouse_dir))
-    largest = forecast.largest_predictions(_saved_forecast(spark, examples, model_dir), examples)
-    largest = write_table(largest, f"{model_dir}/forecast_next_year")
-    write_table(forecast.chart_data(largest), f"{model_dir}/forecast_chart")
-    return largest
+    model = _saved_forecast(spark, examples, model_dir)
+    return analysis.save_predictions(model, examples, model_dir)
 
 
 def forecast_agency_budgets(
@@ -116,12 +110,7 @@ def agency_clusters(
     model_dir = model_dir or fresh_dir(spark, "models")
     models = open_models(spark, source_dir, warehouse_dir)
     facts = models.reusable(models.fct_budget_execution.select(*clusters.FACT_COLUMNS))
-    patterns = checkpointed(clusters.spending_patterns(facts))
-    clusters.train(patterns).save(spark, f"{model_dir}/{CLUSTER_MODEL}")
-    assigned = ClusterModel.load(spark, f"{model_dir}/{CLUSTER_MODEL}").assign(patterns)
-    members = clusters.named_members(assigned, facts)
-    members = write_table(members, f"{model_dir}/agency_clusters")
-    write_table(clusters.scatter_data(members), f"{model_dir}/cluster_scatter")
+    members = analysis.save_clusters(facts, model_dir)
     return members.orderBy("centroid_id", members["avg_budget"].desc())
 
 
@@ -141,3 +130,24 @@ def agency_clusters_repeatable(
     """Cluster the agencies by a fixed recipe that anyone can reproduce from the features."""
     patterns = checkpointed(agency_features(spark, source_dir, warehouse_dir))
     return clusters.repeatable_clusters(patterns)
+
+
+def analyse_warehouse(
+    spark: SparkSession,
+    source_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Report, forecast and cluster from one stored fact table; save all, and total each result.
+
+    Both models are trained anew. Without a ``warehouse_dir`` the fact table is first built from the
+    ``source_dir``.
+    """
+    if not (source_dir or warehouse_dir):
+        raise ValueError("The analysis needs a warehouse_dir, or a source_dir to build one from.")
+    if not warehouse_dir:
+        warehouse_dir = fresh_dir(spark, "warehouse")
+        open_models(spark, source_dir).publish_table(FACTS, warehouse_dir)
+    facts = read_complete_mart(spark, warehouse_dir, FACTS)
+    results = analysis.save_all(facts, model_dir or fresh_dir(spark, "models"))
+    return analysis.control_totals(results)

@@ -8,23 +8,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.operators.checks import run_checks
+from erario.functions.text import quoted
 from erario.plans.warehouse.marts import category_dimension
 from erario.plans.warehouse.models import (
     AGENCIES,
     CATEGORIES,
     FACTS,
+    TABLE_LAYOUTS,
+    TABLE_SCHEMAS,
     VIEWS,
     Models,
     read_mart,
     store_mart,
 )
-from erario.plans.warehouse.quality import WAREHOUSE_CHECKS
+from erario.plans.warehouse.quality import check_models
 from erario.session import in_parallel
+from erario.sources.registry import register_partitioned
 from erario.sources.tables import write_table
 
 
-def publish_marts(
+def store_marts(
     spark: SparkSession,
     models: Models,
     warehouse_dir: str,
@@ -51,9 +54,18 @@ def build_and_check(spark: SparkSession, models: Models, warehouse_dir: str) ->
 
     Returns the results of the checks. Failed ones leave the tables in place.
     """
-    views = {name: models.publish_view(name) for name in VIEWS}
-    tables = publish_marts(spark, models, warehouse_dir)
-    return keep_results(run_checks(views | tables, WAREHOUSE_CHECKS), warehouse_dir)
+    tables = store_marts(spark, models, warehouse_dir)
+    for name in VIEWS:
+        models.publish_view(name)
+    return keep_results(check_models(models, tables), warehouse_dir)
+
+
+def register_marts(spark: SparkSession, warehouse_dir: str, database: str) -> None:
+    """Give the stored marts names that outlast the session, in a database made if need be."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    for name, schema in TABLE_SCHEMAS.items():
+        partition_by = TABLE_LAYOUTS[name].get("partition_by", ())
+        register_partitioned(spark, database, name, f"{warehouse_dir}/{name}", schema, partition_by)
 
 
 def keep_results(results: DataFrame, warehouse_dir: str) -> DataFrame:

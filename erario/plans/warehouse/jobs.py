@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.operators.profiles import schema_listing
+from erario.frames import local_frame
+from erario.operators.profiles import catalog_profile, schema_listing
 from erario.plans.warehouse import build, marts, refresh, staging, unified
 from erario.plans.warehouse.models import AGENCIES, CATEGORIES, DECLARED_YEARS, FACTS, open_models
 from erario.plans.warehouse.quality import check_models
@@ -113,24 +114,45 @@ def fact_partition_report(
 
 
 def refresh_late_source(
-    spark: SparkSession, source_dir: str, warehouse_dir: str, late_table: str
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str,
+    late_table: str,
+    database: str | None = None,
 ) -> DataFrame:
-    """Bring a built warehouse up to date with a raw credit table that has arrived or grown."""
+    """Bring a built warehouse up to date with a raw credit table that has arrived or grown.
+
+    Give the ``database`` in which the marts are published, so that a new year is found there too.
+    """
     late = staging.layout_of(late_table)
-    return refresh.apply_late_credits(spark, open_models(spark, source_dir), late, warehouse_dir)
+    facts = refresh.apply_late_credits(spark, open_models(spark, source_dir), late, warehouse_dir)
+    if database:
+        build.register_marts(spark, warehouse_dir, database)
+    return facts
+
+
+def publish_marts(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, database: str = "erario"
+) -> DataFrame:
+    """Rebuild the three marts under lasting names, and list what another session finds there."""
+    warehouse_dir = warehouse_dir or fresh_dir(spark, "warehouse")
+    stored = build.store_marts(spark, open_models(spark, source_dir), warehouse_dir)
+    build.register_marts(spark, warehouse_dir, database)
+    found = catalog_profile(spark.newSession(), database, list(stored))
+    return local_frame(spark, found.collect(), found.schema)
 
 
 def quality_suite(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Run the declared checks on a built warehouse, or on the models as they would be built."""
-    return check_models(spark, open_models(spark, source_dir, warehouse_dir)).drop("rows_checked")
+    return check_models(open_models(spark, source_dir, warehouse_dir)).drop("rows_checked")
 
 
 def check_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
     """Check a built warehouse as a run of its own, which is logged as failed if a check fails."""
     with recorded_run(spark, warehouse_dir, "check_warehouse") as problems:
-        results = check_models(spark, open_models(spark, source_dir, warehouse_dir))
+        results = check_models(open_models(spark, source_dir, warehouse_dir))
         problems.extend(build.failed_checks(results))
         return build.keep_results(results, warehouse_dir)
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.operators.lag import DerivedRows
 from erario.plans.warehouse import marts, staging, unified
-from erario.plans.warehouse.staging import DEFAULT_RULES, PDF_TABLE, ExtractionRules
+from erario.plans.warehouse.staging import DEFAULT_RULES, PDF_SOURCE, PDF_TABLE, ExtractionRules
 from erario.session import checkpointed
 from erario.sources.inputs import InputTables
 from erario.sources.tables import is_complete, read_table, write_table
@@ -20,7 +21,8 @@ AGENCIES = "dim_incisos"
 CATEGORIES = "dim_categories"
 
 STAGING_VIEWS = ("stg_budget_credits", "stg_pdf_extractions")
-VIEWS = (*STAGING_VIEWS, "int_budget_unified", "int_budget_enriched")
+TRACED_VIEWS = (*STAGING_VIEWS, "int_budget_unified")
+VIEWS = (*TRACED_VIEWS, "int_budget_enriched")
 TABLE_SCHEMAS = {
     FACTS: (
         "execution_id string, fiscal_year bigint, inciso bigint, denominacion_inciso string, "
@@ -48,6 +50,7 @@ class Models:
     def __init__(self, raw: Mapping[str, DataFrame], rules: ExtractionRules = DEFAULT_RULES):
         self.raw = raw
         self.rules = rules
+        self._scanning = Lock()
 
     @cached_property
     def stg_budget_credits(self) -> DataFrame:
@@ -63,8 +66,14 @@ class Models:
 
     @cached_property
     def int_budget_enriched(self) -> DataFrame:
-        sample_from = DerivedRows(self.raw, lambda raw: Models(raw, self.rules).lines)
-        return unified.enrich(self.lines, self.names, sample_from)
+        def lines_of(raw: Mapping[str, DataFrame]) -> DataFrame:
+            return Models(raw, self.rules).lines
+
+        # No series has more lines than its agency, so mostly no sample is needed to find hot ones.
+        agencies = self.spellings.groupBy("inciso").agg(F.sum("count").alias("lines"))
+        total, largest = agencies.agg(F.sum("lines"), F.max("lines")).first()
+        names = unified.names_for_extractions(self._credit_spellings(), self.rules)
+        return unified.enrich(self.lines, names, DerivedRows(self.raw, lines_of, total, largest))
 
     @cached_property
     def fct_budget_execution(self) -> DataFrame:
@@ -72,7 +81,7 @@ class Models:
 
     @cached_property
     def dim_incisos(self) -> DataFrame:
-        return marts.agency_dimension(self.stg_budget_credits, self.stg_pdf_extractions)
+        return marts.agency_dimension(self._credit_spellings(), self.spellings.where("from_pdf"))
 
     @cached_property
     def dim_categories(self) -> DataFrame:
@@ -84,6 +93,33 @@ class Models:
         from_pdfs = unified.extraction_lines(self.stg_pdf_extractions)
         return unified.credit_lines(self.stg_budget_credits).unionByName(from_pdfs)
 
+    @property
+    def spellings(self) -> DataFrame:
+        """The lines counted by agency, name and kind of source: one stored scan for two marts."""
+        with self._scanning:
+            return self._spellings
+
+    @cached_property
+    def _spellings(self) -> DataFrame:
+        from_pdf = (F.col("data_source") == PDF_SOURCE).alias("from_pdf")
+        return checkpointed(self.lines.groupBy("inciso", "denominacion_inciso", from_pdf).count())
+
+    def _credit_spellings(self) -> DataFrame:
+        from_credits = self.spellings.where("NOT from_pdf")
+        return from_credits.selectExpr("inciso AS org_id", "denominacion_inciso AS org_nombre")
+
+    def traced(self, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+        """Each unified line beside the staged row that it is made of, from a single scan.
+
+        There is a struct with the given ``columns`` for each of ``TRACED_VIEWS``.
+        """
+        staged = {name: getattr(self, name) for name in STAGING_VIEWS}
+        rows = {name: F.struct(*columns[name]) for name in TRACED_VIEWS}
+        absent = dict.fromkeys(staged, F.lit(None))
+        sides = [view.withColumns(absent | {name: rows[name]}) for name, view in staged.items()]
+        lines = unified.unify(*sides, self.names, carry=STAGING_VIEWS)
+        return lines.select(*staged, rows["int_budget_unified"].alias("int_budget_unified"))
+
     @cached_property
     def names(self) -> DataFrame:
         """The canonical names that replace those read from PDFs."""
@@ -107,6 +143,12 @@ class Models:
         """Columns of one of the marts in a form that is cheap to read many times."""
         return checkpointed(mart)
 
+    def mart_keys(self, fact_columns: Sequence[str]) -> dict[str, DataFrame]:
+        """The three marts by name, cheap to read many times, with at least these fact columns."""
+        facts = checkpointed(self.fct_budget_execution.select(*{"categoria", *fact_columns}))
+        categories = marts.category_dimension(facts)
+        return {FACTS: facts, AGENCIES: self.dim_incisos, CATEGORIES: categories}
+
     def publish_view(self, name: str) -> DataFrame:
         """Expose a model to SQL under its name. Staging views also show when they were read."""
         rows = getattr(self, name)
@@ -124,17 +166,17 @@ class StoredModels(Models):
 
     def __init__(self, spark: SparkSession, raw: Mapping[str, DataFrame], warehouse_dir: str):
         super().__init__(raw)
-        for name in TABLE_SCHEMAS:
-            if not is_complete(spark, f"{warehouse_dir}/{name}"):
-                raise RuntimeError(f"{warehouse_dir} has no complete {name}; build it first.")
-        self.fct_budget_execution = read_mart(spark, warehouse_dir, FACTS)
-        self.dim_incisos = read_mart(spark, warehouse_dir, AGENCIES)
-        self.dim_categories = read_mart(spark, warehouse_dir, CATEGORIES)
+        self.fct_budget_execution = read_complete_mart(spark, warehouse_dir, FACTS)
+        self.dim_incisos = read_complete_mart(spark, warehouse_dir, AGENCIES)
+        self.dim_categories = read_complete_mart(spark, warehouse_dir, CATEGORIES)
         self.amounts = self.fact_totals = self.fct_budget_execution
 
     def reusable(self, mart: DataFrame) -> DataFrame:
         return mart
 
+    def mart_keys(self, fact_columns: Sequence[str]) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in TABLE_SCHEMAS}
+
 
 def store_mart(rows: DataFrame, warehouse_dir: str, name: str) -> DataFrame:
     """Replace a mart's stored table, expose it to SQL under its name and return it."""
@@ -148,6 +190,13 @@ def read_mart(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{warehouse_dir}/{name}", TABLE_SCHEMAS[name])
 
 
+def read_complete_mart(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_mart`, but refuses a table that a stopped run left incomplete."""
+    if not is_complete(spark, f"{warehouse_dir}/{name}"):
+        raise RuntimeError(f"{warehouse_dir} has no complete {name}; build it first.")
+    return read_mart(spark, warehouse_dir, name)
+
+
 def open_models(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> Models:
     """The models over a source folder, with the marts of a built warehouse if one is given."""
     raw = InputTables(spark, source_dir)

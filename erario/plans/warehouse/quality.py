@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from erario.operators.checks import Check, NotNull, Relationship, Unique, run_checks
-from erario.plans.warehouse.models import AGENCIES, CATEGORIES, FACTS, VIEWS, Models
-from erario.session import in_parallel
+from erario.plans.warehouse.models import FACTS, TRACED_VIEWS, VIEWS, Models
 
 WAREHOUSE_CHECKS = (
     NotNull("stg_budget_credits", "fiscal_year"),
@@ -33,14 +32,18 @@ WAREHOUSE_CHECKS = (
 
 
 def check_models(
-    spark: SparkSession, models: Models, checks: Sequence[Check] = WAREHOUSE_CHECKS
+    models: Models,
+    stored: Mapping[str, DataFrame] | None = None,
+    checks: Sequence[Check] = WAREHOUSE_CHECKS,
 ) -> DataFrame:
-    """One row per check, with its failures, status and the number of rows it looked at."""
-    # Planning a mart takes Spark jobs of its own, and two checks read the agencies.
-    marts = {
-        FACTS: lambda: models.fct_budget_execution,
-        AGENCIES: lambda: models.reusable(models.dim_incisos),
-        CATEGORIES: lambda: models.dim_categories,
-    }
-    planned = in_parallel(spark, marts)
-    return run_checks(planned | {name: getattr(models, name) for name in VIEWS}, checks)
+    """One row per check, with its failures, status and the number of rows it looked at.
+
+    The marts are checked as ``stored`` if that is given. Three of the views share one scan.
+    """
+
+    def checked_columns(model: str) -> list[str]:
+        return sorted({check.column for check in checks if check.model == model})
+
+    marts = stored or models.mart_keys(checked_columns(FACTS))
+    traced = models.traced({name: checked_columns(name) for name in TRACED_VIEWS})
+    return run_checks({**marts, **{name: getattr(models, name) for name in VIEWS}}, checks, traced)

@@ -18,7 +18,7 @@ from erario.operators.joins import attach, broadcast_if_small
 from erario.operators.lag import DerivedRows
 from erario.operators.ranking import top_k_per_group
 from erario.plans.warehouse import marts, unified
-from erario.plans.warehouse.build import publish_marts
+from erario.plans.warehouse.build import store_marts
 from erario.plans.warehouse.models import FACTS, TABLE_LAYOUTS, Models, read_mart
 from erario.plans.warehouse.staging import CreditLayout
 from erario.plans.warehouse.unified import LINE_COLUMNS, SERIES, SERIES_ORDER
@@ -37,7 +37,7 @@ def apply_late_credits(
     left incomplete is first rebuilt.
     """
     update_facts = partial(_update_facts, spark, models, late, warehouse_dir)
-    return publish_marts(spark, models, warehouse_dir, update_facts)[FACTS]
+    return store_marts(spark, models, warehouse_dir, update_facts)[FACTS]
 
 
 def _update_facts(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +75,9 @@ def names_for_extractions(
     return F.broadcast(names) if highest - lowest < MAX_BROADCAST_AGENCIES else names
 
 
-def credit_lines(credits: DataFrame, unknown_execution: float | None = 0.0) -> DataFrame:
+def credit_lines(
+    credits: DataFrame, unknown_execution: float | None = 0.0, carry: Sequence[str] = ()
+) -> DataFrame:
     """Staged credits as budget lines."""
     return credits.select(
         "fiscal_year",
@@ -83,10 +87,13 @@ def credit_lines(credits: DataFrame, unknown_execution: float | None = 0.0) -> D
         F.col("monto_vigente").alias("credito_vigente"),
         F.coalesce("monto_ejecutado", F.lit(unknown_execution)).alias("ejecucion"),
         "data_source",
+        *carry,
     )
 
 
-def extraction_lines(extractions: DataFrame, unknown_execution: float | None = 0.0) -> DataFrame:
+def extraction_lines(
+    extractions: DataFrame, unknown_execution: float | None = 0.0, carry: Sequence[str] = ()
+) -> DataFrame:
     """A batch or stream of staged PDF records as budget lines, under the names that were read."""
     return extractions.select(
         "fiscal_year",
@@ -96,6 +103,7 @@ def extraction_lines(extractions: DataFrame, unknown_execution: float | None = 0
         F.col("monto").alias("credito_vigente"),
         F.lit(unknown_execution).cast("double").alias("ejecucion"),
         "data_source",
+        *carry,
     )
 
 
@@ -115,10 +123,15 @@ def unify(
     extractions: DataFrame,
     names: DataFrame,
     unknown_execution: float | None = 0.0,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """All staged rows as keyed lines; ``unknown_execution`` stands in for unreported spending."""
-    from_pdfs = with_canonical_names(extraction_lines(extractions, unknown_execution), names)
-    return credit_lines(credits, unknown_execution).unionByName(from_pdfs).select(budget_id(), "*")
+    """All staged rows as keyed lines; ``unknown_execution`` stands in for unreported spending.
+
+    The columns named in ``carry``, which both sides must have, are passed on as they are.
+    """
+    from_pdfs = with_canonical_names(extraction_lines(extractions, unknown_execution, carry), names)
+    lines = credit_lines(credits, unknown_execution, carry).unionByName(from_pdfs)
+    return lines.select(budget_id(), "*")
 
 
 def execution_rate() -> Column:

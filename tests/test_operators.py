@@ -176,10 +176,26 @@ def test_profiles_cope_with_any_column_name_and_skip_text_for_statistics(spark):
     assert tuple(described) == ("Gasto.total", 2, 1, 2.0, math.sqrt(2), 1.0, 1.0, 3.0, 3.0, 3.0)
 
 
-def test_sample_rows_are_rows_of_the_table_whatever_its_partitioning(spark):
-    rows = spark.range(100).withColumn("double", F.col("id") * 2)
-    sample = profiles.sample_rows({"t": rows}, 3)
-    assert_same_rows(sample, profiles.sample_rows({"t": rows.repartition(5)}, 3))
-    cells = {(row["row_no"], row["column_name"]): int(row["cell_text"]) for row in sample.collect()}
-    assert len(cells) == 6
-    assert all(cells[number, "double"] == 2 * cells[number, "id"] for number in (1, 2, 3))
+@pytest.mark.parametrize("copies", [2, 700], ids=["within the first rows", "over several files"])
+def test_sample_rows_are_the_first_distinct_ones(spark, tmp_path, copies):
+    rows = spark.range(3000, numPartitions=3).selectExpr(f"id DIV {copies} AS n", "-n AS `a.b`")
+    rows.write.parquet(f"{tmp_path}/t")
+    sample = profiles.sample_rows({"t": spark.read.parquet(f"{tmp_path}/t")}, 3)
+    assert list(map(tuple, sample.collect())) == [
+        ("t", n + 1, *cell) for n in range(3) for cell in [("n", str(n)), ("a.b", str(-n))]
+    ]
+
+
+def test_sample_rows_open_no_later_file(spark, tmp_path):
+    spark.range(9, numPartitions=1).write.parquet(f"{tmp_path}/t")
+    (tmp_path / "t/z.parquet").write_bytes(b"made up, and no Parquet file")
+    table = spark.read.schema("id bigint").parquet(f"{tmp_path}/t")
+    assert profiles.sample_rows({"t": table}, 3).count() == 3
+
+
+def test_models_that_share_a_scan_keep_their_own_counts(spark):
+    rows = [((1,), (None,)), ((None,), (None,)), (None, (2,))]
+    traced = local_frame(spark, rows, "a struct<x: int>, b struct<x: int>")
+    models = {name: traced.where(F.isnotnull(name)).select(f"{name}.*") for name in "ab"}
+    checks = [NotNull("a", "x"), NotNull("b", "x"), Unique("b", "x")]
+    assert_same_rows(run_checks(models, checks, traced), run_checks(models, checks))

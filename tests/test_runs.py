@@ -95,8 +95,10 @@ def test_a_failed_ingest_holds_back_the_build_until_the_run_is_restarted(spark,
     assert [run["status"] for run in read_run_log(spark, warehouse).collect()] == ["failed"]
 
     add_file(source, "site_pages", tricky_rows.SITE_PAGES)
-    summary = jobs.weekly_refresh(spark, str(source), str(lake), str(warehouse))
+    summary = jobs.weekly_refresh(spark, str(source), str(lake), str(warehouse), "weekly")
     assert_same_rows(summary, weekly_summary(str(source)))
+    facts = spark.newSession().table("weekly.fct_budget_execution")
+    assert_same_rows(facts, specified_rows(str(source), "fct_budget_execution"))
 
 
 def test_a_build_from_downloads_equals_one_from_the_tables_it_lands(spark, source_dir, tmp_path):

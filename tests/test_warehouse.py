@@ -7,7 +7,7 @@ from erario.cli import jobs as all_jobs
 from erario.frames import local_frame
 from erario.plans.reports import spending
 from erario.plans.warehouse import jobs, staging
-from erario.plans.warehouse.models import FACTS, VIEWS, open_models, read_mart
+from erario.plans.warehouse.models import FACTS, TABLE_SCHEMAS, VIEWS, open_models, read_mart
 from erario.sources.inputs import RAW_TABLES, SCHEMAS, read_input
 from erario.sources.registry import register_tables
 from erario.sources.run_log import read_run_log
@@ -198,3 +198,17 @@ def test_registering_drops_retired_names_but_never_data(spark, tmp_path):
     with pytest.raises(ValueError, match="not an external table"):
         register_tables(spark, {}, "registry_test", retired=["managed"])
     assert spark.table("registry_test.managed").count() == 5
+
+
+def test_published_marts_are_found_by_name_and_replaced_in_full(spark, tricky_dir, tmp_path):
+    later = write_source(tmp_path / "in", raw_budget_credits_int=[credit(2044, 1, "Faros", "", 5)])
+    for source in (tricky_dir, later, write_source(tmp_path / "empty")):
+        listing = jobs.publish_marts(spark, source, f"{tmp_path}/el almacén", "published")
+        expected = []
+        for table, schema in TABLE_SCHEMAS.items():
+            rows = specified_rows(source, table)
+            assert_same_rows(spark.newSession().table(f"published.{table}"), rows)
+            for name, kind in map(str.split, schema.split(",")):
+                nulls = sum(row[name] is None for row in rows)
+                expected.append((table, name, kind, name == "fiscal_year", len(rows), nulls))
+        assert sorted(map(tuple, listing.collect())) == sorted(expected)
