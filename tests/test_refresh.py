@@ -23,7 +23,7 @@ GRAIN = ("fiscal_year", "inciso", "denominacion_inciso", "categoria")
 
 
 def build_marts(spark, source_dir: str, warehouse_dir) -> None:
-    build.publish_marts(spark, open_models(spark, source_dir), str(warehouse_dir))
+    build.store_marts(spark, open_models(spark, source_dir), str(warehouse_dir))
 
 
 def built_without_the_late_table(spark, source_dir: str, tmp_path) -> set[tuple]:
