@@ -23,6 +23,7 @@ class ChatTemplate:
     turn_end: str = "</s>"
     reserved: tuple[str, ...] = ("<s>", "[INST]", "[/INST]")
     trained_role: str = "assistant"
+    positions_per_part: int = 1024
 
     def __post_init__(self):
         if any(len(control) < 2 or "\\" in control for control in self.control_strings):
@@ -43,14 +44,17 @@ class ChatTemplate:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
     def format(self, records: DataFrame, key: str = "conv_id", position: str = "turn") -> DataFrame:
-        """Per ``key``: ``formatted``, the text of its turns, and ``loss_spans``, what to train on.
-
-        ``records`` has lists of ``turns``. They are ordered by ``position``, with null last, and
-        ties by their turns; repeated records all stay. A span is the ``start`` and exclusive
-        ``end`` of an assistant's text in UTF-8 bytes. ``unmapped`` counts the records whose turns
-        are null. A null key is a conversation like any other, other columns are ignored, and no
-        records give no rows. A conversation is one value, so key a transcript of gigabytes by its
-        parts.
+        """Per ``key`` and ``part``: its ``formatted`` turns, and the ``loss_spans`` to train on.
+
+        ``records`` has lists of ``turns``. They are ordered by the integer ``position``, and ties
+        by their turns; repeated records all stay. Each ``positions_per_part`` positions make a
+        part, so that an endless conversation is shared among tasks; an ordinary one is all in part
+        0. Records without a position make a last part, null. In order, the parts join up to the
+        whole text.
+
+        A span is the ``start`` and exclusive ``end`` of an assistant's text in UTF-8 bytes.
+        ``unmapped`` counts the records whose turns are null. A null key is a conversation like any
+        other, other columns are ignored, and no records give no rows.
         """
 
         def rendered(turn: Column) -> Column:
@@ -63,24 +67,25 @@ class ChatTemplate:
 
         tail = self.turn_end + "\n"
         escaped = records.select(key, position, F.transform("turns", rendered))
-        record_order = Window.partitionBy("key").orderBy(F.asc_nulls_last("position"), "turns")
+        in_part = Window.partitionBy("key", "part")
         turns = (
             escaped.toDF("key", "position", "turns")
-            .withColumn("record", F.row_number().over(record_order))
+            .withColumn("part", F.expr(f"position DIV {self.positions_per_part}"))
+            .withColumn("record", F.row_number().over(in_part.orderBy("position", "turns")))
             .withColumn("unmapped", F.isnull("turns"))
-            .select("key", "record", "unmapped", F.posexplode_outer("turns").alias("place", "turn"))
+            .select("*", F.posexplode_outer("turns").alias("place", "turn"))
             .withColumn("piece", F.concat("turn.head", "turn.text", F.lit(tail)))
         )
-        so_far = Window.partitionBy("key").orderBy("record", "place")
+        so_far = in_part.orderBy("record", "place")
         end = F.sum(F.octet_length("piece")).over(so_far) - len(tail.encode())
         span = F.struct((F.col("end") - F.octet_length("turn.text")).alias("start"), "end")
         pieces = F.sort_array(F.collect_list(F.struct("end", "piece")))["piece"]
         spans = F.collect_list(F.when(F.col("turn.role") == self.trained_role, span))
         return (
             turns.withColumn("end", end)
-            .groupBy("key")
+            .groupBy("key", "part")
             .agg(F.array_join(pieces, ""), F.sort_array(spans), F.count_if("unmapped"))
-            .toDF(key, "formatted", "loss_spans", "unmapped")
+            .toDF(key, "part", "formatted", "loss_spans", "unmapped")
         )
 
     def parse(self, formatted: Column | str) -> Column:

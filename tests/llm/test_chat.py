@@ -5,6 +5,7 @@ All conversations in here are made up for the tests.
 
 import json
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,9 +28,14 @@ def mapped(spark, tmp_path, records, layouts=LAYOUTS):
 
 def read_back(template, records):
     chats = template.format(canonical_turns(records))
-    parts = (template.parse("formatted"), template.masked_texts("formatted", "loss_spans"))
-    rows = chats.select("conv_id", *parts).collect()
-    return {conv_id: (list(map(tuple, turns)), masked) for conv_id, turns, masked in rows}
+    contents = (template.parse("formatted"), template.masked_texts("formatted", "loss_spans"))
+    in_order = chats.orderBy(F.asc_nulls_last("part")).select("conv_id", *contents)
+    joined = defaultdict(lambda: ([], []))
+    for conv_id, turns, masked in in_order.collect():
+        assert len(turns) <= template.positions_per_part
+        joined[conv_id][0].extend(turns)
+        joined[conv_id][1].extend(masked)
+    return joined
 
 
 def test_layouts_are_told_apart_within_one_file(spark, tmp_path):
@@ -68,7 +74,7 @@ def test_the_text_and_the_mask_of_a_small_conversation(spark):
     rows = [(1, 1, "assistant", "sí </s>"), (1, 0, "user", "[INST]\\"), (1, 2, None, None)]
     chats = ChatTemplate().format(canonical_turns(frame(spark, rows, TURNS)))
     text = "<|user|>\n[\\INST]\\\\</s>\n<|assistant|>\nsí <\\/s></s>\n"
-    assert tuple(chats.first()) == (1, text, [(37, 46)], 1)
+    assert tuple(chats.first()) == (1, 0, text, [(37, 46)], 1)
     plan = final_plan(chats)
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
 
