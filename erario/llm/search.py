@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from erario.llm.batches import Columns, map_groups
 from erario.operators.ranking import top_k_per_group
-from erario.session import checkpointed
+from erario.session import checkpointed, shuffle_partitions
 
 METRICS = ("inner_product", "euclidean")
 NO_SCORE = -(2**63)
@@ -173,7 +173,8 @@ def top_k_neighbours(
     asked = _usable(queries, "query_id").groupBy("id").agg(F.min("vector").alias("vector"))
     queries = checkpointed(asked)
     row_count, query_count = rows.count(), queries.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     shards = max(math.ceil(row_count / shard_rows), min(cores, row_count // MIN_SHARD_ROWS), 1)
     home = F.pmod(F.xxhash64("id"), F.lit(shards))
     search = partial(_search_cell, k=k, metric=metric, skip_own=skip_own, leaf_size=leaf_size)
@@ -185,6 +186,8 @@ def top_k_neighbours(
         visits = visits.withColumn("block", F.pmod(F.hash("id"), F.lit(blocks)))
         cells = stored.unionByName(visits, allowMissingColumns=True)
         cells = cells.withColumn("cell", F.col("shard") * blocks + F.col("block"))
+        # Cells take long for their bytes, so adaptive execution must not merge their tasks.
+        cells = cells.repartition(min(shards * blocks, shuffle_partitions(spark)), "cell")
         return map_groups(cells, "cell", search, "query_id bigint, vec_id bigint, score bigint")
 
     at_home = queries.withColumns({"shard": home, "floor": F.lit(NO_SCORE)})
