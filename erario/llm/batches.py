@@ -16,6 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from erario.frames import as_struct
 from erario.functions.text import quoted
 from erario.llm.arrays import run_starts
+from erario.session import shuffle_partitions
 
 # Arrays made from this much text mostly stay in the processor's cache.
 SLICE_BYTES = 1 << 20
@@ -102,6 +103,12 @@ def unwrapped(rows: DataFrame, columns: Sequence[str], **changed: Column) -> Dat
     return rows.select([values.get(name, F.col("others")[name]).alias(name) for name in columns])
 
 
+def dealt_evenly(rows: DataFrame, key: str, groups: int) -> DataFrame:
+    """Give groups numbered from 0 to the tasks in turn. Hashing would pile several onto some."""
+    tasks = min(groups, shuffle_partitions(rows.sparkSession))
+    return rows.withColumn(key, F.col(key).cast("int")).repartitionById(tasks, key)
+
+
 def map_groups(
     rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: StructType | str
 ) -> DataFrame:

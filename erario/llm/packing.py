@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.llm import arrays
-from erario.llm.batches import Columns, map_groups, map_texts, texts_of
+from erario.llm.batches import Columns, dealt_evenly, map_groups, map_texts, texts_of
 from erario.llm.tokenizing import ID_TYPE, Encoder, default_tokenizer_file
 
 SLICE_BYTES = 4 << 20
@@ -79,7 +79,8 @@ class Packer:
         most_pieces = F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / self.capacity) + 1
         groups = math.ceil((texts.agg(F.sum(most_pieces)).first()[0] or 1) / self.pieces_per_group)
         group = F.pmod(F.xxhash64(F.lit(self.seed), "doc_id", "start", "length"), F.lit(groups))
-        return map_texts(texts, cut, _PIECE, SLICE_BYTES).withColumn("group", group)
+        pieces = map_texts(texts, cut, _PIECE, SLICE_BYTES)
+        return dealt_evenly(pieces.withColumn("group", group), "group", groups)
 
     def _placed(self, group: pa.Table) -> pa.Table:
         """A group's pieces with ``sequence_id`` and ``offset``, whatever order they came in."""
