@@ -1,9 +1,9 @@
 """Tables of counts by 64-bit hash: summed by Spark, stored as sorted arrays, read by memory map.
 
-A table is one Arrow file per range of hashes. A file holds its sorted keys and, for each, the
-number of its row of counts; few rows are distinct, so an entry takes about ten bytes. Workers map
-the files read-only, which shares one copy among them in the page cache and loads only the pages
-they touch.
+A table is one Arrow file per range of hashes. Few rows of counts are distinct, so a file lists
+those once, and a key's entry is one 64-bit word: its hash, with the number of its row in place of
+the last dozen bits or so. Workers map the files read-only, which shares one copy among them in the
+page cache and loads only the pages they touch.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.llm.arrays import run_starts, tuple_hashes
-from erario.llm.batches import Columns, map_groups
+from erario.llm.batches import Columns, dealt_evenly, map_groups
 from erario.sources.task_files import Folder
 
 BLOCK_SCHEMA = "shard bigint, entries bigint, keys binary, counts binary"
@@ -44,15 +44,17 @@ def _inflated(block: pa.BinaryScalar, dtype: type, shape: tuple[int, int]) -> np
     return np.frombuffer(pa.decompress(block.as_buffer(), size, "zstd"), dtype).reshape(shape)
 
 
+def _file_name(shard: int) -> str:
+    return f"shard-{shard:05d}.arrow"
+
+
 def _file_content(keys: np.ndarray, counts: np.ndarray) -> pa.Buffer:
     codes, distinct = pd.factorize(tuple_hashes(counts.T))
     holders = np.empty(len(distinct), np.int64)
     holders[codes] = np.arange(len(codes))
-    arrays = {
-        "keys": keys,
-        "codes": codes.astype(np.min_scalar_type(len(distinct))),
-        "rows": counts[holders].ravel(),
-    }
+    code_bits = len(distinct).bit_length()
+    entries = keys >> code_bits << code_bits | codes.astype(np.uint64)
+    arrays = {"entries": np.sort(entries), "rows": counts[holders].ravel()}
     lists = {name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()}
     record, sink = pa.record_batch(lists), pa.BufferOutputStream()
     with pa.ipc.new_file(sink, record.schema) as writer:
@@ -62,15 +64,15 @@ def _file_content(keys: np.ndarray, counts: np.ndarray) -> pa.Buffer:
 
 @dataclass(frozen=True)
 class CountTable:
-    """Where a table's files are, how many there are, and how many counts a key has."""
+    """A table's uniquely named folder, how many files it has, and how many counts a key has."""
 
     folder: str
-    name: str
     shards: int
     width: int
 
-    def _file_name(self, shard: int) -> str:
-        return f"{self.name}-{shard:05d}.arrow"
+    def _within_shard(self, keys: np.ndarray) -> np.ndarray:
+        """Keys without what their shard tells, so that a larger table confuses no more of them."""
+        return keys * np.uint64(self.shards)
 
     def _shard_runs(self, sorted_keys: np.ndarray) -> Iterator[tuple[int, slice]]:
         shards = (sorted_keys >> 32) * self.shards >> 32
@@ -109,13 +111,19 @@ class CountTable:
 
         def store(group: pa.Table) -> Columns:
             keys, counts = self._merged(group.drop_null())
-            name = self._file_name(group["shard"][0].as_py())
-            Folder(self.folder, f"{self.folder}/_drafts").put(name, _file_content(keys, counts))
+            name = _file_name(group["shard"][0].as_py())
+            content = _file_content(self._within_shard(keys), counts)
+            Folder(self.folder, f"{self.folder}/_drafts").put(name, content)
             return summarise(counts)
 
         every_shard = blocks.sparkSession.range(self.shards, numPartitions=1).toDF("shard")
         groups = blocks.unionByName(every_shard, allowMissingColumns=True)
-        return map_groups(groups, "shard", store, schema)
+        return map_groups(dealt_evenly(groups, "shard", self.shards), "shard", store, schema)
+
+    def share(self, spark: SparkSession) -> None:
+        """Have Spark copy the written table to every executor, unless they can map it in place."""
+        if not self.folder.startswith(_MOUNTED):
+            spark.sparkContext.addFile(self.folder, recursive=True)
 
     def reader(self) -> Callable[[np.ndarray], np.ndarray]:
         """For use in a task: a function from sorted keys to their counts, zero where unknown."""
@@ -127,7 +135,7 @@ class CountTable:
 
         def arrays_of(shard: int) -> list[np.ndarray]:
             if shard not in mapped:
-                with pa.memory_map(f"{folder}/{self._file_name(shard)}") as file:
+                with pa.memory_map(f"{folder}/{_file_name(shard)}") as file:
                     record = pa.ipc.open_file(file).get_batch(0)
                 mapped[shard] = [column.values.to_numpy() for column in record.columns]
             return mapped[shard]
@@ -135,18 +143,14 @@ class CountTable:
         def counts_of(sorted_keys: np.ndarray) -> np.ndarray:
             counts = np.zeros((len(sorted_keys), self.width), np.int64)
             for shard, run in self._shard_runs(sorted_keys):
-                keys, codes, rows = arrays_of(shard)
-                if len(keys):
-                    places = np.minimum(np.searchsorted(keys, sorted_keys[run]), len(keys) - 1)
-                    known = keys[places] == sorted_keys[run]
-                    counts[run] = rows.reshape(-1, self.width).take(codes[places], axis=0)
-                    counts[run][~known] = 0
+                entries, rows = arrays_of(shard)
+                if len(entries):
+                    rows = rows.reshape(-1, self.width)
+                    code_bits = len(rows).bit_length()
+                    wanted = self._within_shard(sorted_keys[run]) >> code_bits << code_bits
+                    codes = entries.take(np.searchsorted(entries, wanted), mode="clip") ^ wanted
+                    known = np.flatnonzero(codes < len(rows))
+                    counts[run.start + known] = rows.take(codes[known].view(np.int64), axis=0)
             return counts
 
         return counts_of
-
-
-def share_with_workers(spark: SparkSession, folder: str) -> None:
-    """Have Spark copy a folder of tables to every executor, unless they can map it where it is."""
-    if not folder.startswith(_MOUNTED):
-        spark.sparkContext.addFile(folder, recursive=True)

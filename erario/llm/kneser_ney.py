@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from erario.frames import local_frame
 from erario.llm import arrays
 from erario.llm.batches import Columns, annotate, map_texts, texts_of
-from erario.llm.hash_arrays import BLOCK_SCHEMA, CountTable, share_with_workers
+from erario.llm.hash_arrays import BLOCK_SCHEMA, CountTable
 from erario.session import configured, fresh_dir
 from erario.sources import paths
 
 # The hashes that stand for the start and the end of a text.
-BEGIN, END = np.uint64(1), np.uint64(2)
+BEGIN, END = arrays.scrambled(np.array([1, 2], np.uint64))
 # An n-gram's counts: its occurrences, and its Kneser-Ney count. Below the highest order follow the
 # sum of the latter over the n-grams that continue it, and how many of those count 1, 2 and more.
 RAW, ADJUSTED, FOLLOWERS, FOLLOWER_KINDS = 0, 1, 2, slice(3, 6)
@@ -114,16 +114,16 @@ def _discounts(totals: Row) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _tables(folder: str, order: int, shards: int) -> list[CountTable]:
+def _tables(prefix: str, order: int, shards: int) -> list[CountTable]:
     widths = [FOLLOWER_KINDS.stop] * (order - 1) + [ADJUSTED + 1]
-    return [CountTable(folder, f"{n}-grams", shards, width) for n, width in enumerate(widths, 1)]
+    return [CountTable(f"{prefix}-{n}-grams", shards, width) for n, width in enumerate(widths, 1)]
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
     """Where a model's tables are, and the few numbers that go with them."""
 
-    folder: str
+    prefix: str
     shards: int
     discounts: Sequence[Sequence[float]]
     train_tokens: int
@@ -143,21 +143,22 @@ class KneserNeyModel:
             raise ValueError("The order must be at least 1.")
         spark, docs = docs.sparkSession, docs.select("text")
         model_dir = paths.qualified(spark, model_dir or fresh_dir(spark, "language-model"))
-        folder = f"{model_dir}/tables-{uuid.uuid4().hex}"
+        prefix = f"{model_dir}/{uuid.uuid4().hex}"
         text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         cores = spark.sparkContext.defaultParallelism
         shards = max(math.ceil(text_bytes / TEXT_BYTES_PER_SHARD), cores)
 
-        tables, totals = [*_tables(folder, order, shards), None], []
+        tables, totals = [*_tables(prefix, order, shards), None], []
         # An order's shuffle is as large as its table, and of no use once that is written.
         with configured(spark, _DROP_SHUFFLES, "true"):
             for n in range(order, 0, -1):
                 totals.insert(0, _count_order(docs, n, tables[n - 1], tables[n]))
+                tables[n - 1].share(spark)
 
         words, discounts = totals[0], [list(_discounts(counts)) for counts in totals]
         kinds = (words.once, words.twice, words.distinct - words.once - words.twice)
         spare = float(np.dot(kinds, discounts[0]))
-        model = cls(folder, shards, discounts, words.tokens, words.distinct, words.adjusted, spare)
+        model = cls(prefix, shards, discounts, words.tokens, words.distinct, words.adjusted, spare)
         header = local_frame(spark, [[json.dumps(asdict(model))]], "value string")
         header.write.mode("overwrite").text(f"{model_dir}/header")
         return model
@@ -195,8 +196,9 @@ class KneserNeyModel:
         empty, and repeated rows alike. The new columns replace old ones of their names. Nothing is
         shuffled.
         """
-        share_with_workers(docs.sparkSession, self.folder)
-        tables, readers = _tables(self.folder, len(self.discounts), self.shards), []
+        tables, readers = _tables(self.prefix, len(self.discounts), self.shards), []
+        for table in tables:
+            table.share(docs.sparkSession)
 
         def measures(texts: pa.Array) -> Columns:
             if not readers:

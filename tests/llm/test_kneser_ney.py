@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from erario.llm import jobs, kneser_ney
+from erario.llm import hash_arrays, jobs, kneser_ney
 from erario.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel
 from tests.llm.support import ODD_ROWS, by_id, documents, words_of
 from tests.support.tables import input_rows
@@ -101,6 +101,14 @@ def test_odd_documents_and_a_saved_model(spark, odd_docs, tmp_path):
         assert row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens))
 
 
+def test_tables_that_workers_cannot_map_in_place_are_fetched(spark, monkeypatch):
+    docs = documents(spark, chain_texts(30, seed=3))
+    model = KneserNeyModel.train(docs, order=2)
+    in_place = model.score(docs).collect()
+    monkeypatch.setattr(hash_arrays, "_MOUNTED", "no-such-scheme:")
+    assert KneserNeyModel.train(docs, order=2).score(docs).collect() == in_place
+
+
 def test_a_model_of_nothing(no_docs, odd_docs):
     model = KneserNeyModel.train(no_docs)
     assert model.score(no_docs).isEmpty()
