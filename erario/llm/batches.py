@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from erario.session import shuffle_partitions
 
 # Arrays made from this much text mostly stay in the processor's cache.
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -29,11 +31,17 @@ def _table(columns: Columns, schema: pa.Schema) -> pa.Table:
 
 
 def _slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1
-        starts = run_starts(np.cumsum(sizes, dtype=np.int64) // max_bytes)
-        for start, end in pairwise([*starts, len(batch)]):
-            yield batch.slice(start, end - start)
+    def numbered_parts() -> Iterator[tuple[int, pa.RecordBatch]]:
+        seen = 0
+        for batch in batches:
+            sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + 1
+            numbers = (seen + np.cumsum(sizes)) // max_bytes
+            for start, end in pairwise([*run_starts(numbers), len(batch)]):
+                yield numbers[start], batch.slice(start, end - start)
+            seen += sizes.sum()
+
+    for _, parts in groupby(numbered_parts(), key=itemgetter(0)):
+        yield pa.concat_batches([part for _, part in parts])
 
 
 def texts_of(rows: pa.RecordBatch | pa.Table) -> pa.Array:
@@ -51,14 +59,18 @@ def map_texts(
     """Give ``task`` each partition in slices, and return the columns that it yields as rows.
 
     A slice holds whole texts: at most ``max_bytes`` besides its first one. Bytes that are not valid
-    UTF-8 arrive as replacement characters.
+    UTF-8 arrive as replacement characters. A session that sets no size for its Arrow batches is
+    given a small one, since an executor holds several copies of each batch outside its heap.
     """
+    if docs.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES, SLICE_BYTES)
     struct = as_struct(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(_slices(batches, max_bytes)):
             yield from _table(columns, arrow_schema).to_batches()
+        pa.default_memory_pool().release_unused()
 
     valid_text = F.make_valid_utf8(F.col("text").cast("string"))
     return docs.withColumn("text", valid_text).mapInArrow(run, struct)

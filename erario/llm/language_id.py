@@ -35,7 +35,7 @@ SMOOTHING = 0.01
 MAX_WORD_EVIDENCE = 8.0
 RULED_OUT = -1e6
 # Long slices let many texts share a Viterbi step. Text bytes times languages bound their scores.
-SLICE_BYTES, SLICE_CELLS = 3 << 20, 16 << 20
+SLICE_BYTES, SLICE_CELLS = 2 << 20, 16 << 20
 
 _FEATURES, _SCRIPTS = 1 << FEATURE_BITS, OTHER_SCRIPT + 1
 _PREDICTION = (
