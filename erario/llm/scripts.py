@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +34,6 @@ NO_LETTER, OTHER_SCRIPT = 0, len(SCRIPT_RANGES) + 1
 _END_OF_LETTERS = 0x40000
 
 
-@cache
 def script_table() -> np.ndarray:
     """The script number of every code point up to the last plane that has letters."""
     table = np.full(_END_OF_LETTERS, OTHER_SCRIPT, np.uint8)
