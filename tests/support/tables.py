@@ -71,6 +71,7 @@ def rows_of(frame: DataFrame) -> list[dict]:
 def _sort_key(row: dict) -> tuple:
     """Exact values first, so that rounding noise in a float cannot reorder rows."""
     values = [row[name] for name in sorted(row)]
+    values = [sorted(value.items()) if isinstance(value, dict) else value for value in values]
     exact = [repr(value) if not isinstance(value, float) else "" for value in values]
     return exact, [float(f"{value:.9g}") for value in values if isinstance(value, float)]
 
