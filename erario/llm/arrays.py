@@ -68,6 +68,22 @@ class RunningHash:
         return (self._sums[ends] - self._sums[starts]) * self._shifts[starts]
 
 
+class RepeatCounter:
+    """Counts the repeats of keys over all the batches of a task, in eight bytes per row."""
+
+    def __init__(self):
+        self._seen = np.empty(0, np.int64)
+
+    def earlier(self, keys: np.ndarray) -> np.ndarray:
+        """How often each key has occurred before its place."""
+        order = np.argsort(keys, kind="stable")
+        ordered, counts = keys[order], np.empty(len(keys), np.int64)
+        first, after = (np.searchsorted(self._seen, ordered, side) for side in ("left", "right"))
+        counts[order] = after - first + np.arange(len(keys)) - np.searchsorted(ordered, ordered)
+        self._seen = np.insert(self._seen, after, ordered)
+        return counts
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of text or binary values without nulls, and the offsets of the values in them."""
     values = values.cast(pa.large_binary())

@@ -50,7 +50,8 @@ class Packer:
     """How documents become sequences. ``end_id`` closes every document.
 
     A null text is empty, and so just the end id. Every row is packed, also one that repeats another
-    or has no id. Columns other than ``doc_id`` and ``text`` are ignored. No rows give no rows.
+    or has no id. Each repeat draws its own group, so the copies that a mix makes rarely share a
+    sequence. Columns other than ``doc_id`` and ``text`` are ignored. No rows give no rows.
     """
 
     end_id: int
@@ -64,6 +65,7 @@ class Packer:
         encoder = Encoder(self.tokenizer_file or default_tokenizer_file())
 
         def cut(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            repeats = arrays.RepeatCounter()
             for rows in slices:
                 ids, offsets = encoder.encode(texts_of(rows))
                 ids, doc_tokens = np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
@@ -72,15 +74,21 @@ class Packer:
                 starts = arrays.ranges(0, piece_counts) * self.capacity
                 lengths = np.minimum(doc_tokens[owners] - starts, self.capacity)
                 pieces = arrays.binary_array(ids, arrays.offsets_of(lengths))
-                yield rows["doc_id"].take(owners), starts, lengths, doc_tokens[owners], pieces
+                doc_ids, draws = rows["doc_id"].take(owners), rows["draw"].to_numpy()
+                lots = draws[owners], repeats.earlier(draws)[owners]
+                yield doc_ids, starts, lengths, doc_tokens[owners], pieces, *lots
 
         texts = docs.select(F.col("doc_id").cast("bigint"), "text")
         # A token is at least a byte, so the bytes bound the pieces before anything is tokenised.
         most_pieces = F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / self.capacity) + 1
         groups = math.ceil((texts.agg(F.sum(most_pieces)).first()[0] or 1) / self.pieces_per_group)
-        group = F.pmod(F.xxhash64(F.lit(self.seed), "doc_id", "start", "length"), F.lit(groups))
-        pieces = map_texts(texts, cut, _PIECE, SLICE_BYTES)
-        return dealt_evenly(pieces.withColumn("group", group), "group", groups)
+        drawn = texts.withColumn("draw", F.xxhash64(F.lit(self.seed), "doc_id", "text"))
+        pieces = map_texts(drawn, cut, f"{_PIECE}, draw bigint, repeat bigint", SLICE_BYTES)
+        # Equal rows are interchangeable, so a task that is run again deals alike in any row order.
+        origin = F.when(F.col("repeat") > 0, F.spark_partition_id())
+        group = F.pmod(F.xxhash64("draw", "start", "repeat", origin), F.lit(groups))
+        grouped = pieces.withColumn("group", group).drop("draw", "repeat")
+        return dealt_evenly(grouped, "group", groups)
 
     def _placed(self, group: pa.Table) -> pa.Table:
         """A group's pieces with ``sequence_id`` and ``offset``, whatever order they came in."""
