@@ -22,11 +22,13 @@ from erario.functions.text import quoted
 from erario.llm.batches import Columns, annotate, map_groups, texts_of
 from erario.llm.components import connected_components
 from erario.llm.odd_sketches import SIGNATURE_SCHEMA, Similarity
-from erario.operators.joins import MAX_BROADCAST_IDS, broadcast_if_small, salted_join
+from erario.operators.joins import MAX_BROADCAST_IDS, attach, broadcast_if_small, salted_join
 from erario.session import checkpointed
 
 # A document with more shingles than this takes the room of several in its block.
 SHINGLES_PER_SEAT = 4096
+# Joins by id square an id's rows. Beyond this many, its distinct texts get numbers of their own.
+MAX_ROWS_PER_ID = 3
 _SEAT = "tile bigint, doc_id bigint, component bigint, sketch binary"
 
 
@@ -130,18 +132,14 @@ def _remaining_seats(members: DataFrame, candidates: DataFrame, block_docs: int)
     )
 
 
-def duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_docs: int = 256
-) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
+def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    return checkpointed(annotate(texts, similarity.signatures, SIGNATURE_SCHEMA, ["doc_id"]))
 
-    The component is the least id that a document reaches over links, and that document is the one
-    kept. Every link is confirmed on the shingles of the whole texts. A null or blank text has no
-    shingles and no links. Rows that share an id are one document, and each gets its result; a row
-    without an id is kept, with a null component. Other columns are ignored. No rows give no rows.
-    """
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    signed = checkpointed(annotate(texts, similarity.signatures, SIGNATURE_SCHEMA, ["doc_id"]))
+
+def _components(
+    texts: DataFrame, signed: DataFrame, similarity: Similarity, block_docs: int
+) -> DataFrame:
+    """The component of every document that reaches a lesser id."""
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
 
     equal_sets = linkable.groupBy("set_hash").agg(
@@ -158,8 +156,41 @@ def duplicate_groups(
     early = connected_components(_links_within_tiles(alone, texts, similarity))
     candidates = broadcast_if_small(_with_component(first.where("home"), early))
     late = _links_within_tiles(_remaining_seats(members, candidates, block_docs), texts, similarity)
+    return connected_components(early.union(late).union(copies))
+
+
+def _components_by_version(texts: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
+    """The same components, from the links between the distinct texts of each id."""
+    distinct = texts.where("doc_id IS NOT NULL").distinct()
+    versions = checkpointed(distinct.withColumn("node", F.monotonically_increasing_id()))
+    numbered = versions.selectExpr("node AS doc_id", "text")
+    linked = _components(numbered, _signed(numbered, similarity), similarity, block_docs)
+    owners = checkpointed(
+        versions.join(linked, "node", "left").select(
+            "doc_id", F.coalesce("component", "node").alias("component")
+        )
+    )
+    least = owners.groupBy("component").agg(F.min("doc_id").alias("least"))
+    return connected_components(attach(owners, least, "component").select("doc_id", "least"))
 
-    components = connected_components(early.union(late).union(copies))
+
+def duplicate_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_docs: int = 256
+) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
+
+    The component is the least id that a document reaches over links, and that document is the one
+    kept. Every link is confirmed on the shingles of the whole texts. A null or blank text has no
+    shingles and no links. Rows that share an id are one document, and each gets its result; a row
+    without an id is kept, with a null component. Other columns are ignored. No rows give no rows.
+    """
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    signed = _signed(texts, similarity)
+    rows_per_id = signed.where("doc_id IS NOT NULL").groupBy("doc_id").count()
+    if rows_per_id.where(F.col("count") > MAX_ROWS_PER_ID).isEmpty():
+        components = _components(texts, signed, similarity, block_docs)
+    else:
+        components = _components_by_version(texts, similarity, block_docs)
     return _with_component(signed.select("doc_id", "n_shingles"), components).selectExpr(
         "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
     )
