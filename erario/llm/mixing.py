@@ -136,7 +136,8 @@ def _priority(source: Column, doc_id: Column, size: Column) -> Column:
 def _cutoffs(sizes: DataFrame, histogram: DataFrame, sources: DataFrame) -> DataFrame:
     """The last priority of each source that still brings its words nearer to the target.
 
-    The queue is sorted in ranges and summed within each, so no task sees a whole source.
+    Rows of equal priority queue as one. The queue is sorted in ranges and summed within each, so no
+    task sees a whole source.
     """
     source, size = F.struct(*sources.columns), F.col("size")
     whole_copies = F.sum(F.floor(_rate(source, size)) * size * F.col("count"))
@@ -149,6 +150,8 @@ def _cutoffs(sizes: DataFrame, histogram: DataFrame, sources: DataFrame) -> Data
         attach(sizes, sources, "source")
         .select("source", "size", _priority(source, F.col("doc_id"), size).alias("priority"))
         .where(F.isnotnull("priority"))
+        .groupBy("source", "priority")
+        .agg(F.sum("size").alias("size"))
         .repartitionByRange("source", "priority")
         .withColumn("range", F.spark_partition_id())
     )
