@@ -97,7 +97,7 @@ def fingerprints(
         terms.join(lexicon.select("term"), F.xxhash64("word") == F.col("term"), "left")
         .where("term IS NOT NULL OR place = 0")
         .groupBy(*slots, "whole")
-        .agg(F.sort_array(F.array_distinct(F.collect_list("term"))).alias("terms"))
+        .agg(F.sort_array(F.collect_set("term")).alias("terms"))
     )
     basis = F.when(F.size("terms") > 0, F.col("terms")).otherwise(F.array("whole"))
     # As the argument of a lambda the terms are sorted once, not once per subset.

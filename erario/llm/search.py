@@ -169,20 +169,22 @@ def top_k_neighbours(
     """
     if metric not in METRICS or k < 1 or leaf_size < 2:
         raise ValueError(f"Search needs a metric of {METRICS}, k >= 1 and leaf_size >= 2.")
-    rows = checkpointed(_usable(rows, "vec_id"))
+    # Rows are dealt by a stored serial number, since any number of them may share an id.
+    serial = F.monotonically_increasing_id()
+    rows = checkpointed(_usable(rows, "vec_id").withColumn("serial", serial))
     asked = _usable(queries, "query_id").groupBy("id").agg(F.min("vector").alias("vector"))
     queries = checkpointed(asked)
     row_count, query_count = rows.count(), queries.count()
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     shards = max(math.ceil(row_count / shard_rows), min(cores, row_count // MIN_SHARD_ROWS), 1)
-    home = F.pmod(F.xxhash64("id"), F.lit(shards))
+    home, dealt = (F.pmod(F.xxhash64(key), F.lit(shards)) for key in ("id", "serial"))
     search = partial(_search_cell, k=k, metric=metric, skip_own=skip_own, leaf_size=leaf_size)
 
     def hits(visits: DataFrame, queries_per_shard: float) -> DataFrame:
         blocks = max(math.ceil(queries_per_shard / block_queries), 1)
         every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-        stored = rows.withColumn("shard", home).withColumn("block", every_block)
+        stored = rows.withColumn("shard", dealt).drop("serial").withColumn("block", every_block)
         visits = visits.withColumn("block", F.pmod(F.hash("id"), F.lit(blocks)))
         cells = stored.unionByName(visits, allowMissingColumns=True)
         cells = cells.withColumn("cell", F.col("shard") * blocks + F.col("block"))

@@ -118,6 +118,7 @@ def assign_shards(docs: DataFrame, shards: int, keep: list[str] | None = None) -
     rows = checkpointed(
         docs.select(
             "doc_id",
+            F.monotonically_increasing_id().alias("serial"),
             F.struct(*kept).alias("row"),
             F.shiftrightunsigned(F.xxhash64(text), 1).alias("key"),
             (F.octet_length(text).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size"),
@@ -135,7 +136,7 @@ def assign_shards(docs: DataFrame, shards: int, keep: list[str] | None = None) -
     first_rows = _first_rows(groups, group_count, shards) if group_count else [0]
     firsts, place = array_literal(first_rows, "bigint"), F.col("place")
     return (
-        with_row_number(rows, ["key", "doc_id"], "place", start=0)
+        with_row_number(rows, ["key", "doc_id", "serial"], "place", start=0)
         .withColumn("shard", _last_at_most(firsts, len(first_rows), place))
         .select("row.*", "size", "shard", (place - firsts[F.col("shard")]).alias("slot"))
     )
