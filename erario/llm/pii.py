@@ -2,8 +2,8 @@
 
 Patterns with checks find e-mail addresses, IPv4 addresses, card numbers and international phone
 numbers. A semi-Markov conditional random field adds what they cannot: mistyped card numbers,
-national phone formats, IPv6, bank accounts, identity numbers and secrets. Names and street
-addresses are not looked for.
+national phone formats, IPv6, bank accounts, identity numbers, secrets, dates of birth, street
+addresses and names that follow a title. A name without a title is not looked for.
 """
 
 from __future__ import annotations

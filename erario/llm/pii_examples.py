@@ -9,6 +9,7 @@ import random
 import re
 import string
 
+from erario.llm.segments import TITLES
 from erario.llm.semi_crf import Example
 
 # In a template ``{d3}`` is three digits and ``{w2-8}`` two to eight letters; ``{o}`` is an octet.
@@ -21,6 +22,7 @@ _ALPHABETS = {
     "A": string.ascii_uppercase + string.digits,
 }
 _SLOT = re.compile(r"\{(\w)(\d*)-?(\d*)\}")
+_NAME = "{W1}{w2-8}"
 
 # Per kind: words that may announce a value, and the formats of its values.
 FORMATS = {
@@ -60,7 +62,34 @@ FORMATS = {
         ["token =", "token:", "api_key =", "key:", "secret =", "password:", "Bearer"],
         ["{x31}{d1}", "{x39}{d1}", "{x63}{d1}", "{a12-24}{d1}{a12-24}", "AKIA{A15}{d1}"],
     ),
+    "birth_date": (
+        ["born", "DOB:", "date of birth:", "birthday"],
+        ["19{d2}-0{d1}-1{d1}", "20{d2}-0{d1}-1{d1}", "{d2}/{d2}/19{d2}", "{d2}.{d2}.19{d2}"],
+    ),
+    "street_address": (
+        ["address:", "at", "ship to"],
+        [
+            f"{before} {name} {after}".strip()
+            for name in (_NAME, f"{_NAME} {_NAME}")
+            for before, after in [
+                *(("{d1-4}", street) for street in ("Street", "Avenue", "Rd")),
+                *(("Calle", "{d1-4}"), ("Avenida", "{d1-4}")),
+                *(("{d1-3} rue", ""), ("", "Strasse {d1-3}")),
+            ]
+        ],
+    ),
+    "person": (
+        ["Dear", "by", "signed:"],
+        [
+            f"{title}{stop} {name}"
+            for title in TITLES
+            for stop in ("", ".")
+            for name in (_NAME, *(f"{_NAME}{between}{_NAME}" for between in (" ", " {W1}. ", "-")))
+        ],
+    ),
 }
+# Kinds that only the words before them tell from harmless values.
+_ALWAYS_ANNOUNCED = ("secret", "birth_date")
 # Numbers and codes that are nobody's data.
 HARMLESS = [
     *("{d1-2}", "{d1-2}", "{d3-8}", "19{d2}", "20{d2}", "{d1-2}.{d1-2}", "{d1-3},{d3},{d3}.{d2}"),
@@ -69,6 +98,8 @@ HARMLESS = [
     *("19{d2}-20{d2}", "pp. {d2-3}-{d3}", "(19{d2})", "${d1-4}.{d2}", "{d1}.{d5-16}", "+{d1-3}"),
     *("ISBN 978{d10}", "commit {x40}", "sha256 {x64}", "md5 {x32}", "#{x6}"),
     *("{d1-2} {d1-3} {d1-3}", "{d1-2}.{d1}.{d4-5}.{d1-4}", "{d1-2}.{d3}.{d3}", "{d1-3} {d3} {d3}"),
+    *("{d1-4} " + _NAME, _NAME + " {d1-4}", "{d1-3} {w2-8} road", _NAME + " Street in 19{d2}"),
+    *("19{d2}-1{d1}-2{d1}", "the Dr {w2-8}", "Mr and Mrs {w2-8}"),
 ]
 _LEAD_INS = ["", "{w1-9} ", "{w2-6}, ", "{W1}{w1-6} ", "{w2-9}. "]
 _WRAPPERS = [("", "")] * 6 + [("", ","), ("", "."), ("(", ")"), ('"', '"'), ("<", ">"), ("'", "',")]
@@ -96,13 +127,17 @@ def _line(chance: random.Random) -> Example:
             continue
         kind = chance.choice(list(FORMATS))
         cues, formats = FORMATS[kind]
-        if kind == "secret" or chance.random() < 0.25:
+        if kind in _ALWAYS_ANNOUNCED or chance.random() < 0.25:
             text += chance.choice(cues) + " "
         value, start = _filled(chance.choice(formats), chance), len(text + opening)
         spans.append((kind, start, start + len(value)))
+        # Nothing shows where a name ends if a capital follows it, or the line is all capitals.
+        if kind == "person" and not closing:
+            closing = _filled(" {w1-8}", chance)
         text += f"{opening}{value}{closing} "
     text += _filled("{w0-7}", chance)
-    return (text.upper() if chance.random() < 0.1 else text), spans
+    shouted = chance.random() < 0.1 and all(kind != "person" for kind, _, _ in spans)
+    return (text.upper() if shouted else text), spans
 
 
 def generated_examples(count: int, seed: int = 0) -> list[Example]:

@@ -1,16 +1,18 @@
 """Candidate spans of personal data in a batch of texts, and features of each span as a whole.
 
 A token is a run of letters and digits, a line break, or any other visible character. A candidate
-is up to ``MAX_TOKENS`` tokens of one line, of which at least one has a digit or is an ``@``. Every
-feature comes from prefix sums over the tokens, so it costs the same for any length of span.
+is up to ``MAX_TOKENS`` tokens of one line, of which at least one has a digit, is an ``@`` or is a
+person's title. Every feature comes from prefix sums over the tokens, so it costs the same for any
+length of span.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from erario.llm import arrays
 
@@ -18,9 +20,16 @@ MAX_TOKENS = 16
 # Candidates are made for this many first tokens at a time, which bounds their features.
 STARTS_PER_SLAB = 4096
 
+# Forms of address and kinds of street, in English, Spanish, French and German.
+TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Sr", "Sra", "Dra", "Mme", "Mlle", "Herr", "Frau")
+STREETS = (
+    *("Street", "St", "Avenue", "Ave", "Road", "Rd", "Lane", "Drive", "Boulevard", "Blvd"),
+    *("Calle", "Avenida", "Rue", "Straße", "Strasse"),
+)
+
 _BLANK, _MARK, _LOWER, _UPPER, _DIGIT = range(5)
 # Token shapes. That of a mark is its code point, so these start above all code points.
-_WORD, _NUMBER, _MIXED = 1 << 21, 2 << 21, 3 << 21
+_WORD, _NUMBER, _MIXED, _TITLE, _STREET = (n << 21 for n in range(1, 6))
 _MIXED_LENGTHS = (3, 5, 8, 12, 16, 20, 24, 32)
 _LUHN_DOUBLED = np.array([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
 
@@ -37,11 +46,21 @@ def _character_class(character: str) -> int:
 _CLASSES = np.array([*map(_character_class, map(chr, range(0x3001))), _MARK], np.uint8)
 
 
+def _spellings(words: Sequence[str]) -> np.ndarray:
+    points, offsets = arrays.code_points(pa.array(words))
+    return arrays.RunningHash(points).of(offsets[:-1], offsets[1:] - 1)
+
+
+_TITLE_SPELLINGS = _spellings(TITLES)
+_STREET_SPELLINGS = _spellings([*STREETS, *map(str.lower, STREETS), *map(str.upper, STREETS)])
+
+
 def may_hold_candidates(texts: pa.Array) -> np.ndarray:
-    """The numbers of the texts that have a digit or an ``@``."""
+    """The numbers of the texts that have a digit, an ``@`` or a title."""
     data, offsets = arrays.flat_bytes(texts)
     anchors = np.flatnonzero((data - ord("0") < 10) | (data == ord("@")))
-    return np.flatnonzero(np.diff(np.searchsorted(anchors, offsets)))
+    titled = pc.match_substring_regex(texts, rf"\b({'|'.join(TITLES)})\b")
+    return np.flatnonzero(np.diff(np.searchsorted(anchors, offsets)) | np.asarray(titled))
 
 
 class Tokens:
@@ -64,7 +83,10 @@ class Tokens:
         self._luhn_sums = np.array(list(map(arrays.offsets_of, luhn_terms)))
 
         kinds = [is_mark, digits == 0, digits == lengths]
-        self._coarse = np.select(kinds, [points[starts].astype(np.int64), _WORD, _NUMBER], _MIXED)
+        spellings = arrays.RunningHash(points).of(starts, ends)
+        listed = [np.isin(spellings, known) for known in (_TITLE_SPELLINGS, _STREET_SPELLINGS)]
+        word = np.select(listed, [_TITLE, _STREET], _WORD)
+        self._coarse = np.select(kinds, [points[starts].astype(np.int64), word, _NUMBER], _MIXED)
         detail = [0, classes[starts] == _UPPER, np.minimum(lengths, 20)]
         mixed = 2 * np.searchsorted(_MIXED_LENGTHS, lengths) + (classes[starts] == _UPPER)
         self._fine = self._coarse + np.select(kinds, detail, mixed)
@@ -81,11 +103,13 @@ class Tokens:
         largest_octet = (ord("2") << 42) + (ord("5") << 21) + ord("5")
         is_large = (digits > 3) | ((digits == 3) & (self._stems > largest_octet))
 
-        self._anchors = arrays.offsets_of((digits > 0) | (self._coarse == ord("@")))
+        self._anchors = arrays.offsets_of((digits > 0) | np.isin(self._coarse, [ord("@"), _TITLE]))
         self._lines = arrays.offsets_of(line_break)
         self._spaces = arrays.offsets_of(self._spaced)
         self._ats = arrays.offsets_of(self._coarse == ord("@"))
         self._words = arrays.offsets_of(self._coarse == _WORD)
+        self._plain_words = arrays.offsets_of(self._fine == _WORD)
+        self._streets = arrays.offsets_of(self._coarse == _STREET)
         self._large_numbers = arrays.offsets_of(is_large)
 
     def __len__(self) -> int:
@@ -134,6 +158,8 @@ class Tokens:
             [coarse[last], glued_right * coarse[end], goes_on >= _WORD],
             [has_cue * self._stems[cue], has_cue * self._lengths[cue]],
             [self._stems[first], coarse[first]],
+            [coarse[first], coarse[last], within(self._streets, 2), within(self._plain_words, 1)],
+            [coarse[first], coarse[last], fine[end] == fine[last]],
         ]
         numbers = np.arange(1, len(templates) + 1)[:, None]
         return np.array([arrays.tuple_hashes([n, *parts]) for n, parts in zip(numbers, templates)])
