@@ -21,6 +21,8 @@ from erario.llm.batches import Columns, dealt_evenly, map_groups, map_texts, tex
 from erario.llm.tokenizing import ID_TYPE, Encoder, default_tokenizer_file
 
 SLICE_BYTES = 2 << 20
+# Equal rows of different partitions draw the same group, unless some id has more rows than this.
+MAX_ROWS_DEALT_ALIKE = 16
 _PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _SEQUENCE = (
     "sequence_id bigint, n_tokens bigint, input_ids array<int>, "
@@ -81,11 +83,15 @@ class Packer:
         texts = docs.select(F.col("doc_id").cast("bigint"), "text")
         # A token is at least a byte, so the bytes bound the pieces before anything is tokenised.
         most_pieces = F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / self.capacity) + 1
-        groups = math.ceil((texts.agg(F.sum(most_pieces)).first()[0] or 1) / self.pieces_per_group)
+        totals = F.sum(most_pieces).alias("pieces"), F.count("*").alias("rows")
+        by_id = texts.groupBy("doc_id").agg(*totals)
+        piece_count, most_rows = (n or 1 for n in by_id.agg(F.sum("pieces"), F.max("rows")).first())
+        groups = math.ceil(piece_count / self.pieces_per_group)
         drawn = texts.withColumn("draw", F.xxhash64(F.lit(self.seed), "doc_id", "text"))
         pieces = map_texts(drawn, cut, f"{_PIECE}, draw bigint, repeat bigint", SLICE_BYTES)
         # Equal rows are interchangeable, so a task that is run again deals alike in any row order.
-        origin = F.when(F.col("repeat") > 0, F.spark_partition_id())
+        by_partition = (F.col("repeat") > 0) | F.lit(most_rows > MAX_ROWS_DEALT_ALIKE)
+        origin = F.when(by_partition, F.spark_partition_id())
         group = F.pmod(F.xxhash64("draw", "start", "repeat", origin), F.lit(groups))
         grouped = pieces.withColumn("group", group).drop("draw", "repeat")
         return dealt_evenly(grouped, "group", groups)

@@ -45,6 +45,14 @@ def test_packing_deals_repeated_rows_to_all_groups(spark, group_sizes):
     assert max(group_sizes) < 150
 
 
+def test_packing_deals_a_row_that_every_partition_holds_once(spark, group_sizes):
+    ids = spark.range(144, numPartitions=48).selectExpr("if(id % 3 = 0, -1, id) AS doc_id")
+    packer = packing.Packer(end_id=1, capacity=64, pieces_per_group=12)
+    pieces = packer.place(ids.withColumn("text", F.lit("again"))).collect()
+    assert (len(pieces), sum(piece.doc_id == -1 for piece in pieces)) == (144, 48)
+    assert max(group_sizes) < 24
+
+
 def test_packing_keeps_the_copies_of_a_mix_apart_in_any_row_order(spark, monkeypatch):
     monkeypatch.setattr(packing, "SLICE_BYTES", 2000)
     rows = [row for row in enumerate(texts(1000, 3)) for _ in range(3)]
