@@ -50,6 +50,16 @@ SCHEMAS = {
 # The tables that the warehouse is built from.
 RAW_TABLES = tuple(table for table in SCHEMAS if table.startswith("raw_"))
 
+# A row of a fetch log is a whole file. Spark's 4,096 rows to a batch could be gigabytes.
+FETCHES_PER_BATCH = 128
+_BATCH_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
+
+
+def _bound_batches(spark: SparkSession, table: str) -> None:
+    """Make the batches small for a fetch log, unless a size is set. It is one for the session."""
+    if SCHEMAS[table] == _FETCH_LOG and spark.conf.get(_BATCH_ROWS, None) is None:
+        spark.conf.set(_BATCH_ROWS, FETCHES_PER_BATCH)
+
 
 def input_path(source_dir: str, table: str) -> str:
     """Where a source folder keeps a table."""
@@ -58,6 +68,7 @@ def input_path(source_dir: str, table: str) -> str:
 
 def read_input(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read a table with its declared schema, so that no file is opened to infer one."""
+    _bound_batches(spark, table)
     return spark.read.schema(SCHEMAS[table]).parquet(input_path(source_dir, table))
 
 
@@ -82,6 +93,7 @@ def stream_input(
     spark: SparkSession, source_dir: str, table: str, files_per_batch: int
 ) -> DataFrame:
     """Read a table as a stream of its files."""
+    _bound_batches(spark, table)
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but accepts a pattern that matches one.
     return reader.parquet(input_path(source_dir, f"{{{table}}}"))
