@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +24,18 @@ TERM_SEPARATOR = r"[^\p{L}\p{M}\p{N}]+"
 # By default a lexicon term is in at most one document of 10, and in at least one of 10,000.
 MIN_IDF = math.log(10)
 MAX_IDF = math.log(10_000)
+# A subset is drawn from the one this many halvings denser, so sparse ones cost next to nothing.
+HALVINGS_PER_TIER = 8
 
 
 @dataclass(frozen=True)
 class Subsets:
-    """The whole lexicon, then ``draws`` random halves, quarters and so on, ``halvings`` times."""
+    """The whole lexicon, then ``draws`` random halves, quarters and so on, ``halvings`` times.
 
-    halvings: int = 8
+    A string has under 2**30 terms, so by default the subsets thin any text out to single terms.
+    """
+
+    halvings: int = 32
     draws: int = 4
     seed: int = 0
 
@@ -38,11 +44,24 @@ class Subsets:
         """How often each subset halves the lexicon."""
         return [0, *(depth for depth in range(1, self.halvings + 1) for _ in range(self.draws))]
 
+    def parent(self, number: int) -> int:
+        """The subset that another is drawn from."""
+        return max(number - HALVINGS_PER_TIER * self.draws, 0)
+
     def bit_patterns(self) -> list[tuple[int, int]]:
         """Per subset, a mask of random bits and what they are in the hashes of its terms."""
-        chance = random.Random(self.seed)
-        masks = [sum(1 << bit for bit in chance.sample(range(63), depth)) for depth in self.depths]
-        return [(mask, mask & chance.getrandbits(63)) for mask in masks]
+        chance, patterns = random.Random(self.seed), [(0, 0)]
+        for number, depth in enumerate(self.depths[1:], 1):
+            mask, pattern = patterns[self.parent(number)]
+            free = [1 << bit for bit in range(63) if not mask >> bit & 1]
+            added = sum(chance.sample(free, depth - mask.bit_count()))
+            patterns.append((mask | added, pattern | added & chance.getrandbits(63)))
+        return patterns
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. As the argument of a lambda the value is computed once, not once per use."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
 
 
 def _distinct_terms() -> Column:
@@ -64,10 +83,20 @@ def idf_lexicon(docs: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MAX_
 
 
 def _signatures(terms: Column, subsets: Subsets) -> Column:
-    def members(mask: int, pattern: int) -> Column:
-        return F.filter(terms, lambda term: term.bitwiseAND(mask) == pattern)
+    patterns, tier_size = subsets.bit_patterns(), HALVINGS_PER_TIER * subsets.draws
 
-    chosen = F.array(*(members(*bits) for bits in subsets.bit_patterns()))
+    def members(number: int, denser: Column) -> Column:
+        mask, pattern = patterns[number]
+        parent = denser[subsets.parent(number)]
+        return F.filter(parent, lambda term: term.bitwiseAND(mask) == pattern)
+
+    def with_tier(first: int, denser: Column) -> Column:
+        numbers = range(first, min(first + tier_size, len(patterns)))
+        return F.concat(denser, F.array(*(members(number, denser) for number in numbers)))
+
+    chosen = F.array(terms)
+    for first in range(1, len(patterns), max(tier_size, 1)):
+        chosen = _once(chosen, partial(with_tier, first))
     hashes = F.transform(chosen, lambda some: F.when(F.size(some) > 0, F.hex(F.xxhash64(some))))
     return F.array_join(hashes, ":", "")
 
@@ -100,25 +129,30 @@ def fingerprints(
         .agg(F.sort_array(F.collect_set("term")).alias("terms"))
     )
     basis = F.when(F.size("terms") > 0, F.col("terms")).otherwise(F.array("whole"))
-    # As the argument of a lambda the terms are sorted once, not once per subset.
-    fingerprint = F.transform(F.array(basis), lambda terms: _signatures(terms, subsets))[0]
-    return known.select(*slots, fingerprint).toDF(*keys, "fingerprint")
+    return known.select(*slots, _signatures(basis, subsets)).toDF(*keys, "fingerprint")
 
 
 def likeness(one: Column | str, other: Column | str, subsets: Subsets = Subsets()) -> Column:
     """The weighted share of signatures that agree, of those that either fingerprint has: 0 to 1.
 
     A subset half as dense weighs double, which keeps long texts from looking less alike than short
-    ones after the same share of edits. The result is null if a fingerprint is.
+    ones after the same share of edits. Weights stop rising where a subset holds about one term of
+    the two texts, so that no term outweighs the rest. The result is null if a fingerprint is.
     """
-    weights = F.array(*(F.lit(2.0**depth) for depth in subsets.depths))
+    signatures = (F.split(F.rtrim(side, F.lit(":")), ":") for side in (one, other))
     agreed = F.zip_with(
-        F.split(one, ":"), F.split(other, ":"), lambda a, b: F.when((a != "") | (b != ""), a == b)
+        *signatures, lambda a, b: F.when((a != "") | (b != ""), a.eqNullSafe(b))
     )
+    depths = F.lit(subsets.depths)
+    votes = F.transform(
+        agreed, lambda same, n: F.struct(same.alias("same"), depths[n].alias("depth"))
+    )
+
+    def share(cast: Column) -> Column:
+        def add(total: Column, vote: Column) -> Column:
+            return total + 2 ** F.least(vote["depth"], F.size(cast) / max(subsets.draws, 1))
 
-    def total(values: Column) -> Column:
-        return F.aggregate(F.array_compact(values), F.lit(0.0), lambda sum, value: sum + value)
+        agreeing = F.filter(cast, lambda vote: vote["same"])
+        return F.try_divide(*(F.aggregate(some, F.lit(0.0), add) for some in (agreeing, cast)))
 
-    agreeing = F.zip_with(agreed, weights, lambda same, weight: F.when(same, weight))
-    present = F.zip_with(agreed, weights, lambda same, weight: F.when(same.isNotNull(), weight))
-    return F.try_divide(total(agreeing), total(present))
+    return _once(F.filter(votes, lambda vote: vote["same"].isNotNull()), share)

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +59,17 @@ def test_likeness_falls_with_the_share_of_edits(spark):
     assert same == 1 and close > 0.7 > far > 0.15 > 0.02 > unrelated
 
 
+@pytest.mark.parametrize("length", [20_000, 300_000])
+def test_a_long_text_is_nearer_to_its_edit_than_to_the_next(spark, length):
+    word_lists = [[f"t{text}w{n}" for n in range(length)] for text in range(4)]
+    third = length // 3
+    edits = [own[:-third] + following[:third] for own, following in pairwise(word_lists)]
+    prints = prints_of(documents(spark, map(" ".join, word_lists + edits)), 0)
+    to_edit = likenesses(spark, [(prints[n], prints[n + 4]) for n in range(3)])
+    to_next = likenesses(spark, [(prints[n], prints[n + 1]) for n in range(3)])
+    assert min(to_edit) > max(to_next) == 0
+
+
 def test_odd_documents(spark, odd_docs):
     result = fingerprints(odd_docs, idf_lexicon(odd_docs, 1))
     prints = dict(result.collect())
