@@ -19,11 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.operators.joins import MAX_BROADCAST_IDS, broadcast_if_small
+from erario.session import checkpointed
 
 TERM_SEPARATOR = r"[^\p{L}\p{M}\p{N}]+"
 # By default a lexicon term is in at most one document of 10, and in at least one of 10,000.
 MIN_IDF = math.log(10)
 MAX_IDF = math.log(10_000)
+# A text is crowded out of the lexicon if more than this share of its terms are too common for it.
+CROWDED_SHARE = 0.75
 # A subset is drawn from the one this many halvings denser, so sparse ones cost next to nothing.
 HALVINGS_PER_TIER = 8
 
@@ -65,21 +68,61 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _distinct_terms() -> Column:
-    """Runs of letters and digits in lower case. There is always one element, if only ''."""
-    return F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), TERM_SEPARATOR))
+    """Runs of letters and digits in lower case."""
+    runs = F.split(F.lower(F.coalesce("text", F.lit(""))), TERM_SEPARATOR)
+    return F.array_remove(F.array_distinct(runs), "")
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit(""))).alias("whole")
+
+
+def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each text once with its hash, and their number. Only texts that repeat are shuffled."""
+    texts = docs.select(_text_hash(), F.coalesce("text", F.lit("")).alias("text"))
+    copies = checkpointed(texts.groupBy("whole").count())
+    repeated = broadcast_if_small(copies.where("count > 1").select("whole"), MAX_BROADCAST_IDS)
+    single, copied = (texts.join(repeated, "whole", how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copied.distinct()), copies.count()
+
+
+def _term_rows(texts: DataFrame) -> DataFrame:
+    words = texts.select("whole", F.explode_outer(_distinct_terms()).alias("word"))
+    return words.where("word IS NOT NULL").select("whole", F.xxhash64("word").alias("term"))
+
+
+def _group_terms(texts: DataFrame, total: int, common: DataFrame, min_idf: float) -> DataFrame:
+    """The ``common`` terms that are common only through the texts that they crowd out."""
+    shares = (
+        _term_rows(texts)
+        .join(common, "term", "left")
+        .groupBy("whole")
+        .agg((F.count("count") / F.count("*")).alias("share"))
+    )
+    crowded = shares.where(F.col("share") > CROWDED_SHARE).select("whole")
+    crowded = broadcast_if_small(crowded, MAX_BROADCAST_IDS)
+    theirs = _term_rows(texts.join(crowded, "whole", "left_semi"))
+    counts = theirs.groupBy("term").agg(F.count("*").alias("within")).join(common, "term")
+    elsewhere = F.col("count") - F.col("within")
+    idf = F.log(F.try_divide(F.lit(total - crowded.count()), elsewhere))
+    return counts.where((elsewhere == 0) | (idf >= min_idf)).select("term")
 
 
 def idf_lexicon(docs: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MAX_IDF) -> DataFrame:
-    """The hash, as ``term``, of every term with ``ln(rows / rows that hold it)`` in the band.
+    """The hash, as ``term``, of every term with ``ln(texts / texts that hold it)`` in the band.
 
-    Every row counts, repeated and null texts too. The upper limit keeps the lexicon from growing
-    with the corpus. It is marked for broadcast if its count allows, and else joined by a shuffle.
+    Equal texts count once, and null as empty. A large group of near copies makes nearly all its
+    terms too common; those that are not so among the other texts are in the lexicon as well. The
+    upper limit keeps the lexicon from growing with the corpus. It is marked for broadcast if its
+    count allows, and else joined by a shuffle.
     """
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
-    terms = docs.select(F.explode_outer(_distinct_terms()).alias("term")).where("term <> ''")
-    frequencies = terms.groupBy(F.xxhash64("term").alias("term")).count()
-    in_band = frequencies.where(idf.between(min_idf, max_idf))
-    return broadcast_if_small(in_band.select("term"), MAX_BROADCAST_IDS)
+    texts, total = _distinct_texts(docs)
+    idf = F.log(F.lit(total) / F.col("count"))
+    frequencies = checkpointed(_term_rows(texts).groupBy("term").count().where(idf <= max_idf))
+    common = broadcast_if_small(frequencies.where(idf < min_idf), MAX_BROADCAST_IDS)
+    in_band = frequencies.where(idf >= min_idf).select("term")
+    terms = in_band.unionByName(_group_terms(texts, total, common, min_idf))
+    return broadcast_if_small(terms, MAX_BROADCAST_IDS)
 
 
 def _signatures(terms: Column, subsets: Subsets) -> Column:
@@ -110,25 +153,35 @@ def fingerprints(
     """The ``keys`` and the ``fingerprint`` of every whole text: its signatures, joined by colons.
 
     A signature is empty if the text has no term of that subset. A text without any lexicon term
-    stands as its own single term, so it is like equal texts only; null counts as empty. Rows that
-    repeat both keys and text give one row, and a null key is a key like any other. Other columns
-    are ignored. Only hashes are shuffled, and nothing if ``docs`` is partitioned by one of
-    ``keys``.
+    is signed from all its own terms. One without letters or digits stands as its own single term,
+    so it is like equal texts only; null counts as empty. Rows that repeat both keys and text give
+    one row, and a null key is a key like any other. Other columns are ignored. Only hashes are
+    shuffled, and nothing if ``docs`` is partitioned by one of ``keys``.
     """
+
+    def listed(hashes: Column) -> Column:
+        """A row per term, of which the first also carries them all."""
+        return F.transform(
+            hashes, lambda one, n: F.struct(one.alias("hash"), F.when(n == 0, hashes).alias("own"))
+        )
+
     slots = [f"key_{n}" for n in range(len(keys))]
+    hashes = F.transform(_distinct_terms(), lambda word: F.xxhash64(word))
     terms = (
         docs.select(*keys, "text")
         .toDF(*slots, "text")
-        .withColumn("whole", F.xxhash64(F.coalesce("text", F.lit(""))))
-        .select(*slots, "whole", F.posexplode_outer(_distinct_terms()).alias("place", "word"))
+        .withColumn("whole", _text_hash())
+        .select(*slots, "whole", F.inline_outer(_once(hashes, listed)))
     )
     known = (
-        terms.join(lexicon.select("term"), F.xxhash64("word") == F.col("term"), "left")
-        .where("term IS NOT NULL OR place = 0")
+        terms.join(lexicon.select("term"), F.col("hash") == F.col("term"), "left")
+        .where("term IS NOT NULL OR own IS NOT NULL OR hash IS NULL")
         .groupBy(*slots, "whole")
-        .agg(F.sort_array(F.collect_set("term")).alias("terms"))
+        # ``first`` would copy the whole array once per term.
+        .agg(F.collect_set("term").alias("terms"), F.get(F.collect_set("own"), 0).alias("own"))
     )
-    basis = F.when(F.size("terms") > 0, F.col("terms")).otherwise(F.array("whole"))
+    in_lexicon = F.when(F.size("terms") > 0, F.col("terms"))
+    basis = F.sort_array(F.coalesce(in_lexicon, "own", F.array("whole")))
     return known.select(*slots, _signatures(basis, subsets)).toDF(*keys, "fingerprint")
 
 

@@ -70,6 +70,33 @@ def test_a_long_text_is_nearer_to_its_edit_than_to_the_next(spark, length):
     assert min(to_edit) > max(to_next) == 0
 
 
+def test_copies_do_not_change_the_lexicon(spark):
+    texts = [f"the own{n} pair{n // 2}" for n in range(40)]
+    once, copied = (idf_lexicon(documents(spark, some)) for some in (texts, texts + texts[:1] * 20))
+    assert sorted(copied.collect()) == sorted(once.collect()) and once.count() == 60
+
+
+def test_a_third_of_the_rows_as_copies_and_near_copies_stay_alike(spark):
+    everywhere = [f"stop{n}" for n in range(30)]
+    shared, *others = ([f"t{text}w{n}" for n in range(150)] for text in range(121))
+    near = [[*shared[:n], f"typo{n}", *shared[n + 1 :]] for n in range(30)]
+    edits = [shared[:100] + other[:50] for other in others[:30]]
+    texts = [" ".join(everywhere + words) for words in [shared] * 30 + near + others + edits]
+    lexicon = idf_lexicon(documents(spark, texts[:180]))
+    prints = dict(fingerprints(documents(spark, texts), lexicon).collect())
+    found = likenesses(spark, [(prints[0], prints[n]) for n in range(210)])
+    assert set(found[:30]) == {1} and min(found[30:60]) > 0.7
+    assert set(found[60:180]) == {0} and sum(found[180:]) / 30 > 0.15
+
+
+def test_texts_without_lexicon_terms_are_compared_by_their_own(spark):
+    lexicon = idf_lexicon(documents(spark, ["otra cosa"]), 0)
+    text = " ".join(f"w{n}" for n in range(100))
+    prints = dict(fingerprints(documents(spark, [text, text + " fin", "nada"]), lexicon).collect())
+    near, unrelated = likenesses(spark, [(prints[0], prints[1]), (prints[0], prints[2])])
+    assert 1 > near > 0.7 and unrelated == 0
+
+
 def test_odd_documents(spark, odd_docs):
     result = fingerprints(odd_docs, idf_lexicon(odd_docs, 1))
     prints = dict(result.collect())
