@@ -3,7 +3,7 @@
 Patterns with checks find e-mail addresses, IPv4 addresses, card numbers and international phone
 numbers. A semi-Markov conditional random field adds what they cannot: mistyped card numbers,
 national phone formats, IPv6, bank accounts, identity numbers, secrets, dates of birth, street
-addresses and names that follow a title. A name without a title is not looked for.
+addresses and names that follow a title. Bare names take a model trained on some.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator, Sequence
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,7 +96,7 @@ def train_model(labelled: DataFrame, max_examples: int = 20_000) -> SpanModel:
 
 def _findings(texts: pa.Array, model: SpanModel) -> Iterator[tuple[int, str, list[tuple]]]:
     """The number, text and spans of each text that has any."""
-    numbers = may_hold_candidates(texts)
+    numbers = np.arange(len(texts)) if model.every_span else may_hold_candidates(texts)
     if not len(numbers):
         return
     suspects = texts.take(numbers)

@@ -9,7 +9,7 @@ import random
 import re
 import string
 
-from erario.llm.segments import TITLES
+from erario.llm.segments import SECRET_CUES, TITLES
 from erario.llm.semi_crf import Example
 
 # In a template ``{d3}`` is three digits and ``{w2-8}`` two to eight letters; ``{o}`` is an octet.
@@ -17,6 +17,7 @@ _ALPHABETS = {
     "d": string.digits,
     "w": string.ascii_lowercase,
     "W": string.ascii_uppercase,
+    "l": string.ascii_letters,
     "x": "0123456789abcdef",
     "a": string.ascii_letters + string.digits,
     "A": string.ascii_uppercase + string.digits,
@@ -60,7 +61,10 @@ FORMATS = {
     "national_id": (["SSN", "id:"], ["{d3}-{d2}-{d4}", "{d1}.{d3}.{d3}-{d1}"]),
     "secret": (
         ["token =", "token:", "api_key =", "key:", "secret =", "password:", "Bearer"],
-        ["{x31}{d1}", "{x39}{d1}", "{x63}{d1}", "{a12-24}{d1}{a12-24}", "AKIA{A15}{d1}"],
+        [
+            *("{x31}{d1}", "{x39}{d1}", "{x63}{d1}", "{a12-24}{d1}{a12-24}", "AKIA{A15}{d1}"),
+            *("{w12-20}", "{w16-36}", "{l12-40}", "AKIA{W16}"),
+        ],
     ),
     "birth_date": (
         ["born", "DOB:", "date of birth:", "birthday"],
@@ -100,6 +104,8 @@ HARMLESS = [
     *("{d1-2} {d1-3} {d1-3}", "{d1-2}.{d1}.{d4-5}.{d1-4}", "{d1-2}.{d3}.{d3}", "{d1-3} {d3} {d3}"),
     *("{d1-4} " + _NAME, _NAME + " {d1-4}", "{d1-3} {w2-8} road", _NAME + " Street in 19{d2}"),
     *("19{d2}-1{d1}-2{d1}", "the Dr {w2-8}", "Mr and Mrs {w2-8}"),
+    *(cue + " {w2-15}" for cue in SECRET_CUES),
+    *("key: {w2-9}", "password: {w2-8}", "token = {w2-9}", "secret. {W1}{w1-14}", "key {w12-15}"),
 ]
 _LEAD_INS = ["", "{w1-9} ", "{w2-6}, ", "{W1}{w1-6} ", "{w2-9}. "]
 _WRAPPERS = [("", "")] * 6 + [("", ","), ("", "."), ("(", ")"), ('"', '"'), ("<", ">"), ("'", "',")]

@@ -1,8 +1,9 @@
 """Candidate spans of personal data in a batch of texts, and features of each span as a whole.
 
 A token is a run of letters and digits, a line break, or any other visible character. A candidate
-is up to ``MAX_TOKENS`` tokens of one line, of which at least one has a digit, is an ``@`` or is a
-person's title. Every feature comes from prefix sums over the tokens, so it costs the same for any
+is up to ``MAX_TOKENS`` tokens of one line. Unless every span is wanted, one of them is an anchor:
+it has a digit, is an ``@``, a person's title or an access key, or is the word after a cue such as
+``password``. Every feature comes from prefix sums over the tokens, so it costs the same for any
 length of span.
 """
 
@@ -26,11 +27,15 @@ STREETS = (
     *("Street", "St", "Avenue", "Ave", "Road", "Rd", "Lane", "Drive", "Boulevard", "Blvd"),
     *("Calle", "Avenida", "Rue", "Straße", "Strasse"),
 )
+# Words that announce a secret, and how an access key starts.
+SECRET_CUES = ("password", "passwd", "passphrase", "token", "key", "apikey", "secret", "bearer")
+ACCESS_KEY = "AKIA"
 
 _BLANK, _MARK, _LOWER, _UPPER, _DIGIT = range(5)
 # Token shapes. That of a mark is its code point, so these start above all code points.
 _WORD, _NUMBER, _MIXED, _TITLE, _STREET = (n << 21 for n in range(1, 6))
 _MIXED_LENGTHS = (3, 5, 8, 12, 16, 20, 24, 32)
+_LONG_WORD = 12
 _LUHN_DOUBLED = np.array([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
 
 
@@ -52,21 +57,24 @@ def _spellings(words: Sequence[str]) -> np.ndarray:
 
 
 _TITLE_SPELLINGS = _spellings(TITLES)
+_CUE_SPELLINGS = _spellings(SECRET_CUES)
+_ACCESS_KEY_SPELLING = _spellings([ACCESS_KEY])[0]
 _STREET_SPELLINGS = _spellings([*STREETS, *map(str.lower, STREETS), *map(str.upper, STREETS)])
 
 
 def may_hold_candidates(texts: pa.Array) -> np.ndarray:
-    """The numbers of the texts that have a digit, an ``@`` or a title."""
+    """The numbers of the texts that have a digit, an ``@``, a title, an access key or a cue."""
     data, offsets = arrays.flat_bytes(texts)
     anchors = np.flatnonzero((data - ord("0") < 10) | (data == ord("@")))
-    titled = pc.match_substring_regex(texts, rf"\b({'|'.join(TITLES)})\b")
-    return np.flatnonzero(np.diff(np.searchsorted(anchors, offsets)) | np.asarray(titled))
+    words = rf"\b({'|'.join(TITLES)})\b|{ACCESS_KEY}|(\b|_)(?i:{'|'.join(SECRET_CUES)})(\b|_)"
+    worded = pc.match_substring_regex(texts, words)
+    return np.flatnonzero(np.diff(np.searchsorted(anchors, offsets)) | np.asarray(worded))
 
 
 class Tokens:
     """The tokens of some texts in a row; every text ends with a line break."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, every_span: bool = False):
         points, self.text_offsets = arrays.code_points(texts)
         classes = _CLASSES.take(points, mode="clip")
         visible, alphanumeric = classes != _BLANK, classes >= _LOWER
@@ -82,8 +90,12 @@ class Tokens:
         luhn_terms = np.where([~odd, odd], _LUHN_DOUBLED[values], values)
         self._luhn_sums = np.array(list(map(arrays.offsets_of, luhn_terms)))
 
-        kinds = [is_mark, digits == 0, digits == lengths]
-        spellings = arrays.RunningHash(points).of(starts, ends)
+        running = arrays.RunningHash(points)
+        spellings = running.of(starts, ends)
+        openings = running.of(starts, np.minimum(starts + len(ACCESS_KEY), ends))
+        is_key = openings == _ACCESS_KEY_SPELLING
+        del running, openings
+        kinds = [is_mark, (digits == 0) & ~is_key, digits == lengths]
         listed = [np.isin(spellings, known) for known in (_TITLE_SPELLINGS, _STREET_SPELLINGS)]
         word = np.select(listed, [_TITLE, _STREET], _WORD)
         self._coarse = np.select(kinds, [points[starts].astype(np.int64), word, _NUMBER], _MIXED)
@@ -103,8 +115,19 @@ class Tokens:
         largest_octet = (ord("2") << 42) + (ord("5") << 21) + ord("5")
         is_large = (digits > 3) | ((digits == 3) & (self._stems > largest_octet))
 
-        self._anchors = arrays.offsets_of((digits > 0) | np.isin(self._coarse, [ord("@"), _TITLE]))
         self._lines = arrays.offsets_of(line_break)
+        is_cue = np.isin(arrays.RunningHash(points | 32).of(starts, ends), _CUE_SPELLINGS)
+        words = np.flatnonzero(~is_mark | line_break)
+        pairs = np.flatnonzero(is_cue[words[:-1]] & ~line_break[words[1:]])
+        cues, values = words[pairs], words[pairs + 1]
+        signs = arrays.offsets_of(np.isin(self._coarse, [ord(":"), ord("=")]))
+        # 1 for the word after a cue, and 2 if a colon or an equals sign stands between them.
+        self._announced = np.zeros(len(starts), np.int8)
+        self._announced[values] = 1 + (signs[values] > signs[cues])
+
+        is_anchor = (digits > 0) | is_key | np.isin(self._coarse, [ord("@"), _TITLE])
+        self._anchors = arrays.offsets_of(is_anchor | (self._announced > 0) | every_span)
+        self._own_anchors = arrays.offsets_of(is_anchor)
         self._spaces = arrays.offsets_of(self._spaced)
         self._ats = arrays.offsets_of(self._coarse == ord("@"))
         self._words = arrays.offsets_of(self._coarse == _WORD)
@@ -115,6 +138,11 @@ class Tokens:
     def __len__(self) -> int:
         return len(self.starts)
 
+    def anchored(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether each stretch of code points holds an anchor."""
+        first, end = np.searchsorted(self.ends, starts, "right"), np.searchsorted(self.starts, ends)
+        return self._anchors[end] > self._anchors[first]
+
     def candidates(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The first tokens and exclusive ends of all candidates, a slab at a time."""
         reach = self._anchors.take(np.arange(len(self)) + MAX_TOKENS, mode="clip")
@@ -145,6 +173,8 @@ class Tokens:
         glued_left, glued_right = ~spaced[first], ~spaced[end]
         goes_on = glued_right * (2 * coarse.take(end + 1, mode="clip") + 1)
         goes_on *= ~spaced.take(end + 1, mode="clip")
+        plain, announced = within(self._own_anchors, 1) == 0, self._announced[first]
+        size = np.searchsorted(_MIXED_LENGTHS, self._lengths[first], "right")
         templates = [
             [end - first, spaces],
             [fine[first], self._fine_shapes.of(first + 1, end)],
@@ -160,6 +190,9 @@ class Tokens:
             [self._stems[first], coarse[first]],
             [coarse[first], coarse[last], within(self._streets, 2), within(self._plain_words, 1)],
             [coarse[first], coarse[last], fine[end] == fine[last]],
+            [plain, announced, plain * size, end - first == 1],
+            [plain, announced, plain & (self._lengths[first] >= _LONG_WORD), end - first == 1],
         ]
-        numbers = np.arange(1, len(templates) + 1)[:, None]
+        # Spans of plain words have weights of their own.
+        numbers = np.arange(1, len(templates) + 1)[:, None] + len(templates) * plain
         return np.array([arrays.tuple_hashes([n, *parts]) for n, parts in zip(numbers, templates)])

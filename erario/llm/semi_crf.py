@@ -80,11 +80,21 @@ def best_segmentation(
     return chosen[::-1]
 
 
+def _all_anchored(examples: Sequence[Example]) -> bool:
+    tokens = Tokens(pa.array([text for text, _ in examples], pa.string()))
+    stretches = [
+        (origin + start, origin + stop)
+        for origin, (_, spans) in zip(tokens.text_offsets, examples)
+        for _, start, stop in spans
+    ]
+    return tokens.anchored(*np.reshape(stretches, (-1, 2)).T).all()
+
+
 class _Lesson:
     """A few examples laid out for :func:`marginals`, with their true spans and transitions."""
 
-    def __init__(self, examples: Sequence[Example], kinds: Sequence[str]):
-        tokens = Tokens(pa.array([text for text, _ in examples], pa.string()))
+    def __init__(self, examples: Sequence[Example], kinds: Sequence[str], every_span: bool):
+        tokens = Tokens(pa.array([text for text, _ in examples], pa.string()), every_span)
         origins = np.searchsorted(tokens.starts, tokens.text_offsets)
         first, end = np.hstack([np.empty((2, 0), np.int64), *tokens.candidates()])
         owner = np.searchsorted(origins, first, "right") - 1
@@ -125,18 +135,21 @@ class SpanModel:
     kinds: tuple[str, ...]
     weights: np.ndarray
     transitions: np.ndarray
+    every_span: bool = False
 
     @classmethod
     def fit(cls, examples: Sequence[Example], kinds: Sequence[str], epochs: int = 2) -> SpanModel:
         """Maximise the conditional likelihood of labelled lines with AdaGrad, in their order.
 
-        A labelled span that is no candidate cannot be learned, and counts as outside.
+        If a labelled span has no anchor, as a bare name has none, the model scores every span and
+        is slower. A labelled span that is still no candidate counts as outside.
         """
+        every_span = not _all_anchored(examples)
         weights = np.zeros((1 << FEATURE_BITS, len(kinds)), np.float32)
-        model = cls(tuple(kinds), weights, np.zeros((len(kinds) + 1, len(kinds))))
+        model = cls(tuple(kinds), weights, np.zeros((len(kinds) + 1, len(kinds))), every_span)
         weight_squares, transition_squares = np.ones_like(weights), np.ones_like(model.transitions)
         steps = range(0, len(examples), EXAMPLES_PER_STEP)
-        lessons = [_Lesson(examples[n : n + EXAMPLES_PER_STEP], model.kinds) for n in steps]
+        lessons = [_Lesson(examples[n : n + EXAMPLES_PER_STEP], kinds, every_span) for n in steps]
         for lesson in lessons * epochs:
             for_weights, for_transitions = lesson.gradients(model)
             weight_squares[lesson.rows] += for_weights**2
@@ -151,7 +164,7 @@ class SpanModel:
         A span that scores below the outside label even with the best transitions on both sides is
         in no best segmentation, so the dynamic programme is spared nearly all candidates.
         """
-        tokens, found = Tokens(texts), [[] for _ in range(len(texts))]
+        tokens, found = Tokens(texts, self.every_span), [[] for _ in range(len(texts))]
         favour_to_next = (self.transitions[:OUTSIDE] - self.transitions[OUTSIDE]).max(axis=1)
         best_bonus = self.transitions.max(axis=0) + np.maximum(favour_to_next, 0)
         contenders = []
