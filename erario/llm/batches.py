@@ -76,16 +76,22 @@ def map_texts(
     return docs.withColumn("text", valid_text).mapInArrow(run, struct)
 
 
+def _map_slices(docs: DataFrame, work: Callable, schema: StructType, max_bytes: int) -> DataFrame:
+    return map_texts(docs, lambda slices: map(work, slices), schema, max_bytes)
+
+
 def annotate(
     docs: DataFrame,
-    describe: Callable[[pa.Array], Columns],
+    describe: Callable[..., Columns],
     schema: str,
     keep: Sequence[str] | None = None,
     max_bytes: int = SLICE_BYTES,
+    map_slices: Callable[..., DataFrame] = _map_slices,
 ) -> DataFrame:
     """Every row's ``keep`` columns, by default all, and those that ``describe`` makes of its text.
 
-    A new column replaces an old one of the same name.
+    A new column replaces an old one of the same name. Whatever ``map_slices`` hands out with a
+    slice goes to ``describe`` after the texts.
     """
     added = as_struct(schema)
     wanted = docs.columns if keep is None else keep
@@ -95,11 +101,10 @@ def annotate(
     carried = [StructField(alias, docs.schema[name].dataType) for name, alias in aliases.items()]
     sent = [F.col(quoted(name)).alias(alias) for name, alias in {**aliases, "text": "text"}.items()]
 
-    def task(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in slices:
-            yield [*(rows[alias] for alias in aliases.values()), *describe(texts_of(rows))]
+    def work(rows: pa.RecordBatch, *extras: object) -> Columns:
+        return [*(rows[alias] for alias in aliases.values()), *describe(texts_of(rows), *extras)]
 
-    described = map_texts(docs.select(sent), task, StructType([*carried, *added]), max_bytes)
+    described = map_slices(docs.select(sent), work, StructType([*carried, *added]), max_bytes)
     return described.toDF(*kept, *added.names)
 
 

@@ -3,27 +3,36 @@
 A table is one Arrow file per range of hashes. Few rows of counts are distinct, so a file lists
 those once, and a key's entry is one 64-bit word: its hash, with the number of its row in place of
 the last dozen bits or so. Workers map the files read-only, which shares one copy among them in the
-page cache and loads only the pages they touch.
+page cache and loads only the pages they touch. Where the files are not mounted, the hashes are
+shuffled to tasks that each fetch one file at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache, lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from erario.llm.arrays import run_starts, tuple_hashes
-from erario.llm.batches import Columns, dealt_evenly, map_groups
-from erario.sources.task_files import Folder
+from erario.llm.batches import Columns, dealt_evenly, map_groups, map_texts, texts_of
+from erario.session import checkpointed
+from erario.sources.task_files import Folder, locate
+
+Reader = Callable[[np.ndarray], np.ndarray]
 
 BLOCK_SCHEMA = "shard bigint, entries bigint, keys binary, counts binary"
 _MOUNTED = "file:"
+# What a slice of texts asks of one file of a table, or the answer: so many keys, or their counts.
+_LOOKUP_SCHEMA = "slice bigint, source bigint, shard bigint, entries bigint, content binary"
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,37 +129,111 @@ class CountTable:
         groups = blocks.unionByName(every_shard, allowMissingColumns=True)
         return map_groups(dealt_evenly(groups, "shard", self.shards), "shard", store, schema)
 
-    def share(self, spark: SparkSession) -> None:
-        """Have Spark copy the written table to every executor, unless they can map it in place."""
-        if not self.folder.startswith(_MOUNTED):
-            spark.sparkContext.addFile(self.folder, recursive=True)
+    @property
+    def is_mounted(self) -> bool:
+        """Whether tasks can map the files in place."""
+        return self.folder.startswith(_MOUNTED)
 
-    def reader(self) -> Callable[[np.ndarray], np.ndarray]:
-        """For use in a task: a function from sorted keys to their counts, zero where unknown."""
-        if self.folder.startswith(_MOUNTED):
-            folder = self.folder.removeprefix(_MOUNTED)
-        else:
-            folder = SparkFiles.get(self.folder.rpartition("/")[2])
-        mapped = {}
-
-        def arrays_of(shard: int) -> list[np.ndarray]:
-            if shard not in mapped:
-                with pa.memory_map(f"{folder}/{_file_name(shard)}") as file:
-                    record = pa.ipc.open_file(file).get_batch(0)
-                mapped[shard] = [column.values.to_numpy() for column in record.columns]
-            return mapped[shard]
+    def _shard_reader(self, shard: int) -> Reader:
+        store, path = locate(f"{self.folder}/{_file_name(shard)}")
+        with pa.memory_map(path) if self.is_mounted else store.open_input_file(path) as file:
+            record = pa.ipc.open_file(file).get_batch(0)
+        entries, rows = (column.values.to_numpy() for column in record.columns)
+        rows = rows.reshape(-1, self.width)
+        code_bits = len(rows).bit_length()
 
         def counts_of(sorted_keys: np.ndarray) -> np.ndarray:
             counts = np.zeros((len(sorted_keys), self.width), np.int64)
+            if len(entries):
+                wanted = self._within_shard(sorted_keys) >> code_bits << code_bits
+                codes = entries.take(np.searchsorted(entries, wanted), mode="clip") ^ wanted
+                known = np.flatnonzero(codes < len(rows))
+                counts[known] = rows.take(codes[known].view(np.int64), axis=0)
+            return counts
+
+        return counts_of
+
+    def reader(self) -> Reader:
+        """For use in a task: a function from sorted keys to their counts, zero where unknown."""
+        shard_reader = cache(self._shard_reader)
+
+        def counts_of(sorted_keys: np.ndarray) -> np.ndarray:
+            counts = np.empty((len(sorted_keys), self.width), np.int64)
             for shard, run in self._shard_runs(sorted_keys):
-                entries, rows = arrays_of(shard)
-                if len(entries):
-                    rows = rows.reshape(-1, self.width)
-                    code_bits = len(rows).bit_length()
-                    wanted = self._within_shard(sorted_keys[run]) >> code_bits << code_bits
-                    codes = entries.take(np.searchsorted(entries, wanted), mode="clip") ^ wanted
-                    known = np.flatnonzero(codes < len(rows))
-                    counts[run.start + known] = rows.take(codes[known].view(np.int64), axis=0)
+                counts[run] = shard_reader(shard)(sorted_keys[run])
             return counts
 
         return counts_of
+
+
+def _lookup_row(**values: int | bytes) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([values])
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """Some tables, and a function from texts to the keys that they need of each."""
+
+    tables: Sequence[CountTable]
+    keys_of: Callable[[pa.Array], Sequence[np.ndarray]]
+
+    def _ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            texts = texts_of(pa.ipc.open_stream(row["content"]).read_next_batch())
+            for source, keys in enumerate(map(np.sort, self.keys_of(texts))):
+                keys = keys[run_starts(keys)]
+                for shard, run in self.tables[source]._shard_runs(keys):
+                    place = {"slice": row["slice"], "source": source, "shard": shard}
+                    yield _lookup_row(**place, entries=len(keys[run]), content=keys[run].tobytes())
+
+    def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = lru_cache(1)(lambda source, shard: self.tables[source]._shard_reader(shard))
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            keys = np.frombuffer(row.pop("content"), np.uint64)
+            yield _lookup_row(**row, content=_deflated(reader(row["source"], row["shard"])(keys)))
+
+    def _answered(self, group: pa.Table, source: int) -> Reader:
+        answers = group.filter(pc.field("source") == source).sort_by("shard")
+        shapes = [(size, self.tables[source].width) for size in answers["entries"].to_pylist()]
+        return lambda _: np.concatenate(
+            [_inflated(block, np.int64, shape) for block, shape in zip(answers["content"], shapes)]
+        )
+
+    def map_slices(
+        self,
+        docs: DataFrame,
+        work: Callable[[pa.RecordBatch, list[Reader]], Columns],
+        schema: StructType | str,
+        max_bytes: int,
+    ) -> DataFrame:
+        """The columns that ``work`` makes of each slice of ``docs`` and a reader per table.
+
+        A reader must be given all the slice's distinct keys, sorted. Unless the tables are mounted
+        the slices are stored first, and meet the counts of their keys by a shuffle.
+        """
+
+        def in_place(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            readers = [table.reader() for table in self.tables]
+            return (work(rows, readers) for rows in slices)
+
+        def serialised(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for rows in slices:
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, rows.schema) as writer:
+                    writer.write(rows)
+                yield [[sink.getvalue().to_pybytes()]]
+
+        def finish(group: pa.Table) -> Columns:
+            content = group.filter(pc.field("source").is_null())["content"][0]
+            rows = pa.ipc.open_stream(content.as_py()).read_next_batch()
+            return work(rows, [self._answered(group, n) for n in range(len(self.tables))])
+
+        if all(table.is_mounted for table in self.tables):
+            return map_texts(docs, in_place, schema, max_bytes)
+        slices = map_texts(docs, serialised, "content binary", max_bytes)
+        slices = checkpointed(slices.withColumn("slice", F.monotonically_increasing_id()))
+        asked = slices.mapInArrow(self._ask, _LOOKUP_SCHEMA).repartition("source", "shard")
+        by_file = asked.sortWithinPartitions("source", "shard")
+        answers = by_file.mapInArrow(self._answer, _LOOKUP_SCHEMA)
+        groups = answers.unionByName(slices, allowMissingColumns=True)
+        return map_groups(groups, "slice", finish, schema)

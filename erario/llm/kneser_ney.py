@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from erario.frames import local_frame
 from erario.llm import arrays
-from erario.llm.batches import Columns, annotate, map_texts, texts_of
-from erario.llm.hash_arrays import BLOCK_SCHEMA, CountTable
+from erario.llm.batches import Columns, annotate, texts_of
+from erario.llm.hash_arrays import BLOCK_SCHEMA, CountTable, Lookup
 from erario.session import configured, fresh_dir
 from erario.sources import paths
 
@@ -85,22 +85,20 @@ def _lower_order_counts(tokens: _Tokens, n: int, counts_above: Callable) -> np.n
 def _count_order(docs: DataFrame, n: int, table: CountTable, above: CountTable | None) -> Row:
     """Write the table of one order and return its ``_TOTALS``."""
 
-    def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts_above = above.reader() if above else None
-        for rows in slices:
-            tokens = _Tokens(texts_of(rows), n + 1)
-            if above:
-                yield table.blocks(tokens.grams(n), _lower_order_counts(tokens, n, counts_above))
-            else:
-                grams = tokens.grams(n)[tokens.predicted]
-                yield table.blocks(grams, np.broadcast_to(1.0, (len(grams), table.width)))
+    def count(rows: pa.RecordBatch, readers: list) -> Columns:
+        tokens = _Tokens(texts_of(rows), n + 1)
+        if above:
+            return table.blocks(tokens.grams(n), _lower_order_counts(tokens, n, *readers))
+        grams = tokens.grams(n)[tokens.predicted]
+        return table.blocks(grams, np.broadcast_to(1.0, (len(grams), table.width)))
 
     def totals(counts: np.ndarray) -> Columns:
         raw, adjusted = counts[:, RAW], counts[:, ADJUSTED]
         terms = [raw, adjusted, raw > 0, *(adjusted == times for times in range(1, 5))]
         return [[term.sum()] for term in terms]
 
-    blocks = map_texts(docs, count, BLOCK_SCHEMA, SLICE_BYTES)
+    lookup = Lookup([above] if above else [], lambda texts: [_Tokens(texts, n + 1).grams(n + 1)])
+    blocks = lookup.map_slices(docs, count, BLOCK_SCHEMA, SLICE_BYTES)
     by_shard = table.write(blocks, totals, ", ".join(f"`{name}` bigint" for name in _TOTALS))
     return by_shard.agg(*(F.sum(name).alias(name) for name in _TOTALS)).collect()[0]
 
@@ -153,7 +151,6 @@ class KneserNeyModel:
         with configured(spark, _DROP_SHUFFLES, "true"):
             for n in range(order, 0, -1):
                 totals.insert(0, _count_order(docs, n, tables[n - 1], tables[n]))
-                tables[n - 1].share(spark)
 
         words, discounts = totals[0], [list(_discounts(counts)) for counts in totals]
         kinds = (words.once, words.twice, words.distinct - words.once - words.twice)
@@ -194,15 +191,14 @@ class KneserNeyModel:
         log10 probability and ``perplexity`` the inverse probability per token. ``base_score`` is
         the log10 probability under add-one unigrams, as a yardstick. A null text is scored as
         empty, and repeated rows alike. The new columns replace old ones of their names. Nothing is
-        shuffled.
+        shuffled if the model is on a mounted file system.
         """
-        tables, readers = _tables(self.prefix, len(self.discounts), self.shards), []
-        for table in tables:
-            table.share(docs.sparkSession)
+        tables = _tables(self.prefix, len(self.discounts), self.shards)
 
-        def measures(texts: pa.Array) -> Columns:
-            if not readers:
-                readers.extend(table.reader() for table in tables)
+        def grams(texts: pa.Array) -> list[np.ndarray]:
+            return list(map(_Tokens(texts, len(tables)).grams, range(1, len(tables) + 1)))
+
+        def measures(texts: pa.Array, readers: list) -> Columns:
             tokens = _Tokens(texts, len(tables))
             probability, occurrences = self._probabilities(tokens, readers)
             add_one = (occurrences + 1) / (self.train_tokens + self.vocabulary + 1)
@@ -213,4 +209,4 @@ class KneserNeyModel:
         schema = (
             "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
         )
-        return annotate(docs, measures, schema, keep, SLICE_BYTES)
+        return annotate(docs, measures, schema, keep, SLICE_BYTES, Lookup(tables, grams).map_slices)

@@ -109,6 +109,18 @@ def test_tables_that_workers_cannot_map_in_place_are_fetched(spark, monkeypatch)
     assert KneserNeyModel.train(docs, order=2).score(docs).collect() == in_place
 
 
+def test_tables_that_are_not_mounted_are_never_copied_whole(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "SLICE_BYTES", 500)
+    docs = documents(spark, [*chain_texts(60, seed=4), None, "", "never seen"])
+    training = docs.where("doc_id < 40")
+    in_place = by_id(KneserNeyModel.train(training).score(docs))
+    monkeypatch.setattr(hash_arrays, "_MOUNTED", "no-such-scheme:")
+    monkeypatch.delattr(type(spark.sparkContext), "addFile")
+    model = KneserNeyModel.train(training)
+    assert by_id(model.score(docs)) == in_place
+    assert model.score(docs.limit(0)).isEmpty()
+
+
 def test_a_model_of_nothing(no_docs, odd_docs):
     model = KneserNeyModel.train(no_docs)
     assert model.score(no_docs).isEmpty()
