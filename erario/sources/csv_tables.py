@@ -18,6 +18,7 @@ _DIALECT = {
     "enforceSchema": False,
     "columnNameOfCorruptRecord": _MISFIT,
 }
+_FIELD = '(?>(?:"[^"]*+")++|(?!")[^,]*+)'
 
 
 def _refuse_open_quotes(spark: SparkSession, path: str, split_lines: bool) -> None:
@@ -31,6 +32,12 @@ def _refuse_open_quotes(spark: SparkSession, path: str, split_lines: bool) -> No
         raise ValueError(f"A quote is still open at the end of {where} in {found.file_path}.")
 
 
+def _lines_are_records(spark: SparkSession, path: str, fields: int) -> bool:
+    """Even quotes would not prove it: an inch mark can pair up with a quote that is still open."""
+    record = rf"\A{_FIELD}(?:,{_FIELD}){{{fields - 1}}}+\z"
+    return spark.read.text(path).where("value <> ''").where(~F.col("value").rlike(record)).isEmpty()
+
+
 def read_csv_table(spark: SparkSession, path: str, split_lines: bool = False) -> DataFrame:
     """Read files that share one header as a typed table; ``path`` is a file, folder or glob.
 
@@ -38,12 +45,15 @@ def read_csv_table(spark: SparkSession, path: str, split_lines: bool = False) ->
     are typed by the same rules as those of downloads. A short record is filled up with nulls. An
     unpaired quote or a record with more fields than the header is an error, so nothing is cut.
 
-    Quoted fields may hold line breaks, which makes each file the work of one task. With
-    ``split_lines`` they may not, and a large file is split among tasks.
+    Large files are split among tasks if every line is a full record. Otherwise, as with quoted line
+    breaks, each file is the work of one task. ``split_lines`` always splits, and refuses those.
     """
     _refuse_open_quotes(spark, path, split_lines)
     reader = spark.read.options(**_DIALECT, multiLine=not split_lines)
     header = reader.csv(path).schema
+    # With a single column, the pieces of a broken line would pass for records.
+    if not split_lines and len(header) > 1 and _lines_are_records(spark, path, len(header)):
+        reader = reader.option("multiLine", False)
     records = reader.csv(path, StructType([*header, StructField(_MISFIT, StringType())]))
 
     misfit = F.col(_MISFIT)

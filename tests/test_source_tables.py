@@ -45,6 +45,21 @@ def test_a_large_file_is_split_among_tasks_and_typed_by_its_last_record(spark, c
     assert_same_rows(table, rows, tolerance=0)
 
 
+@pytest.mark.parametrize(
+    "record, row, is_split",
+    [
+        ('tubo,"a, ""b""",', ("tubo", 'a, "b"', None), True),
+        ('tubo 5","dos\nlíneas",codo 3"', ('tubo 5"', "dos\nlíneas", 'codo 3"'), False),
+    ],
+)
+def test_a_file_is_split_unasked_if_that_is_safe(spark, configure, tmp_path, record, row, is_split):
+    configure({"spark.sql.files.maxPartitionBytes": "20k"})
+    (tmp_path / "a.csv").write_text(f"{BOM}pieza,nota,otra\n" + f"{record}\n" * 5000, "utf-8")
+    table = read_csv_table(spark, str(tmp_path))
+    assert (table.rdd.getNumPartitions() > 1) == is_split
+    assert table.collect() == [row] * 5000
+
+
 def test_quoted_line_breaks_survive_and_short_records_are_filled_up(spark, tmp_path):
     records = '1,"dos\nlíneas",10\r\n2,"a,\n""b"""\r\n' * 40_000
     (tmp_path / "a.csv").write_text(f"{BOM}id,nota,monto\r\n{records}3", "utf-8", newline="")
