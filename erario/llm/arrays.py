@@ -53,6 +53,51 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct unsigned 64-bit hashes in order, and the place of every hash among them.
+
+    Sorting values is several times faster than sorting their positions, so each position rides
+    in the last bits of its hash. The few hashes that differ only there are put right afterwards.
+    """
+    position_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~position_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= position_bits
+    order = tagged.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        repair = np.argsort(ordered, kind="stable")
+        order, ordered = order.take(repair), ordered.take(repair)
+    is_new = np.ones(len(hashes), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    ranks, places = np.cumsum(is_new), np.empty(len(hashes), np.int64)
+    ranks -= 1
+    places[order] = ranks
+    return ordered.compress(is_new), places
+
+
+def search_hashes(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """What ``np.searchsorted`` gives for sorted hashes, at least one, touching far fewer of them.
+
+    Hashes are spread evenly, so the difference of two tells about how many lie between them. A few
+    such steps and a short bisection find nearly every place; the rest get a full search.
+    """
+    density = len(hashes) / 2**64
+    places = ((wanted >> 32) * len(hashes) >> 32).view(np.int64)
+    for _ in range(3):
+        gaps = (wanted - hashes.take(places, mode="clip")).view(np.int64)
+        places += (gaps * density).astype(np.int64)
+    places -= 8
+    for step in (8, 4, 2, 1):
+        places += step * (hashes.take(places + step, mode="clip") < wanted)
+    is_after = hashes.take(places, mode="clip") < wanted
+    places += 1
+    missed = np.flatnonzero(~is_after | (hashes.take(places, mode="clip") < wanted))
+    places[missed] = np.searchsorted(hashes, wanted[missed])
+    return places
+
+
 class RunningHash:
     """Hashes any stretch of a sequence of integers in constant time."""
 

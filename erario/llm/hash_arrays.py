@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from erario.llm.arrays import run_starts, tuple_hashes
+from erario.llm.arrays import distinct_hashes, run_starts, search_hashes, tuple_hashes
 from erario.llm.batches import Columns, dealt_evenly, map_groups, map_texts, texts_of
 from erario.session import checkpointed
 from erario.sources.task_files import Folder, locate
@@ -35,17 +35,17 @@ _MOUNTED = "file:"
 _LOOKUP_SCHEMA = "slice bigint, source bigint, shard bigint, entries bigint, content binary"
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _summed(keys: np.ndarray, counts: np.ndarray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and for each the sum of its rows of ``counts``."""
-    distinct, places = np.unique(keys, return_inverse=True)
-    sums = np.empty((len(distinct), counts.shape[1]))
+    distinct, places = distinct_hashes(keys)
+    sums = np.empty((len(distinct), counts.shape[1]), dtype, order="F")
     for total, column in zip(sums.T, counts.T):
         total[:] = np.bincount(places, column)
     return distinct, sums
 
 
 def _deflated(values: np.ndarray) -> bytes:
-    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+    return pa.compress(values.ravel().view(np.uint8), "zstd", asbytes=True)
 
 
 def _inflated(block: pa.BinaryScalar, dtype: type, shape: tuple[int, int]) -> np.ndarray:
@@ -93,9 +93,9 @@ class CountTable:
 
         Counts may be fractions, as long as a key's total over all blocks is whole.
         """
-        keys, counts = _summed(keys, counts)
+        keys, counts = _summed(keys, counts, np.float32)
         # Byte by byte, the leading bytes of sorted keys compress to almost nothing.
-        key_bytes, counts = keys.view(np.uint8).reshape(-1, 8), counts.astype(np.float32)
+        key_bytes = keys.view(np.uint8).reshape(-1, 8)
         blocks = [
             (shard, run.stop - run.start, _deflated(key_bytes[run].T), _deflated(counts[run]))
             for shard, run in self._shard_runs(keys)
@@ -110,7 +110,7 @@ class CountTable:
             key_bytes[start : start + size] = _inflated(some_keys, np.uint8, (8, size)).T
             counts[start : start + size] = _inflated(their_counts, np.float32, (size, self.width))
             start += size
-        keys, counts = _summed(keys, counts)
+        keys, counts = _summed(keys, counts, np.float64)
         return keys, np.rint(counts, out=counts).astype(np.int64)
 
     def write(
@@ -143,12 +143,12 @@ class CountTable:
         code_bits = len(rows).bit_length()
 
         def counts_of(sorted_keys: np.ndarray) -> np.ndarray:
-            counts = np.zeros((len(sorted_keys), self.width), np.int64)
-            if len(entries):
-                wanted = self._within_shard(sorted_keys) >> code_bits << code_bits
-                codes = entries.take(np.searchsorted(entries, wanted), mode="clip") ^ wanted
-                known = np.flatnonzero(codes < len(rows))
-                counts[known] = rows.take(codes[known].view(np.int64), axis=0)
+            if not len(entries):
+                return np.zeros((len(sorted_keys), self.width), np.int64)
+            wanted = self._within_shard(sorted_keys) >> code_bits << code_bits
+            codes = entries.take(search_hashes(entries, wanted), mode="clip") ^ wanted
+            counts = rows.take(codes.view(np.int64), axis=0, mode="clip")
+            counts[np.flatnonzero(codes >= len(rows))] = 0
             return counts
 
         return counts_of

@@ -46,20 +46,24 @@ _TOTALS = ("tokens", "adjusted", "distinct", "once", "twice", "thrice", "four_ti
 class _Tokens:
     """The tokens of some texts in a row. Each text opens with a place that is only a context."""
 
-    def __init__(self, texts: pa.Array, order: int):
+    def __init__(self, texts: pa.Array):
         words, word_counts = arrays.word_hashes(texts)
-        offsets = arrays.offsets_of(word_counts + order + 1)
-        self._stream = np.full(offsets[-1], BEGIN)
-        self._stream[arrays.ranges(offsets[:-1] + order, word_counts)] = words
-        self._stream[offsets[1:] - 1] = END
-        self._places = arrays.ranges(offsets[:-1] + order - 1, word_counts + 2)
-        self._openings = arrays.offsets_of(word_counts + 2)[:-1]
-        self.predicted = np.ones(len(self._places), bool)
+        offsets = arrays.offsets_of(word_counts + 2)
+        self._openings, ends = offsets[:-1], offsets[1:] - 1
+        self.predicted = np.ones(offsets[-1], bool)
         self.predicted[self._openings] = False
+        is_word = self.predicted.copy()
+        is_word[ends] = False
+        self._stream = np.full(offsets[-1], BEGIN)
+        self._stream[is_word], self._stream[ends] = words, END
 
     def earlier(self, distance: int) -> np.ndarray:
         """The token so far before each place."""
-        return self._stream[self._places - distance]
+        if not distance:
+            return self._stream
+        tokens = np.roll(self._stream, distance)
+        tokens.put(self._openings[:, None] + np.arange(distance), BEGIN, mode="clip")
+        return tokens
 
     def grams(self, n: int) -> np.ndarray:
         """The hash of the n-gram that ends at each place."""
@@ -72,8 +76,9 @@ class _Tokens:
 
 def _lower_order_counts(tokens: _Tokens, n: int, counts_above: Callable) -> np.ndarray:
     """What each place adds to the counts of the n-gram that ends there."""
-    distinct, places = np.unique(tokens.grams(n + 1), return_inverse=True)
-    raw, adjusted = counts_above(distinct)[:, :2].T.astype(np.float32).take(places, axis=1)
+    distinct, places = arrays.distinct_hashes(tokens.grams(n + 1))
+    above = counts_above(distinct)
+    raw, adjusted = (above[:, kind].astype(np.float32).take(places) for kind in (RAW, ADJUSTED))
     share = tokens.predicted / np.maximum(raw, 1)
     next_share, next_count = np.roll(share, -1), np.roll(adjusted, -1)
     # Nothing precedes the start of a text, so n-grams that begin with it keep their plain counts.
@@ -86,7 +91,7 @@ def _count_order(docs: DataFrame, n: int, table: CountTable, above: CountTable |
     """Write the table of one order and return its ``_TOTALS``."""
 
     def count(rows: pa.RecordBatch, readers: list) -> Columns:
-        tokens = _Tokens(texts_of(rows), n + 1)
+        tokens = _Tokens(texts_of(rows))
         if above:
             return table.blocks(tokens.grams(n), _lower_order_counts(tokens, n, *readers))
         grams = tokens.grams(n)[tokens.predicted]
@@ -97,7 +102,7 @@ def _count_order(docs: DataFrame, n: int, table: CountTable, above: CountTable |
         terms = [raw, adjusted, raw > 0, *(adjusted == times for times in range(1, 5))]
         return [[term.sum()] for term in terms]
 
-    lookup = Lookup([above] if above else [], lambda texts: [_Tokens(texts, n + 1).grams(n + 1)])
+    lookup = Lookup([above] if above else [], lambda texts: [_Tokens(texts).grams(n + 1)])
     blocks = lookup.map_slices(docs, count, BLOCK_SCHEMA, SLICE_BYTES)
     by_shard = table.write(blocks, totals, ", ".join(f"`{name}` bigint" for name in _TOTALS))
     return by_shard.agg(*(F.sum(name).alias(name) for name in _TOTALS)).collect()[0]
@@ -170,17 +175,17 @@ class KneserNeyModel:
         probability = np.full(len(tokens.predicted), 1 / (self.vocabulary + 1))
         context_total, context_spare = self.unigram_total, self.unigram_spare
         for n, counts_of in enumerate(readers, 1):
-            distinct, places = np.unique(tokens.grams(n), return_inverse=True)
+            distinct, places = arrays.distinct_hashes(tokens.grams(n))
             counts = counts_of(distinct)
             discounts = np.array([0, *self.discounts[n - 1]])
             kept = counts[:, ADJUSTED] - discounts.take(counts[:, ADJUSTED], mode="clip")
             mass = kept[places] + context_spare * probability
             np.divide(mass, context_total, out=probability, where=context_total > 0)
             if n == 1:
-                occurrences = counts[places, RAW]
+                occurrences = counts[:, RAW].take(places)
             if n < len(readers):
                 contexts = np.roll(places, 1)
-                context_total = counts[contexts, FOLLOWERS]
+                context_total = counts[:, FOLLOWERS].take(contexts)
                 context_spare = (counts[:, FOLLOWER_KINDS] @ self.discounts[n])[contexts]
         return probability, occurrences
 
@@ -196,10 +201,10 @@ class KneserNeyModel:
         tables = _tables(self.prefix, len(self.discounts), self.shards)
 
         def grams(texts: pa.Array) -> list[np.ndarray]:
-            return list(map(_Tokens(texts, len(tables)).grams, range(1, len(tables) + 1)))
+            return list(map(_Tokens(texts).grams, range(1, len(tables) + 1)))
 
         def measures(texts: pa.Array, readers: list) -> Columns:
-            tokens = _Tokens(texts, len(tables))
+            tokens = _Tokens(texts)
             probability, occurrences = self._probabilities(tokens, readers)
             add_one = (occurrences + 1) / (self.train_tokens + self.vocabulary + 1)
             length, score = tokens.sum_by_text(1), tokens.sum_by_text(np.log10(probability))

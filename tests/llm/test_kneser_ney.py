@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from erario.llm import hash_arrays, jobs, kneser_ney
@@ -121,6 +122,23 @@ def test_tables_that_are_not_mounted_are_never_copied_whole(spark, monkeypatch):
     assert model.score(docs.limit(0)).isEmpty()
 
 
+def test_few_lookups_need_a_search_of_their_whole_shard(tmp_path, monkeypatch):
+    keys = np.unique(np.random.default_rng(5).integers(2**64, size=200_000, dtype=np.uint64))
+    counts = (np.arange(len(keys)) % 4).reshape(-1, 1)
+    stored = counts[:, 0] > 0
+    content = hash_arrays._file_content(keys[stored], counts[stored])
+    (tmp_path / hash_arrays._file_name(0)).write_bytes(content)
+    searched, search = [], np.searchsorted
+
+    def counted(entries, wanted):
+        searched.append(len(wanted))
+        return search(entries, wanted)
+
+    monkeypatch.setattr(np, "searchsorted", counted)
+    assert np.array_equal(hash_arrays.CountTable(f"file:{tmp_path}", 1, 1).reader()(keys), counts)
+    assert sum(searched) < 0.05 * len(keys)
+
+
 def test_a_model_of_nothing(no_docs, odd_docs):
     model = KneserNeyModel.train(no_docs)
     assert model.score(no_docs).isEmpty()
