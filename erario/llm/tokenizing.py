@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterable
+from functools import cached_property, partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -18,10 +20,15 @@ from erario.llm import arrays
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-# What a task remembers of the words that it has encoded: about 80 MB.
+# What a task remembers of the words that it has encoded: about 20 MB of ordinary words.
 MAX_REMEMBERED_WORDS, MAX_REMEMBERED_CHARS = 500_000, 64
 WORDS_PER_CALL = 512
 _UNCUT = re.compile(r"(?:(?![.,])[!-~])+")
+# Letters, whatever Unicode tables are at hand. A byte-level tokenizer never splits a run of them.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁא-תء-غف-يぁ-んァ-ヺー一-龥가-힣"
+# A byte that UTF-8 never uses, to keep words apart.
+_GAP = b"\xff"
+WORDS_PER_RUN = 32
 
 
 def default_tokenizer_file() -> str:
@@ -64,60 +71,117 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
+def _byte_characters() -> np.ndarray:
+    """The code point by which a byte-level vocabulary spells each byte."""
+    alphabet = np.sort(np.array(list(map(ord, ByteLevel.alphabet())), "<u2"))
+    characters = np.arange(256, dtype="<u2")
+    characters[~np.isin(characters, alphabet)] = alphabet[alphabet > 255]
+    return characters
+
+
+def _all_ids(tokenizer: Tokenizer, inputs: Iterable, is_pretokenized: bool) -> np.ndarray:
+    encode = partial(
+        tokenizer.encode_batch_fast, is_pretokenized=is_pretokenized, add_special_tokens=False
+    )
+    return np.fromiter(chain.from_iterable(encode([one])[0].ids for one in inputs), ID_TYPE)
+
+
+class _WordEncoder:
+    """Encodes many words per call of a plain byte-level tokenizer, giving a binary value each."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._merger = tokenizer, Tokenizer(tokenizer.model)
+        self._characters = _byte_characters()
+        vocabulary, gap = tokenizer.get_vocab(), chr(self._characters[_GAP[0]])
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._gap_id = vocabulary[gap]
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._merges_suffice = not (
+            tokenizer.model.ignore_merges
+            or any(token.content.isalpha() for token in added)
+            or any(gap in token and token != gap for token in vocabulary)
+        )
+
+    def _split_and_merged(self, words: pa.Array) -> pa.Array:
+        """Any words, whose ids are told apart by the bytes that they spell."""
+        firsts = range(0, len(words), WORDS_PER_CALL)
+        texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        ids = _all_ids(self._tokenizer, (texts[n : n + WORDS_PER_CALL] for n in firsts), True)
+        spelled = arrays.offsets_of(self._token_bytes[ids])
+        return arrays.binary_array(ids, np.searchsorted(spelled, arrays.flat_bytes(words)[1]))
+
+    def _merged(self, words: pa.Array) -> pa.Array:
+        """Words that need no splitting, which costs more than merging. No merge crosses a gap."""
+        data, offsets = arrays.flat_bytes(words)
+        spelled = str(self._characters.take(np.insert(data, offsets[1:], _GAP[0])), "utf-16-le")
+        starts = (offsets[:-1] + np.arange(len(words)))[::WORDS_PER_RUN].tolist()
+        runs = (spelled[start:end] for start, end in pairwise([*starts, len(spelled)]))
+        ids = _all_ids(self._merger, runs, False)
+        is_gap = ids == self._gap_id
+        ends = np.flatnonzero(is_gap) - np.arange(len(words))
+        return arrays.binary_array(ids[~is_gap], np.append(0, ends))
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each word."""
+        matches = pc.match_substring_regex(words.cast(pa.large_string()), f"^ ?[{LETTERS}]+$")
+        is_whole = matches.to_numpy(zero_copy_only=False) & self._merges_suffice
+        whole, others = words.filter(is_whole), words.filter(~is_whole)
+        ids = pa.concat_arrays([self._merged(whole), self._split_and_merged(others)])
+        places = np.where(is_whole, np.cumsum(is_whole), len(whole) + np.cumsum(~is_whole))
+        return ids.take(places - 1)
+
+
+def _loaded(definition: str, wordwise: bool) -> tuple[Tokenizer, _WordEncoder | None]:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, _WordEncoder(tokenizer) if wordwise else None
+
+
 class Encoder:
     """A tokenizer that is read where a job starts and travels with its tasks."""
 
     def __init__(self, tokenizer_file: str):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._wordwise = _is_plain_byte_level(json.loads(self._definition))
-        self._tokenizer: Tokenizer | None = None
-        self._token_bytes: np.ndarray | None = None
-        self._remembered: dict[str, bytes] = {}
-
-    def _load(self) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(self._definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def _encodings(self, inputs: list, is_pretokenized: bool) -> list:
-        return self._tokenizer.encode_batch_fast(inputs, is_pretokenized, add_special_tokens=False)
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """One call for many words, whose ids are then told apart by the bytes that they spell."""
-        ids = np.array(self._encodings([words], is_pretokenized=True)[0].ids, ID_TYPE)
-        word_offsets = arrays.offsets_of([len(word.encode()) for word in words])
-        cuts = np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), word_offsets)
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise((cuts * ID_TYPE.itemsize).tolist())]
-
-    def _ids_of_words(self, words: np.ndarray) -> pa.Array:
-        if len(self._remembered) > MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        ids = list(map(self._remembered.get, words))
-        missing = [n for n, known in enumerate(ids) if known is None]
-        calls = np.array_split(words[missing], len(missing) // WORDS_PER_CALL + 1)
-        encoded = chain.from_iterable(self._encode_words(call.tolist()) for call in calls)
-        for n, word, word_ids in zip(missing, words[missing], encoded):
-            ids[n] = word_ids
-            if len(word) <= MAX_REMEMBERED_CHARS:
-                self._remembered[word] = word_ids
-        return pa.array(ids, pa.large_binary())
+        # The words met last come first.
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+
+    @cached_property
+    def _tokenizers(self) -> tuple[Tokenizer, _WordEncoder | None]:
+        return _loaded(self._definition, self._wordwise)
+
+    def _ids_of_words(self, words: pa.Array, encoder: _WordEncoder) -> pa.Array:
+        """The ids of distinct words, of which only those not remembered are encoded."""
+        asked_at = pc.index_in(self._known_words, words)
+        known = asked_at.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), known)
+        found = [self._known_ids.filter(asked_at.is_valid()), encoder.ids_of(words.take(missing))]
+        places = np.empty(len(words), np.int64)
+        places[np.append(known, missing)] = np.arange(len(words))
+        ids = pa.concat_arrays(found).take(places)
+
+        lengths = pc.utf8_length(words.cast(pa.large_string()))
+        is_short, is_unasked = pc.less_equal(lengths, MAX_REMEMBERED_CHARS), asked_at.is_null()
+        self._known_words, self._known_ids = (
+            pa.concat_arrays([new.filter(is_short), old.filter(is_unasked)])[:MAX_REMEMBERED_WORDS]
+            for new, old in [(words, self._known_words), (ids, self._known_ids)]
+        )
+        return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, without special tokens added, and the texts' offsets."""
-        if self._tokenizer is None:
-            self._load()
-        if not self._wordwise:
-            ids = [encoding.ids for encoding in self._encodings(texts.to_pylist(), False)]
+        tokenizer, word_encoder = self._tokenizers
+        if word_encoder is None:
+            encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            ids = [encoding.ids for encoding in encodings]
             return np.fromiter(chain(*ids), ID_TYPE), arrays.offsets_of(list(map(len, ids)))
         data, text_offsets = arrays.flat_bytes(texts)
         word_offsets = _word_offsets(data, text_offsets)
         words = pc.dictionary_encode(arrays.binary_array(data, word_offsets))
-        distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        ids, id_offsets = arrays.flat_bytes(self._ids_of_words(distinct).take(words.indices))
+        by_word = self._ids_of_words(words.dictionary, word_encoder)
+        ids, id_offsets = arrays.flat_bytes(by_word.take(words.indices))
         first_words = np.searchsorted(word_offsets, text_offsets)
         return ids.view(ID_TYPE), id_offsets[first_words] // ID_TYPE.itemsize

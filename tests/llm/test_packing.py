@@ -2,8 +2,10 @@
 
 import os
 import random
+import re
 import zlib
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +49,26 @@ def test_ids_are_those_of_the_tokenizer_on_whole_texts(monkeypatch, name):
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_words_of_letters_are_not_split_again_and_a_tokenizer_is_built_once(monkeypatch, ids_of):
+    letters = re.findall(f"[{tokenizing.LETTERS}]", "".join(map(chr, range(0xD800))))
+    tokenizer, split = Tokenizer.from_file(default_tokenizer_file()), []
+    assert len(tokenizer.pre_tokenizer.pre_tokenize_str("".join(letters))) == 1
+    all_ids = tokenizing._all_ids
+
+    def watched(tokenizer, inputs, is_pretokenized):
+        inputs = list(inputs)
+        split.extend(word for words in inputs if tokenizer.pre_tokenizer for word in words)
+        return all_ids(tokenizer, inputs, is_pretokenized)
+
+    monkeypatch.setattr(tokenizing, "_all_ids", watched)
+    monkeypatch.setattr(tokenizing, "_loaded", Mock(wraps=tokenizing._loaded))
+    text = " ".join(f"a{letter}ing" for letter in letters) + " it's"
+    for encoder in [Encoder(default_tokenizer_file()), Encoder(default_tokenizer_file())] * 2:
+        assert encoder.encode(pa.array([text]))[0].tolist() + [1] == ids_of(text)
+    assert split == [" it's"] * 2
+    assert tokenizing._loaded.call_count == 2
+
+
 def test_odd_documents_round_trip_through_padded_sequences(odd_docs, ids_of):
     packer, pieces = Packer(end_id=1, capacity=96, pad_id=7, pieces_per_group=999), []
     for row in packer.pack(odd_docs).collect():
