@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections import defaultdict
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from erario.functions.csv_text import split_records
 from erario.operators.inference import with_inferred_types
+from erario.sources import paths
+from erario.sources.csv_blocks import read_records
 
 _MISFIT = "_misfit_record"
 # Quotes are doubled, not escaped, and a file whose header differs from the others' is an error.
@@ -19,6 +25,9 @@ _DIALECT = {
     "columnNameOfCorruptRecord": _MISFIT,
 }
 _FIELD = '(?>(?:"[^"]*+")++|(?!")[^,]*+)'
+_COMPRESSED = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
+# ``from_csv`` ends a record at U+FFFF, so that character passes through it in disguise.
+_DISGUISES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
 
 
 def _refuse_open_quotes(spark: SparkSession, path: str, split_lines: bool) -> None:
@@ -38,6 +47,63 @@ def _lines_are_records(spark: SparkSession, path: str, fields: int) -> bool:
     return spark.read.text(path).where("value <> ''").where(~F.col("value").rlike(record)).isEmpty()
 
 
+def _large_files(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The uncompressed files above a task's share of bytes, by how their first line ends."""
+    share = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()
+    number, unit = re.match(r"(\d+)(.?)", share).groups()
+    is_large = F.col("length") > int(number) * 1024 ** "bkmgtp".index(unit)
+    files = spark.read.format("binaryFile").load(path).where(is_large)
+    by_line_end = defaultdict(list)
+    for location, file in files.select("path", "_metadata.file_path").collect():
+        if not location.lower().endswith(_COMPRESSED):
+            line_end = re.search(rb"\r\n?|\n", paths.first_bytes(spark, location, 1 << 16) + b"\n")
+            by_line_end[line_end[0].decode()].append(file)
+    return by_line_end
+
+
+def _parsed(schema: StructType, record: Column) -> Column:
+    options = {name: str(value) for name, value in _DIALECT.items()}
+
+    def disguised(text: Column) -> Column:
+        for plain, disguise in _DISGUISES:
+            text = F.replace(text, F.lit(plain), F.lit(disguise))
+        return text
+
+    def restored(text: Column) -> Column:
+        for plain, disguise in reversed(_DISGUISES):
+            text = F.replace(text, F.lit(disguise), F.lit(plain))
+        return text
+
+    fields = F.from_csv(disguised(record), schema.toDDL(), options)
+    rare = F.struct(*(restored(fields[name]).alias(name) for name in schema.names))
+    usual = F.from_csv(record, schema.toDDL(), options)
+    return F.when(record.contains("\uffff"), rare).otherwise(usual)
+
+
+def _read_in_blocks(
+    spark: SparkSession, path: str, header: StructType, files: list[str], line_end: str
+) -> DataFrame:
+    """What Spark's reader makes of ``files`` when it gives each to one task."""
+    folders = spark.read.text(path).columns[1:]
+    names = [name for name in header.names if name not in folders]
+    # Fields are stored under plain names, whatever characters their own may hold.
+    aliases = {name: f"_{n}" for n, name in enumerate(names)} | {_MISFIT: _MISFIT}
+    schema = StructType([StructField(alias, StringType()) for alias in aliases.values()])
+    records = read_records(spark, path, files, line_end, partial(_parsed, schema))
+
+    fields = {name: F.col("fields")[alias] for name, alias in aliases.items()}
+    minds_case = spark.conf.get("spark.sql.caseSensitive").lower() == "true"
+    found, wanted = (
+        F.array(*(text if minds_case else F.lower(text) for text in texts))
+        for texts in (map(fields.get, names), map(F.lit, names))
+    )
+    refusal = F.raise_error(F.lit(f"A CSV header does not conform to {names} in {path}."))
+    conforms = (found == wanted) & fields[_MISFIT].isNull()
+    is_data = F.when(~F.col("is_header"), True).when(conforms, False).otherwise(refusal)
+    columns = fields | {name: F.col("folders")[name] for name in folders}
+    return records.where(is_data).select([value.alias(name) for name, value in columns.items()])
+
+
 def read_csv_table(spark: SparkSession, path: str, split_lines: bool = False) -> DataFrame:
     """Read files that share one header as a typed table; ``path`` is a file, folder or glob.
 
@@ -45,16 +111,22 @@ def read_csv_table(spark: SparkSession, path: str, split_lines: bool = False) ->
     are typed by the same rules as those of downloads. A short record is filled up with nulls. An
     unpaired quote or a record with more fields than the header is an error, so nothing is cut.
 
-    Large files are split among tasks if every line is a full record. Otherwise, as with quoted line
-    breaks, each file is the work of one task. ``split_lines`` always splits, and refuses those.
+    Large files are split among tasks, unless they are compressed. If not every line is a full
+    record, as with quoted line breaks, that takes two more passes and shared scratch space.
+    ``split_lines`` takes every line for a record, and refuses quoted line breaks.
     """
     _refuse_open_quotes(spark, path, split_lines)
     reader = spark.read.options(**_DIALECT, multiLine=not split_lines)
     header = reader.csv(path).schema
     # With a single column, the pieces of a broken line would pass for records.
-    if not split_lines and len(header) > 1 and _lines_are_records(spark, path, len(header)):
-        reader = reader.option("multiLine", False)
+    by_line = split_lines or len(header) > 1 and _lines_are_records(spark, path, len(header))
+    reader = reader.option("multiLine", not by_line)
     records = reader.csv(path, StructType([*header, StructField(_MISFIT, StringType())]))
+    if not by_line and (large := _large_files(spark, path)):
+        in_blocks = [file for files in large.values() for file in files]
+        records = records.where(~F.col("_metadata.file_path").isin(in_blocks))
+        for line_end, files in large.items():
+            records = records.unionByName(_read_in_blocks(spark, path, header, files, line_end))
 
     misfit = F.col(_MISFIT)
     is_short = F.array_size(F.get(split_records(misfit), 0)) < len(header)

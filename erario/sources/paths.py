@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,13 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def first_bytes(spark: SparkSession, location: str, count: int) -> bytes:
+    """So many bytes from the start of a file, or all of a shorter one."""
+    file_system, path = _open(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
     """The folders matching a glob pattern that a Spark job has written to the end."""
     return [marker.removesuffix("/_SUCCESS") for marker in matching(spark, f"{pattern}/_SUCCESS")]

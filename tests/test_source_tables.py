@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql.functions import spark_partition_id
 
 from erario.frames import local_frame
 from erario.operators.inference import inferred_kinds
@@ -49,7 +50,7 @@ def test_a_large_file_is_split_among_tasks_and_typed_by_its_last_record(spark, c
     "record, row, is_split",
     [
         ('tubo,"a, ""b""",', ("tubo", 'a, "b"', None), True),
-        ('tubo 5","dos\nlíneas",codo 3"', ('tubo 5"', "dos\nlíneas", 'codo 3"'), False),
+        ('tubo 5","dos\nlíneas",codo 3"', ('tubo 5"', "dos\nlíneas", 'codo 3"'), True),
     ],
 )
 def test_a_file_is_split_unasked_if_that_is_safe(spark, configure, tmp_path, record, row, is_split):
@@ -60,6 +61,52 @@ def test_a_file_is_split_unasked_if_that_is_safe(spark, configure, tmp_path, rec
     assert table.collect() == [row] * 5000
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_records_that_cross_blocks_are_those_of_whole_files(spark, configure, tmp_path, line_end):
+    chance, folder = random.Random(14), tmp_path / "año 100%" / "fuente=portal"
+    inside = ["a", "ñ", ",", '""', " ", "\n", "\n\n", "\r\n", "\r", "\\", "\n1,2,3\n", "\uffff"]
+    bare = ["", " ", "#x", 'de 5" a 3"', "a\uffffb", "\ufffe1", "\x00"]
+
+    def field() -> str:
+        text = "".join(chance.choices(inside, k=chance.randrange(6)))
+        return chance.choice([f'"{text}"', chance.choice(bare)])
+
+    records = [",".join([str(n), *(field() for _ in range(n % 3))]) for n in range(1500)]
+    records[700:700] = ["", '-1,"' + "muy,largo,esto\n" * 600 + '",fin', '-2,5","\n"', '-3,3"']
+    folder.mkdir(parents=True)
+    for name, own in {"a": records, "b": records[::-1], "small": records[:9]}.items():
+        text = line_end.join([f'{BOM}id,"la.nota",otra', *own])
+        (folder / f"{name}.csv").write_text(text, "utf-8", newline="")
+    whole = read_csv_table(spark, str(folder.parent))
+    expected = Counter(whole.collect())
+
+    configure({"spark.sql.files.maxPartitionBytes": "3k"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    split = read_csv_table(spark, str(folder.parent))
+    assert split.dtypes == whole.dtypes
+    assert Counter(split.collect()) == expected
+    assert expected.total() == 2 * 1503 + 9
+    tasks = Counter(task for task, _ in split.select(spark_partition_id(), "id").collect())
+    assert max(tasks.values()) < 500
+
+
+@pytest.mark.parametrize(
+    "header, record, complaint",
+    [
+        ("id,nota", "2,Balsas,EXTRA", "more fields than the header"),
+        ("id,nota", '2","Balsas', "quote is still open"),
+        ("nota,id", "Balsas,2", "header does not conform"),
+    ],
+)
+def test_files_read_in_blocks_are_checked(spark, configure, tmp_path, header, record, complaint):
+    configure({"spark.sql.files.maxPartitionBytes": "2k"})
+    records = '1,"dos\nlíneas"\n' * 200
+    (tmp_path / "a.csv").write_text(f"id,nota\n{records}", "utf-8")
+    (tmp_path / "b.csv").write_text(f"{header}\n{records}{record}\n", "utf-8")
+    with pytest.raises(Exception, match=complaint):
+        read_csv_table(spark, str(tmp_path))
+
+
 def test_quoted_line_breaks_survive_and_short_records_are_filled_up(spark, tmp_path):
     records = '1,"dos\nlíneas",10\r\n2,"a,\n""b"""\r\n' * 40_000
     (tmp_path / "a.csv").write_text(f"{BOM}id,nota,monto\r\n{records}3", "utf-8", newline="")
