@@ -8,6 +8,7 @@ Only the lines of stale years are shuffled, and only those years are rewritten.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +27,15 @@ from erario.session import checkpointed
 from erario.sources.tables import is_complete, logged_swap, write_table
 
 
+@dataclass(frozen=True)
+class _Stale:
+    """The stale years, with bounds on the lines of all years and of one series in these."""
+
+    years: Sequence[int]
+    all_lines: int
+    largest_series: int
+
+
 def apply_late_credits(
     spark: SparkSession, models: Models, late: CreditLayout, warehouse_dir: str
 ) -> DataFrame:
@@ -48,18 +58,16 @@ def _update_facts(
         models.publish_table(FACTS, warehouse_dir)
     stored = read_mart(spark, warehouse_dir, FACTS)
 
-    is_late = F.col("data_source") == late.data_source
-    credits, rules = models.stg_budget_credits, models.rules
-    # False sorts first, so a name counts as late only if no other source has it.
-    names = broadcast_if_small(unified.names_for_extractions(credits, rules, is_late.alias("late")))
+    late_lines = models.lines.where(F.col("data_source") == late.data_source)
+    names = broadcast_if_small(_canonical_names(models, late_lines))
     renamed = models.stg_pdf_extractions.join(names.where("late"), "inciso", "left_semi")
-    years = _stale_years(stored, changed=[models.lines.where(is_late), renamed])
+    stale = _stale_years(stored, changed=[late_lines, renamed])
 
-    is_stale = F.col("fiscal_year").isin(years)
+    is_stale = F.col("fiscal_year").isin(stale.years)
     earlier = stored.where(is_stale).select(*marts.FACT_GRAIN, F.lit(False).alias("is_new"))
     earlier = checkpointed(earlier)
-    if years:
-        current = _facts_of(years, models, names)
+    if stale.years:
+        current = _facts_of(stale, models, names)
         with logged_swap(spark, path):
             write_table(current, path, **TABLE_LAYOUTS[FACTS], keep_other_partitions=True)
 
@@ -69,25 +77,58 @@ def _update_facts(
     return marked.withColumn("is_new", F.coalesce("is_new", is_stale))
 
 
-def _stale_years(stored: DataFrame, changed: Sequence[DataFrame]) -> list[int]:
-    """The years in which a series has ``changed`` lines, and each such series' next year."""
+def _canonical_names(models: Models, late_lines: DataFrame) -> DataFrame:
+    """The names for PDF records, from the counts that the agency dimension needs anyway.
+
+    A name is ``late`` if no credit line with it remains once the late ones are subtracted.
+    """
+    counted = models.spellings.where("NOT from_pdf").drop("from_pdf")
+    subtracted = late_lines.select("inciso", "denominacion_inciso", F.lit(-1).alias("count"))
+    spellings = (
+        counted.unionByName(subtracted)
+        .groupBy(F.col("inciso").alias("org_id"), F.col("denominacion_inciso").alias("org_nombre"))
+        .agg((F.sum("count") == 0).alias("late"))
+    )
+    return unified.names_for_extractions(spellings, models.rules, F.col("late"))
 
-    def flagged(rows: DataFrame, flag: bool) -> DataFrame:
-        return rows.select(*SERIES, "fiscal_year", F.lit(flag).alias("changed"))
 
+def _stale_years(stored: DataFrame, changed: Sequence[DataFrame]) -> _Stale:
+    """The years in which a series has ``changed`` lines, and each such series' next year.
+
+    Every line is counted in a stored fact or is among the changed ones, which gives the bounds.
+    """
+
+    def flagged(rows: DataFrame, flag: bool, lines: Column) -> DataFrame:
+        return rows.select(
+            *SERIES, "fiscal_year", F.lit(flag).alias("changed"), lines.alias("lines")
+        )
+
+    before = flagged(stored, False, F.col("record_count"))
     by_year = Window.partitionBy(*SERIES).orderBy("fiscal_year")
-    stale = (
-        union_all([flagged(stored, False), *[flagged(lines, True) for lines in changed]])
+    years = (
+        union_all([before, *[flagged(lines, True, F.lit(1)) for lines in changed]])
         .groupBy(*SERIES, "fiscal_year")
-        .agg(F.bool_or("changed").alias("changed"))
+        .agg(F.bool_or("changed").alias("changed"), F.sum("lines").alias("lines"))
         .withColumn("follows_change", F.lag("changed").over(by_year))
-        .where("changed OR follows_change")
+        .groupBy("fiscal_year")
+        .agg(
+            F.bool_or(F.expr("changed OR follows_change")).alias("is_stale"),
+            F.sum("lines").alias("lines"),
+            F.max("lines").alias("largest_series"),
+        )
+        .collect()
+    )
+    stale = [year for year in years if year.is_stale]
+    return _Stale(
+        years=sorted(year.fiscal_year for year in stale),
+        all_lines=sum(year.lines for year in years),
+        largest_series=sum(year.largest_series for year in stale),
     )
-    return sorted(year for (year,) in stale.select("fiscal_year").distinct().collect())
 
 
-def _facts_of(years: Sequence[int], models: Models, names: DataFrame) -> DataFrame:
-    """The fact rows of some years, from their lines and the line before each run of them."""
+def _facts_of(stale: _Stale, models: Models, names: DataFrame) -> DataFrame:
+    """The fact rows of the stale years, from their lines and the line before each run of them."""
+    years = stale.years
     is_wanted = F.col("fiscal_year").isin(years)
 
     def wanted_lines(raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -102,5 +143,6 @@ def _facts_of(years: Sequence[int], models: Models, names: DataFrame) -> DataFra
         k=1,
     )
     lines = models.lines.where(is_wanted).unionByName(lead_ins.select(*LINE_COLUMNS))
-    enriched = unified.enrich(lines, names, DerivedRows(models.raw, wanted_lines))
+    sample_from = DerivedRows(models.raw, wanted_lines, stale.all_lines, stale.largest_series)
+    enriched = unified.enrich(lines, names, sample_from)
     return marts.execution_facts(enriched.where(is_wanted))

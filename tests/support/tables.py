@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import duckdb
@@ -106,6 +106,18 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def counting_passes(table: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same rows, and a function that tells how many times they have been read since."""
+    size, seen = table.count(), table.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(counted, table.schema), lambda: seen.value / size
+
+
 def lake_files(folder: Path) -> dict[str, bytes]:
     """The content of every file under a lake's ``raw`` folder, by lake key."""
     files = (path for path in (folder / "raw").rglob("*") if path.is_file())

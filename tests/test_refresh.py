@@ -6,12 +6,15 @@ import pytest
 
 from erario.plans.reports.jobs import fact_summary
 from erario.plans.warehouse import build, jobs, refresh
-from erario.plans.warehouse.models import FACTS, open_models, read_mart
-from erario.sources.inputs import RAW_TABLES
+from erario.plans.warehouse.models import FACTS, Models, open_models, read_mart
+from erario.plans.warehouse.staging import layout_of
+from erario.sources.inputs import RAW_TABLES, InputTables
 from tests.support.tables import (
     add_file,
     assert_marts_as_specified,
     assert_same_rows,
+    counting_passes,
+    final_plan,
     input_rows,
     specified_rows,
     write_source,
@@ -83,6 +86,50 @@ def test_a_late_file_leaves_the_years_that_it_cannot_reach(spark, tmp_path):
     assert_marts_as_specified(spark, source, tmp_path)
 
 
+def test_a_refresh_reads_earlier_credits_for_names_lead_ins_and_stale_years_only(
+    spark, tricky_dir, tmp_path
+):
+    built_without_the_late_table(spark, tricky_dir, tmp_path)
+    raw = dict(InputTables(spark, tricky_dir))
+    raw["raw_budget_credits_int"], passes = counting_passes(raw["raw_budget_credits_int"])
+    refresh.apply_late_credits(spark, Models(raw), layout_of(LATE_TABLE), str(tmp_path))
+    assert passes() == 3
+    assert_marts_as_specified(spark, tricky_dir, tmp_path)
+
+
+def test_late_lines_with_nulls_repeats_and_a_name_that_another_source_has(spark, tmp_path):
+    source = write_source(
+        tmp_path / "in",
+        raw_budget_credits_int=[credit(2018, 1, "Faros", None, 5)] * 2,
+        raw_pdf_extractions=[(code, "Leído", None, "7", f"200{code}", None) for code in "12"],
+    )
+    build_marts(spark, source, tmp_path)
+    late = [(2021, 1, "Faros"), (2021, 1, None), (2021, 2, "Balsas"), (None, 1, "Aduanas")]
+    add_file(source, LATE_TABLE, [credit_2021(*line, None, "10") for line in late] * 2)
+    facts = jobs.refresh_late_source(spark, source, str(tmp_path), LATE_TABLE)
+    new = facts.where("is_new").select(*GRAIN[:3]).collect()
+    assert set(map(tuple, new)) == {*late[:3], (2002, 2, "Balsas")}
+    assert_marts_as_specified(spark, source, tmp_path)
+
+
+def test_a_series_that_the_late_lines_make_large_is_cut(spark, tmp_path, monkeypatch):
+    line = (2021, 1, "Faros", "Obras")
+    credits = [credit(*line, n) for n in range(45_000)]
+    source = write_source(tmp_path / "in", raw_budget_credits_int=credits)
+    build_marts(spark, source, tmp_path)
+    add_file(source, LATE_TABLE, [credit_2021(*line, str(n)) for n in range(45_000)])
+    plans, write_table = [], refresh.write_table
+
+    def note_plan_and_write(rows, path, **options):
+        plans.append(final_plan(rows))
+        return write_table(rows, path, **options)
+
+    monkeypatch.setattr(refresh, "write_table", note_plan_and_write)
+    jobs.refresh_late_source(spark, source, str(tmp_path), LATE_TABLE)
+    assert "_slice" in plans[0]
+    assert_marts_as_specified(spark, source, tmp_path)
+
+
 def test_a_refresh_that_stopped_inside_the_swap_is_completed(
     spark, tricky_dir, tmp_path, monkeypatch
 ):
