op4_edited_fingerprints: sort fewer term rows per task to end the spill

Symptom: Fingerprinting 0.51 GB of documents spilled 354 MB to disk.
Evidence: All of it came from gathering each text's lexicon terms, where Spark sorts one row per term: 118.9M of the 154.8M term rows, up to 453 MB of execution memory in a task.
Fix: The lexicon records what share of its corpus's terms it has. Above half, gather the terms it lacks and take them away from the text's own; otherwise gather as before.
Effect: at 0.6 GB of input CPU 1083 -> 1091 s, shuffle 1.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 4.82 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 7687 -> 7707 s, shuffle 14.80 -> 14.80 GB, spill 22.60 -> 0.00 GB, read 48.23 -> 48.23 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 149 -> 149 MB; with hot keys, at 0.6 GB of input CPU 600 -> 631 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -29,6 +29,8 @@ MAX_IDF = math.log(10_000)
 CROWDED_SHARE = 0.75
 # A subset is drawn from the one this many halvings denser, so sparse ones cost next to nothing.
 HALVINGS_PER_TIER = 8
+# In the metadata of a lexicon's column: the share of its texts' terms that it has.
+COVERAGE = "coverage"
 
 
 @dataclass(frozen=True)
@@ -91,21 +93,27 @@ def _term_rows(texts: DataFrame) -> DataFrame:
     return words.where("word IS NOT NULL").select("whole", F.xxhash64("word").alias("term"))
 
 
-def _group_terms(texts: DataFrame, total: int, common: DataFrame, min_idf: float) -> DataFrame:
-    """The ``common`` terms that are common only through the texts that they crowd out."""
-    shares = (
+def _common_shares(texts: DataFrame, common: DataFrame) -> DataFrame:
+    """Each text's number of ``terms``, and the ``share`` of them that are ``common``."""
+    return (
         _term_rows(texts)
         .join(common, "term", "left")
         .groupBy("whole")
-        .agg((F.count("count") / F.count("*")).alias("share"))
+        .agg(F.count("*").alias("terms"), (F.count("count") / F.count("*")).alias("share"))
     )
+
+
+def _group_terms(
+    texts: DataFrame, total: int, common: DataFrame, shares: DataFrame, min_idf: float
+) -> DataFrame:
+    """The ``common`` terms that are common only through the texts that they crowd out."""
     crowded = shares.where(F.col("share") > CROWDED_SHARE).select("whole")
     crowded = broadcast_if_small(crowded, MAX_BROADCAST_IDS)
     theirs = _term_rows(texts.join(crowded, "whole", "left_semi"))
     counts = theirs.groupBy("term").agg(F.count("*").alias("within")).join(common, "term")
     elsewhere = F.col("count") - F.col("within")
     idf = F.log(F.try_divide(F.lit(total - crowded.count()), elsewhere))
-    return counts.where((elsewhere == 0) | (idf >= min_idf)).select("term")
+    return counts.where((elsewhere == 0) | (idf >= min_idf)).select("term", "count")
 
 
 def idf_lexicon(docs: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MAX_IDF) -> DataFrame:
@@ -114,15 +122,36 @@ def idf_lexicon(docs: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MAX_
     Equal texts count once, and null as empty. A large group of near copies makes nearly all its
     terms too common; those that are not so among the other texts are in the lexicon as well. The
     upper limit keeps the lexicon from growing with the corpus. It is marked for broadcast if its
-    count allows, and else joined by a shuffle.
+    count allows, and else joined by a shuffle. Its ``COVERAGE`` affects memory, never a result.
     """
     texts, total = _distinct_texts(docs)
     idf = F.log(F.lit(total) / F.col("count"))
     frequencies = checkpointed(_term_rows(texts).groupBy("term").count().where(idf <= max_idf))
     common = broadcast_if_small(frequencies.where(idf < min_idf), MAX_BROADCAST_IDS)
-    in_band = frequencies.where(idf >= min_idf).select("term")
-    terms = in_band.unionByName(_group_terms(texts, total, common, min_idf))
-    return broadcast_if_small(terms, MAX_BROADCAST_IDS)
+    shares = checkpointed(_common_shares(texts, common))
+    in_band = frequencies.where(idf >= min_idf)
+    terms = in_band.unionByName(_group_terms(texts, total, common, shares, min_idf))
+    lexicon = broadcast_if_small(terms, MAX_BROADCAST_IDS)
+    covered, held = lexicon.agg(F.sum("count")).first()[0], shares.agg(F.sum("terms")).first()[0]
+    return lexicon.select("term").withMetadata("term", {COVERAGE: covered / held if covered else 0})
+
+
+def _lexicon_terms(terms: DataFrame, lexicon: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per text, all its ``own`` hashes and those of them that are lexicon ``terms``.
+
+    To gather rows into arrays, Spark sorts all the rows of a task. So if the lexicon has most of
+    the terms, those that it lacks are gathered instead, and taken away from the text's own.
+    """
+    has_most = lexicon.schema["term"].metadata.get(COVERAGE, 0) > 0.5
+    fewer = F.nullif(F.col("hash"), F.col("term")) if has_most else F.col("term")
+    gathered = (
+        terms.join(lexicon.select("term"), F.col("hash") == F.col("term"), "left")
+        .where(fewer.isNotNull() | F.expr("own IS NOT NULL OR hash IS NULL"))
+        .groupBy(*keys)
+        # ``first`` would copy the whole array once per term.
+        .agg(F.collect_set(fewer).alias("terms"), F.get(F.collect_set("own"), 0).alias("own"))
+    )
+    return gathered.withColumn("terms", F.array_except("own", "terms")) if has_most else gathered
 
 
 def _signatures(terms: Column, subsets: Subsets) -> Column:
@@ -173,13 +202,7 @@ def fingerprints(
         .withColumn("whole", _text_hash())
         .select(*slots, "whole", F.inline_outer(_once(hashes, listed)))
     )
-    known = (
-        terms.join(lexicon.select("term"), F.col("hash") == F.col("term"), "left")
-        .where("term IS NOT NULL OR own IS NOT NULL OR hash IS NULL")
-        .groupBy(*slots, "whole")
-        # ``first`` would copy the whole array once per term.
-        .agg(F.collect_set("term").alias("terms"), F.get(F.collect_set("own"), 0).alias("own"))
-    )
+    known = _lexicon_terms(terms, lexicon, [*slots, "whole"])
     in_lexicon = F.when(F.size("terms") > 0, F.col("terms"))
     basis = F.sort_array(F.coalesce(in_lexicon, "own", F.array("whole")))
     return known.select(*slots, _signatures(basis, subsets)).toDF(*keys, "fingerprint")

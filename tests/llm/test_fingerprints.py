@@ -23,6 +23,15 @@ def likenesses(spark, pairs):
     return [one for (one,) in found.collect()]
 
 
+def rows_gathered(prints):
+    """Run the fingerprints, and count the rows that enter their aggregate."""
+    prints.collect()
+    node = prints._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Filter":
+        node = node.children().head()
+    return node.metrics().apply("numOutputRows").value()
+
+
 @pytest.mark.parametrize("bound", [10**6, 0], ids=["broadcast", "shuffled"])
 def test_signatures_follow_the_terms_in_the_band(spark, monkeypatch, bound):
     monkeypatch.setattr(imatch, "MAX_BROADCAST_IDS", bound)
@@ -108,6 +117,35 @@ def test_odd_documents(spark, odd_docs):
     assert not any(node in final_plan(result) for node in ("Python", "Arrow", "Pandas"))
 
 
+@pytest.mark.parametrize(
+    ("sizes", "known"),
+    [((5, 90, 5), 1800), ((85, 10, 5), 285), ((70, 10, 20), 200), ((5, 10, 85), 200)],
+    ids=["in the band", "near copies", "too common", "too rare"],
+)
+def test_only_the_fewer_of_known_and_unknown_terms_are_gathered(spark, configure, sizes, known):
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+    def text(number):
+        stems = ("common", f"pair{number // 2}", f"rare{number}")
+        return " ".join(f"{stem}w{n}" for stem, size in zip(stems, sizes) for n in range(size))
+
+    docs = documents(spark, map(text, range(40)))
+    lexicon = idf_lexicon(docs, max_idf=math.log(30))
+    assert lexicon.count() == known
+    assert rows_gathered(fingerprints(docs, lexicon)) <= 40 * 11
+
+
+def test_fingerprints_do_not_depend_on_which_terms_are_gathered(spark, odd_docs):
+    rows = [(None, "uno dos"), (None, "uno dos"), (None, None), (90, "dos y"), (90, "y o")]
+    docs = odd_docs.select("doc_id", "text").union(frame(spark, rows, "id bigint, text string"))
+    lexicon = idf_lexicon(documents(spark, ["uno dos", LONG_TEXT[:2000]]), 0)
+    plain, known, unknown = (
+        Counter(fingerprints(docs, lexicon.withMetadata("term", metadata)).collect())
+        for metadata in ({}, {imatch.COVERAGE: 0.1}, {imatch.COVERAGE: 0.9})
+    )
+    assert plain == known == unknown and plain.total() == len({*ODD_ROWS, *rows})
+
+
 def test_the_end_of_a_very_long_text_counts(spark):
     prints = prints_of(documents(spark, [LONG_TEXT, LONG_TEXT + " fin"]), 0)
     assert prints[0] != prints[1]
