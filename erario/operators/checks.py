@@ -59,12 +59,13 @@ def run_checks(
 
     Gives one row of ``RESULT_SCHEMA`` per check, with the status ``PASS`` or ``FAIL``. Models that
     are made from each other row by row can share one scan for their not-null checks: ``traced`` has
-    a struct column named after each, which is null where a row is not in that model.
+    a struct column named after each, which is null where a row is not in that model. A column that
+    the struct lacks is checked on the model itself.
     """
     if unknown := {check.model for check in checks} - models.keys():
         raise KeyError(f"Checks name models that were not given: {sorted(unknown)}")
-    in_trace = [] if traced is None else traced.columns
-    shared = [check for check in checks if isinstance(check, NotNull) and check.model in in_trace]
+    in_trace = {} if traced is None else {one.name: one.dataType.names for one in traced.schema}
+    shared = [c for c in checks if isinstance(c, NotNull) and c.column in in_trace.get(c.model, ())]
     alone = [check for check in checks if check not in shared]
 
     def evaluate(name: str) -> list[Row]:
@@ -84,20 +85,40 @@ def _check_traced(traced: DataFrame, checks: Sequence[NotNull]) -> DataFrame:
 
 
 def _check_model(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One model's checks. Columns that need only be non-null share one scan without a shuffle."""
+    """One model's checks, in a scan for each column whose values must be counted.
+
+    Columns that need only be non-null join the scan of one whose values may repeat. Without such
+    a column they share a scan of their own, rather than widen the shuffle of a unique key.
+    """
     counted = dict.fromkeys(check.column for check in checks if not isinstance(check, NotNull))
-    results = [_check_values(models, [c for c in checks if c.column == name]) for name in counted]
-    if nulls := {c: F.count_if(F.isnull(c.column)) for c in checks if c.column not in counted}:
+    unique = {check.column for check in checks if isinstance(check, Unique)}
+    repeating = next((name for name in counted if name not in unique), None)
+    nulls = {c: F.count_if(F.isnull(c.column)) for c in checks if c.column not in counted}
+    results = []
+    for name in counted:
+        own = [check for check in checks if check.column == name]
+        results.append(_check_values(models, own, nulls if name == repeating else {}))
+    if nulls and repeating is None:
         all_rows = dict.fromkeys(nulls, F.count("*"))
         results.append(_outcomes(models[checks[0].model], nulls, all_rows))
     return union_all(results)
 
 
-def _check_values(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One column's checks. Values are counted first, so a frequent one leaves each task once."""
+def _check_values(
+    models: Mapping[str, DataFrame], checks: Sequence[Check], nulls: Mapping[Check, Column]
+) -> DataFrame:
+    """One column's checks, and the counts of ``nulls`` in other columns on the way.
+
+    Values are counted first, so a frequent one leaves each task once.
+    """
     value, occurrences = F.col("value"), F.col("count")
-    counts = models[checks[0].model].groupBy(F.col(checks[0].column).alias("value")).count()
-    failures = {}
+    names = {check: f"nulls_{number}" for number, check in enumerate(nulls)}
+    counts = (
+        models[checks[0].model]
+        .groupBy(F.col(checks[0].column).alias("value"))
+        .agg(F.count("*").alias("count"), *[nulls[c].alias(name) for c, name in names.items()])
+    )
+    failures = {check: F.sum(name) for check, name in names.items()}
     for number, check in enumerate(checks):
         if isinstance(check, NotNull):
             failures[check] = F.sum(F.when(value.isNull(), occurrences))

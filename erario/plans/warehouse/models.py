@@ -21,8 +21,9 @@ AGENCIES = "dim_incisos"
 CATEGORIES = "dim_categories"
 
 STAGING_VIEWS = ("stg_budget_credits", "stg_pdf_extractions")
-TRACED_VIEWS = (*STAGING_VIEWS, "int_budget_unified")
-VIEWS = (*TRACED_VIEWS, "int_budget_enriched")
+UNIFIED = "int_budget_unified"
+ENRICHED = "int_budget_enriched"
+VIEWS = (*STAGING_VIEWS, UNIFIED, ENRICHED)
 TABLE_SCHEMAS = {
     FACTS: (
         "execution_id string, fiscal_year bigint, inciso bigint, denominacion_inciso string, "
@@ -109,16 +110,20 @@ class Models:
         return from_credits.selectExpr("inciso AS org_id", "denominacion_inciso AS org_nombre")
 
     def traced(self, columns: Mapping[str, Sequence[str]]) -> DataFrame:
-        """Each unified line beside the staged row that it is made of, from a single scan.
+        """Each enriched line beside the unified and staged rows it is made of, from a single scan.
 
-        There is a struct with the given ``columns`` for each of ``TRACED_VIEWS``.
+        There is a struct with the given ``columns`` for each of ``VIEWS``, except for the columns
+        that need the series in order.
         """
         staged = {name: getattr(self, name) for name in STAGING_VIEWS}
-        rows = {name: F.struct(*columns[name]) for name in TRACED_VIEWS}
+        rows = {name: F.struct(*columns[name]) for name in (*STAGING_VIEWS, UNIFIED)}
         absent = dict.fromkeys(staged, F.lit(None))
         sides = [view.withColumns(absent | {name: rows[name]}) for name, view in staged.items()]
         lines = unified.unify(*sides, self.names, carry=STAGING_VIEWS)
-        return lines.select(*staged, rows["int_budget_unified"].alias("int_budget_unified"))
+        lines = lines.withColumn(UNIFIED, rows[UNIFIED])
+        enriched = unified.enrich_unordered(lines, self.names, carry=list(rows))
+        at_hand = [column for column in columns[ENRICHED] if column in enriched.columns]
+        return enriched.select(*rows, F.struct(*at_hand).alias(ENRICHED))
 
     @cached_property
     def names(self) -> DataFrame:

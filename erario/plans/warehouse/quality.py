@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from erario.operators.checks import Check, NotNull, Relationship, Unique, run_checks
-from erario.plans.warehouse.models import FACTS, TRACED_VIEWS, VIEWS, Models
+from erario.plans.warehouse.models import FACTS, VIEWS, Models
 
 WAREHOUSE_CHECKS = (
     NotNull("stg_budget_credits", "fiscal_year"),
@@ -38,12 +38,12 @@ def check_models(
 ) -> DataFrame:
     """One row per check, with its failures, status and the number of rows it looked at.
 
-    The marts are checked as ``stored`` if that is given. Three of the views share one scan.
+    The marts are checked as ``stored`` if that is given. The views share one scan.
     """
 
     def checked_columns(model: str) -> list[str]:
         return sorted({check.column for check in checks if check.model == model})
 
     marts = stored or models.mart_keys(checked_columns(FACTS))
-    traced = models.traced({name: checked_columns(name) for name in TRACED_VIEWS})
+    traced = models.traced({name: checked_columns(name) for name in VIEWS})
     return run_checks({**marts, **{name: getattr(models, name) for name in VIEWS}}, checks, traced)

@@ -155,6 +155,20 @@ def _with_preceding_amounts(lines: DataFrame, sample_from: DerivedRows | None) -
     return ordered.withColumn("data_source", F.get(F.lit(DATA_SOURCES), F.col("data_source") - 1))
 
 
+def _with_rates(lines: DataFrame, names: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Name, key and rate lines that have their preceding amounts."""
+    before = F.col("prev_year_credito")
+    change = percent_of(F.col("credito_vigente") - before, before, 0.0)
+    return with_canonical_names(lines, names).select(
+        budget_id(),
+        *LINE_COLUMNS,
+        *PRECEDING,
+        round_half_away(change, 2).alias("credito_yoy_pct_change"),
+        execution_rate().alias("execution_rate_pct"),
+        *carry,
+    )
+
+
 def enrich(lines: DataFrame, names: DataFrame, sample_from: DerivedRows | None = None) -> DataFrame:
     """Add the amounts of the preceding line in the series, the change from it and the spent share.
 
@@ -164,12 +178,10 @@ def enrich(lines: DataFrame, names: DataFrame, sample_from: DerivedRows | None =
     Lines get their canonical ``names`` after they are ordered, so that neither step waits for the
     other. The result is the same: lines that only their names set apart become identical.
     """
-    before = F.col("prev_year_credito")
-    change = percent_of(F.col("credito_vigente") - before, before, 0.0)
-    return with_canonical_names(_with_preceding_amounts(lines, sample_from), names).select(
-        budget_id(),
-        *LINE_COLUMNS,
-        *PRECEDING,
-        round_half_away(change, 2).alias("credito_yoy_pct_change"),
-        execution_rate().alias("execution_rate_pct"),
-    )
+    return _with_rates(_with_preceding_amounts(lines, sample_from), names)
+
+
+def enrich_unordered(lines: DataFrame, names: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The columns of :func:`enrich` that need no preceding line, and those named in ``carry``."""
+    alone = lines.withColumns(dict.fromkeys(PRECEDING, F.lit(None).cast("double")))
+    return _with_rates(alone, names, carry).drop(*PRECEDING, "credito_yoy_pct_change")

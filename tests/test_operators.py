@@ -160,6 +160,15 @@ def test_checks_count_their_failures(spark):
     ]
 
 
+@pytest.mark.parametrize("times", [0, 2])
+@pytest.mark.parametrize("other", [Unique("t", "id"), Relationship("t", "id", "t", "id")])
+def test_nulls_are_found_beside_a_column_whose_values_are_counted(spark, other, times):
+    rows = local_frame(spark, [(1, None), (None, None), (1, 7)] * times, "id int, value int")
+    results = run_checks({"t": rows}, [NotNull("t", "value"), other])
+    (nulls,) = results.where("column_name = 'value'").collect()
+    assert (nulls["failures"], nulls["rows_checked"], results.count()) == (2 * times, 3 * times, 2)
+
+
 def test_a_check_of_an_unknown_model_is_not_passed_over(spark):
     with pytest.raises(KeyError, match="misspelt"):
         run_checks({"model": spark.range(1)}, [NotNull("misspelt", "id")])

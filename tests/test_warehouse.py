@@ -5,10 +5,19 @@ import pytest
 
 from erario.cli import jobs as all_jobs
 from erario.frames import local_frame
+from erario.operators.checks import NotNull, run_checks
 from erario.plans.reports import spending
 from erario.plans.warehouse import jobs, staging
-from erario.plans.warehouse.models import FACTS, TABLE_SCHEMAS, VIEWS, open_models, read_mart
-from erario.sources.inputs import RAW_TABLES, SCHEMAS, read_input
+from erario.plans.warehouse.models import (
+    FACTS,
+    TABLE_SCHEMAS,
+    VIEWS,
+    Models,
+    open_models,
+    read_mart,
+)
+from erario.plans.warehouse.quality import check_models
+from erario.sources.inputs import RAW_TABLES, SCHEMAS, InputTables, read_input
 from erario.sources.registry import register_tables
 from erario.sources.run_log import read_run_log
 from tests.support import tricky_rows
@@ -16,6 +25,7 @@ from tests.support.tables import (
     add_file,
     assert_marts_as_specified,
     assert_same_rows,
+    counting_passes,
     final_plan,
     input_rows,
     specified_rows,
@@ -130,6 +140,31 @@ def test_a_failed_check_fails_the_run_and_keeps_the_tables(spark, tricky_dir, wa
     assert_marts_as_specified(spark, tricky_dir, warehouse)
 
 
+def test_the_checks_read_the_raw_rows_once_and_the_facts_twice(spark, tricky_dir, warehouse):
+    raw = dict(InputTables(spark, tricky_dir))
+    stored = {name: read_mart(spark, warehouse, name) for name in TABLE_SCHEMAS}
+    raw["raw_budget_credits_int"], raw_passes = counting_passes(raw["raw_budget_credits_int"])
+    stored[FACTS], fact_passes = counting_passes(stored[FACTS])
+    models = Models(raw)
+    for name in VIEWS:
+        models.publish_view(name)
+    for_the_views = raw_passes()
+    results = check_models(models, stored)
+    assert (raw_passes() - for_the_views, fact_passes()) == (1, 2)
+    assert_same_rows(results.drop("rows_checked"), specified_rows(tricky_dir, "quality_suite"))
+
+
+def test_a_shared_scan_finds_the_nulls_of_each_view_in_repeated_rows(spark, tmp_path):
+    twice = {name: tricky_rows.TABLES[name] * 2 for name in RAW_TABLES}
+    models = open_models(spark, write_source(tmp_path, **twice))
+    views = {name: getattr(models, name) for name in VIEWS}
+    columns = {name: view.columns for name, view in views.items()}
+    checks = [NotNull(name, column) for name in VIEWS for column in columns[name]]
+    shared = run_checks(views, checks, models.traced(columns))
+    assert_same_rows(shared, run_checks(views, checks))
+    assert {row["model_name"] for row in shared.where("failures > 0").collect()} == set(VIEWS)
+
+
 def test_a_rebuild_leaves_nothing_of_the_earlier_load(spark, configure, tricky_dir, tmp_path):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     clean = write_source(tmp_path / "in", raw_budget_credits_int=[credit(2018, 1, "Faros", "A", 5)])
